@@ -63,14 +63,15 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     """Write recorded lines (``file_id``, ``line_no``, ``line_text``) out as text files, in order.
 
     A file is rolled when it grows long or its numbering skips, so no file is one task's burden. The
-    path of each piece lets :func:`recorded_origin` trace its lines back.
+    pieces' paths sort in line order and let :func:`recorded_origin` trace their lines back.
     """
     piece = Window.partitionBy("file_id", floor_div(F.col("line_no"), _LINES_PER_FILE))
     previous = F.lag("line_no").over(piece.orderBy("line_no"))
     opening_line = F.when(~(previous + 1).eqNullSafe(F.col("line_no")), F.col("line_no"))
+    first_line = F.max("opens").over(piece.orderBy("line_no"))
     (
         lines.withColumn("opens", opening_line)
-        .withColumn("first_line", F.max("opens").over(piece.orderBy("line_no")))
+        .withColumn("first_line", F.format_string("%019d", first_line))
         .sortWithinPartitions("file_id", "first_line", "line_no")
         .select("file_id", "first_line", _text_to_write(F.col("opens").isNotNull()))
         .write.mode("append")
