@@ -14,7 +14,7 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: set[str] = set()
+        self._own: set[str] = set()
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -38,29 +38,34 @@ class Folder:
         with closing(self._fs.create(self._at(name), False)) as file:
             file.write(text.encode())
 
+    def new_child(self, prefix: str) -> str:
+        """Make up the name of a child that nobody else can be using."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to ``name`` once the block succeeds.
 
         Spark skips names that start with an underscore, so readers see all of it or nothing.
         """
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = self.new_child("_draft")
         try:
             yield self.child(draft)
             if self.has(name):
                 raise FileExistsError(f"another writer has published {self.child(name)}")
             if not self._fs.rename(self._at(draft), self._at(name)):
                 raise OSError(f"could not publish {self.child(name)}")
-        except Exception:
-            self._fs.delete(self._at(draft), True)
-            raise
-        self._published.add(name)
-
-    def withdraw(self, name: str) -> None:
-        """Remove ``name`` if this very object published it. Anything else is left alone."""
-        if name in self._published:
+            self._own.add(name)
+        finally:
+            self.discard(draft)
+
+    def discard(self, name: str) -> None:
+        """Remove the child ``name`` if this very object made it. Anything else is left alone."""
+        if name in self._own:
             self._fs.delete(self._at(name), True)
-            self._published.remove(name)
+            self._own.remove(name)
 
     def _at(self, name: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.child(name))

@@ -22,21 +22,18 @@ def decode(rows: DataFrame, text: Column, unit: TimeUnit) -> DataFrame:
     first wire key whose value is missing, null, mistyped, fractional or out of range.
     """
     document = F.col("document")
-    values = _computed_once(
-        with_document(rows, text),
-        **{f"_{key}": wire.json_member(document, key) for key in wire.KEYS},
-    )
+    values = {f"_{key}": wire.json_member(document, key) for key in wire.KEYS}
     fields = _computed_once(
-        values,
+        with_document(rows, text).withColumns(values),
+        is_object=F.col("_ip").isNotNull() | wire.json_members(document).isNotNull(),
         unix_time=wire.json_whole_number(F.col("_unix_time")),
         category_id=wire.json_whole_number(F.col("_category_id")).try_cast("int"),
         ip=wire.json_string(F.col("_ip")),
         event_type=wire.json_string(F.col("_type")),
     )
-    no_category = F.col("category_id").isNull()
     reason = (
-        F.when(no_category & wire.json_members(document).isNull(), "json")
-        .when(no_category, "category_id")
+        F.when(~F.col("is_object"), "json")
+        .when(F.col("category_id").isNull(), "category_id")
         .when(F.col("ts").isNull(), "unix_time")
         .when(F.col("ip").isNull(), "ip")
         .when(F.col("event_type").isNull(), "type")

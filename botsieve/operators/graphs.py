@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.joins import fits_broadcast
-from botsieve.workspace import cached, materialize
+from botsieve.sinks.tables import SnapshotTable
+from botsieve.workspace import cached, materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -17,20 +18,22 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    links = materialize(links.distinct(), "components")
+    passes = SnapshotTable(edges.sparkSession, scratch_folder(edges.sparkSession, "components"))
+    links = passes.replace(links.distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = passes.replace(_small_star(_large_star(links)))
     leaves = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.unionByName(leaves.withColumn("node", F.col("component")).distinct())
 
 
 def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
     """The largest subset of distinct edges in which every node has ``min_degree`` or more."""
+    passes = SnapshotTable(edges.sparkSession, scratch_folder(edges.sparkSession, "core"))
     remaining = None
     while True:
         for side in (left, right):
             strong = edges.groupBy(side).count().where(F.col("count") >= min_degree)
-            edges = materialize(edges.join(strong, side, "left_semi"), "core")
+            edges = passes.replace(edges.join(strong, side, "left_semi"))
             before, remaining = remaining, edges.count()
             if remaining in (0, before):
                 return edges

@@ -18,6 +18,7 @@ from botsieve.operators.sweep import Layer, each_tick, sweep
 from botsieve.settings import DEFAULT_TIMING, Timing
 
 COUNTS = ("request_count", "click_count", "view_count")
+PROFILE_COLUMNS = ("request_count", "categories_count", "click_count", "view_count")
 
 # With blocks this many windows long, about one cell in six is needed on both sides of a cut.
 WINDOWS_PER_BLOCK = 6
@@ -92,17 +93,9 @@ def each_window(spans: DataFrame, timing: Timing) -> DataFrame:
 
 def window_profiles(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFrame:
     """Profile every address in every sliding window that holds one of its events."""
-    spans = windowed_spans(events, timing).select(
-        "first_tick",
-        "last_tick",
-        "ip",
-        "request_count",
-        "categories_count",
-        "click_count",
-        "view_count",
-        Figures.windowed().ratio.cast("double").alias("click_view_ratio"),
-    )
-    return each_window(spans, timing)
+    ratio = Figures.windowed().ratio.cast("double").alias("click_view_ratio")
+    profiles = each_window(windowed_spans(events, timing), timing)
+    return profiles.select("window_start", "window_end", "ip", *PROFILE_COLUMNS, ratio)
 
 
 def ip_profiles(events: DataFrame) -> DataFrame:
@@ -117,10 +110,7 @@ def ip_profiles(events: DataFrame) -> DataFrame:
         )
         .select(
             "ip",
-            "request_count",
-            "categories_count",
-            "click_count",
-            "view_count",
+            *PROFILE_COLUMNS,
             Figures.trailing().ratio.alias("fractional_ratio"),
             Figures.windowed().ratio.alias("whole_ratio"),
             "first_ts",

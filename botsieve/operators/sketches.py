@@ -1,10 +1,11 @@
 """Distinct categories from HyperLogLog sketches, which stay small however many there are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import floor_div, step_time
-from botsieve.operators.profiles import block_ticks, windowed_ticks
+from botsieve.functions.epoch import floor_div
+from botsieve.operators.profiles import block_ticks, each_window, windowed_ticks
+from botsieve.operators.sweep import span_length
 from botsieve.settings import DEFAULT_TIMING, Timing
 
 # 2^9 registers give a relative standard error of 4.6%. Below a few dozen values, where the category
@@ -20,28 +21,30 @@ def category_sketch() -> Column:
 def estimated_window_categories(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFrame:
     """Each address's events, exactly, and distinct categories, roughly, in every sliding window.
 
-    Events are sketched once per slide. Those sketches are shuffled by block of time and only then
-    copied into their windows, so the copies never cross the network.
+    Events are sketched once per slide. The sketches are merged, block by block, only at the ticks
+    at which one enters or leaves the window, and each result holds until the next such tick.
     """
     ticks, length = windowed_ticks(timing), block_ticks(timing)
     blocks = F.sequence(*(floor_div(F.col(name), length) for name in ticks))
-    block_start = F.col("block") * length
-    ticks_in_block = F.sequence(
-        F.greatest("first_tick", block_start), F.least("last_tick", block_start + (length - 1))
-    )
-    return (
+    changes = (
         events.withColumns(ticks)
-        .groupBy("ip", *ticks)
+        .groupBy(*ticks, "ip")
         .agg(F.count("*").alias("events"), category_sketch().alias("sketch"))
         .withColumn("block", F.explode(blocks))
-        .repartition("ip", "block")
-        .withColumn("tick", F.explode(ticks_in_block))
-        .groupBy("tick", "ip", "block")
-        .agg(F.sum("events").alias("request_count"), F.hll_union_agg("sketch").alias("sketch"))
-        .select(
-            step_time(F.col("tick"), timing.slide_s).alias("window_end"),
-            "ip",
-            "request_count",
-            F.hll_sketch_estimate("sketch").alias("categories_estimate"),
-        )
+        .withColumn("group", F.xxhash64("ip", "block"))
+        .repartition("group")
+        .withColumn("tick", F.explode(F.array("first_tick", F.col("last_tick") + 1)))
+    )
+    in_order = Window.partitionBy("group", "ip", "block").orderBy("tick")
+    in_window = in_order.rangeBetween(1 - timing.window_ticks, Window.currentRow)
+    enters, block_start = F.col("tick") == F.col("first_tick"), F.col("block") * length
+    merged = F.hll_union_agg(F.when(enters, F.col("sketch"))).over(in_window)
+    spans = changes.select(
+        F.greatest("tick", block_start).alias("first_tick"),
+        (F.least(F.lead("tick").over(in_order), block_start + length) - 1).alias("last_tick"),
+        "ip",
+        F.sum(F.when(enters, F.col("events"))).over(in_window).alias("request_count"),
+        F.hll_sketch_estimate(merged).alias("categories_estimate"),
     )
+    occupied = spans.where((span_length() > 0) & F.col("request_count").isNotNull())
+    return each_window(occupied, timing).drop("window_start")

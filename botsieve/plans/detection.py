@@ -1,7 +1,7 @@
 """The two detectors from end to end: streaming, restarted and in batch."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +21,9 @@ from botsieve.sources.site_events import as_ad_events
 from botsieve.sources.tables import read_table, stream_table, table_path
 from botsieve.sources.topics import FolderTopic
 from botsieve.streaming.chain import Chain
+from botsieve.streaming.exact_windows import start_exact_blocking, start_final_detections
 from botsieve.streaming.trailing import start_trailing_detector
-from botsieve.streaming.windowed import (
-    start_final_detections,
-    start_windowed_blocking,
-    start_windowed_detector,
-)
+from botsieve.streaming.windowed import start_windowed_detector
 from botsieve.workspace import scratch_folder
 
 # The site's feed is sparse, so it is judged over two days at a time and against lower limits.
@@ -49,10 +46,8 @@ def windowed_detector_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = DetectorSink(spark, work)
     loads = split_at(read_events(spark, data_dir), "arrival_ts", [SNAPSHOT_TIME])
     for events in replay(loads, f"{work}/feed"):
-        start_windowed_blocking(
-            events, sink, f"{work}/checkpoint", F.col("arrival_ts"), exact_categories=True
-        ).wait()
-    run_no = F.when(F.col("blocked_at") < instant(SNAPSHOT_TIME), 1).otherwise(2)
+        start_exact_blocking(events, sink, f"{work}/checkpoint", F.col("arrival_ts")).wait()
+    run_no = (F.col("write_id") + 1).cast("int")
     return sink.blocklist.rows().select("ip", *FIGURES, run_no.alias("run_no"), "window_end")
 
 
@@ -84,6 +79,23 @@ def files_to_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_periods(chain.sink.audit.read(), write_id="window_end").drop("peak_requests")
 
 
+def live_broker_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the live service on the recorded files; return who is blocked once it has caught up.
+
+    This is the endless job of ``botsieve run``, on the wall clock, with a folder topic and a Parquet
+    blocklist standing in for Kafka and Cassandra. It uses the windowed detector, since the trailing
+    one ignores events that are not recent.
+    """
+    chain = _chain_over_recorded_files(spark, data_dir)
+    chain.start("windowed").stop_when_idle()
+    return chain.sink.blocklist.live(instant(datetime.now(UTC)))
+
+
+def landed_events_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which addresses behaved like bots in the landed events, and in which event-time windows."""
+    return windowed_detections(read_events(spark, data_dir))
+
+
 def windowed_detector_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the archived event files in batch; return the stored detections."""
     work = scratch_folder(spark, "windowed-backfill")

@@ -32,6 +32,13 @@ FROM (SELECT e, ip, {WINDOWED_FIGURES} FROM in_open_windows GROUP BY e, ip)
 WHERE flagged AND (e + 660) * 1000000 <= (SELECT max(t) FROM loaded)
 """
 
+LANDED_EVENTS_BOTS = f"""
+WITH {WINDOWS}
+SELECT to_timestamp(e - 600) AS window_start, to_timestamp(e) AS window_end, ip, request_count,
+    categories_count, click_view_ratio
+FROM windows WHERE flagged
+"""
+
 TRAILING_DETECTOR_BACKFILL = f"""
 WITH {EVENTS}, {TICKS}
 SELECT to_timestamp(e) AS tick, ip, request_count, categories_count, click_view_ratio

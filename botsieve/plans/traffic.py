@@ -11,7 +11,7 @@ from botsieve.operators.sketches import estimated_window_categories
 from botsieve.plans.inputs import SECOND_DAY, SNAPSHOT_TIME, THIRD_DAY, read_events
 from botsieve.sinks.tables import SnapshotTable, UpsertTable
 from botsieve.sources.replay import replay, split_at
-from botsieve.streaming.windowed import PROFILE_KEYS, start_profile_upserts
+from botsieve.streaming.exact_windows import PROFILE_KEYS, start_profile_upserts
 from botsieve.workspace import scratch_folder
 
 
@@ -33,15 +33,11 @@ def window_categories_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_profiles_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed events in three loads; return each profile and the load that last changed it."""
     work = scratch_folder(spark, "late-profiles")
-    table = UpsertTable(spark, f"{work}/profiles", PROFILE_KEYS)
+    table = UpsertTable(spark, f"{work}/profiles", PROFILE_KEYS, time_key="window_end")
     loads = split_at(read_events(spark, data_dir), "arrival_ts", [SECOND_DAY, SNAPSHOT_TIME])
-    # Spark adds batches without data to drop closed windows, so batch ids are not load numbers.
-    load_of_batch = []
-    for load_no, events in enumerate(replay(loads, f"{work}/feed"), start=1):
+    for events in replay(loads, f"{work}/feed"):
         start_profile_upserts(events, table, f"{work}/checkpoint", F.col("arrival_ts")).wait()
-        load_of_batch += [load_no] * (len(table.changes.batch_ids()) - len(load_of_batch))
-    last_load = F.get(F.lit(load_of_batch), F.col("batch_id"))
-    return table.read().withColumn("last_batch", last_load).drop("batch_id")
+    return table.read().withColumn("last_batch", F.col("batch_id") + 1).drop("batch_id")
 
 
 def incremental_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

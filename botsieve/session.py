@@ -14,6 +14,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a call site for every expression makes building a batch's plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botsieve.operators.blocks import (
     ENTRY_COLUMNS,
@@ -24,7 +25,10 @@ _STORED_SCHEMA = """
 
 class Blocklist(Protocol):
     def upsert(self, writes: DataFrame) -> None:
-        """Apply writes: ``ip``, the three figures and ``blocked_at``. Repeating them is harmless."""
+        """Apply writes of ``ip``, the three figures and ``blocked_at``. Repeats are harmless."""
+
+    def live(self) -> DataFrame:
+        """The addresses that are blocked now."""
 
 
 class TableBlocklist:
@@ -57,8 +61,9 @@ class TableBlocklist:
         """Everything in the store, expired rows included."""
         return self._table.read()
 
-    def live(self, now: Column) -> DataFrame:
-        """The addresses that are blocked at ``now``."""
+    def live(self, now: Column | None = None) -> DataFrame:
+        """The addresses that are blocked at ``now``, by default on the wall clock."""
+        now = F.current_timestamp() if now is None else now
         return self.rows().where(is_live(now, self._ttl_s)).select(*ENTRY_COLUMNS)
 
 
@@ -72,6 +77,7 @@ class CassandraBlocklist:
             ip text PRIMARY KEY, request_count int, click_view_ratio float, categories_count int)
     """
 
+    spark: SparkSession
     host: str
     keyspace: str
     table: str = "blocked_ips"
@@ -83,9 +89,8 @@ class CassandraBlocklist:
         writer = writes.select("ip", *FIGURES).write.format(self.data_source)
         writer.options(**self._options(), ttl=self.ttl_s).mode("append").save()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The addresses that are blocked now."""
-        return spark.read.format(self.data_source).options(**self._options()).load()
+    def live(self) -> DataFrame:
+        return self.spark.read.format(self.data_source).options(**self._options()).load()
 
     def _options(self) -> dict[str, str]:
         return {

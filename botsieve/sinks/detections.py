@@ -1,5 +1,7 @@
 """Everything that a running detector writes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,10 @@ from botsieve.operators.blocks import latest
 from botsieve.sinks.blocklists import Blocklist, TableBlocklist
 from botsieve.sinks.tables import BatchLog
 
+# Ways to choose among an address's several detections in one batch.
+LATEST_WINDOW = ("window_end",)
+FULLEST_WINDOW = ("request_count", "window_end")
+
 _AUDIT_SCHEMA = """
     window_end TIMESTAMP, ip STRING, request_count BIGINT, categories_count BIGINT,
     click_view_ratio DOUBLE, blocked_at TIMESTAMP
@@ -25,7 +31,7 @@ class DetectorSink:
         self.audit = BatchLog(spark, f"{folder}/audit", _AUDIT_SCHEMA)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine")
 
-    def block(self, detections: DataFrame, batch_id: int, prefer: list[str]) -> None:
+    def block(self, detections: DataFrame, batch_id: int, prefer: Sequence[str]) -> None:
         """Record a batch of detections and block their addresses.
 
         Of an address's several detections, the greatest by the ``prefer`` columns stays in the

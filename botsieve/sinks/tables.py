@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from botsieve.folders import Folder
+from botsieve.operators.joins import broadcast_if_small
+from botsieve.workspace import materialize
 
 
 class _NumberedParts:
@@ -121,7 +123,7 @@ class SnapshotTable(_NumberedParts):
         """Store ``frame`` as the next version, or as ``version`` unless that exists; read it back."""
         self._write(frame, self._next_number() if version is None else version, partition_by, notes)
         for outdated in self._numbers()[: -self._VERSIONS_KEPT]:
-            self._folder.withdraw(self._name(outdated))
+            self._folder.discard(self._name(outdated))
         return self.read()
 
     def version(self, before: int | None = None) -> int:
@@ -136,15 +138,21 @@ class SnapshotTable(_NumberedParts):
 class UpsertTable:
     """A keyed table that stores only the rows each batch changes and merges them on reading.
 
-    A write costs what the batch holds, not what the table holds, and filters on the keys still reach
-    the files.
+    A write costs what the batch holds, not what the table holds. If the batches mostly cover
+    different times, name that key as ``time_key``: only the times that they share are then merged.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        time_key: str | None = None,
     ):
-        self.keys = list(keys)
         self.changes = BatchLog(spark, path, schema)
+        self._keys = list(keys)
+        self._time_key = time_key
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold no key twice. The greater batch id wins."""
@@ -152,6 +160,14 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current row of every key, with the ``batch_id`` that wrote it."""
-        changes = self.changes.read()
-        values = (name for name in changes.columns if name not in self.keys)
-        return changes.groupBy(*self.keys).agg(*(F.max_by(v, "batch_id").alias(v) for v in values))
+        changes, time = self.changes.read(), self._time_key
+        if time is None:
+            return self._merge(changes)
+        writers = changes.groupBy(time).agg((F.min("batch_id") < F.max("batch_id")).alias("several"))
+        shared = broadcast_if_small(materialize(writers.where("several"), "shared-times"))
+        contested = changes.join(shared, time, "left_semi")
+        return self._merge(contested).unionByName(changes.join(shared, time, "left_anti"))
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        values = (name for name in changes.columns if name not in self._keys)
+        return changes.groupBy(self._keys).agg(*(F.max_by(v, "batch_id").alias(v) for v in values))

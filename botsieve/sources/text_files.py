@@ -16,11 +16,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.option("recursiveFileLookup", True).text(folder))
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
     """Like :func:`read_lines`, as files appear, with at most ``max_files`` in a batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
     return _with_origin(reader.text(folder))
 
 

@@ -22,10 +22,13 @@ Detector = Literal["trailing", "windowed"]
 
 @dataclass(frozen=True)
 class Chain:
-    """Everything between a folder of event files and a blocklist."""
+    """Everything between a folder of event files and a blocklist.
+
+    Without ``events_folder`` there is no ingest stage, and others feed the topic.
+    """
 
     spark: SparkSession
-    events_folder: str
+    events_folder: str | None
     topic: Topic
     sink: DetectorSink
     checkpoint: str
@@ -36,11 +39,11 @@ class Chain:
     def start(self, detector: Detector) -> Job:
         """Run on the wall clock until stopped: trailing on every tick, windowed back to back."""
         cadence = every(self.timing.slide_s if detector == "trailing" else 0)
-        return self._start_ingest(every(0)) + self.start_detector(detector, cadence)
+        return self.start_ingest(every(0)) + self.start_detector(detector, cadence)
 
     def catch_up(self, detector: Detector) -> None:
         """Work off, on the wall clock, the files that have come since the last run."""
-        self._start_ingest(CATCH_UP).wait()
+        self.start_ingest(CATCH_UP).wait()
         self.start_detector(detector, CATCH_UP).wait()
 
     def replay(self, until: datetime | None = None) -> None:
@@ -49,13 +52,20 @@ class Chain:
         The files may be in any order. They must be complete up to ``until``, where the ticks stop
         for now; without it the recording is final and every tick is judged.
         """
-        self._start_ingest(CATCH_UP).wait()
+        self.start_ingest(CATCH_UP).wait()
         clock = ManualClock(self.spark, f"{self.checkpoint}/replay-clock")
         clock.advance_to(until)
         start_trailing_detector(
             self.topic.stream(), clock.stream(), arrival="ts", **self._detector_arguments("replay")
         ).wait()
 
+    def start_ingest(self, trigger: Trigger) -> Job:
+        """Start only the stage from the files to the topic."""
+        if self.events_folder is None:
+            return Job(())
+        lines = stream_lines(self.spark, self.events_folder)
+        return start_ingest(lines, self.topic, f"{self.checkpoint}/ingest", trigger)
+
     def start_detector(self, detector: Detector, trigger: Trigger) -> Job:
         """Start only the stage from the topic to the blocklist, on the wall clock."""
         arguments = self._detector_arguments(detector) | {"trigger": trigger}
@@ -65,10 +75,6 @@ class Chain:
             return start_windowed_detector(self.topic.stream(), **arguments)
         raise ValueError(f"unknown detector {detector!r}")
 
-    def _start_ingest(self, trigger: Trigger) -> Job:
-        lines = stream_lines(self.spark, self.events_folder)
-        return start_ingest(lines, self.topic, f"{self.checkpoint}/ingest", trigger)
-
     def _detector_arguments(self, stage: str) -> dict:
         return {
             "sink": self.sink,

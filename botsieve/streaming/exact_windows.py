@@ -1,0 +1,116 @@
+"""Event-time windows on a stream of complete events, with exact category counts.
+
+Lateness works as in :mod:`botsieve.streaming.windowed`. But Spark cannot count distinct values on a
+stream, short of keeping each window's whole set in one row of state. These jobs therefore run the
+batch sweep on each micro-batch, together with the cells of the windows that are still open. That
+also spares them one state row per window, which makes them the faster choice for large batches.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from botsieve.functions.epoch import plus_seconds
+from botsieve.functions.rules import Figures
+from botsieve.operators.detectors import flagged_spans
+from botsieve.operators.events import already_happened
+from botsieve.operators.profiles import (
+    PROFILE_COLUMNS,
+    count_cells,
+    each_window,
+    profile_layer,
+    profile_spans,
+    windowed_ticks,
+)
+from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
+from botsieve.sinks.detections import FULLEST_WINDOW, DetectorSink
+from botsieve.sinks.tables import BatchLog, UpsertTable
+from botsieve.streaming.look_back import LookBack, after_tick, through_tick, tick_reached
+from botsieve.streaming.runner import CATCH_UP, Job, Trigger, latest_times, start
+
+PROFILE_KEYS = ("window_end", "ip")
+
+
+def start_exact_blocking(
+    events: DataFrame,
+    sink: DetectorSink,
+    checkpoint: str,
+    now: Column | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    timing: Timing = DEFAULT_TIMING,
+    trigger: Trigger = CATCH_UP,
+) -> Job:
+    """Block an address whenever a batch adds to a window that flags it. Nothing is taken back."""
+
+    def block(batch: DataFrame, batch_id: int, cells: DataFrame, closed: int) -> None:
+        spans = flagged_spans(_changed_spans(cells, timing), Figures.windowed(), thresholds)
+        (seen_at,) = latest_times(batch, "seen_at")
+        detections = each_window(spans, timing).drop("window_start")
+        sink.block(detections.withColumn("blocked_at", seen_at), batch_id, FULLEST_WINDOW)
+
+    return _start(events, block, checkpoint, now, timing, trigger)
+
+
+def start_profile_upserts(
+    events: DataFrame,
+    table: UpsertTable,
+    checkpoint: str,
+    now: Column | None = None,
+    timing: Timing = DEFAULT_TIMING,
+    trigger: Trigger = CATCH_UP,
+) -> Job:
+    """Upsert the profiles that each batch changes into a table keyed by ``PROFILE_KEYS``."""
+
+    def upsert(batch: DataFrame, batch_id: int, cells: DataFrame, closed: int) -> None:
+        profiles = each_window(_changed_spans(cells, timing), timing)
+        table.upsert(profiles.select(*PROFILE_KEYS, *PROFILE_COLUMNS), batch_id)
+
+    return _start(events, upsert, checkpoint, now, timing, trigger)
+
+
+def start_final_detections(
+    events: DataFrame,
+    output: BatchLog,
+    checkpoint: str,
+    now: Column | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    timing: Timing = DEFAULT_TIMING,
+    trigger: Trigger = CATCH_UP,
+) -> Job:
+    """Judge each window once, when it closes: later than blocking, but never to be corrected."""
+
+    def judge(batch: DataFrame, batch_id: int, cells: DataFrame, closed: int) -> None:
+        spans = profile_spans(through_tick(cells, closed), timing)
+        detections = each_window(flagged_spans(spans, Figures.windowed(), thresholds), timing)
+        output.append(detections.drop("window_start"), batch_id)
+
+    return _start(events, judge, checkpoint, now, timing, trigger)
+
+
+def _start(
+    events: DataFrame,
+    emit: Callable[[DataFrame, int, DataFrame, int], None],
+    checkpoint: str,
+    now: Column | None,
+    timing: Timing,
+    trigger: Trigger,
+) -> Job:
+    """Give ``emit`` each batch, its id, the cells of the open windows and the last tick it closes."""
+    look_back = LookBack(events.sparkSession, checkpoint)
+    watermark = plus_seconds("ts", -timing.watermark_delay_s)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        carried, closed_before = look_back.restore(batch_id)
+        fresh = after_tick(count_cells(batch, windowed_ticks(timing)), closed_before)
+        cells = carried.withColumn("fresh", F.lit(0)).unionByName(fresh.withColumn("fresh", F.lit(1)))
+        closed = tick_reached(batch, watermark, closed_before, timing)
+        emit(batch, batch_id, cells, closed)
+        look_back.save(batch_id, cells, closed)
+
+    return start(already_happened(events, now), step, f"{checkpoint}/progress", trigger)
+
+
+def _changed_spans(cells: DataFrame, timing: Timing) -> DataFrame:
+    spans = profile_spans(cells, timing, profile_layer(fresh=F.col("fresh")))
+    return spans.where(F.col("fresh") > 0)

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.session import default_settings
+from botsieve.workspace import scratch_scope
 
 Trigger = Mapping[str, str | bool]
 
 # Work off what the source holds now, then stop.
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
-# State lives in RocksDB, off the heap, and a batch checkpoints only its changes.
 _STATE_SETTINGS = {
+    # Each stateful job is a single aggregation in update mode. Dropping old state can then wait for
+    # the next batch with data, and a new watermark can apply to that batch already.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # State lives in RocksDB, off the heap, and a batch checkpoints only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -47,6 +52,14 @@ class Job:
         finally:
             self.stop()
 
+    def stop_when_idle(self) -> None:
+        """Let each query in turn work off its input, then stop them all."""
+        try:
+            for query in self.queries:
+                query.processAllAvailable()
+        finally:
+            self.stop()
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -60,7 +73,12 @@ def start(
     output_mode: str = "append",
 ) -> Job:
     """Hand each batch and its id to ``on_batch``, which may get its last batch again after a stop."""
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            on_batch(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode).trigger(**trigger)
     with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return Job((writer.option("checkpointLocation", checkpoint).start(),))
 

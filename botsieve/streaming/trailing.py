@@ -1,31 +1,22 @@
 """The trailing detector on a stream.
 
 Its verdicts change with time alone, as events age out, so it is driven by a clock and not by its
-input: each batch judges all ticks that the clock has passed since the batch before. The look-back
-is a table of the cells that later ticks can still see. It is stored beside the checkpoint, once per
-batch, so a retried batch starts from the same look-back and writes the same detections.
+input: each batch judges all ticks that the clock has passed since the batch before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import floor_step
 from botsieve.functions.wire import TimeUnit
 from botsieve.operators.decode import accepted, decode_records, rejected
 from botsieve.operators.detectors import judge_ticks
 from botsieve.operators.profiles import count_cells, profile_spans, trailing_ticks
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
-from botsieve.sinks.detections import DetectorSink
-from botsieve.sinks.tables import SnapshotTable
+from botsieve.sinks.detections import LATEST_WINDOW, DetectorSink
+from botsieve.streaming.look_back import LookBack, after_tick, through_tick, tick_reached
 from botsieve.streaming.runner import CATCH_UP, Job, Trigger, start
 from botsieve.workspace import cached
 
-_CELL_SCHEMA = """
-    ip STRING, category_id INT, first_tick BIGINT, last_tick BIGINT,
-    request_count BIGINT, click_count BIGINT, view_count BIGINT
-"""
-_BEFORE_ALL_TICKS = -(2**62)
-
 
 def start_trailing_detector(
     records: DataFrame,
@@ -46,30 +37,23 @@ def start_trailing_detector(
         arrival: the column that says when an event arrived. For recordings without arrival times,
             'ts' takes each event to have arrived the moment it happened.
     """
-    look_back = SnapshotTable(records.sparkSession, f"{checkpoint}/look-back", _CELL_SCHEMA)
-    first_tick, last_tick = F.col("first_tick"), F.col("last_tick")
-
-    def after(cells: DataFrame, tick: int) -> DataFrame:
-        return cells.where(last_tick > tick).withColumn("first_tick", F.greatest(first_tick, F.lit(tick + 1)))
-
-    def through(cells: DataFrame, tick: int) -> DataFrame:
-        return cells.withColumn("last_tick", F.least(last_tick, F.lit(tick)))
+    look_back = LookBack(records.sparkSession, checkpoint)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        judged = look_back.notes(batch_id - 1).get("judged_tick", _BEFORE_ALL_TICKS)
+        carried, judged = look_back.restore(batch_id)
         with cached(batch):
-            reached = F.greatest(F.max(floor_step("now", timing.slide_s)), F.lit(judged))
-            due = batch.agg(reached).first()[0]
+            due = tick_reached(batch, F.col("now"), judged, timing)
             decoded = batch.where(F.col("now").isNull()).drop("now")
             sink.quarantine.append(rejected(decoded), batch_id)
 
             events = accepted(decoded).withColumn("arrival_ts", F.col(arrival))
-            cells = look_back.read(before=batch_id).unionByName(count_cells(events, trailing_ticks(timing)))
+            fresh = after_tick(count_cells(events, trailing_ticks(timing)), judged)
+            cells = carried.unionByName(fresh)
             if due > judged:
-                spans = profile_spans(through(after(cells, judged), due), timing)
-                detections = judge_ticks(spans, thresholds, timing).withColumnRenamed("tick", "window_end")
-                sink.block(detections.withColumn("blocked_at", F.col("window_end")), batch_id, ["window_end"])
-            look_back.replace(after(cells, due), batch_id, notes={"judged_tick": due})
+                bots = judge_ticks(profile_spans(through_tick(cells, due), timing), thresholds, timing)
+                writes = bots.withColumn("blocked_at", F.col("tick"))
+                sink.block(writes.withColumnRenamed("tick", "window_end"), batch_id, LATEST_WINDOW)
+            look_back.save(batch_id, cells, due)
 
     # Only invalid records need their payload from here on.
     decoded_records = decode_records(records, unit).withColumn(

@@ -1,8 +1,8 @@
-"""The event-time detector on a stream: a watermarked sliding-window aggregation.
+"""The event-time detector on a stream: a watermarked sliding-window aggregation in update mode.
 
 A late event counts in those of its windows that are still open, and Spark drops a window's state
-once the watermark has passed its end. ``now`` is the clock against which events are checked: the
-wall clock by default, a fixed instant, or a column of the events such as their arrival time.
+once the watermark has passed its end. Categories are counted by a sketch, so that state is small for
+any address. A batch touches only the windows of its own events, which suits short batches.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,45 +12,37 @@ from botsieve.functions.epoch import DAY_S, plus_seconds
 from botsieve.functions.rules import Figures, event_counts
 from botsieve.functions.wire import TimeUnit
 from botsieve.operators.decode import accepted, decode_records, rejected
-from botsieve.operators.events import is_future
+from botsieve.operators.events import already_happened
 from botsieve.operators.sketches import category_sketch
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
-from botsieve.sinks.detections import DetectorSink
-from botsieve.sinks.tables import BatchLog, UpsertTable
+from botsieve.sinks.detections import FULLEST_WINDOW, DetectorSink
 from botsieve.streaming.runner import CATCH_UP, Job, Trigger, start
 
-PROFILE_KEYS = ("window_end", "ip")
-
-# Spark's first watermark is 1970, which would make events from a clock set before that late from the
-# start. The aggregation therefore runs 2000 years ahead, and so do the watermarks that Spark reports.
+# Spark's first watermark is 1970, which would make events from a clock set before that late from
+# the start. The aggregation therefore runs 2000 years ahead, as do the watermarks Spark reports.
 _HEAD_START_S = 730_485 * DAY_S
 
 
 def running_profiles(
-    events: DataFrame, now: Column | None, timing: Timing, exact_categories: bool
+    events: DataFrame, now: Column | None = None, timing: Timing = DEFAULT_TIMING
 ) -> DataFrame:
-    """The stream of window profiles, with ``seen_at``: the clock at a profile's latest event.
-
-    A sketch of the categories keeps each window's state small; the exact set grows with them.
-    """
+    """The stream of window profiles, with ``seen_at``: the clock at a profile's latest event."""
     head_start_s = _HEAD_START_S // timing.slide_s * timing.slide_s
     window = F.window("event_time", f"{timing.window_s} seconds", f"{timing.slide_s} seconds")
-    if exact_categories:
-        categories = F.size(F.collect_set("category_id")).cast("bigint")
-    else:
-        categories = F.hll_sketch_estimate(category_sketch())
-    requests, clicks, views = event_counts()
-    profiles = (
-        events.withColumn("seen_at", F.current_timestamp() if now is None else now)
-        # One far-future event would close every window, so it must not reach the watermark.
-        .where(~is_future(F.col("seen_at")))
+    return (
+        already_happened(events, now)
         .withColumn("event_time", plus_seconds("ts", head_start_s))
         .withWatermark("event_time", f"{timing.watermark_delay_s} seconds")
-        .groupBy(window, "ip")
-        .agg(requests, categories.alias("categories_count"), clicks, views, F.max("seen_at").alias("seen_at"))
+        # Spark sorts to aggregate sketches, and does so much faster if a number leads the key.
+        .groupBy(F.xxhash64("ip").alias("ip_hash"), window, "ip")
+        .agg(
+            *event_counts(),
+            F.hll_sketch_estimate(category_sketch()).alias("categories_count"),
+            F.max("seen_at").alias("seen_at"),
+        )
+        .withColumn("window_end", plus_seconds("window.end", -head_start_s))
+        .drop("ip_hash", "window")
     )
-    window_end = plus_seconds("window.end", -head_start_s).alias("window_end")
-    return profiles.select(window_end, *profiles.columns[1:])
 
 
 def start_windowed_detector(
@@ -63,69 +55,23 @@ def start_windowed_detector(
     unit: TimeUnit = TimeUnit.MILLISECONDS,
     trigger: Trigger = CATCH_UP,
 ) -> Job:
-    """Run the detector from raw topic records to the blocklist, and quarantine invalid records."""
-    decoded = decode_records(records, unit)
-    blocking = start_windowed_blocking(
-        accepted(decoded), sink, f"{checkpoint}/detector", now, thresholds, timing, trigger=trigger
-    )
-    # Invalid rows never reach the aggregation, so a second query has to report them.
-    return blocking + start(rejected(decoded), sink.quarantine.append, f"{checkpoint}/quarantine", trigger)
+    """Block an address whenever a batch adds to a window that flags it; quarantine invalid records.
 
-
-def start_windowed_blocking(
-    events: DataFrame,
-    sink: DetectorSink,
-    checkpoint: str,
-    now: Column | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    timing: Timing = DEFAULT_TIMING,
-    exact_categories: bool = False,
-    trigger: Trigger = CATCH_UP,
-) -> Job:
-    """Block an address whenever a batch adds to a window that flags it. Nothing is taken back.
-
-    Of an address's windows in one batch, the fullest and then the latest stays in the blocklist.
+    Args:
+        records: the stream of raw topic records.
+        now: the clock that tells future-dated events and dates the blocks; the wall clock if None.
     """
-    figures = Figures.windowed()
+    decoded, figures = decode_records(records, unit), Figures.windowed()
     detections = (
-        running_profiles(events, now, timing, exact_categories)
+        running_profiles(accepted(decoded), now, timing)
         .where(figures.flagged(thresholds))
-        .select(*PROFILE_KEYS, *figures.columns(), F.col("seen_at").alias("blocked_at"))
+        .select("window_end", "ip", *figures.columns(), F.col("seen_at").alias("blocked_at"))
     )
 
     def block(batch: DataFrame, batch_id: int) -> None:
-        sink.block(batch, batch_id, prefer=["request_count", "window_end"])
-
-    return start(detections, block, checkpoint, trigger, "update")
+        sink.block(batch, batch_id, FULLEST_WINDOW)
 
-
-def start_profile_upserts(
-    events: DataFrame,
-    table: UpsertTable,
-    checkpoint: str,
-    now: Column | None = None,
-    timing: Timing = DEFAULT_TIMING,
-    trigger: Trigger = CATCH_UP,
-) -> Job:
-    """Keep a table of exact window profiles, keyed by ``PROFILE_KEYS``, current."""
-    profiles = running_profiles(events, now, timing, exact_categories=True).drop("seen_at")
-    return start(profiles, table.upsert, checkpoint, trigger, "update")
-
-
-def start_final_detections(
-    events: DataFrame,
-    output: BatchLog,
-    checkpoint: str,
-    now: Column | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    timing: Timing = DEFAULT_TIMING,
-    trigger: Trigger = CATCH_UP,
-) -> Job:
-    """Judge each window once, when it closes: later than blocking, but never to be corrected."""
-    figures = Figures.windowed()
-    detections = (
-        running_profiles(events, now, timing, exact_categories=True)
-        .where(figures.flagged(thresholds))
-        .select(*PROFILE_KEYS, *figures.columns())
-    )
-    return start(detections, output.append, checkpoint, trigger)
+    blocking = start(detections, block, f"{checkpoint}/detector", trigger, "update")
+    # Invalid rows never reach the aggregation, so a second query has to report them.
+    reporting = start(rejected(decoded), sink.quarantine.append, f"{checkpoint}/quarantine", trigger)
+    return blocking + reporting

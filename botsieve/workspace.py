@@ -1,15 +1,19 @@
 """Scratch space for intermediate results, in storage that outlives any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from botsieve.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below ``spark.checkpoint.dir``.
@@ -21,7 +25,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = _local_root().name
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    shared = Folder(spark, root)
+    name = shared.new_child(purpose)
+    if scope := _scope.get():
+        scope.callback(shared.discard, name)
+    return shared.child(name)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, after the block, the scratch folders that it made. Results must be stored by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:

@@ -197,3 +197,13 @@ def test_chain_from_files_to_block_periods(spark, data_dir):
         periods[-1]["blocked_until"] = tick + TEN_MINUTES
         periods[-1]["writes"] += 1
     assert_same_rows(from_spark(detection.files_to_blocklist(spark, data_dir)), periods)
+
+
+def test_live_rehearsal_blocks_each_bot_at_its_fullest_window(spark, awkward_dir):
+    detections = brute_force.windowed_detections(file_events(awkward_dir))
+    expected = {
+        ip: max(window["request_count"] for window in windows)
+        for ip, windows in grouped(detections, lambda detected: detected["ip"])
+    }
+    blocked = from_spark(detection.live_broker_to_store(spark, awkward_dir))
+    assert {row["ip"]: row["request_count"] for row in blocked} == expected
