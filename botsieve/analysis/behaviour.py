@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import (
-    MICROS_PER_SECOND,
-    floor_div,
-    floor_step,
-    in_seconds,
-    total_seconds,
-)
+from botsieve.functions.epoch import MICROS_PER_SECOND, floor_step, in_seconds, total_seconds
+from botsieve.functions.integers import floor_div
 from botsieve.functions.rules import Figures, event_counts, is_click, is_view
 from botsieve.operators.asof import with_latest_mark
 from botsieve.operators.islands import bursts
@@ -51,7 +46,9 @@ def rhythm_and_spread(events: DataFrame, max_gap_s: int = VISIT_GAP_S) -> DataFr
 
     Gaps are the times between consecutive events, zero included and pauses over ``max_gap_s`` not.
     """
-    instants = events.groupBy("ip", F.unix_micros("ts").alias("at")).agg(F.count("*").alias("events"))
+    instants = events.groupBy("ip", F.unix_micros("ts").alias("at")).agg(
+        F.count("*").alias("events")
+    )
     instants = materialize(
         with_latest_mark(
             instants, ["ip"], F.lit(True), max_gap_s * MICROS_PER_SECOND, strictly_before=True
@@ -91,6 +88,7 @@ def click_reactions(events: DataFrame, within_s: int = VISIT_GAP_S, quick_s: int
     view = F.when(F.col("viewed"), True)
     clicks, reaction = F.col("clicks"), F.col("distance")
     matched = F.sum(F.when(reaction.isNotNull(), clicks))
+    total_reaction_s = total_seconds(reaction.cast("decimal(18,0)") * clicks)
     quick = reaction < quick_s * MICROS_PER_SECOND
     return (
         with_latest_mark(timeline, ["ip", "category_id"], view, within_s * MICROS_PER_SECOND - 1)
@@ -100,7 +98,7 @@ def click_reactions(events: DataFrame, within_s: int = VISIT_GAP_S, quick_s: int
             F.sum(clicks).alias("click_count"),
             F.sum(F.when(reaction.isNull(), clicks).otherwise(0)).alias("unmatched_clicks"),
             F.sum(F.when(quick, clicks).otherwise(0)).alias("quick_clicks"),
-            (total_seconds(reaction.cast("decimal(18,0)") * clicks) / matched).alias("mean_reaction_s"),
+            (total_reaction_s / matched).alias("mean_reaction_s"),
         )
     )
 

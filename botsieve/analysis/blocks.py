@@ -84,7 +84,11 @@ def hourly_write_summary(writes: DataFrame, ttl_s: int = DEFAULT_TTL_S) -> DataF
         labelled.groupBy(*group, "ip")
         .agg(F.count("*").alias("rows"), F.count_distinct("write_id").alias("writes"))
         .groupBy(*group)
-        .agg(F.sum("rows").alias("rows"), F.sum("writes").alias("writes"), F.count("*").alias("ip_count"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("writes").alias("writes"),
+            F.count("*").alias("ip_count"),
+        )
         .join(openers, group, "left")
         .fillna(0, "new_blocks")
         .select(

@@ -28,7 +28,7 @@ def paced_under_limit(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     timing: Timing = DEFAULT_TIMING,
 ) -> DataFrame:
-    """Never-flagged addresses with ``near_from`` or more events in at least ``min_windows`` windows."""
+    """Never-flagged addresses that reach ``near_from`` events in ``min_windows`` windows."""
     notable = (
         windowed_spans(events, timing)
         .withColumn("flagged", Figures.windowed().flagged(thresholds))
@@ -104,12 +104,13 @@ def _outside_spans(cells: DataFrame, spans: DataFrame) -> DataFrame:
     Only the few cells at the edge of a span lose part of their range; they go on as single ticks.
     """
     lost = F.col("mask").bitwiseAND(F.coalesce("taken", F.lit(0)))
+    single_ticks = F.when(lost != 0, F.sequence("first_tick", "last_tick"))
     tick = F.col("tick")
     return (
         with_masks(cells)
         .join(union_masks(spans, "ip", "taken"), ["ip", "word"], "left")
         .where(lost != F.col("mask"))
-        .withColumn("tick", F.explode_outer(F.when(lost != 0, F.sequence("first_tick", "last_tick"))))
+        .withColumn("tick", F.explode_outer(single_ticks))
         .where(~has_tick(F.col("taken"), tick))
         .withColumns({name: F.coalesce(tick, name) for name in ("first_tick", "last_tick")})
     )

@@ -38,10 +38,11 @@ def reader_backlogs(records: DataFrame, commits: DataFrame) -> DataFrame:
         F.max_by("next_offset", latest_then_smallest).alias("saved")
     )
     partitions = records.groupBy("partition_id").agg(F.min("record_offset").alias("earliest"))
+    resume_offset = F.greatest("saved", "earliest").alias("resume_offset")
     positions = materialize(
         for_each_option(partitions, commits.select("consumer_group").distinct())
         .join(saved, ["consumer_group", "partition_id"], "left")
-        .select("consumer_group", "partition_id", F.greatest("saved", "earliest").alias("resume_offset")),
+        .select("consumer_group", "partition_id", resume_offset),
         "positions",
     )
     pending = F.col("record_offset") >= F.col("resume_offset")
@@ -98,9 +99,10 @@ def clock_losses(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFram
         .where(F.col("future_events") + F.col("stale_events") > 0),
         "clock-losses",
     )
-    ages = events.join(affected, "ip", "left_semi").select("ip", micros_between("ts", arrival).alias("age"))
-    medians = exact_median(materialize(ages, "clock-losses"), "ip", F.col("age"))
-    return affected.join(medians.select("ip", in_seconds(F.col("median")).alias("median_age_s")), "ip")
+    ages = events.select("ip", micros_between("ts", arrival).alias("age"))
+    ages = materialize(ages.join(affected, "ip", "left_semi"), "clock-losses")
+    median_age_s = in_seconds(F.col("median")).alias("median_age_s")
+    return affected.join(exact_median(ages, "ip", F.col("age")).select("ip", median_age_s), "ip")
 
 
 def hourly_delay_quantiles(events: DataFrame, accuracy: int = 5_000) -> DataFrame:

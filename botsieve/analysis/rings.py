@@ -56,6 +56,7 @@ def spread_suspicion(
 
 
 def _held_slots(events: DataFrame) -> DataFrame:
-    slots = events.where(is_click()).select("ip", "category_id", floor_step("ts", 1).alias("second"))
-    slot = F.concat_ws("@", F.col("category_id").cast("string"), F.col("second").cast("string"))
-    return materialize(slots.distinct().select(F.col("ip").alias("owner"), slot.alias("item")), "slots")
+    second = floor_step("ts", 1).alias("second")
+    held = events.where(is_click()).select("ip", "category_id", second).distinct()
+    slot = F.concat_ws("@", F.col("second").cast("string"), F.col("category_id").cast("string"))
+    return materialize(held.select(F.col("ip").alias("owner"), slot.alias("item")), "slots")

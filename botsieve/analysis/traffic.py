@@ -39,8 +39,8 @@ def daily_heavy_hitters(
 ) -> DataFrame:
     """The addresses with ``min_share`` of a day's arrivals, from a sketch of fixed size.
 
-    Shares are off by less than half the ``tolerance``, so every address that reaches ``min_share`` is
-    reported, and none that falls more than ``tolerance`` short of it.
+    Shares are off by less than half the ``tolerance``, so every address that reaches ``min_share``
+    is reported, and none that falls more than ``tolerance`` short of it.
     """
     # A frequent-items sketch with this many counters errs by under 3.5 / counters of all events.
     counters = math.ceil(8 / tolerance)
@@ -58,7 +58,7 @@ def daily_heavy_hitters(
 def bot_share_by_category(
     events: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, timing: Timing = DEFAULT_TIMING
 ) -> DataFrame:
-    """Each category's daily clicks and views, the bots' part of them, and the click rate without it.
+    """Each category's daily clicks and views, the bots' part, and the click rate without it.
 
     An event is a bot's if any window that holds it flags its address.
     """

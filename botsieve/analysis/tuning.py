@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import MICROS_PER_SECOND, floor_div, floor_step, total_seconds
+from botsieve.functions.epoch import MICROS_PER_SECOND, floor_step, total_seconds
+from botsieve.functions.integers import floor_div
 from botsieve.functions.rules import Figures, exceeds, is_click
 from botsieve.operators.events import is_future
 from botsieve.operators.islands import bursts
@@ -137,7 +138,10 @@ def compare_block_lifetimes(
     periods = (
         bursts(writes, "ip", "blocked_at", min(lifetimes_s))
         .groupBy("ip", "island")
-        .agg(F.unix_micros(F.min("first_at")).alias("first"), F.unix_micros(F.max("last_at")).alias("last"))
+        .agg(
+            F.unix_micros(F.min("first_at")).alias("first"),
+            F.unix_micros(F.max("last_at")).alias("last"),
+        )
         .withColumn("pause", F.lead(first).over(Window.partitionBy("ip").orderBy(first)) - last)
     )
     end = last + F.least(pause, F.lit(longest))
@@ -159,7 +163,10 @@ def compare_block_lifetimes(
 
     def gain(lifetime_s: int) -> dict[str, Column]:
         stopped = arrival < last + lifetime_s * MICROS_PER_SECOND
-        return {"stopped_events": F.count_if(stopped), "stopped_clicks": F.count_if(stopped & is_click())}
+        return {
+            "stopped_events": F.count_if(stopped),
+            "stopped_clicks": F.count_if(stopped & is_click()),
+        }
 
     costs = _one_row_each(periods, "lifetime_seconds", lifetimes_s, cost)
     gains = _one_row_each(stoppable, "lifetime_seconds", lifetimes_s, gain)

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import (
     MICROS_PER_SECOND,
-    floor_div,
     floor_step,
     in_seconds,
     micros_between,
-    plus_seconds,
     step_time,
 )
+from botsieve.functions.integers import floor_div
 from botsieve.functions.rules import Figures, event_counts, is_click, is_view, whole_ratio
 from botsieve.operators.events import EVENT_FIELDS, is_future
 from botsieve.operators.numbering import number_rows
@@ -54,6 +53,7 @@ def disagreements(
     }
     cells = count_cells(events, guarded_ticks | trailing_ticks(timing, "trailing_"))
     windowed, trailing = Figures.windowed("windowed_"), Figures.trailing("trailing_")
+    flagged_by = F.when(windowed.flagged(thresholds), "windowed").otherwise("trailing")
     spans = (
         profile_spans(cells, timing, profile_layer("windowed_"), profile_layer("trailing_"))
         .where(windowed.flagged(thresholds) != trailing.flagged(thresholds))
@@ -61,7 +61,7 @@ def disagreements(
             "first_tick",
             "last_tick",
             "ip",
-            F.when(windowed.flagged(thresholds), "windowed").otherwise("trailing").alias("flagged_by"),
+            flagged_by.alias("flagged_by"),
             windowed.requests.alias("windowed_requests"),
             trailing.requests.alias("trailing_requests"),
         )
@@ -121,12 +121,12 @@ def first_breaches(
         cells = ranked.where(F.col("place") <= thresholds.max_requests + 1)
     cells = cells.withColumn("last_tick", first_tick + (window - 2))
     figures = Figures.trailing()
-    breach = F.struct(F.timestamp_micros(floor_div(first_tick, 2)).alias("breach_ts"), *figures.columns())
+    breach_ts = F.timestamp_micros(floor_div(first_tick, 2)).alias("breach_ts")
     return (
         sweep(cells, ["ip"], [profile_layer()], WINDOWS_PER_BLOCK * window)
         .where((first_tick % 2 != 0) & figures.flagged(thresholds))
         .groupBy("ip")
-        .agg(F.min(breach).alias("breach"))
+        .agg(F.min(F.struct(breach_ts, *figures.columns())).alias("breach"))
         .select("ip", "breach.*")
     )
 
@@ -180,7 +180,7 @@ def evidence(
     exhibits = (
         events.withColumn("stretch", floor_step("ts", timing.window_s))
         .join(strongest, ["ip", "stretch"])
-        .where((F.col("ts") >= plus_seconds(window_end, -timing.window_s)) & (F.col("ts") < window_end))
+        .where(micros_between("ts", window_end).between(1, timing.window_s * MICROS_PER_SECOND))
         .select("ip", *details)
     )
     return number_rows(exhibits, ["ip"], ["ts", "event_id"], "seq").select("ip", "seq", *details)

@@ -1,21 +1,20 @@
 """Find bots in advertising click streams and keep an expiring blocklist."""
 
 import argparse
-import inspect
 import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import MISSING, fields
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.analysis.feeds import first_messages
 from botsieve.functions.wire import TimeUnit
-from botsieve.jobs.backfill import backfill_trailing, backfill_windowed
+from botsieve.jobs.backfill import backfill_archived_day, backfill_trailing, backfill_windowed
 from botsieve.jobs.load_test import write_load
-from botsieve.plans import blocklist, detection, feeds, models, rings, rules, traffic
+from botsieve.plans.catalogue import all_queries
 from botsieve.session import build_session
 from botsieve.settings import DEFAULT_TTL_S, Thresholds, Timing
 from botsieve.sinks.blocklists import Blocklist, CassandraBlocklist, TableBlocklist
@@ -72,6 +71,11 @@ def windowed_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def archive_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the event-time detector in batch over one day of the typed archive."""
+    backfill_archived_day(spark, f"{args.home}/archive", args.day, args.output, *_rules(args))
+
+
 def trailing_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replay every tick of the trailing detector over a Parquet table of landed events."""
     backfill_trailing(spark, args.input, args.output, *_rules(args))
@@ -94,22 +98,13 @@ def show_blocklist(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables, and print or store its result."""
-    result = _queries()[args.name](spark, args.data_dir)
+    result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 
 
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return {
-        name: function
-        for module in (blocklist, detection, feeds, models, rings, rules, traffic)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     if args.kafka:
         return KafkaTopic(spark, args.kafka, args.topic)
@@ -164,7 +159,9 @@ def _moment(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    unit, home, topic, store, once, rows = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    unit, home, topic, store, once, rows = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     units = [choice.name.lower() for choice in TimeUnit]
     unit.add_argument("--time-unit", choices=units, default="seconds", help="what unix_time counts")
     home.add_argument("--home", required=True, help="shared folder for checkpoints and outputs")
@@ -202,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("quarantine")
     options.add_argument("--clock", type=_moment, default=datetime.now(UTC), help="default: now")
 
+    options = add(archive_backfill, home, *detector)
+    options.add_argument("day", type=date.fromisoformat)
+    options.add_argument("output")
+
     options = add(trailing_backfill, *detector)
     options.add_argument("input")
     options.add_argument("output")
@@ -215,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     add(show_blocklist, home, store, rows)
 
     options = add(query, rows)
-    options.add_argument("name", choices=sorted(_queries()), metavar="NAME", help="%(choices)s")
+    options.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     options.add_argument("data_dir")
     options.add_argument("--output", help="store the result in this new Parquet folder")
     return parser

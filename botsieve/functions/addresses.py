@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import int_div
+from botsieve.functions.integers import int_div
 
 # The networks of numbered users and bots, and how many numbers share one third octet.
 USER_NETWORK = "172.10"

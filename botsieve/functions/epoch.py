@@ -5,6 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from botsieve.functions.integers import ceil_div, floor_div
+
 MICROS_PER_SECOND = 1_000_000
 HOUR_S = 3_600
 DAY_S = 86_400
@@ -26,19 +28,6 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
-def int_div(dividend: Column, divisor: Column | int) -> Column:
-    """Whole-number division that cuts the fraction off toward zero."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def floor_div(dividend: Column, divisor: int) -> Column:
-    return int_div(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
-
-
-def ceil_div(dividend: Column, divisor: int) -> Column:
-    return floor_div(dividend + (divisor - 1), divisor)
-
-
 def floor_step(ts: Column | str, step_s: int) -> Column:
     """The number of the last multiple of ``step_s`` since the epoch at or before ``ts``."""
     return floor_div(F.unix_micros(ts), step_s * MICROS_PER_SECOND)

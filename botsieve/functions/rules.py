@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import int_div
+from botsieve.functions.integers import int_div
 from botsieve.settings import Thresholds
 
 

@@ -13,7 +13,8 @@ from enum import Enum
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import epoch_micros, int_div
+from botsieve.functions.epoch import epoch_micros
+from botsieve.functions.integers import int_div
 
 KEYS = ("unix_time", "category_id", "ip", "type")
 

@@ -1,4 +1,4 @@
-"""Distinct addresses per day and category, from stored sketches that merge into any coarser level."""
+"""Distinct addresses per day and category, from stored sketches that can be merged."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

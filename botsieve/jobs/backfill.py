@@ -1,22 +1,24 @@
 """Run the detectors over stored traffic. A rerun replaces the earlier output."""
 
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import instant
+from botsieve.functions.epoch import instant, utc_date
 from botsieve.functions.wire import TimeUnit
 from botsieve.operators.decode import accepted, decode_lines, rejected
 from botsieve.operators.detectors import trailing_detections, windowed_detections
 from botsieve.operators.events import complete, is_future
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
-from botsieve.sinks.tables import SnapshotTable
-from botsieve.sources.tables import read_checked
+from botsieve.sinks.tables import BatchLog, SnapshotTable
+from botsieve.sources.tables import ARCHIVE_SCHEMA, read_checked
 from botsieve.sources.text_files import read_lines
 from botsieve.workspace import materialize
 
-_ARRIVALS_SCHEMA = "ip STRING, ts TIMESTAMP, category_id INT, event_type STRING, arrival_ts TIMESTAMP"
+_ARRIVALS_SCHEMA = """
+    ip STRING, ts TIMESTAMP, category_id INT, event_type STRING, arrival_ts TIMESTAMP
+"""
 
 
 def backfill_windowed(
@@ -39,6 +41,22 @@ def backfill_windowed(
     return SnapshotTable(spark, output).replace(windowed_detections(events, thresholds, timing))
 
 
+def backfill_archived_day(
+    spark: SparkSession,
+    archive: str,
+    day: date,
+    output: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    timing: Timing = DEFAULT_TIMING,
+) -> DataFrame:
+    """Judge the windows that end on one UTC day, reading only the dates that they reach into."""
+    first_day = (datetime.combine(day, time.min) - timedelta(seconds=timing.window_s)).date()
+    events = BatchLog(spark, archive, ARCHIVE_SCHEMA).read()
+    events = events.where(F.col("event_date").between(first_day, day))
+    detections = windowed_detections(events, thresholds, timing)
+    return SnapshotTable(spark, output).replace(detections.where(utc_date("window_end") == day))
+
+
 def backfill_trailing(
     spark: SparkSession,
     input_table: str,

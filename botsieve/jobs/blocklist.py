@@ -22,7 +22,7 @@ _FILTER_WORDS_PER_FILE = 8_000_000
 
 
 def merge_writes(blocklist: TableBlocklist, writes: DataFrame) -> DataFrame:
-    """Upsert ``writes``; return all rows with their ``outcome``: 'inserted', 'updated' or 'kept'."""
+    """Upsert ``writes``; return each row with its ``outcome``: 'inserted', 'updated' or 'kept'."""
     identity = F.struct(*WRITE_ORDER)
     before = blocklist.rows().select("ip", identity.alias("before"))
     blocklist.upsert(writes)
@@ -31,7 +31,8 @@ def merge_writes(blocklist: TableBlocklist, writes: DataFrame) -> DataFrame:
         .when(F.col("before").eqNullSafe(identity), "kept")
         .otherwise("updated")
     )
-    return blocklist.rows().join(before, "ip", "left").select(*ENTRY_COLUMNS, outcome.alias("outcome"))
+    compared = blocklist.rows().join(before, "ip", "left")
+    return compared.select(*ENTRY_COLUMNS, outcome.alias("outcome"))
 
 
 def compact_log(log: SnapshotTable, now: Column, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
@@ -105,6 +106,7 @@ def publish_filter(writes: DataFrame, output: SnapshotTable) -> None:
 def screen_addresses(landed: DataFrame, published: SnapshotTable) -> DataFrame:
     """Count each address's rows and ask the stored summary whether it may have been blocked."""
     version = published.version()
-    summary = BloomFilter(published.read(before=version + 1), published.notes(version)["word_count"])
+    words = published.read(before=version + 1)
+    summary = BloomFilter(words, published.notes(version)["word_count"])
     addresses = landed.where(F.col("ip").isNotNull()).groupBy("ip")
     return summary.probe(addresses.agg(F.count("*").alias("row_count")), "ip", "maybe_blocked")

@@ -31,8 +31,9 @@ def judge_twice(
     ``provisional_requests``.
     """
     ticks = windowed_ticks(timing)
-    first_after_arrival = F.greatest(ticks["first_tick"], floor_step("arrival_ts", timing.slide_s) + 1)
-    ticks["early_first_tick"] = F.least(first_after_arrival, ticks["last_tick"] + 1)
+    after_arrival = floor_step("arrival_ts", timing.slide_s) + 1
+    first_in_time = F.greatest(ticks["first_tick"], after_arrival)
+    ticks["early_first_tick"] = F.least(first_in_time, ticks["last_tick"] + 1)
     cells = count_cells(events, ticks).withColumn("early_last_tick", F.col("last_tick"))
 
     early, final = Figures.windowed("early_"), Figures.windowed()

@@ -18,8 +18,10 @@ def write_load(
 ) -> DataFrame:
     """Append generated events to a folder of event files, and return them with their labels.
 
-    With ``labelled_table`` the labelled rows are stored too, as the truth to check verdicts against.
+    With ``labelled_table`` the labelled rows are stored too, as the truth to check verdicts
+    against.
     """
     traffic = generate_traffic(spark, load)
-    append_wire_lines(traffic.withColumn("ts", F.timestamp_seconds("unix_time")), lines_folder, unit)
+    events = traffic.withColumn("ts", F.timestamp_seconds("unix_time"))
+    append_wire_lines(events, lines_folder, unit)
     return SnapshotTable(spark, labelled_table).replace(traffic) if labelled_table else traffic

@@ -18,7 +18,8 @@ _RIDGE = 0.05
 def score_anomalies(events: DataFrame, outlier_share: Fraction = Fraction(1, 20)) -> DataFrame:
     """Return each address's Mahalanobis distance from the mean address as ``anomaly_score``.
 
-    ``is_outlier`` marks exactly the top ``outlier_share``, rounded up; ties go to the smaller address.
+    ``is_outlier`` marks exactly the top ``outlier_share``, rounded up; ties go to the smaller
+    address.
     """
     features = {f"feature_{number}": column for number, column in enumerate(address_features())}
     addresses = materialize(

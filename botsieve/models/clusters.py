@@ -1,10 +1,11 @@
 """Sort addresses into kinds of behaviour, without labels."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.profiles import ip_profiles
@@ -13,11 +14,12 @@ from botsieve.workspace import cached, materialize
 
 FEATURES = ("log_requests", "log_categories", "click_share")
 
+_FEW_POINTS = 100
 _POINTS_PER_TASK = 100_000
 
 
 def cluster_addresses(
-    events: DataFrame, model: SnapshotTable, clusters: int = 6, restarts: int = 12
+    events: DataFrame, model: SnapshotTable, clusters: int = 6, restarts: int = 6
 ) -> DataFrame:
     """Return each address's ``cluster_no`` and its ``distance`` from that cluster's mean.
 
@@ -34,13 +36,12 @@ def cluster_addresses(
     )
     addresses, scaling = _standardise(materialize(profiles, "profiles"))
     points = materialize(addresses.groupBy(*FEATURES).agg(F.count("*").alias("weight")), "points")
-    point_count = points.count()
-    if not point_count:
+    if points.isEmpty():
         return addresses.select("ip", "request_count").withColumns(
             {"cluster_no": F.lit(0), "distance": F.lit(0.0)}
         )
 
-    best = _best_kmeans(points, point_count, clusters, restarts)
+    best = _best_kmeans(points, clusters, restarts)
     weight = F.col("weight")
     mean = F.array(*(F.sum(F.col(name) * weight) / F.sum(weight) for name in FEATURES))
     means = model.replace(
@@ -62,11 +63,13 @@ def cluster_addresses(
 
 def _standardise(addresses: DataFrame) -> tuple[DataFrame, dict[str, dict[str, float]]]:
     """Scale the features to mean 0 and variance 1, a constant one to 0; also return the scaling."""
-    moments = (
-        F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(name)
-        for name in FEATURES
-    )
-    scaling = addresses.agg(*moments).first().asDict(recursive=True)
+
+    def moments(name: str) -> Column:
+        # Rounding can leave a constant with a tiny spread, so constancy is tested directly.
+        spread = F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
+        return F.struct(F.avg(name).alias("mean"), spread.alias("spread")).alias(name)
+
+    scaling = addresses.agg(*map(moments, FEATURES)).first().asDict(recursive=True)
     scaled = {
         name: (F.col(name) - scale["mean"]) / scale["spread"] if scale["spread"] else F.lit(0.0)
         for name, scale in scaling.items()
@@ -74,19 +77,21 @@ def _standardise(addresses: DataFrame) -> tuple[DataFrame, dict[str, dict[str, f
     return addresses.withColumns(scaled), scaling
 
 
-def _best_kmeans(points: DataFrame, point_count: int, clusters: int, restarts: int) -> KMeansModel:
+def _best_kmeans(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
+    point_count, mean_weight = points.agg(F.count("*"), F.avg("weight")).first()
+    if point_count > _FEW_POINTS:
+        # Spark draws its starts without regard to weights, so heavy points become several rows.
+        rows = F.ceil(F.col("weight") / mean_weight)
+        shares = F.array_repeat(F.col("weight") / rows, rows.cast("int"))
+        points = points.withColumn("weight", F.explode(shares))
     # Seeds give the same starts only on the same layout. Random starts are mixed in because they
     # alone are sure to use every point when there are no more points than clusters.
     layout = points.repartition(point_count // _POINTS_PER_TASK + 1, *FEATURES)
+    # Unlike the default solver, the row solver copes with a start that has fewer than k centres.
+    settings = {"k": clusters, "weightCol": "weight", "solver": "row", "maxIter": 100, "tol": 1e-3}
     starts = [
-        KMeans(
-            k=clusters,
-            seed=seed,
-            initMode="k-means||" if seed % 2 else "random",
-            maxIter=100,
-            weightCol="weight",
-        )
-        for seed in range(restarts)
+        KMeans(seed=seed, initMode=mode, **settings)
+        for seed, mode in zip(range(restarts), cycle(["random", "k-means||"]))
     ]
     with cached(_with_vector(layout.sortWithinPartitions(*FEATURES))) as vectors:
         vectors.count()

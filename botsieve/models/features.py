@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import in_seconds, instant, micros_between
+from botsieve.functions.integers import single_bit
 from botsieve.functions.rules import event_counts
 from botsieve.operators.profiles import summed_counts
 
@@ -18,7 +19,7 @@ INTERVAL_S = 600
 
 def interval_activity(events: DataFrame) -> DataFrame:
     """Summarise each address's complete events per interval of arrival time; batch or stream."""
-    category_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("category_id"))
+    category_bit = single_bit(F.hash("category_id"))
     return (
         events.groupBy(F.window("arrival_ts", f"{INTERVAL_S} seconds"), "ip")
         .agg(

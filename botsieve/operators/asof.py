@@ -1,23 +1,28 @@
-"""As-of matching with a time limit: find each row's nearest marked instant, without forming pairs."""
+"""As-of matching with a time limit: each row's nearest marked instant, without forming pairs."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import MICROS_PER_SECOND, floor_div
+from botsieve.functions.epoch import MICROS_PER_SECOND
+from botsieve.functions.integers import floor_div
 
 # With blocks this many reaches long, one mark in four is repeated in the next block.
 _REACHES_PER_BLOCK = 4
 
 
 def with_latest_mark(
-    timeline: DataFrame, keys: Sequence[str], mark: Column, reach: int, strictly_before: bool = False
+    timeline: DataFrame,
+    keys: Sequence[str],
+    mark: Column,
+    reach: int,
+    strictly_before: bool = False,
 ) -> DataFrame:
     """Add ``mark``, the latest non-null mark at most ``reach`` back, and its ``distance``.
 
-    ``timeline`` has one row per ``keys`` and whole-numbered instant ``at``. It is cut into blocks of
-    time, each with a copy of the marks within reach before it. A task thus sorts no more rows of
+    ``timeline`` has one row per ``keys`` and whole-numbered instant ``at``. It is cut into blocks
+    of time, each with a copy of the marks within reach before it. A task thus sorts no more rows of
     one key than the clock has values in a block, whatever the key's volume.
     """
     block_length = _REACHES_PER_BLOCK * (reach + 1)

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.functions.integers import single_bit
+
 # These give about 1% false positives for at most 3.2 bytes per key, word numbers included.
 _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 6
@@ -17,7 +19,7 @@ _BITS_PER_KEY = 6
 
 @dataclass(frozen=True, eq=False)
 class BloomFilter:
-    """``words`` has ``word_no`` and ``bits`` for those of the ``word_count`` words that are not 0."""
+    """``words`` has ``word_no`` and ``bits`` of each non-zero word among ``word_count``."""
 
     words: DataFrame
     word_count: int
@@ -34,10 +36,11 @@ class BloomFilter:
     def probe(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
         """Add ``answer``: true for every summarised key and for few others."""
         pattern = _pattern(key)
+        has_all_bits = F.col("bits").bitwiseAND(pattern).eqNullSafe(pattern)
         return (
             rows.withColumn("word_no", _word_no(key, self.word_count))
             .join(self.words, "word_no", "left")
-            .select(*rows.columns, F.col("bits").bitwiseAND(pattern).eqNullSafe(pattern).alias(answer))
+            .select(*rows.columns, has_all_bits.alias(answer))
         )
 
 
@@ -47,6 +50,5 @@ def _word_no(key: str, word_count: int) -> Column:
 
 def _pattern(key: str) -> Column:
     draws = F.xxhash64(F.xxhash64(key))
-    positions = (F.shiftright(draws, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in positions)
+    bits = (single_bit(F.shiftright(draws, 6 * n)) for n in range(_BITS_PER_KEY))
     return reduce(lambda pattern, bit: pattern.bitwiseOR(bit), bits)

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import MICROS_PER_SECOND, floor_div
+from botsieve.functions.epoch import MICROS_PER_SECOND
+from botsieve.functions.integers import floor_div
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
 from botsieve.workspace import materialize
 
@@ -48,7 +49,8 @@ def enforce(
     history = admitted_before.withColumn("row_id", F.lit(-1).cast("bigint"))
     running = history.where("starts_block").select("ip", at.alias("at"), "event_id", "row_id")
 
-    found = _find_blocks(rows.unionByName(history.select(*rows.columns)), running, thresholds, timing)
+    with_history = rows.unionByName(history.select(*rows.columns))
+    found = _find_blocks(with_history, running, thresholds, timing)
     own_stretch = floor_div(F.col("at"), ttl)
     blocks = running.unionByName(found).select(
         F.col("ip").alias("blocked_ip"),

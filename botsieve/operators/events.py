@@ -31,8 +31,8 @@ def is_stale(now: Column, max_age_s: int) -> Column:
 def already_happened(events: DataFrame, now: Column | None = None) -> DataFrame:
     """Drop future-dated events, and add the clock as ``seen_at``.
 
-    ``now`` is a fixed instant, a column such as the arrival time, or by default the wall clock. This
-    must come before any watermark, since one far-future event would close every window.
+    ``now`` is a fixed instant, a column such as the arrival time, or by default the wall clock.
+    This must come before any watermark, since one far-future event would close every window.
     """
     stamped = events.withColumn("seen_at", F.current_timestamp() if now is None else now)
     return stamped.where(~is_future(F.col("seen_at")))

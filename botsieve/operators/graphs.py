@@ -1,4 +1,6 @@
-"""Iterative graph algorithms as joins and aggregations. Each pass ends in a stored table."""
+"""Iterative graph algorithms as joins and aggregations. Stored tables cut the lineage."""
+
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from botsieve.operators.joins import fits_broadcast
 from botsieve.sinks.tables import SnapshotTable
 from botsieve.workspace import cached, materialize, scratch_folder
 
+_STEPS_PER_REWRITE = 4
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Return every ``node`` with an edge to another, and the least node of its ``component``.
@@ -27,16 +31,24 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
-    """The largest subset of distinct edges in which every node has ``min_degree`` or more."""
+    """The largest subset of distinct edges in which every node has ``min_degree`` or more.
+
+    The weak nodes of the two sides are peeled off in turn. After the first steps they are few, so
+    they are broadcast, and the edges are neither shuffled nor rewritten at every step.
+    """
     passes = SnapshotTable(edges.sparkSession, scratch_folder(edges.sparkSession, "core"))
-    remaining = None
-    while True:
-        for side in (left, right):
-            strong = edges.groupBy(side).count().where(F.col("count") >= min_degree)
-            edges = passes.replace(edges.join(strong, side, "left_semi"))
-            before, remaining = remaining, edges.count()
-            if remaining in (0, before):
-                return edges
+    for step, side in enumerate(cycle((left, right)), start=1):
+        degrees = edges.groupBy(side).count()
+        weak = materialize(degrees.where(F.col("count") < min_degree).select(side), "weak-nodes")
+        removed = weak.count()
+        if not removed and step > 1:
+            break
+        few = fits_broadcast(removed)
+        edges = edges.join(F.broadcast(weak) if few else weak, side, "left_anti")
+        # The first two steps remove the most, so the rewrites are timed to follow them.
+        if not few or step % _STEPS_PER_REWRITE == 2:
+            edges = passes.replace(edges)
+    return edges
 
 
 def propagate_priors(
@@ -47,7 +59,7 @@ def propagate_priors(
     In each iteration a hub takes the mean score of its nodes, and a node mixes its prior with the
     mean of its hubs. ``edges`` must be distinct and cheap to read again.
     """
-    few_hubs = fits_broadcast(edges.select(hub).distinct())
+    few_hubs = fits_broadcast(edges.select(hub).distinct().count())
     if few_hubs:
         # No node has more edges than there are hubs, so the edges can be laid out by node once.
         # From then on only the hubs' scores travel.
@@ -81,11 +93,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(least, "high").select(high.alias("high"), F.col("least").alias("low")).distinct()
+    return links.join(least, "high").select(high, "least").toDF("high", "low").distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a link to a lower one has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

@@ -25,7 +25,8 @@ def bursts(rows: DataFrame, key: str, time: str, max_gap_s: int, *aggregates: Co
     """Summarise rows per key and ``stretch`` of ``max_gap_s``, and number these by ``island``.
 
     No gap inside a stretch can be too long, so its ``first_at`` and ``last_at`` are all that the
-    islands depend on. However busy a key is, it is down to one row per stretch before it is ordered.
+    islands depend on. However busy a key is, it is down to one row per stretch before it is
+    ordered.
     """
     summaries = rows.groupBy(key, floor_step(time, max_gap_s).alias("stretch")).agg(
         F.min(time).alias("first_at"), F.max(time).alias("last_at"), *aggregates

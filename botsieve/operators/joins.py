@@ -7,13 +7,13 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_OPTIONS = 10_000
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    return frame.count() <= MAX_BROADCAST_ROWS
+def fits_broadcast(row_count: int) -> bool:
+    return row_count <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if they are few; otherwise leave them to a shuffle join."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    return F.broadcast(frame) if fits_broadcast(frame.count()) else frame
 
 
 def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import int_div
+from botsieve.functions.integers import int_div
 from botsieve.operators.joins import broadcast_if_small
 from botsieve.workspace import materialize
 
@@ -66,7 +66,9 @@ def _next_search(values: DataFrame, key: str, unsettled: DataFrame) -> DataFrame
 
 
 def _histogram(values: DataFrame, group: str, bin_no: Column) -> DataFrame:
-    lower_bins = Window.partitionBy(group).orderBy("least").rowsBetween(Window.unboundedPreceding, -1)
+    lower_bins = Window.partitionBy(group).orderBy("least").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     return (
         values.groupBy(group, bin_no.alias("bin_no"))
         .agg(

@@ -99,7 +99,7 @@ def window_profiles(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataF
 
 
 def ip_profiles(events: DataFrame) -> DataFrame:
-    """Profile every address over all of ``events``, with both ratios and its first and last time."""
+    """Profile every address over all of ``events``, with both ratios and its time range."""
     return (
         events.groupBy("ip")
         .agg(

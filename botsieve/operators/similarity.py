@@ -1,7 +1,8 @@
 """An exact set-similarity join that never pairs up the holders of an item.
 
 Owners hold sets of items, and two are alike if they share enough of them. A popular item may have
-millions of holders, so owners are matched on *two* items at once, which strangers hardly ever share.
+millions of holders, so owners are matched on *two* items at once, which strangers hardly ever
+share.
 
 Listing every two items of a set would be quadratic too. But items are hashed into classes, fewer
 than the owners must share, so by the pigeonhole principle two shared items fall into one class
@@ -18,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import ceil_div, int_div
+from botsieve.functions.integers import ceil_div, int_div
 from botsieve.operators.graphs import connected_components
 from botsieve.workspace import materialize
 
@@ -32,7 +33,7 @@ _TILE = 1_000
 
 @dataclass(frozen=True)
 class Likeness:
-    """Two sets are alike if they share ``min_shared`` items and ``min_similarity`` of their union."""
+    """Sets are alike if they share ``min_shared`` items and ``min_similarity`` of their union."""
 
     min_shared: int = 3
     min_similarity: Fraction = Fraction(1, 5)
@@ -42,7 +43,8 @@ class Likeness:
             raise ValueError("min_shared must be 3 or more, and min_similarity within (0, 1]")
 
     def least_shared(self, size: Column, share: Fraction) -> Column:
-        return F.greatest(F.lit(self.min_shared), ceil_div(size * share.numerator, share.denominator))
+        by_share = ceil_div(size * share.numerator, share.denominator)
+        return F.greatest(F.lit(self.min_shared), by_share)
 
     def needed_as_larger(self, size: Column) -> Column:
         return self.least_shared(size, self.min_similarity)
@@ -80,7 +82,8 @@ def similar_groups(holdings: DataFrame, likeness: Likeness) -> DataFrame:
     first_try = _candidates(sparse).unionByName(_pivot_candidates(crowded))
     components = connected_components(_verify(first_try, shared, likeness), "small", "large")
     bridges = _verify(_candidates_across(crowded, components), shared, likeness)
-    return connected_components(components.union(bridges.select("small", "large")), "node", "component")
+    links = components.union(bridges.select("small", "large"))
+    return connected_components(links, "node", "component")
 
 
 def _shared_holdings(holdings: DataFrame, likeness: Likeness) -> DataFrame:
@@ -96,10 +99,11 @@ def _shared_holdings(holdings: DataFrame, likeness: Likeness) -> DataFrame:
 def _signatures(shared: DataFrame, likeness: Likeness) -> DataFrame:
     """Each signature that several owners hold, and whether they do as the larger or smaller set."""
     first, second = F.col("first"), F.col("second")
+    items = F.sort_array(F.collect_list(F.struct("code", "as_larger", "as_smaller")))
     signed = (
         _classed_items(shared, likeness)
         .groupBy("owner_class")
-        .agg(F.sort_array(F.collect_list(F.struct("code", "as_larger", "as_smaller"))).alias("items"))
+        .agg(items.alias("items"))
         .select("owner_class.*", "items", F.posexplode("items").alias("earlier", "second"))
         .withColumn("first", F.explode(F.slice("items", 1, F.col("earlier"))))
         .select(
@@ -115,7 +119,7 @@ def _signatures(shared: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _classed_items(shared: DataFrame, likeness: Likeness) -> DataFrame:
-    """Put each item into its class, once for every number of classes that a partner may call for."""
+    """Put each item into its class, once for each number of classes that a partner may need."""
 
     def class_bits(larger_size: Column) -> Column:
         return F.length(F.bin(likeness.needed_as_larger(larger_size) - 2)) - 1
@@ -133,6 +137,7 @@ def _classed_items(shared: DataFrame, likeness: Likeness) -> DataFrame:
     size, code = F.col("size"), F.xxhash64("item")
     all_bits = F.sequence(class_bits(size), class_bits(likeness.largest_partner(size)))
     own_class = F.pmod(code, F.col("classes")).alias("class_no")
+    as_larger = (F.col("above_own") == 0) & is_kept(likeness.needed_as_larger(size))
     return (
         shared.join(most_popular, ["owner", "item"], "left")
         .select("*", F.posexplode(all_bits).alias("above_own", "bits"))
@@ -140,7 +145,7 @@ def _classed_items(shared: DataFrame, likeness: Likeness) -> DataFrame:
         .select(
             F.struct("owner", "size", "classes", own_class).alias("owner_class"),
             code.alias("code"),
-            ((F.col("above_own") == 0) & is_kept(likeness.needed_as_larger(size))).alias("as_larger"),
+            as_larger.alias("as_larger"),
             is_kept(likeness.needed_as_smaller(size)).alias("as_smaller"),
         )
         .where(F.col("as_larger") | F.col("as_smaller"))
@@ -165,7 +170,8 @@ def _pairs(matched: DataFrame) -> DataFrame:
 
 
 def _candidates(signatures: DataFrame) -> DataFrame:
-    small, large = _sides(signatures.withColumn("tiles", ceil_div(F.col("holders"), _TILE)), "tiles")
+    tiled = signatures.withColumn("tiles", ceil_div(F.col("holders"), _TILE))
+    small, large = _sides(tiled, "tiles")
     small = small.withColumn("tile", F.pmod(F.xxhash64("small"), F.col("small_tiles")))
     large = large.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("large_tiles") - 1)))
     return _pairs(small.join(large, ["signature", "tile"]))

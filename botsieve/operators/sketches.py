@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import floor_div
+from botsieve.functions.integers import floor_div
 from botsieve.operators.profiles import block_ticks, each_window, windowed_ticks
 from botsieve.operators.sweep import span_length
 from botsieve.settings import DEFAULT_TIMING, Timing

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import floor_div
+from botsieve.functions.integers import floor_div
 
 
 @dataclass(frozen=True, eq=False)

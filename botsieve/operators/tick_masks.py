@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import floor_div
+from botsieve.functions.integers import floor_div, single_bit
 
 WORD_TICKS = 62
 
@@ -14,7 +14,7 @@ def with_masks(ranges: DataFrame) -> DataFrame:
     word_start = F.col("word") * WORD_TICKS
     first = F.greatest("first_tick", word_start)
     last = F.least("last_tick", word_start + (WORD_TICKS - 1))
-    mask = _bit(last + 1 - word_start) - _bit(first - word_start)
+    mask = single_bit(last + 1 - word_start) - single_bit(first - word_start)
     return ranges.withColumn("word", F.explode(words)).withColumns(
         {"first_tick": first, "last_tick": last, "mask": mask}
     )
@@ -32,7 +32,3 @@ def word_of(tick: Column) -> Column:
 def has_tick(mask: Column, tick: Column) -> Column:
     """Whether the mask of the tick's word holds it. A null mask is empty."""
     return F.bit_get(mask, F.pmod(tick, F.lit(WORD_TICKS)).cast("int")).eqNullSafe(1)
-
-
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

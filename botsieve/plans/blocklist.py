@@ -25,7 +25,7 @@ def blocklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocklist_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the writes into a copy of the stored blocklist; return it live at the snapshot time."""
+    """Stream the writes into a copy of the stored blocklist; return its live rows."""
     work, now = scratch_folder(spark, "blocklist-stream"), instant(SNAPSHOT_TIME)
     blocklist = TableBlocklist(spark, f"{work}/blocklist", purge_at=now)
     blocklist.upsert(read_table(spark, data_dir, "blocked_ips").where(blocks.is_live(now)))
@@ -41,7 +41,8 @@ def blocklist_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocklist_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten live rows of the stored blocklist."""
-    return reports.first_live_rows(read_table(spark, data_dir, "blocked_ips"), instant(SNAPSHOT_TIME))
+    stored = read_table(spark, data_dir, "blocked_ips")
+    return reports.first_live_rows(stored, instant(SNAPSHOT_TIME))
 
 
 def block_periods(spark: SparkSession, data_dir: str) -> DataFrame:

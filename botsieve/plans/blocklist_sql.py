@@ -13,7 +13,8 @@ _RIVALS = "(FROM blocked_ips UNION ALL BY NAME FROM block_writes)"
 
 _PERIODS = f"""{WRITES},
 marked AS (
-    SELECT *, coalesce(b - lag(b) OVER (PARTITION BY ip ORDER BY b, write_id) > 600000000, true) AS opens
+    SELECT *, b - lag(b) OVER (PARTITION BY ip ORDER BY b, write_id) AS gap,
+        gap IS NULL OR gap > 600000000 AS opens
     FROM writes
 ),
 periods AS (
@@ -120,7 +121,8 @@ BLOCKED_TRAFFIC_SPLIT = f"""
 WITH {EVENTS}, {WRITES},
 stopped AS (
     SELECT event_id, first(write_id ORDER BY b DESC, write_id DESC) AS write_id
-    FROM complete_events JOIN writes USING (ip) WHERE a - b BETWEEN 0 AND 599999999 GROUP BY event_id
+    FROM complete_events JOIN writes USING (ip)
+    WHERE a - b BETWEEN 0 AND 599999999 GROUP BY event_id
 )
 SELECT event_id, ip,
     CASE

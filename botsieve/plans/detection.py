@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import instant
-from botsieve.jobs.backfill import backfill_trailing, backfill_windowed
+from botsieve.jobs.backfill import backfill_archived_day, backfill_trailing, backfill_windowed
 from botsieve.jobs.corrections import apply_corrections, judge_twice
 from botsieve.operators.blocks import ENTRY_COLUMNS, FIGURES, block_periods
 from botsieve.operators.detectors import tick_verdicts, windowed_detections
-from botsieve.plans.inputs import END_OF_RECORDING, SECOND_DAY, SNAPSHOT_TIME, read_events
+from botsieve.plans.inputs import (
+    END_OF_RECORDING,
+    SECOND_DAY,
+    SNAPSHOT_TIME,
+    THIRD_DAY,
+    read_events,
+)
 from botsieve.settings import Thresholds, Timing
 from botsieve.sinks.detections import DetectorSink
 from botsieve.sinks.tables import BatchLog, SnapshotTable
@@ -19,9 +25,11 @@ from botsieve.sources.clocks import ManualClock
 from botsieve.sources.replay import dump_lines, replay, split_at
 from botsieve.sources.site_events import as_ad_events
 from botsieve.sources.tables import read_table, stream_table, table_path
+from botsieve.sources.text_files import stream_lines
 from botsieve.sources.topics import FolderTopic
 from botsieve.streaming.chain import Chain
 from botsieve.streaming.exact_windows import start_exact_blocking, start_final_detections
+from botsieve.streaming.ingest import start_archive
 from botsieve.streaming.trailing import start_trailing_detector
 from botsieve.streaming.windowed import start_windowed_detector
 from botsieve.workspace import scratch_folder
@@ -62,7 +70,7 @@ def closed_window_detections_stream(spark: SparkSession, data_dir: str) -> DataF
 
 
 def trailing_detector_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw topic through the trailing detector; return its blocklist, expired rows too."""
+    """Stream the raw topic through the trailing detector; return its whole blocklist."""
     return _replay_trailing(spark, data_dir, stops=[]).blocklist.rows().select(*ENTRY_COLUMNS)
 
 
@@ -82,9 +90,9 @@ def files_to_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_broker_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the live service on the recorded files; return who is blocked once it has caught up.
 
-    This is the endless job of ``botsieve run``, on the wall clock, with a folder topic and a Parquet
-    blocklist standing in for Kafka and Cassandra. It uses the windowed detector, since the trailing
-    one ignores events that are not recent.
+    This is the endless job of ``botsieve run``, on the wall clock, with a folder topic and a
+    Parquet blocklist standing in for Kafka and Cassandra. It uses the windowed detector, since the
+    trailing one ignores events that are not recent.
     """
     chain = _chain_over_recorded_files(spark, data_dir)
     chain.start("windowed").stop_when_idle()
@@ -105,6 +113,16 @@ def windowed_detector_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the event files, then judge the last day from its date partitions alone."""
+    work, now = scratch_folder(spark, "archive-backfill"), instant(END_OF_RECORDING)
+    archive, quarantine = BatchLog(spark, f"{work}/events"), BatchLog(spark, f"{work}/quarantine")
+    dump_lines(read_table(spark, data_dir, "log_lines"), f"{work}/files")
+    lines = stream_lines(spark, f"{work}/files")
+    start_archive(lines, archive, quarantine, f"{work}/checkpoint", now).wait()
+    return backfill_archived_day(spark, f"{work}/events", THIRD_DAY.date(), f"{work}/detections")
+
+
 def trailing_detector_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every tick over the landed events in batch; return the stored detections."""
     output = scratch_folder(spark, "trailing-backfill")
@@ -129,7 +147,9 @@ def late_data_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(provisional)
     apply_corrections(table, corrections)
     final_requests = F.col("request_count").alias("final_requests")
-    return corrections.select("window_end", "ip", "correction", "provisional_requests", final_requests)
+    return corrections.select(
+        "window_end", "ip", "correction", "provisional_requests", final_requests
+    )
 
 
 def _replay_trailing(spark: SparkSession, data_dir: str, stops: Sequence[datetime]) -> DetectorSink:

@@ -86,6 +86,7 @@ SELECT to_timestamp(e) AS window_end, ip,
         WHEN early.flagged AND NOT windows.flagged THEN 'withdrawn'
         WHEN early.flagged AND early.request_count <> windows.request_count THEN 'changed'
     END AS correction,
-    coalesce(early.request_count, 0) AS provisional_requests, windows.request_count AS final_requests
+    coalesce(early.request_count, 0) AS provisional_requests,
+    windows.request_count AS final_requests
 FROM windows LEFT JOIN early USING (e, ip) WHERE correction IS NOT NULL
 """

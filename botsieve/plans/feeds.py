@@ -39,19 +39,21 @@ def file_to_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{work}/topic")
     for load in split_files(read_table(spark, data_dir, "log_lines"), loads=2):
         restore_files(load, f"{work}/files")
-        start_ingest(stream_lines(spark, f"{work}/files"), topic, f"{work}/checkpoint").wait()
+        # The pieces of a file are written side by side, so only one batch keeps them in order.
+        lines = stream_lines(spark, f"{work}/files", max_files=None)
+        start_ingest(lines, topic, f"{work}/checkpoint").wait()
     message = F.col("payload").cast("string").alias("message")
     return topic.read().select(*recorded_origin(), "partition_id", "record_offset", message)
 
 
 def archive_log_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the event files as they arrive; return the archive's contents hour by hour."""
-    work = scratch_folder(spark, "archive")
+    work, now = scratch_folder(spark, "archive"), instant(END_OF_RECORDING)
     archive, quarantine = BatchLog(spark, f"{work}/events"), BatchLog(spark, f"{work}/quarantine")
     for load in split_files(read_table(spark, data_dir, "log_lines")):
         dump_lines(load, f"{work}/files")
         lines = stream_lines(spark, f"{work}/files")
-        start_archive(lines, archive, quarantine, f"{work}/checkpoint", instant(END_OF_RECORDING)).wait()
+        start_archive(lines, archive, quarantine, f"{work}/checkpoint", now).wait()
     hours = archive.read().groupBy(utc_hour("ts").alias("hour_start"))
     return hours.agg(
         F.count("*").alias("event_count"),
@@ -127,7 +129,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wire_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON keys and value kinds that arrive each day, to spot changes in the senders' format."""
+    """The JSON keys and value kinds that arrive each day, to spot changes of format."""
     return feeds.key_census(read_table(spark, data_dir, "topic_records"))
 
 

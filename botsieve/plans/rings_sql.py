@@ -21,7 +21,9 @@ LOCKSTEP_IP_PAIRS = f"WITH {_PAIRS} FROM pairs"
 BOTNET_GROUPS = f"""
 WITH RECURSIVE {_PAIRS},
 links AS (SELECT ip_a AS here, ip_b AS there FROM pairs UNION ALL SELECT ip_b, ip_a FROM pairs),
-reach(ip, here) AS (SELECT here, here FROM links UNION SELECT ip, there FROM reach JOIN links USING (here))
+reach(ip, here) AS (
+    SELECT here, here FROM links UNION SELECT ip, there FROM reach JOIN links USING (here)
+)
 SELECT ip, min(here) AS group_ip, count(*) OVER (PARTITION BY min(here)) AS group_size
 FROM reach GROUP BY ip
 """

@@ -89,7 +89,8 @@ near AS (
     FROM windows WHERE request_count BETWEEN 16 AND 20
 ),
 clean AS (
-    SELECT ip, max(request_count) AS peak_requests FROM windows GROUP BY ip HAVING NOT bool_or(flagged)
+    SELECT ip, max(request_count) AS peak_requests
+    FROM windows GROUP BY ip HAVING NOT bool_or(flagged)
 )
 SELECT ip, sum(n)::BIGINT AS near_windows, max(n) AS longest_run, peak_requests
 FROM (SELECT ip, count(*) AS n FROM near GROUP BY ip, run) JOIN clean USING (ip)
@@ -180,7 +181,9 @@ in_windows AS (
     FROM (SELECT *, {_EACH_DURATION} AS window_seconds FROM complete_events)
 ),
 detected AS (
-    FROM (SELECT window_seconds, ip, {WINDOWED_FIGURES} FROM in_windows GROUP BY window_seconds, e, ip)
+    FROM (
+        SELECT window_seconds, ip, {WINDOWED_FIGURES} FROM in_windows GROUP BY window_seconds, e, ip
+    )
     WHERE flagged
 ),
 usual AS (SELECT DISTINCT ip, true AS is_usual FROM detected WHERE window_seconds = 600)
@@ -212,11 +215,14 @@ periods AS (
 stopped AS (
     SELECT lifetime_seconds, ended - began AS micros, count(a) AS events,
         count(*) FILTER (event_type = 'click') AS clicks
-    FROM periods LEFT JOIN complete_events ON periods.ip = complete_events.ip AND a >= began AND a < ended
+    FROM periods LEFT JOIN complete_events
+        ON periods.ip = complete_events.ip AND a >= began AND a < ended
     GROUP BY lifetime_seconds, periods.ip, began, ended
 )
-SELECT lifetime_seconds, count(micros) AS period_count, coalesce(sum(micros), 0) / 1e6 AS blocked_seconds,
-    coalesce(sum(events), 0)::BIGINT AS stopped_events, coalesce(sum(clicks), 0)::BIGINT AS stopped_clicks
+SELECT lifetime_seconds, count(micros) AS period_count,
+    coalesce(sum(micros), 0) / 1e6 AS blocked_seconds,
+    coalesce(sum(events), 0)::BIGINT AS stopped_events,
+    coalesce(sum(clicks), 0)::BIGINT AS stopped_clicks
 FROM (SELECT {_EACH_DURATION} AS lifetime_seconds) LEFT JOIN stopped USING (lifetime_seconds)
 GROUP BY lifetime_seconds
 """
@@ -226,7 +232,8 @@ WITH {EVENTS},
 kept AS (
     SELECT row_number() OVER () AS row_no, t,
         max(t) OVER (
-            ORDER BY {floor_to("a", 30)} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+            ORDER BY {floor_to("a", 30)} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS newest
     FROM complete_events WHERE t < a
 ),
 losses AS (

@@ -1,8 +1,9 @@
 """Pieces that the plain SQL statements share.
 
 The statements take the obvious way on purpose, copying each event into each of its windows, so that
-they have nothing in common with the operators they check. Times are epoch microseconds ``t`` for the
-event, ``a`` for its arrival and ``b`` for a write; ticks and window ends ``e`` are epoch seconds.
+they have nothing in common with the operators they check. Times are epoch microseconds ``t`` for
+the event, ``a`` for its arrival and ``b`` for a write; ticks and window ends ``e`` are epoch
+seconds.
 """
 
 

@@ -31,7 +31,7 @@ def window_categories_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_profiles_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed events in three loads; return each profile and the load that last changed it."""
+    """Stream the landed events in three loads; return each profile as last written."""
     work = scratch_folder(spark, "late-profiles")
     table = UpsertTable(spark, f"{work}/profiles", PROFILE_KEYS, time_key="window_end")
     loads = split_at(read_events(spark, data_dir), "arrival_ts", [SECOND_DAY, SNAPSHOT_TIME])

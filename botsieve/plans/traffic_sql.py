@@ -66,7 +66,8 @@ FROM described GROUP BY ip
 CLICKS_WITHOUT_VIEW = f"""
 WITH {EVENTS},
 reactions AS (
-    SELECT clicks.ip, CASE WHEN clicks.t - views.t < 600000000 THEN clicks.t - views.t END AS reaction
+    SELECT clicks.ip,
+        CASE WHEN clicks.t - views.t < 600000000 THEN clicks.t - views.t END AS reaction
     FROM (FROM complete_events WHERE event_type = 'click') AS clicks
     ASOF LEFT JOIN (FROM complete_events WHERE event_type = 'view') AS views
         ON clicks.ip = views.ip AND clicks.category_id = views.category_id AND clicks.t >= views.t
@@ -92,7 +93,8 @@ FROM hourly QUALIFY place <= 10
 CATEGORY_BOT_SHARE = f"""
 WITH {WINDOWS},
 judged AS (
-    SELECT ip, t, bool_or(flagged) AS by_bot FROM in_windows JOIN windows USING (e, ip) GROUP BY ip, t
+    SELECT ip, t, bool_or(flagged) AS by_bot
+    FROM in_windows JOIN windows USING (e, ip) GROUP BY ip, t
 )
 SELECT {utc_date("t")} AS event_date, category_id,
     count(*) FILTER (event_type = 'click') AS click_count,
@@ -117,7 +119,8 @@ hours AS (
 compared AS (
     SELECT *, (
         SELECT coalesce(sum(past.click_count), 0) FROM hours AS past
-        WHERE past.category_id = hours.category_id AND past.h BETWEEN hours.h - 86400 AND hours.h - 1
+        WHERE past.category_id = hours.category_id
+            AND past.h BETWEEN hours.h - 86400 AND hours.h - 1
     ) AS earlier
     FROM hours
 )

@@ -34,9 +34,6 @@ class _NumberedParts:
         parts = (name for name in self._folder.names() if name.startswith(self._prefix))
         return sorted(int(name.removeprefix(self._prefix)) for name in parts)
 
-    def _next_number(self) -> int:
-        return max(self._numbers(), default=-1) + 1
-
     def _load(self, path: str) -> DataFrame:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(path)
@@ -49,10 +46,12 @@ class _NumberedParts:
     def _write(
         self,
         frame: DataFrame,
-        number: int,
-        partition_by: Sequence[str] = (),
-        notes: Mapping[str, Any] | None = None,
+        number: int | None,
+        partition_by: Sequence[str],
+        notes: Mapping[str, Any] | None,
     ) -> None:
+        if number is None:
+            number = max(self._numbers(), default=-1) + 1
         self.schema = self.schema or frame.schema
         if self._folder.has(self._name(number)):
             # A stateful stream commits its state only if the repeated batch is computed again.
@@ -82,7 +81,7 @@ class BatchLog(_NumberedParts):
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Add ``frame`` as the given batch, or as a new one."""
-        self._write(frame, self._next_number() if batch_id is None else batch_id, partition_by, notes)
+        self._write(frame, batch_id, partition_by, notes)
 
     def batch_ids(self) -> list[int]:
         return self._numbers()
@@ -120,8 +119,8 @@ class SnapshotTable(_NumberedParts):
         partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> DataFrame:
-        """Store ``frame`` as the next version, or as ``version`` unless that exists; read it back."""
-        self._write(frame, self._next_number() if version is None else version, partition_by, notes)
+        """Store ``frame`` as the next version, or as ``version`` unless it exists; read it."""
+        self._write(frame, version, partition_by, notes)
         for outdated in self._numbers()[: -self._VERSIONS_KEPT]:
             self._folder.discard(self._name(outdated))
         return self.read()
@@ -163,7 +162,8 @@ class UpsertTable:
         changes, time = self.changes.read(), self._time_key
         if time is None:
             return self._merge(changes)
-        writers = changes.groupBy(time).agg((F.min("batch_id") < F.max("batch_id")).alias("several"))
+        several = F.min("batch_id") < F.max("batch_id")
+        writers = changes.groupBy(time).agg(several.alias("several"))
         shared = broadcast_if_small(materialize(writers.where("several"), "shared-times"))
         contested = changes.join(shared, time, "left_semi")
         return self._merge(contested).unionByName(changes.join(shared, time, "left_anti"))

@@ -31,7 +31,8 @@ class ManualClock:
     def advance_to(self, moment: datetime | None) -> None:
         """Move on to ``moment``, or with None past every event that there can be."""
         now = F.timestamp_micros(F.lit(_END_OF_TIME_MICROS)) if moment is None else instant(moment)
-        self._readings.append(self._readings.spark.range(1, numPartitions=1).select(now.alias("now")))
+        one_row = self._readings.spark.range(1, numPartitions=1)
+        self._readings.append(one_row.select(now.alias("now")))
 
     def stream(self) -> DataFrame:
         return self._readings.stream()

@@ -7,7 +7,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import floor_div, from_epoch_micros, instant
+from botsieve.functions.epoch import from_epoch_micros, instant
+from botsieve.functions.integers import floor_div
 from botsieve.sinks.tables import BatchLog
 
 DEFAULT_LOADS = 3
@@ -23,7 +24,7 @@ def time_range(rows: DataFrame, time: str) -> tuple[datetime, datetime]:
 
 
 def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """Cut rows into loads: before the first cut, then before the second, and so on, then the rest."""
+    """Cut rows into loads: those before each cut in turn, then the rest."""
     loads = []
     for start, end in pairwise([None, *cuts, None]):
         load = rows if start is None else rows.where(F.col(time) >= instant(start))
@@ -53,9 +54,9 @@ def replay(loads: Iterable[DataFrame], folder: str) -> Iterator[DataFrame]:
 
 
 def dump_lines(lines: DataFrame, folder: str) -> None:
-    """Add the ``line_text`` of recorded lines to ``folder`` as text files, in no particular order."""
-    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    marked = lines.withColumn("opens_file", opens_file)
+    """Add the ``line_text`` of recorded lines to ``folder`` as text files, in any order."""
+    first_id_of_task = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    marked = lines.withColumn("opens_file", F.monotonically_increasing_id() == first_id_of_task)
     marked.select(_text_to_write(F.col("opens_file"))).write.mode("append").text(folder)
 
 

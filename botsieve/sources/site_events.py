@@ -15,8 +15,8 @@ _CATEGORIES = 20
 def as_ad_events(site_events: DataFrame) -> DataFrame:
     """Map site events to the detectors' columns, and skip those that cannot be mapped.
 
-    The user number gives the address, and the integer ``k`` in ``props`` gives the category. A ``ts``
-    without a time zone is taken as UTC.
+    The user number gives the address, and the integer ``k`` in ``props`` gives the category. A
+    ``ts`` without a time zone is taken as UTC.
     """
     k = json_member(F.col("document"), "k")
     k = F.when(F.schema_of_variant(k) == "BIGINT", k.try_cast("bigint"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.addresses import BOT_NETWORK, USER_NETWORK, numbered_address
-from botsieve.functions.epoch import int_div
+from botsieve.functions.integers import int_div
 
 _ROWS_PER_TASK = 2_000_000
 
@@ -56,8 +56,8 @@ class Load:
 def generate_traffic(spark: SparkSession, load: Load) -> DataFrame:
     """Return ``unix_time``, ``is_bot``, ``slot``, ``ip``, ``category_id`` and ``event_type``.
 
-    ``slot`` numbers the user rows, and the bot rows, of one second. Every draw is a hash of the seed
-    and the row's place, so neither partitioning nor task retries change the rows.
+    ``slot`` numbers the user rows, and the bot rows, of one second. Every draw is a hash of the
+    seed and the row's place, so neither partitioning nor task retries change the rows.
     """
     # Equal steps from a random start give different users as long as they make less than one lap.
     longest_step = load.users // max(load.user_rate, 1)
@@ -69,7 +69,9 @@ def generate_traffic(spark: SparkSession, load: Load) -> DataFrame:
     )
 
 
-def _events(spark: SparkSession, load: Load, habits: _Habits, rate: int, sender: Column) -> DataFrame:
+def _events(
+    spark: SparkSession, load: Load, habits: _Habits, rate: int, sender: Column
+) -> DataFrame:
     rows = load.duration_s * rate
     tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
     places = spark.range(rows, numPartitions=tasks).select(

@@ -27,6 +27,8 @@ SCHEMAS = {
     "rule_sets": "rule_set_id BIGINT, max_requests INT, max_categories INT, max_ratio INT",
 }
 
+ARCHIVE_SCHEMA = "ip STRING, ts TIMESTAMP, category_id INT, event_type STRING, event_date DATE"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -43,7 +45,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the columns of ``schema`` from Parquet, or fail with all that are missing or mistyped."""
+    """Read the columns of ``schema`` from Parquet, or name all that are missing or mistyped."""
     table = spark.read.parquet(path)
     found = dict(table.dtypes)
     wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}

@@ -1,7 +1,8 @@
 """Folders of event files, one event per line.
 
 Spark picks up new files, not lines added to a file it has seen, so collectors must roll their
-output and move each finished file into the folder.
+output and move each finished file into the folder. A stream skips a new file that was last
+modified over a week before the newest one it has seen.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,17 +17,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.option("recursiveFileLookup", True).text(folder))
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = 10_000) -> DataFrame:
     """Like :func:`read_lines`, as files appear, with at most ``max_files`` in a batch."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return _with_origin(reader.text(folder))
 
 
 def number_lines(lines: DataFrame) -> tuple[DataFrame, int]:
     """Number lines as they come from a scan, without shuffling them; also return their count.
 
-    ``line_no`` counts from 1 in each file, and ``position`` from 0 through all files by name. A scan
-    reads each split of a file in order, so only the line count of each split has to be exchanged.
+    ``line_no`` counts from 1 in each file, and ``position`` from 0 through all files by name. A
+    scan reads each split of a file in order, so only the line count of each split has to be
+    exchanged.
     """
     split = ["source_file", "split_start"]
     scanned = lines.withColumn("_row", F.monotonically_increasing_id())

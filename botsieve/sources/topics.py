@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import int_div
+from botsieve.functions.integers import int_div
 from botsieve.sinks.tables import BatchLog
 from botsieve.sources.tables import SCHEMAS
 from botsieve.sources.text_files import number_lines
@@ -32,8 +32,7 @@ class KafkaTopic:
     """A Kafka topic. It needs ``spark-sql-kafka`` on the class path.
 
     Kafka's sink delivers at least once: a retried batch is published again. ``options`` go to the
-    connector as they are, for example ``maxOffsetsPerTrigger`` or ``minPartitions``, which lets more
-    tasks read than the topic has partitions.
+    connector as they are, for example ``maxOffsetsPerTrigger`` or security settings.
     """
 
     spark: SparkSession
@@ -56,7 +55,12 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, **own, **self.options}
 
     def _records(self, reader) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        options = self._options(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            # Otherwise only as many tasks would read as the topic has partitions.
+            minPartitions=str(self.spark.sparkContext.defaultParallelism),
+        )
         messages = reader.format(self.data_source).options(**options).load()
         return messages.select(
             F.col("partition").cast("bigint").alias("partition_id"),

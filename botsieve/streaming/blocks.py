@@ -11,16 +11,18 @@ from botsieve.sinks.tables import BatchLog, SnapshotTable
 from botsieve.streaming.runner import CATCH_UP, Job, Trigger, latest_times, start
 from botsieve.workspace import cached
 
+_RUNNING_SCHEMA = "ip STRING, blocked_at TIMESTAMP"
+
 
 def start_blocklist_upserts(
     writes: DataFrame,
     blocklist: TableBlocklist,
     checkpoint: str,
-    now: Column | None = None,
+    until: Column | None = None,
     trigger: Trigger = CATCH_UP,
 ) -> Job:
-    """Keep the blocklist current from writes in any order. Those dated after ``now`` are ignored."""
-    due = writes.where(F.col("blocked_at") <= (F.current_timestamp() if now is None else now))
+    """Keep the blocklist current from writes in any order, ignoring any dated after ``until``."""
+    due = writes if until is None else writes.where(F.col("blocked_at") <= until)
     return start(due, lambda batch, _: blocklist.upsert(batch), checkpoint, trigger)
 
 
@@ -36,16 +38,18 @@ def start_alerts(
     The writes must come in ``blocked_at`` order; the latest of them is the job's clock. Between
     batches it remembers only the last write of each address that is still blocked.
     """
-    running = SnapshotTable(writes.sparkSession, f"{checkpoint}/running", "ip STRING, blocked_at TIMESTAMP")
+    running = SnapshotTable(writes.sparkSession, f"{checkpoint}/running", _RUNNING_SCHEMA)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         known = running.read(before=batch_id).withColumn("announced", F.lit(True))
-        blocks = known.unionByName(batch.select("ip", "blocked_at", F.lit(False).alias("announced")))
+        fresh = batch.select("ip", "blocked_at", F.lit(False).alias("announced"))
         announced = F.bool_or("announced").alias("announced")
         periods = (
-            bursts(blocks, "ip", "blocked_at", ttl_s, announced)
+            bursts(known.unionByName(fresh), "ip", "blocked_at", ttl_s, announced)
             .groupBy("ip", "island")
-            .agg(F.min("first_at").alias("began_at"), F.max("last_at").alias("blocked_at"), announced)
+            .agg(
+                F.min("first_at").alias("began_at"), F.max("last_at").alias("blocked_at"), announced
+            )
         )
         with cached(periods):
             (clock,) = latest_times(periods, "blocked_at")

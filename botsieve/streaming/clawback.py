@@ -61,10 +61,10 @@ def start_clawback(
             may_match = ~settled & (plus_seconds("arrival_ts", within_s) > write_clock)
             open_clicks = matched.select(*_CLICK, (settled | is_void).alias("settled"))
             open_blocks = blocks.where(F.col("blocked_at") >= click_clock)
-            waiting.replace(
-                open_clicks.where(may_repeat | may_match).unionByName(open_blocks, allowMissingColumns=True),
-                batch_id,
+            still_open = open_clicks.where(may_repeat | may_match).unionByName(
+                open_blocks, allowMissingColumns=True
             )
+            waiting.replace(still_open, batch_id)
 
     clicks = events.where(is_click()).select(*_CLICK, F.lit(False).alias("settled"))
     merged = clicks.unionByName(writes.select("ip", "blocked_at"), allowMissingColumns=True)

@@ -96,14 +96,14 @@ def _start(
     timing: Timing,
     trigger: Trigger,
 ) -> Job:
-    """Give ``emit`` each batch, its id, the cells of the open windows and the last tick it closes."""
+    """Give ``emit`` each batch, its id, the open windows' cells and the last tick it closes."""
     look_back = LookBack(events.sparkSession, checkpoint)
     watermark = plus_seconds("ts", -timing.watermark_delay_s)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         carried, closed_before = look_back.restore(batch_id)
         fresh = after_tick(count_cells(batch, windowed_ticks(timing)), closed_before)
-        cells = carried.withColumn("fresh", F.lit(0)).unionByName(fresh.withColumn("fresh", F.lit(1)))
+        cells = carried.withColumn("fresh", F.lit(0)).union(fresh.withColumn("fresh", F.lit(1)))
         closed = tick_reached(batch, watermark, closed_before, timing)
         emit(batch, batch_id, cells, closed)
         look_back.save(batch_id, cells, closed)

@@ -13,7 +13,9 @@ from botsieve.streaming.runner import CATCH_UP, Job, Trigger, start
 from botsieve.workspace import cached
 
 
-def start_ingest(lines: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger = CATCH_UP) -> Job:
+def start_ingest(
+    lines: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger = CATCH_UP
+) -> Job:
     """Publish every line to the topic unchanged, empty and malformed ones included."""
     return start(lines, topic.publish, checkpoint, trigger)
 
@@ -30,6 +32,7 @@ def start_archive(
     """Land typed events by UTC ``event_date``. Invalid and future-dated lines go to quarantine."""
     future = F.when(is_future(F.current_timestamp() if now is None else now), "future")
     decoded = decode_lines(lines.drop("split_start"), unit)
+    checked = decoded.withColumn("reason", F.coalesce("reason", future))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -37,4 +40,4 @@ def start_archive(
             archive.append(events, batch_id, partition_by=["event_date"])
             quarantine.append(rejected(batch), batch_id)
 
-    return start(decoded.withColumn("reason", F.coalesce("reason", future)), land, checkpoint, trigger)
+    return start(checked, land, checkpoint, trigger)

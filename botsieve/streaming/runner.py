@@ -16,6 +16,8 @@ Trigger = Mapping[str, str | bool]
 # Work off what the source holds now, then stop.
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
+_DISTANT_PAST = -(2**62)
+
 _STATE_SETTINGS = {
     # Each stateful job is a single aggregation in update mode. Dropping old state can then wait for
     # the next batch with data, and a new watermark can apply to that batch already.
@@ -72,7 +74,7 @@ def start(
     trigger: Trigger,
     output_mode: str = "append",
 ) -> Job:
-    """Hand each batch and its id to ``on_batch``, which may get its last batch again after a stop."""
+    """Hand each batch and its id to ``on_batch``, which may get the last one again on resuming."""
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
@@ -86,4 +88,4 @@ def start(
 def latest_times(rows: DataFrame, *columns: str) -> list[Column]:
     """The greatest value of each timestamp column as a literal; the distant past without rows."""
     greatest = rows.agg(*(F.max(F.unix_micros(name)) for name in columns)).first()
-    return [F.timestamp_micros(F.lit(-(2**62) if micros is None else micros)) for micros in greatest]
+    return [F.timestamp_micros(F.lit(_DISTANT_PAST if at is None else at)) for at in greatest]

@@ -50,7 +50,8 @@ def start_trailing_detector(
             fresh = after_tick(count_cells(events, trailing_ticks(timing)), judged)
             cells = carried.unionByName(fresh)
             if due > judged:
-                bots = judge_ticks(profile_spans(through_tick(cells, due), timing), thresholds, timing)
+                spans = profile_spans(through_tick(cells, due), timing)
+                bots = judge_ticks(spans, thresholds, timing)
                 writes = bots.withColumn("blocked_at", F.col("tick"))
                 sink.block(writes.withColumnRenamed("tick", "window_end"), batch_id, LATEST_WINDOW)
             look_back.save(batch_id, cells, due)

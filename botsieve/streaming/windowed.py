@@ -1,14 +1,15 @@
 """The event-time detector on a stream: a watermarked sliding-window aggregation in update mode.
 
 A late event counts in those of its windows that are still open, and Spark drops a window's state
-once the watermark has passed its end. Categories are counted by a sketch, so that state is small for
-any address. A batch touches only the windows of its own events, which suits short batches.
+once the watermark has passed its end. Categories are counted by a sketch, so that state is small
+for any address. A batch touches only the windows of its own events, which suits short batches.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import DAY_S, plus_seconds
+from botsieve.functions.integers import int_div
 from botsieve.functions.rules import Figures, event_counts
 from botsieve.functions.wire import TimeUnit
 from botsieve.operators.decode import accepted, decode_records, rejected
@@ -22,6 +23,8 @@ from botsieve.streaming.runner import CATCH_UP, Job, Trigger, start
 # the start. The aggregation therefore runs 2000 years ahead, as do the watermarks Spark reports.
 _HEAD_START_S = 730_485 * DAY_S
 
+_RECORDS_PER_RUN = 1024
+
 
 def running_profiles(
     events: DataFrame, now: Column | None = None, timing: Timing = DEFAULT_TIMING
@@ -61,9 +64,12 @@ def start_windowed_detector(
         records: the stream of raw topic records.
         now: the clock that tells future-dated events and dates the blocks; the wall clock if None.
     """
-    decoded, figures = decode_records(records, unit), Figures.windowed()
+    # A topic has few partitions of uneven size, so the costly copying of events into their windows
+    # is spread over all tasks. Neighbouring records stay together, since they share windows.
+    spread = records.repartition("partition_id", int_div(F.col("record_offset"), _RECORDS_PER_RUN))
+    figures = Figures.windowed()
     detections = (
-        running_profiles(accepted(decoded), now, timing)
+        running_profiles(accepted(decode_records(spread, unit)), now, timing)
         .where(figures.flagged(thresholds))
         .select("window_end", "ip", *figures.columns(), F.col("seen_at").alias("blocked_at"))
     )
@@ -73,5 +79,5 @@ def start_windowed_detector(
 
     blocking = start(detections, block, f"{checkpoint}/detector", trigger, "update")
     # Invalid rows never reach the aggregation, so a second query has to report them.
-    reporting = start(rejected(decoded), sink.quarantine.append, f"{checkpoint}/quarantine", trigger)
-    return blocking + reporting
+    invalid = rejected(decode_records(records, unit))
+    return blocking + start(invalid, sink.quarantine.append, f"{checkpoint}/quarantine", trigger)

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
         "botsieve-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",

@@ -72,14 +72,23 @@ def test_randomly_damaged_payloads_decode_as_in_python(spark, unit):
             payload[start : start + chance.randint(0, 1)] = chance.choice(splinters)
         payloads.append((number, bytes(payload)))
 
-    for row in from_spark(decode_records(to_spark(spark, "number INT, payload BINARY", payloads), unit)):
+    for row in from_spark(
+        decode_records(to_spark(spark, "number INT, payload BINARY", payloads), unit)
+    ):
         expected, reason = brute_force.decode(row["payload"], unit.value)
         assert row["reason"] == reason, row
         assert expected is None or expected.items() <= row.items(), row
 
 
 def test_encoding_and_decoding_restores_the_events(spark):
-    strings = ["", " padded ", 'quote" back\\slash', "line\nbreak\r\u2028", "\x00", "grün \U0001f916"]
+    strings = [
+        "",
+        " padded ",
+        'quote" back\\slash',
+        "line\nbreak\r\u2028",
+        "\x00",
+        "grün \U0001f916",
+    ]
     events = events_frame(spark, [event(text, 0.125, event_type=text) for text in strings])
     lines = events.select(wire_line(TimeUnit.MILLISECONDS.from_timestamp("ts")).alias("line_text"))
     decoded = decode_lines(lines, TimeUnit.MILLISECONDS)

@@ -29,7 +29,9 @@ def test_both_sides_of_each_limit(spark):
     rows = [
         event(ip, 1, category_id=number % categories, event_type=event_type)
         for ip, (clicks, views, others, categories, _, _) in BOUNDARIES.items()
-        for number, event_type in enumerate(["click"] * clicks + ["view"] * views + ["buy"] * others)
+        for number, event_type in enumerate(
+            ["click"] * clicks + ["view"] * views + ["buy"] * others
+        )
     ]
     events = events_frame(spark, rows)
     for position, detect in ((4, trailing_detections), (5, windowed_detections)):
@@ -71,7 +73,8 @@ def test_other_settings_around_1970_match_brute_force(spark, thresholds, timing)
     for _ in range(600):
         ts = chance.randint(-1000, 1000) / 2 - T0
         kind = chance.choice(["click", "click", "view", "buy"])
-        rows.append(event(chance.choice("abc"), ts, ts + chance.randint(-300, 40), chance.randrange(6), kind))
+        arrival = ts + chance.randint(-300, 40)
+        rows.append(event(chance.choice("abc"), ts, arrival, chance.randrange(6), kind))
     events = events_frame(spark, rows).repartition(5)
     assert_same_rows(
         from_spark(trailing_detections(events, thresholds, timing)),

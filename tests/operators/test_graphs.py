@@ -19,7 +19,7 @@ def least_connected(pairs):
 
 
 def random_sets(chance):
-    """Families of overlapping sets of very different sizes, and a few items that most owners hold."""
+    """Families of overlapping sets of very different sizes, and a few popular items."""
     sets = []
     for family, universe in enumerate([4, 6, 12, 30, 80, 250, 900]):
         for _ in range(18):
@@ -48,8 +48,12 @@ def test_similar_sets_match_comparing_all_pairs(spark, monkeypatch, likeness, cr
     }
     holdings = holdings_frame(spark, sets)
     pairs = tuples(similar_pairs(holdings, likeness), "small", "large", "shared")
-    assert sorted(((min(a, b), max(a, b)), shared) for a, b, shared in pairs) == sorted(expected.items())
-    assert tuples(similar_groups(holdings, likeness), "node", "component") == least_connected(expected)
+    assert sorted(
+        ((min(a, b), max(a, b)), shared) for a, b, shared in pairs
+    ) == sorted(expected.items())
+    assert tuples(
+        similar_groups(holdings, likeness), "node", "component"
+    ) == least_connected(expected)
 
 
 def test_items_that_everyone_holds_yield_no_signatures(spark):
@@ -62,7 +66,9 @@ def test_components_of_long_chains(spark):
     nodes = random.Random(5).sample(range(400), 400)
     pairs = [*pairwise(nodes[:300]), *pairwise(nodes[300:])]
     edges = to_spark(spark, "a INT, b INT", [*pairs, *pairs[:5], (999, 999)])
-    assert tuples(connected_components(edges, "a", "b"), "node", "component") == least_connected(pairs)
+    assert tuples(
+        connected_components(edges, "a", "b"), "node", "component"
+    ) == least_connected(pairs)
 
 
 def test_peeling_unravels_a_chain_but_keeps_the_core(spark):

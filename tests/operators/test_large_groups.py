@@ -46,8 +46,12 @@ def test_median_is_exact(spark, either_join):
 
 def test_rows_are_numbered_across_partitions(spark, either_join):
     chance = random.Random(2)
-    rows = [("hot", 5)] * 600 + [(chance.choice(["hot", "a", ""]), chance.randrange(50)) for _ in range(300)]
-    numbered = number_rows(to_spark(spark, "key STRING, value INT", rows), ["key"], ["value"], "seq")
+    rows = [("hot", 5)] * 600 + [
+        (chance.choice(["hot", "a", ""]), chance.randrange(50)) for _ in range(300)
+    ]
+    numbered = number_rows(
+        to_spark(spark, "key STRING, value INT", rows), ["key"], ["value"], "seq"
+    )
     expected = [
         (key, seq, value)
         for key in ("", "a", "hot")
@@ -60,7 +64,10 @@ def test_rows_are_numbered_across_partitions(spark, either_join):
 def test_as_of_join_finds_the_nearest_row_in_reach(spark, direction):
     chance = random.Random(3)
     left, right = (
-        [(number, chance.choice("ab"), chance.randint(-200, 200) * SECOND) for number in range(count)]
+        [
+            (number, chance.choice("ab"), chance.randint(-200, 200) * SECOND)
+            for number in range(count)
+        ]
         for count in (500, 150)
     )
     expected = []

@@ -34,7 +34,10 @@ def test_deduplication_keeps_one_timely_copy(spark, data_dir):
 
 
 def test_crowd_core(spark, data_dir):
-    held = {(click["ip"], (click["category_id"], click["ts"] // SECOND)) for click in clicks_of(data_dir)}
+    held = {
+        (click["ip"], (click["category_id"], click["ts"] // SECOND))
+        for click in clicks_of(data_dir)
+    }
     core, before = held, None
     while core != before:
         before = core
@@ -55,14 +58,18 @@ def test_suspicion_propagation(spark, data_dir):
     scores = {ip: float(ip in bots) for ip in targets}
     for _ in range(10):
         means = {category: fmean(scores[ip] for ip in ips) for category, ips in clickers.items()}
-        scores = {ip: 0.15 * (ip in bots) + 0.85 * fmean(means[c] for c in targets[ip]) for ip in targets}
+        scores = {
+            ip: 0.15 * (ip in bots) + 0.85 * fmean(means[c] for c in targets[ip]) for ip in targets
+        }
     expected = [{"ip": ip, "known_bot": ip in bots, "score": score} for ip, score in scores.items()]
     assert_same_rows(from_spark(rings.suspicion_propagation(spark, data_dir)), expected)
 
 
 def test_load_test_table_is_as_large_as_the_feed(spark, data_dir):
     seconds = math.ceil(len(from_table(data_dir, "ad_events")) / 20)
-    places = by_key(from_spark(feeds.load_test_table(spark, data_dir)), "unix_time", "is_bot", "slot")
+    places = by_key(
+        from_spark(feeds.load_test_table(spark, data_dir)), "unix_time", "is_bot", "slot"
+    )
     assert places.keys() == {
         (1_709_510_400 + second, is_bot, slot)
         for second in range(seconds)

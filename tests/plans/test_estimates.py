@@ -15,10 +15,14 @@ def share_within(pairs, absolute, relative):
 
 def test_window_categories(spark, data_dir):
     exact = by_key(from_sql(data_dir, traffic_sql.WINDOW_PROFILES), "window_end", "ip")
-    rough = by_key(from_spark(traffic.window_categories_approx(spark, data_dir)), "window_end", "ip")
+    rough = by_key(
+        from_spark(traffic.window_categories_approx(spark, data_dir)), "window_end", "ip"
+    )
     assert rough.keys() == exact.keys()
     assert all(row["request_count"] == exact[key]["request_count"] for key, row in rough.items())
-    pairs = [(row["categories_estimate"], exact[key]["categories_count"]) for key, row in rough.items()]
+    pairs = [
+        (row["categories_estimate"], exact[key]["categories_count"]) for key, row in rough.items()
+    ]
     assert min(pairs)[0] >= 1
     assert share_within(pairs, 1, 0.15) >= 0.99
     assert share_within(pairs, 5, 0.5) == 1
@@ -53,7 +57,9 @@ def test_heavy_hitters(spark, data_dir):
 def test_delay_quantiles(spark, data_dir):
     hour, delays = 3600 * SECOND, defaultdict(list)
     for event in brute_force.complete(from_table(data_dir, "ad_events")):
-        delays[(event["arrival_ts"] // hour * hour,)].append((event["arrival_ts"] - event["ts"]) / SECOND)
+        delays[(event["arrival_ts"] // hour * hour,)].append(
+            (event["arrival_ts"] - event["ts"]) / SECOND
+        )
     hours = by_key(from_spark(feeds.arrival_delay_quantiles_approx(spark, data_dir)), "hour_start")
     assert hours.keys() == delays.keys()
     for key, row in hours.items():

@@ -8,9 +8,12 @@ import pandas as pd
 import pytest
 
 from botsieve.functions.epoch import epoch_micros
+from botsieve.models.clusters import cluster_addresses
 from botsieve.plans import models, traffic_sql
 from botsieve.plans.inputs import TEST_LABELS_FROM
+from botsieve.sinks.tables import SnapshotTable
 from tests.support import brute_force
+from tests.support.events import event, events_frame
 from tests.support.rows import SECOND, from_spark, from_sql, from_table
 
 CUTOFF = epoch_micros(TEST_LABELS_FROM)
@@ -90,7 +93,11 @@ def test_stream_scores_rank_held_out_bots_first(spark, recorded_dir):
 def test_clusters_are_tight_and_repeatable(spark, data_dir):
     profiles = profiles_of(data_dir)
     requests = profiles["request_count"]
-    raw = np.c_[np.log(requests), np.log(profiles["categories_count"]), profiles["click_count"] / requests]
+    raw = np.c_[
+        np.log(requests),
+        np.log(profiles["categories_count"]),
+        profiles["click_count"] / requests,
+    ]
     points = (raw - raw.mean(0)) / raw.std(0)
     clustered, again = (by_address(models.behaviour_clusters(spark, data_dir)) for _ in range(2))
     assert clustered["cluster_no"].equals(again["cluster_no"])
@@ -107,6 +114,16 @@ def test_clusters_are_tight_and_repeatable(spark, data_dir):
     assert (own**2).sum() <= 1.15 * min(kmeans_cost(points, chance) for _ in range(10))
 
 
+@pytest.mark.parametrize("kinds", [1, 4, 6, 7])
+def test_few_distinct_points_get_a_cluster_each(spark, tmp_path, kinds):
+    rows = [event(f"{n}-{twin}", 0) for n in range(kinds) for twin in "abc" for _ in range(n + 1)]
+    model = SnapshotTable(spark, str(tmp_path))
+    clustered = by_address(cluster_addresses(events_frame(spark, rows), model))
+    assert set(clustered["cluster_no"]) == set(range(min(kinds, 6)))
+    assert model.read().count() == min(kinds, 6)
+    assert model.notes(0)["click_share"] == {"mean": 0, "spread": 0}
+
+
 def test_outliers_are_exactly_the_top_twentieth(spark, data_dir):
     scored = by_address(models.ip_anomaly_scores(spark, data_dir))
     assert scored["request_count"].equals(profiles_of(data_dir)["request_count"])

@@ -9,7 +9,7 @@ import numpy as np
 
 from botsieve.functions.epoch import epoch_micros
 from botsieve.plans import detection, feeds
-from botsieve.plans.inputs import END_OF_RECORDING
+from botsieve.plans.inputs import END_OF_RECORDING, THIRD_DAY
 from tests.support import brute_force
 from tests.support.rows import SECOND, assert_same_rows, by_key, from_spark, from_table
 
@@ -37,7 +37,9 @@ def grouped(rows, key):
 
 
 def test_decoded_records(spark, data_dir):
-    assert_same_rows(from_spark(feeds.decode_topic_records(spark, data_dir)), topic_events(data_dir))
+    assert_same_rows(
+        from_spark(feeds.decode_topic_records(spark, data_dir)), topic_events(data_dir)
+    )
 
 
 def test_rejected_lines(spark, data_dir):
@@ -68,7 +70,9 @@ def test_time_unit_repair(spark, data_dir):
             repair = {"unix_time": sent, "time_unit": "microseconds", "ts": sent}
         else:
             continue
-        expected.append({name: event[name] for name in ("partition_id", "record_offset", "ip")} | repair)
+        expected.append(
+            {name: event[name] for name in ("partition_id", "record_offset", "ip")} | repair
+        )
     assert_same_rows(from_spark(feeds.time_unit_repair(spark, data_dir)), expected)
 
 
@@ -90,7 +94,9 @@ def test_feed_health(spark, data_dir):
         from_table(data_dir, "topic_records"),
         lambda record: (record["arrival_ts"] // TEN_MINUTES * TEN_MINUTES, record["partition_id"]),
     ):
-        ages = [e["arrival_ts"] - e["ts"] for e in brute_force.valid_events(records, "payload", 1000)]
+        ages = [
+            e["arrival_ts"] - e["ts"] for e in brute_force.valid_events(records, "payload", 1000)
+        ]
         expected.append(
             {
                 "interval_start": start,
@@ -113,7 +119,9 @@ def test_archive(spark, data_dir):
             "click_count": sum(event["event_type"] == "click" for event in events),
             "ip_count": len({event["ip"] for event in events}),
         }
-        for number, events in grouped(before_clock(file_events(data_dir)), lambda e: e["ts"] // hour)
+        for number, events in grouped(
+            before_clock(file_events(data_dir)), lambda e: e["ts"] // hour
+        )
     ]
     assert_same_rows(from_spark(feeds.archive_log_files_stream(spark, data_dir)), expected)
 
@@ -143,7 +151,9 @@ def test_exported_lines_read_back_as_the_events(spark, data_dir):
     for row in from_spark(feeds.export_wire_lines(spark, data_dir)):
         line, *values = row.values()
         assert len(line.splitlines()) == 1
-        assert list(json.loads(line).items()) == list(zip(("unix_time", "category_id", "ip", "type"), values))
+        assert list(json.loads(line).items()) == list(
+            zip(("unix_time", "category_id", "ip", "type"), values)
+        )
         exported[tuple(values)] += 1
     assert exported == expected
 
@@ -156,10 +166,19 @@ def test_windowed_backfill(spark, data_dir):
     assert_same_rows(from_spark(detection.windowed_detector_backfill(spark, data_dir)), expected)
 
 
+def test_backfill_of_one_archived_day(spark, data_dir):
+    detections = brute_force.windowed_detections(before_clock(file_events(data_dir)))
+    expected = [row for row in detections if epoch_micros(THIRD_DAY) <= row["window_end"] < CLOCK]
+    stored = detection.archived_day_backfill(spark, data_dir).drop("window_start")
+    assert_same_rows(from_spark(stored), expected)
+
+
 def test_windowed_stream_is_exact_but_for_large_category_counts(spark, data_dir):
     exact = brute_force.windowed_detections(before_clock(topic_events(data_dir)))
     expected = by_key(exact, "window_end", "ip")
-    actual = by_key(from_spark(detection.windowed_detector_stream(spark, data_dir)), "window_end", "ip")
+    actual = by_key(
+        from_spark(detection.windowed_detector_stream(spark, data_dir)), "window_end", "ip"
+    )
     assert actual.keys() == expected.keys()
     for key, row in actual.items():
         estimate, truth = row.pop("categories_count"), expected[key].pop("categories_count")
@@ -173,7 +192,9 @@ def test_trailing_restart_leaves_the_audit_trail_of_one_run(spark, data_dir):
 
 
 def test_trailing_stream_ends_with_each_bot_at_its_last_tick(spark, data_dir):
-    detections = sorted(brute_force.trailing_detections(topic_events(data_dir)), key=lambda d: d["tick"])
+    detections = sorted(
+        brute_force.trailing_detections(topic_events(data_dir)), key=lambda d: d["tick"]
+    )
     expected = [
         {
             "ip": ip,

@@ -53,7 +53,10 @@ def test_compacting_twice_changes_nothing(spark, tmp_path):
     log = SnapshotTable(spark, str(tmp_path))
     log.replace(writes_frame(spark, [*WRITES, ("b", 700, 21)]))
     for _ in range(2):
-        assert tuples(compact_log(log, moment(600)), "ip", "request_count") == [("a", 22), ("b", 21)]
+        assert tuples(compact_log(log, moment(600)), "ip", "request_count") == [
+            ("a", 22),
+            ("b", 21),
+        ]
 
 
 def test_the_address_filter_is_small_and_selective(spark, tmp_path):
@@ -64,7 +67,9 @@ def test_the_address_filter_is_small_and_selective(spark, tmp_path):
     publish_filter(addresses(0, 50_000), summary)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*") if file.is_file()) < 4 * 50_000
     assert screen_addresses(addresses(0, 50_000), summary).where("maybe_blocked").count() == 50_000
-    assert screen_addresses(addresses(50_000, 100_000), summary).where("maybe_blocked").count() < 750
+    assert screen_addresses(
+        addresses(50_000, 100_000), summary
+    ).where("maybe_blocked").count() < 750
 
 
 def test_corrections_turn_provisional_detections_into_final_ones(spark, awkward_dir, tmp_path):
@@ -106,7 +111,9 @@ def test_generated_traffic_has_the_requested_shape(spark):
         counts = Counter(row[column] for row in side)
         assert counts.keys() == shares.keys()
         for value, share in shares.items():
-            assert abs(counts[value] / len(side) - share) < 5 * math.sqrt(share * (1 - share) / len(side))
+            assert abs(counts[value] / len(side) - share) < 5 * math.sqrt(
+                share * (1 - share) / len(side)
+            )
 
 
 def test_a_backfill_of_generated_files_flags_just_the_bot_and_can_be_rerun(spark, tmp_path):
@@ -115,7 +122,9 @@ def test_a_backfill_of_generated_files_flags_just_the_bot_and_can_be_rerun(spark
     (files / "earlier.txt").write_text(json.dumps({"note": "not an event"}))
     write_load(spark, Load(T0), str(files))
     runs = [
-        from_spark(backfill_windowed(spark, str(files), str(output), str(quarantine), datetime.now(UTC)))
+        from_spark(
+            backfill_windowed(spark, str(files), str(output), str(quarantine), datetime.now(UTC))
+        )
         for _ in range(2)
     ]
     assert_same_rows(*runs)

@@ -47,7 +47,9 @@ def test_the_latest_upsert_wins_whole(spark, tmp_path, time_key):
 
 def test_a_wrong_input_table_is_refused_with_all_its_problems(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/table")
-    with pytest.raises(ValueError, match="id must be int but is bigint; ip must be string but is missing"):
+    with pytest.raises(
+        ValueError, match="id must be int but is bigint; ip must be string but is missing"
+    ):
         read_checked(spark, f"{tmp_path}/table", "id INT, ip STRING")
 
 

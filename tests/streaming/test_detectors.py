@@ -25,7 +25,9 @@ YEAR_2100 = 4_102_444_800
 
 
 def sketched(records, sink, checkpoint):
-    return start_windowed_detector(records, sink, checkpoint, None, FLAG_EVERYONE, unit=TimeUnit.SECONDS)
+    return start_windowed_detector(
+        records, sink, checkpoint, None, FLAG_EVERYONE, unit=TimeUnit.SECONDS
+    )
 
 
 def exact(records, sink, checkpoint):
@@ -69,7 +71,9 @@ def test_a_windowed_batch_that_fails_half_way_is_completed_once(spark, tmp_path,
     feed = replay([load(spark, a=1), load(spark, a=2)], f"{tmp_path}/feed")
     records = next(feed)
     with pytest.raises(StreamingQueryException, match="the store is down"):
-        start(records, DetectorSink(spark, str(tmp_path), UnreachableBlocklist()), checkpoint).wait()
+        start(
+            records, DetectorSink(spark, str(tmp_path), UnreachableBlocklist()), checkpoint
+        ).wait()
     start(records, sink, checkpoint).wait()
     start(next(feed), sink, checkpoint).wait()
     assert tuples(sink.audit.read(), "request_count") == [(1,)] * 20 + [(2,)] * 20
@@ -89,7 +93,9 @@ def test_the_windowed_detector_quarantines_invalid_records(spark, tmp_path):
 def test_trailing_ticks_follow_the_clock_through_silence_and_failure(spark, tmp_path):
     sink, checkpoint = DetectorSink(spark, str(tmp_path)), f"{tmp_path}/checkpoint"
     clock = ManualClock(spark, f"{tmp_path}/clock")
-    (records,) = replay([records_frame(spark, [(1, wire_text("a", T0 + 1)), (1, "")])], f"{tmp_path}/feed")
+    (records,) = replay(
+        [records_frame(spark, [(1, wire_text("a", T0 + 1)), (1, "")])], f"{tmp_path}/feed"
+    )
 
     clock.advance_to(from_epoch_micros(at(75)))
     trailing(records, clock, sink, checkpoint).wait()
@@ -111,7 +117,9 @@ def test_the_live_chain_renews_blocks_while_no_input_arrives(spark, tmp_path):
     files.mkdir()
     (files / "burst.txt").write_text("\n".join([wire_text("a", int(time.time()))] * 21))
     sink, topic = DetectorSink(spark, str(tmp_path)), FolderTopic(spark, f"{tmp_path}/topic")
-    chain = Chain(spark, str(files), topic, sink, f"{tmp_path}/checkpoint", timing=Timing(slide_s=1))
+    chain = Chain(
+        spark, str(files), topic, sink, f"{tmp_path}/checkpoint", timing=Timing(slide_s=1)
+    )
 
     renewals, deadline = set(), time.monotonic() + 120
     for wanted in (2, 4):
@@ -123,5 +131,10 @@ def test_the_live_chain_renews_blocks_while_no_input_arrives(spark, tmp_path):
         finally:
             job.stop()
     assert [renewal[:2] for renewal in renewals] == [("a", 21)] * 4
-    ticks = [tick for (tick,) in tuples(sink.audit.read().select(F.unix_seconds("blocked_at").alias("s")), "s")]
+    ticks = [
+        tick
+        for (tick,) in tuples(
+            sink.audit.read().select(F.unix_seconds("blocked_at").alias("s")), "s"
+        )
+    ]
     assert ticks == list(range(ticks[0], ticks[-1] + 1))

@@ -94,7 +94,9 @@ def test_a_block_that_ends_as_a_batch_does_can_still_be_renewed(spark, tmp_path)
 
 
 def test_the_gate_carries_counts_and_blocks_over_restarts(spark, tmp_path):
-    admitted, refused = BatchLog(spark, f"{tmp_path}/admitted"), BatchLog(spark, f"{tmp_path}/refused")
+    admitted, refused = BatchLog(spark, f"{tmp_path}/admitted"), BatchLog(
+        spark, f"{tmp_path}/refused"
+    )
     loads = [
         [event("a", 0, event_id=1)] * 20,
         [event("a", 599, event_id=2)],

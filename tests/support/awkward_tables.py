@@ -1,4 +1,7 @@
-"""Small tables that crowd every boundary. All rows, the corrupt ones too, are made up for the tests."""
+"""Small tables that crowd every boundary.
+
+All rows, the corrupt ones too, are made up for the tests.
+"""
 
 import json
 import random
@@ -17,7 +20,16 @@ _MOMENTS = [FIRST_DAY + hours * HOUR for hours in (24, 48, 60, 72)]
 _IPS = [
     *(f"192.0.2.{host}" for host in range(14)),
     *(f"198.51.100.{host}" for host in (1, 99, 255)),
-    *("192.0.2.01", "192.0.2.256", "192.0.2.1\n", " 192.0.2.1", "", "2001:db8::1", "１.2", "\U0001f916"),
+    *(
+        "192.0.2.01",
+        "192.0.2.256",
+        "192.0.2.1\n",
+        " 192.0.2.1",
+        "",
+        "2001:db8::1",
+        "１.2",
+        "\U0001f916",
+    ),
 ]
 _TYPE_MIXES = [
     ["click"],
@@ -50,7 +62,8 @@ ODD_LINES = [
     '{"unix_time": 99999999999999999, "category_id": 1, "ip": "a", "type": "b"}',
     '{"unix_time": 5, "category_id": 1, "IP": "a", "type": "b", "": true}',
     '{"unix_time": 5, "category_id": 1, "ip": "a", "type": {"k": {"n": 1, "n": 2}, "type": "b"}}',
-    ' {"ip": 1, "unix_time": 5.0, "category_id": 1e3, "ip": "a", "\\u0074ype": "b", "x": [null]} tail',
+    ' {"ip": 1, "unix_time": 5.0, "category_id": 1e3, "ip": "a",'
+    ' "\\u0074ype": "b", "x": [null]} tail',
 ]
 
 
@@ -77,7 +90,12 @@ def write_awkward_tables(folder, seed=0):
     write("blocked_ips", _stored_blocks(chance, writes), ip=text, **figures, blocked_at=time)
     write("ip_labels", _labels(chance), ip=text, is_bot=pa.bool_(), labelled_at=time)
     write("offset_commits", _commits(chance), **commit)
-    write("rule_sets", [(1, 20, 5, 5), (2, None, None, None), (3, None, 2, 0)], rule_set_id=big, **limits)
+    write(
+        "rule_sets",
+        [(1, 20, 5, 5), (2, None, None, None), (3, None, 2, 0)],
+        rule_set_id=big,
+        **limits,
+    )
     write("events", _site_events(chance), **visit)
 
 
@@ -92,20 +110,26 @@ def _events(chance):
     for moment in _MOMENTS:
         for ip in _IPS:
             types = chance.choice(_TYPE_MIXES)
-            categories = chance.sample([-(2**31), 0, 2**31 - 1, *range(1000, 1006)], chance.choice([1, 2, 7]))
+            categories = chance.sample(
+                [-(2**31), 0, 2**31 - 1, *range(1000, 1006)], chance.choice([1, 2, 7])
+            )
             for _ in range(chance.choice([0, 1, 8, 20, 60])):
                 arrival = _near(chance, moment, 900)
                 ts = arrival - chance.choice(_DELAYS_S) * SECOND
                 events.append((ip, ts, chance.choice(categories), chance.choice(types), arrival))
     events += [(*resent[:4], resent[4] + 30 * SECOND) for resent in chance.sample(events, 150)]
     for _ in range(70):
-        events.append(("clock-at-1970", _near(chance, 0, 600), 1000, "view", _near(chance, _MOMENTS[0], 90)))
+        events.append(
+            ("clock-at-1970", _near(chance, 0, 600), 1000, "view", _near(chance, _MOMENTS[0], 90))
+        )
     for step in range(90):
         ts = NOON + (step * 34 + step // 60 * 400) * SECOND
         events.append(("paced", ts, 1000, "view", ts + SECOND))
     for member in range(9):
         for slot in range(member * 2, member * 2 + 7):
-            events.append((f"ring-{member * 4 % 9}", NOON + slot * SECOND, 1001, "click", NOON + HOUR))
+            events.append(
+                (f"ring-{member * 4 % 9}", NOON + slot * SECOND, 1001, "click", NOON + HOUR)
+            )
     return events
 
 
@@ -119,18 +143,27 @@ def _landed(chance):
 
 def _wire_text(event, unit_micros):
     ip, ts, category_id, event_type, _ = event
-    fields = {"unix_time": ts // unit_micros, "category_id": category_id, "ip": ip, "type": event_type}
+    fields = {
+        "unix_time": ts // unit_micros,
+        "category_id": category_id,
+        "ip": ip,
+        "type": event_type,
+    }
     return json.dumps(fields, ensure_ascii=False)
 
 
 def _records(chance):
     units = [1000] * 30 + [1, SECOND]
-    messages = [(event[4], _wire_text(event, chance.choice(units)).encode()) for event in _events(chance)]
-    broken_bytes = b'{"unix_time": 5, "category_id": 1, "ip": "\xff\xe2\x82", "type": "\xed\xa0\x80"}'
+    messages = [
+        (event[4], _wire_text(event, chance.choice(units)).encode()) for event in _events(chance)
+    ]
+    broken_bytes = b'{"unix_time":5,"category_id":1,"ip":"\xff\xe2\x82","type":"\xed\xa0\x80"}'
     odd = [None, b"\x1f\x8b\x00", broken_bytes, *(line.encode() for line in ODD_LINES)]
     messages += [(FIRST_DAY + number // 4, payload) for number, payload in enumerate(odd)]
     messages.sort(key=lambda message: message[0])
-    return [(chance.choice([0, 0, 1, 7]), 2**33 + 2 * n, *message) for n, message in enumerate(messages)]
+    return [
+        (chance.choice([0, 0, 1, 7]), 2**33 + 2 * n, *message) for n, message in enumerate(messages)
+    ]
 
 
 def _lines(chance):
@@ -142,8 +175,12 @@ def _lines(chance):
 
 def _block_writes(chance):
     moments = [(ip, moment) for ip in _IPS for moment in _MOMENTS]
-    blocks = [(ip, _near(chance, at, 1500)) for ip, at in moments for _ in range(chance.choice([0, 2, 9]))]
-    blocks += [(ip, at + chance.choice([0, 600, 1800]) * SECOND) for ip, at in chance.sample(blocks, 90)]
+    blocks = [
+        (ip, _near(chance, at, 1500)) for ip, at in moments for _ in range(chance.choice([0, 2, 9]))
+    ]
+    blocks += [
+        (ip, at + chance.choice([0, 600, 1800]) * SECOND) for ip, at in chance.sample(blocks, 90)
+    ]
     chance.shuffle(blocks)
     detectors = ["trailing", "windowed", "unknown", None]
     rows = [
@@ -154,7 +191,9 @@ def _block_writes(chance):
 
 
 def _stored_blocks(chance, writes):
-    last_before_noon = {row[1]: row[2:6] for row in sorted(writes, key=lambda row: row[5]) if row[5] <= NOON}
+    last_before_noon = {
+        row[1]: row[2:6] for row in sorted(writes, key=lambda row: row[5]) if row[5] <= NOON
+    }
     rows = [("by-hand", None, None, None, NOON), ("ahead-of-time", 1, 1.0, 1, NOON + 1)]
     for ip, (requests, ratio, categories, at) in list(last_before_noon.items())[3:]:
         shift = chance.choice([0, 0, -SECOND, SECOND])
@@ -164,20 +203,36 @@ def _stored_blocks(chance, writes):
 
 def _labels(chance):
     days = [FIRST_DAY + day * 24 * HOUR for day in (4, 9, 10)]
-    return [(ip, chance.choice([True, False, False, None]), chance.choice(days)) for ip in [*_IPS[2:], "idle"]]
+    return [
+        (ip, chance.choice([True, False, False, None]), chance.choice(days))
+        for ip in [*_IPS[2:], "idle"]
+    ]
 
 
 def _commits(chance):
     offsets = [0, 2**33 + 1, 2**33 + 500, 2**40]
     rows = [
-        (chance.choice("aAb"), chance.choice([0, 1]), chance.choice(offsets), chance.choice(_MOMENTS))
+        (
+            chance.choice("aAb"),
+            chance.choice([0, 1]),
+            chance.choice(offsets),
+            chance.choice(_MOMENTS),
+        )
         for _ in range(30)
     ]
     return [*rows, ("elsewhere", 99, 5, NOON)]
 
 
 def _site_events(chance):
-    odd_props = [None, "", "[3]", '{"k": -1}', '{"k": 3.0}', '{"k": "3"}', '{"k": 9223372036854775808}']
+    odd_props = [
+        None,
+        "",
+        "[3]",
+        '{"k": -1}',
+        '{"k": 3.0}',
+        '{"k": "3"}',
+        '{"k": 9223372036854775808}',
+    ]
     props = [*odd_props, *(json.dumps({"k": k}) for k in [*range(15, 30), 2**63 - 1])]
     times = [None, *range(FIRST_DAY, FIRST_DAY + 200 * HOUR, 4320 * SECOND)]
     users, types = [None, -1, 0, 254, 255, 70_000], ["click", "click", "view", "error", None]

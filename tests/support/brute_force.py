@@ -55,7 +55,9 @@ def decode(raw, unit_micros):
 
 def valid_events(rows, column, unit_micros):
     decoded = ((row, decode(row[column], unit_micros)[0]) for row in rows)
-    return [{k: v for k, v in row.items() if k != column} | event for row, event in decoded if event]
+    return [
+        {k: v for k, v in row.items() if k != column} | event for row, event in decoded if event
+    ]
 
 
 def complete(rows):
@@ -89,7 +91,10 @@ def _ticks_near(micros, reach_s, timing):
 def _detections(groups, time_column, whole_ratio, thresholds):
     judged = ((key, figures(events, whole_ratio)) for key, events in groups.items())
     return [
-        {time_column: tick, "ip": ip} | seen for (tick, ip), seen in judged if is_bot(seen, thresholds)
+        {
+            time_column: tick,
+            "ip": ip,
+        } | seen for (tick, ip), seen in judged if is_bot(seen, thresholds)
     ]
 
 

@@ -28,12 +28,16 @@ def events_frame(spark, events):
 
 
 def wire_text(ip, unix_time, category_id=1000):
-    return json.dumps({"unix_time": unix_time, "category_id": category_id, "ip": ip, "type": "view"})
+    return json.dumps(
+        {"unix_time": unix_time, "category_id": category_id, "ip": ip, "type": "view"}
+    )
 
 
 def records_frame(spark, messages):
     """Topic records from pairs of arrival time and text."""
-    rows = [(0, offset, at(arrival), text.encode()) for offset, (arrival, text) in enumerate(messages)]
+    rows = [
+        (0, offset, at(arrival), text.encode()) for offset, (arrival, text) in enumerate(messages)
+    ]
     return to_spark(spark, SCHEMAS["topic_records"], rows)
 
 

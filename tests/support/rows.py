@@ -59,7 +59,9 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     if expected:
         assert list(actual[0]) == list(expected[0])
-    ordered = (sorted((tuple(row.values()) for row in rows), key=_sort_key) for rows in (actual, expected))
+    ordered = (
+        sorted((tuple(row.values()) for row in rows), key=_sort_key) for rows in (actual, expected)
+    )
     for got, wanted in zip(*ordered):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 

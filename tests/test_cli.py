@@ -38,9 +38,11 @@ def test_recorded_files_are_replayed_archived_and_backfilled(spark, botsieve, tm
     assert BatchLog(spark, f"{home}/archive").read().count() == 100
 
     only_requests = "--max-requests 49 --max-categories off --max-ratio off"
-    botsieve(f"windowed-backfill {files} {home}/detections {home}/invalid {only_requests}")
-    detections = SnapshotTable(spark, f"{home}/detections").read()
-    assert tuples(detections, "ip", "request_count") == [(BOT, 50)] * 20
+    botsieve(f"windowed-backfill {files} {home}/from-files {home}/invalid {only_requests}")
+    botsieve(f"archive-backfill 2024-01-01 {home}/from-archive --home {home} {only_requests}")
+    for output in ("from-files", "from-archive"):
+        detections = SnapshotTable(spark, f"{home}/{output}").read()
+        assert tuples(detections, "ip", "request_count") == [(BOT, 50)] * 20
 
 
 def test_a_backfill_and_its_ready_made_query_agree(spark, botsieve, awkward_dir, tmp_path):
