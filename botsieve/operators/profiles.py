@@ -23,6 +23,10 @@ PROFILE_COLUMNS = ("request_count", "categories_count", "click_count", "view_cou
 # With blocks this many windows long, about one cell in six is needed on both sides of a cut.
 WINDOWS_PER_BLOCK = 6
 
+# Into how many parts one address's block is split by category. A catalogue of some thousands of
+# categories needs no split; set this where a sender may use millions.
+CATEGORY_SALTS_SETTING = "spark.botsieve.categorySalts"
+
 
 def summed_counts() -> list[Column]:
     """Aggregates that merge partial event counts."""
@@ -67,7 +71,9 @@ def block_ticks(timing: Timing) -> int:
 
 def profile_spans(cells: DataFrame, timing: Timing, *layers: Layer) -> DataFrame:
     """Sweep cells into spans of equal profiles per address; by default, of one plain profile."""
-    return sweep(cells, ["ip"], layers or [profile_layer()], block_ticks(timing))
+    salts = int(cells.sparkSession.conf.get(CATEGORY_SALTS_SETTING, "1"))
+    salt = F.pmod(F.hash("category_id"), F.lit(salts)) if salts > 1 else None
+    return sweep(cells, ["ip"], layers or [profile_layer()], block_ticks(timing), salt)
 
 
 def windowed_spans(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFrame:

@@ -25,7 +25,7 @@ class Layer:
     A row whose range is empty or null takes no part in the layer.
 
     Attributes:
-        sums: the whole numbers to add up, by output column.
+        sums: the non-negative whole numbers to add up, by output column.
         distinct: the values to count without repeats, by output column.
     """
 
@@ -36,49 +36,39 @@ class Layer:
 
 
 def sweep(
-    rows: DataFrame, keys: Sequence[str], layers: Sequence[Layer], block_ticks: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    layers: Sequence[Layer],
+    block_ticks: int,
+    salt: Column | None = None,
 ) -> DataFrame:
     """Return ``keys``, ``first_tick``, ``last_tick`` and every layer's totals, one row per span.
 
     Ticks at which all of a key's totals are zero have no span, and no span crosses a multiple of
-    ``block_ticks``. One task sorts one key's block, so aggregate ``rows`` first.
+    ``block_ticks``. One task sorts one key's block, so aggregate ``rows`` first. If that can still
+    leave too many, ``salt`` splits them further for the price of another shuffle; rows that share
+    a distinct value must share their salt.
     """
     totals = [name for layer in layers for name in (*layer.sums, *layer.distinct)]
     # The hash leads so that most sort comparisons end at the eight-byte prefix.
-    group = ["_group", *keys, "_block"]
-
-    clipped, takeovers, changes = {}, {}, []
-    for number, layer in enumerate(layers):
-        enters, leaves = f"_enters_{number}", f"_leaves_{number}"
-        clipped[enters], clipped[leaves] = _clip_to_block(layer, block_ticks)
-        for name, value in layer.distinct.items():
-            # A row stands for its value only once all earlier rows with that value have left.
-            earlier = (
-                Window.partitionBy(*group, value)
-                .orderBy(enters)
-                .rowsBetween(Window.unboundedPreceding, -1)
-            )
-            takeovers[f"_{name}"] = F.greatest(enters, F.max(leaves).over(earlier))
-        changes += _changes(layer, F.col(enters), F.col(leaves), totals)
+    group, group_hash = ["_group", *keys, "_block"], F.xxhash64(*keys, "_block")
+    blocks = rows.withColumn("_block", F.explode(_blocks_touched(layers, block_ticks))).withColumn(
+        "_group", group_hash if salt is None else F.xxhash64(group_hash, salt)
+    )
+    changes = _all_changes(blocks, group, layers, totals, block_ticks)
+    if salt is not None:
+        netted = changes.groupBy(*group, "_tick").agg(*(F.sum(name).alias(name) for name in totals))
+        changes = netted.withColumn("_group", group_hash)
 
     in_order = Window.partitionBy(*group).orderBy("_tick")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumn("_block", F.explode(_blocks_touched(layers, block_ticks)))
-        .withColumns({"_group": F.xxhash64(*keys, "_block"), **clipped})
-        .repartition("_group")
-        .withColumns(takeovers)
-        .select(*group, F.inline(F.array(*changes)))
-        .where(F.col("_tick").isNotNull())
-        .select(
-            *keys,
-            F.col("_tick").alias("first_tick"),
-            (F.lead("_tick").over(in_order) - 1).alias("last_tick"),
-            *(F.sum(name).over(so_far).alias(name) for name in totals),
-        )
-        .where(F.col("first_tick") <= F.col("last_tick"))
-        .where(F.greatest(F.lit(0), *totals) > 0)
+    spans = changes.select(
+        *keys,
+        F.col("_tick").alias("first_tick"),
+        (F.lead("_tick").over(in_order) - 1).alias("last_tick"),
+        *(F.sum(name).over(so_far).alias(name) for name in totals),
     )
+    return spans.where((span_length() > 0) & (F.greatest(F.lit(0), *totals) > 0))
 
 
 def span_length() -> Column:
@@ -99,6 +89,36 @@ def _blocks_touched(layers: Sequence[Layer], block_ticks: int) -> Column:
     return F.sequence(floor_div(start, block_ticks), floor_div(end, block_ticks))
 
 
+def _all_changes(
+    blocks: DataFrame,
+    group: Sequence[str],
+    layers: Sequence[Layer],
+    totals: Sequence[str],
+    block_ticks: int,
+) -> DataFrame:
+    """Shuffle the rows by group, and turn each into the changes it makes to the totals."""
+    clipped, takeovers, changes = {}, {}, []
+    for number, layer in enumerate(layers):
+        enters, leaves = f"_enters_{number}", f"_leaves_{number}"
+        clipped[enters], clipped[leaves] = _clip_to_block(layer, block_ticks)
+        for name, value in layer.distinct.items():
+            # A row stands for its value only once all earlier rows with that value have left.
+            earlier = (
+                Window.partitionBy(*group, value)
+                .orderBy(enters)
+                .rowsBetween(Window.unboundedPreceding, -1)
+            )
+            takeovers[f"_{name}"] = F.greatest(enters, F.max(leaves).over(earlier))
+        changes += _row_changes(layer, F.col(enters), F.col(leaves), totals)
+    return (
+        blocks.withColumns(clipped)
+        .repartition("_group")
+        .withColumns(takeovers)
+        .select(*group, F.inline(F.array(*changes)))
+        .where(F.col("_tick").isNotNull())
+    )
+
+
 def _clip_to_block(layer: Layer, block_ticks: int) -> tuple[Column, Column]:
     """The ticks at which the row enters and leaves within its block; null if it is never there."""
     block_start = F.col("_block") * block_ticks
@@ -108,7 +128,9 @@ def _clip_to_block(layer: Layer, block_ticks: int) -> tuple[Column, Column]:
     return F.when(visible, enters), F.when(visible, leaves)
 
 
-def _changes(layer: Layer, enters: Column, leaves: Column, totals: Sequence[str]) -> list[Column]:
+def _row_changes(
+    layer: Layer, enters: Column, leaves: Column, totals: Sequence[str]
+) -> list[Column]:
     """What one row adds to and takes from the totals, as structs led by the tick."""
     gained = dict(layer.sums)
     lost = {name: -amount for name, amount in layer.sums.items()}

@@ -17,6 +17,7 @@ from botsieve.plans.inputs import (
     SNAPSHOT_TIME,
     THIRD_DAY,
     read_events,
+    read_raw,
 )
 from botsieve.settings import Thresholds, Timing
 from botsieve.sinks.detections import DetectorSink
@@ -24,7 +25,7 @@ from botsieve.sinks.tables import BatchLog, SnapshotTable
 from botsieve.sources.clocks import ManualClock
 from botsieve.sources.replay import dump_lines, replay, split_at
 from botsieve.sources.site_events import as_ad_events
-from botsieve.sources.tables import read_table, stream_table, table_path
+from botsieve.sources.tables import stream_table, table_path
 from botsieve.sources.text_files import stream_lines
 from botsieve.sources.topics import FolderTopic
 from botsieve.streaming.chain import Chain
@@ -107,7 +108,7 @@ def landed_events_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_detector_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the archived event files in batch; return the stored detections."""
     work = scratch_folder(spark, "windowed-backfill")
-    dump_lines(read_table(spark, data_dir, "log_lines"), f"{work}/files")
+    dump_lines(read_raw(spark, data_dir, "log_lines"), f"{work}/files")
     return backfill_windowed(
         spark, f"{work}/files", f"{work}/detections", f"{work}/quarantine", END_OF_RECORDING
     )
@@ -117,7 +118,7 @@ def archived_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the event files, then judge the last day from its date partitions alone."""
     work, now = scratch_folder(spark, "archive-backfill"), instant(END_OF_RECORDING)
     archive, quarantine = BatchLog(spark, f"{work}/events"), BatchLog(spark, f"{work}/quarantine")
-    dump_lines(read_table(spark, data_dir, "log_lines"), f"{work}/files")
+    dump_lines(read_raw(spark, data_dir, "log_lines"), f"{work}/files")
     lines = stream_lines(spark, f"{work}/files")
     start_archive(lines, archive, quarantine, f"{work}/checkpoint", now).wait()
     return backfill_archived_day(spark, f"{work}/events", THIRD_DAY.date(), f"{work}/detections")
@@ -159,7 +160,7 @@ def _replay_trailing(spark: SparkSession, data_dir: str, stops: Sequence[datetim
     clock = ManualClock(spark, f"{work}/clock")
     # A tick sees the records that arrive at that very instant.
     cuts = [stop + timedelta(microseconds=1) for stop in stops]
-    loads = split_at(read_table(spark, data_dir, "topic_records"), "arrival_ts", cuts)
+    loads = split_at(read_raw(spark, data_dir, "topic_records"), "arrival_ts", cuts)
     for records, stop in zip(replay(loads, f"{work}/feed"), [*stops, None]):
         clock.advance_to(stop)
         start_trailing_detector(records, clock.stream(), sink, f"{work}/checkpoint").wait()
@@ -168,6 +169,6 @@ def _replay_trailing(spark: SparkSession, data_dir: str, stops: Sequence[datetim
 
 def _chain_over_recorded_files(spark: SparkSession, data_dir: str) -> Chain:
     work = scratch_folder(spark, "chain")
-    dump_lines(read_table(spark, data_dir, "log_lines"), f"{work}/files")
+    dump_lines(read_raw(spark, data_dir, "log_lines"), f"{work}/files")
     topic = FolderTopic(spark, f"{work}/topic")
     return Chain(spark, f"{work}/files", topic, DetectorSink(spark, work), f"{work}/checkpoint")

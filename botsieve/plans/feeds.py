@@ -13,7 +13,7 @@ from botsieve.jobs.load_test import write_load
 from botsieve.jobs.repair import repair_time_units
 from botsieve.operators.decode import accepted, decode_lines, decode_records, rejected
 from botsieve.operators.events import EVENT_FIELDS
-from botsieve.plans.inputs import END_OF_RECORDING, FIRST_DAY, read_events
+from botsieve.plans.inputs import END_OF_RECORDING, FIRST_DAY, read_events, read_raw
 from botsieve.sinks.tables import BatchLog, SnapshotTable, UpsertTable
 from botsieve.sinks.wire_files import append_wire_lines
 from botsieve.sources.replay import (
@@ -50,7 +50,7 @@ def archive_log_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the event files as they arrive; return the archive's contents hour by hour."""
     work, now = scratch_folder(spark, "archive"), instant(END_OF_RECORDING)
     archive, quarantine = BatchLog(spark, f"{work}/events"), BatchLog(spark, f"{work}/quarantine")
-    for load in split_files(read_table(spark, data_dir, "log_lines")):
+    for load in split_files(read_raw(spark, data_dir, "log_lines")):
         dump_lines(load, f"{work}/files")
         lines = stream_lines(spark, f"{work}/files")
         start_archive(lines, archive, quarantine, f"{work}/checkpoint", now).wait()
@@ -64,14 +64,14 @@ def archive_log_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's valid records as typed events."""
-    events = accepted(decode_records(read_table(spark, data_dir, "topic_records")))
+    events = accepted(decode_records(read_raw(spark, data_dir, "topic_records")))
     return events.select("partition_id", "record_offset", "arrival_ts", *EVENT_FIELDS)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the event-file lines that cannot be decoded; return them with their cause."""
     quarantine = SnapshotTable(spark, scratch_folder(spark, "quarantine"))
-    return quarantine.replace(rejected(decode_lines(read_table(spark, data_dir, "log_lines"))))
+    return quarantine.replace(rejected(decode_lines(read_raw(spark, data_dir, "log_lines"))))
 
 
 def export_wire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def export_wire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's events that came in seconds or microseconds, with their true time."""
     output = SnapshotTable(spark, scratch_folder(spark, "repaired"))
-    repaired = repair_time_units(read_table(spark, data_dir, "topic_records"), output)
+    repaired = repair_time_units(read_raw(spark, data_dir, "topic_records"), output)
     return repaired.select("partition_id", "record_offset", "ip", "unix_time", "time_unit", "ts")
 
 
@@ -110,7 +110,7 @@ def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic past the health monitor; return its counts per partition and interval."""
     work = scratch_folder(spark, "feed-health")
     table = UpsertTable(spark, f"{work}/counts", HEALTH_KEYS)
-    loads = split_evenly(read_table(spark, data_dir, "topic_records"), "arrival_ts")
+    loads = split_evenly(read_raw(spark, data_dir, "topic_records"), "arrival_ts")
     for records in replay(loads, f"{work}/feed"):
         start_health_monitor(records, table, f"{work}/checkpoint").wait()
     return table.read().drop("batch_id")
@@ -130,7 +130,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wire_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and value kinds that arrive each day, to spot changes of format."""
-    return feeds.key_census(read_table(spark, data_dir, "topic_records"))
+    return feeds.key_census(read_raw(spark, data_dir, "topic_records"))
 
 
 def event_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,3 +21,11 @@ TEST_LABELS_FROM = datetime(2024, 3, 14, tzinfo=UTC)
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed events that have all four fields."""
     return complete(read_table(spark, data_dir, "ad_events"))
+
+
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of unparsed JSON. If it has too few splits to busy all cores, it is spread first."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() * 2 > cores:
+        return table
+    return table.repartition(cores, *table.columns[:2])

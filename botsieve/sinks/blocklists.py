@@ -86,7 +86,9 @@ class CassandraBlocklist:
     data_source: str = "org.apache.spark.sql.cassandra"
 
     def upsert(self, writes: DataFrame) -> None:
-        writer = writes.select("ip", *FIGURES).write.format(self.data_source)
+        # Cassandra starts the lifetime now, so a backlog of old verdicts must not block anyone.
+        current = writes.where(is_unexpired(F.current_timestamp(), self.ttl_s))
+        writer = current.select("ip", *FIGURES).write.format(self.data_source)
         writer.options(**self._options(), ttl=self.ttl_s).mode("append").save()
 
     def live(self) -> DataFrame:

@@ -3,6 +3,8 @@ import random
 import pytest
 
 from botsieve.operators.detectors import trailing_detections, windowed_detections
+from botsieve.operators.profiles import CATEGORY_SALTS_SETTING
+from botsieve.session import default_settings
 from botsieve.settings import Thresholds, Timing
 from tests.support import brute_force
 from tests.support.events import T0, at, event, events_frame
@@ -25,6 +27,12 @@ BOUNDARIES = {
 }
 
 
+@pytest.fixture(params=["1", "3"])
+def salted_or_not(request, spark):
+    with default_settings(spark, {CATEGORY_SALTS_SETTING: request.param}):
+        yield
+
+
 def test_both_sides_of_each_limit(spark):
     rows = [
         event(ip, 1, category_id=number % categories, event_type=event_type)
@@ -67,6 +75,7 @@ def test_an_event_on_a_boundary_belongs_to_the_window_starting_there(spark):
         (Thresholds(9, None, 1.5), Timing(window_s=60, slide_s=2, arrival_window_s=61)),
     ],
 )
+@pytest.mark.usefixtures("salted_or_not")
 def test_other_settings_around_1970_match_brute_force(spark, thresholds, timing):
     chance = random.Random(timing.window_s)
     rows = []

@@ -4,6 +4,7 @@ The host names are made up for the tests; nothing is contacted.
 """
 
 import json
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from pyspark.sql.datasource import (
 from botsieve.sinks.blocklists import CassandraBlocklist
 from botsieve.sources.tables import SCHEMAS
 from botsieve.sources.topics import KafkaTopic
-from tests.support.events import at, writes_frame
+from tests.support.events import T0, at, writes_frame
 from tests.support.rows import from_spark, to_spark
 
 
@@ -78,7 +79,8 @@ def test_lines_go_to_kafka_unchanged(spark, written):
 
 def test_blocks_go_to_cassandra_with_their_lifetime(spark, written):
     store = CassandraBlocklist(spark, "store", "ads", data_source="stand_in")
-    store.upsert(writes_frame(spark, [("a", 0, 21)]).coalesce(1))
+    writes = writes_frame(spark, [("a", int(time.time()) - T0, 21), ("long expired", 0, 21)])
+    store.upsert(writes.coalesce(1))
     options, rows = written()
     assert options == {
         "spark.cassandra.connection.host": "store",
