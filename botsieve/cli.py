@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run event files through the topic and a detector into the blocklist, on the wall clock."""
-    chain = _chain(spark, args, _live_blocklist(spark, args, args.block_ttl_s))
+    chain = _chain(spark, args, args.detector, _live_blocklist(spark, args, args.block_ttl_s))
     if args.once:
         chain.catch_up(args.detector)
     else:
@@ -49,7 +49,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run recorded event files through the topic and the trailing detector, on their own time."""
     history = TableBlocklist(spark, f"{args.home}/blocklist", args.block_ttl_s)
-    _chain(spark, args, history).replay(args.until)
+    _chain(spark, args, "replay", history).replay(args.until)
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,7 +82,9 @@ def trailing_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append user and bot traffic to a folder of event files."""
+    """Append user and bot traffic to a folder of event files; by default it ends now."""
+    if args.start_s is None:
+        args.start_s = int(time.time()) - args.duration_s
     write_load(spark, _from_options(Load, args), args.events, args.labelled, _unit(args))
 
 
@@ -119,9 +121,10 @@ def _live_blocklist(
     return TableBlocklist(spark, f"{args.home}/blocklist", ttl_s, purge_at=F.current_timestamp())
 
 
-def _chain(spark: SparkSession, args: argparse.Namespace, store: Blocklist) -> Chain:
-    sink, checkpoint = DetectorSink(spark, args.home, store), f"{args.home}/checkpoint"
-    topic = _topic(spark, args)
+def _chain(spark: SparkSession, args: argparse.Namespace, stage: str, store: Blocklist) -> Chain:
+    # The detectors share the blocklist, but each numbers its batches and needs logs of its own.
+    sink = DetectorSink(spark, f"{args.home}/{stage}", store)
+    topic, checkpoint = _topic(spark, args), f"{args.home}/checkpoint"
     return Chain(spark, args.events, topic, sink, checkpoint, *_rules(args), _unit(args))
 
 
@@ -210,7 +213,6 @@ def _parser() -> argparse.ArgumentParser:
     options = add(generate, unit, _options_of(Load, int))
     options.add_argument("events", help=events_help)
     options.add_argument("--labelled", help="also store the rows, with their labels, in this table")
-    options.set_defaults(start_s=int(time.time()) - Load.duration_s)
 
     add(show_topic, home, topic, rows)
     add(show_blocklist, home, store, rows)

@@ -57,6 +57,8 @@ def judge_twice(
 def apply_corrections(table: SnapshotTable, corrections: DataFrame) -> None:
     """Insert, update and delete stored detections. Applying the corrections twice is harmless."""
     stored = table.read()
-    untouched = stored.join(corrections, ["window_end", "ip"], "left_anti").select(*stored.columns)
+    # Spark cannot estimate the size of rows expanded from spans, so it must not broadcast them.
+    corrected = corrections.hint("merge")
+    untouched = stored.join(corrected, ["window_end", "ip"], "left_anti").select(*stored.columns)
     replacements = corrections.where(F.col("correction") != "withdrawn").select(*stored.columns)
     table.replace(untouched.unionByName(replacements))

@@ -68,7 +68,7 @@ def similar_pairs(holdings: DataFrame, likeness: Likeness) -> DataFrame:
 def similar_groups(holdings: DataFrame, likeness: Likeness) -> DataFrame:
     """The connected components of :func:`similar_pairs`, without listing the pairs of a big group.
 
-    The holders of a crowded signature are first compared with one of them only. Afterwards just
+    The holders of a crowded signature are first compared with two of them only. Afterwards just
     those still need comparing that have ended up in different components.
     """
     shared = _shared_holdings(holdings, likeness)
@@ -170,6 +170,7 @@ def _pairs(matched: DataFrame) -> DataFrame:
 
 
 def _candidates(signatures: DataFrame) -> DataFrame:
+    """Pair the owners that hold one signature in opposite roles."""
     tiled = signatures.withColumn("tiles", ceil_div(F.col("holders"), _TILE))
     small, large = _sides(tiled, "tiles")
     small = small.withColumn("tile", F.pmod(F.xxhash64("small"), F.col("small_tiles")))
@@ -178,12 +179,17 @@ def _candidates(signatures: DataFrame) -> DataFrame:
 
 
 def _pivot_candidates(signatures: DataFrame) -> DataFrame:
+    """Pair each holder of a signature with its smallest and its largest holder only."""
     small, large = _sides(signatures)
-    pivots = small.groupBy("signature").agg(F.min(F.struct("small_size", "small")).alias("pivot"))
-    return _pairs(pivots.select("signature", "pivot.*").join(large, "signature"))
+    smallest = small.groupBy("signature").agg(F.min(F.struct("small_size", "small")).alias("pivot"))
+    largest = large.groupBy("signature").agg(F.max(F.struct("large_size", "large")).alias("pivot"))
+    return _pairs(smallest.select("signature", "pivot.*").join(large, "signature")).union(
+        _pairs(largest.select("signature", "pivot.*").join(small, "signature"))
+    )
 
 
 def _candidates_across(signatures: DataFrame, components: DataFrame) -> DataFrame:
+    """Pair the holders of a signature that lie in different components."""
     labelled = signatures.join(components, F.col("owner") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "owner")
     )

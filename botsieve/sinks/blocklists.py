@@ -6,14 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.operators.blocks import (
-    ENTRY_COLUMNS,
-    FIGURES,
-    is_live,
-    is_unexpired,
-    latest,
-    with_expiry,
-)
+from botsieve.operators.blocks import ENTRY_COLUMNS, FIGURES, is_unexpired, latest, with_expiry
 from botsieve.settings import DEFAULT_TTL_S
 from botsieve.sinks.tables import SnapshotTable
 
@@ -54,7 +47,7 @@ class TableBlocklist:
         stored = self.rows()
         rivals = stored.unionByName(with_expiry(writes, self._ttl_s), allowMissingColumns=True)
         if self._purge_at is not None:
-            rivals = rivals.where(is_unexpired(self._purge_at, self._ttl_s))
+            rivals = rivals.where(F.col("expires_at") > self._purge_at)
         self._table.replace(latest(rivals.select(*stored.columns)))
 
     def rows(self) -> DataFrame:
@@ -64,7 +57,8 @@ class TableBlocklist:
     def live(self, now: Column | None = None) -> DataFrame:
         """The addresses that are blocked at ``now``, by default on the wall clock."""
         now = F.current_timestamp() if now is None else now
-        return self.rows().where(is_live(now, self._ttl_s)).select(*ENTRY_COLUMNS)
+        in_force = (F.col("blocked_at") <= now) & (now < F.col("expires_at"))
+        return self.rows().where(in_force).select(*ENTRY_COLUMNS)
 
 
 @dataclass(frozen=True)

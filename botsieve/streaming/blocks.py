@@ -9,7 +9,7 @@ from botsieve.settings import DEFAULT_TTL_S
 from botsieve.sinks.blocklists import TableBlocklist
 from botsieve.sinks.tables import BatchLog, SnapshotTable
 from botsieve.streaming.runner import CATCH_UP, Job, Trigger, latest_times, start
-from botsieve.workspace import cached
+from botsieve.workspace import materialize
 
 _RUNNING_SCHEMA = "ip STRING, blocked_at TIMESTAMP"
 
@@ -44,19 +44,17 @@ def start_alerts(
         known = running.read(before=batch_id).withColumn("announced", F.lit(True))
         fresh = batch.select("ip", "blocked_at", F.lit(False).alias("announced"))
         announced = F.bool_or("announced").alias("announced")
-        periods = (
+        periods = materialize(
             bursts(known.unionByName(fresh), "ip", "blocked_at", ttl_s, announced)
             .groupBy("ip", "island")
-            .agg(
-                F.min("first_at").alias("began_at"), F.max("last_at").alias("blocked_at"), announced
-            )
+            .agg(F.min("first_at").alias("began"), F.max("last_at").alias("blocked_at"), announced),
+            "periods",
         )
-        with cached(periods):
-            (clock,) = latest_times(periods, "blocked_at")
-            ends_at = plus_seconds("blocked_at", ttl_s)
-            begun = periods.where(~F.col("announced")).select("ip", "began_at", F.lit("blocked"))
-            ended = periods.where(ends_at < clock).select("ip", ends_at, F.lit("released"))
-            output.append(begun.union(ended).toDF("ip", "alert_ts", "alert"), batch_id)
-            running.replace(periods.where(ends_at >= clock).select("ip", "blocked_at"), batch_id)
+        (clock,) = latest_times(periods, "blocked_at")
+        ends_at = plus_seconds("blocked_at", ttl_s)
+        begun = periods.where(~F.col("announced")).select("ip", "began", F.lit("blocked"))
+        ended = periods.where(ends_at < clock).select("ip", ends_at, F.lit("released"))
+        output.append(begun.union(ended).toDF("ip", "alert_ts", "alert"), batch_id)
+        running.replace(periods.where(ends_at >= clock).select("ip", "blocked_at"), batch_id)
 
     return start(writes, alert, f"{checkpoint}/progress", trigger)

@@ -5,7 +5,7 @@ Only the first write after a click matters, so the two streams are merged and ea
 as-of join, together with the rows of earlier batches that can still match.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import plus_seconds
@@ -14,7 +14,7 @@ from botsieve.operators.asof import as_of_join
 from botsieve.settings import DEFAULT_TIMING
 from botsieve.sinks.tables import BatchLog, SnapshotTable
 from botsieve.streaming.runner import CATCH_UP, Job, Trigger, latest_times, start
-from botsieve.workspace import cached
+from botsieve.workspace import materialize
 
 _CLICK = ["event_id", "ip", "category_id", "arrival_ts"]
 _WAITING_SCHEMA = """
@@ -40,7 +40,7 @@ def start_clawback(
 
     def void(batch: DataFrame, batch_id: int) -> None:
         rows = waiting.read(before=batch_id).unionByName(batch)
-        click_clock, write_clock = latest_times(rows, "arrival_ts", "blocked_at")
+        clocks = latest_times(rows, "arrival_ts", "blocked_at")
         blocks = rows.where(F.col("blocked_at").isNotNull()).select("ip", "blocked_at")
         clicks = rows.where(F.col("blocked_at").isNull()).groupBy(_CLICK)
         matched = as_of_join(
@@ -53,19 +53,24 @@ def start_clawback(
             within_s=within_s,
             forward=True,
         )
-        with cached(matched):
-            is_void, settled = F.col("voided_at").isNotNull(), F.col("settled")
-            output.append(matched.where(is_void & ~settled).drop("settled"), batch_id)
-            # The newest clicks stay even when settled, since the next batch may repeat them.
-            may_repeat = F.col("arrival_ts") >= click_clock
-            may_match = ~settled & (plus_seconds("arrival_ts", within_s) > write_clock)
-            open_clicks = matched.select(*_CLICK, (settled | is_void).alias("settled"))
-            open_blocks = blocks.where(F.col("blocked_at") >= click_clock)
-            still_open = open_clicks.where(may_repeat | may_match).unionByName(
-                open_blocks, allowMissingColumns=True
-            )
-            waiting.replace(still_open, batch_id)
+        matched = materialize(matched, "clawback")
+        newly_void = F.col("voided_at").isNotNull() & ~F.col("settled")
+        output.append(matched.where(newly_void).drop("settled"), batch_id)
+        waiting.replace(_still_needed(matched, blocks, *clocks, within_s), batch_id)
 
     clicks = events.where(is_click()).select(*_CLICK, F.lit(False).alias("settled"))
     merged = clicks.unionByName(writes.select("ip", "blocked_at"), allowMissingColumns=True)
     return start(merged, void, f"{checkpoint}/progress", trigger)
+
+
+def _still_needed(
+    matched: DataFrame, blocks: DataFrame, click_clock: Column, write_clock: Column, within_s: int
+) -> DataFrame:
+    """The clicks and writes that still matter, given how far each stream has come."""
+    clicks = matched.withColumn("settled", F.col("settled") | F.col("voided_at").isNotNull())
+    may_match = ~F.col("settled") & (plus_seconds("arrival_ts", within_s) > write_clock)
+    # The newest clicks stay even when settled, since the next batch may repeat them.
+    may_repeat = F.col("arrival_ts") >= click_clock
+    open_clicks = clicks.where(may_match | may_repeat).drop("voided_at")
+    open_blocks = blocks.where(F.col("blocked_at") >= click_clock)
+    return open_clicks.unionByName(open_blocks, allowMissingColumns=True)

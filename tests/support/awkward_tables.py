@@ -20,16 +20,8 @@ _MOMENTS = [FIRST_DAY + hours * HOUR for hours in (24, 48, 60, 72)]
 _IPS = [
     *(f"192.0.2.{host}" for host in range(14)),
     *(f"198.51.100.{host}" for host in (1, 99, 255)),
-    *(
-        "192.0.2.01",
-        "192.0.2.256",
-        "192.0.2.1\n",
-        " 192.0.2.1",
-        "",
-        "2001:db8::1",
-        "１.2",
-        "\U0001f916",
-    ),
+    *("192.0.2.01", "192.0.2.256", "192.0.2.1\n", " 192.0.2.1"),
+    *("", "2001:db8::1", "\uff11.2", "\U0001f916"),
 ]
 _TYPE_MIXES = [
     ["click"],

@@ -89,13 +89,12 @@ def _ticks_near(micros, reach_s, timing):
 
 
 def _detections(groups, time_column, whole_ratio, thresholds):
-    judged = ((key, figures(events, whole_ratio)) for key, events in groups.items())
-    return [
-        {
-            time_column: tick,
-            "ip": ip,
-        } | seen for (tick, ip), seen in judged if is_bot(seen, thresholds)
-    ]
+    detections = []
+    for (tick, ip), events in groups.items():
+        seen = figures(events, whole_ratio)
+        if is_bot(seen, thresholds):
+            detections.append({time_column: tick, "ip": ip, **seen})
+    return detections
 
 
 def windowed_detections(events, thresholds=DEFAULT_THRESHOLDS, timing=DEFAULT_TIMING):

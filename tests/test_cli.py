@@ -1,7 +1,7 @@
 import pytest
 
 from botsieve.cli import main
-from botsieve.sinks.detections import DetectorSink
+from botsieve.sinks.blocklists import TableBlocklist
 from botsieve.sinks.tables import BatchLog, SnapshotTable
 from tests.support.events import T0, at
 from tests.support.rows import tuples
@@ -27,12 +27,20 @@ def test_generated_traffic_ends_with_the_bot_on_the_blocklist(botsieve, tmp_path
     assert capsys.readouterr().out.count("unix_time") == 3
 
 
+def test_the_detectors_can_take_turns_in_one_home(spark, botsieve, tmp_path):
+    botsieve(f"generate {tmp_path}/files --start-s {T0} --duration-s 5")
+    for detector, expected in (("trailing", []), ("windowed", [(BOT,)])):
+        botsieve(f"run {detector} --home {tmp_path}/home --events {tmp_path}/files --once")
+        assert tuples(TableBlocklist(spark, f"{tmp_path}/home/blocklist").live(), "ip") == expected
+
+
 def test_recorded_files_are_replayed_archived_and_backfilled(spark, botsieve, tmp_path):
     files, home = f"{tmp_path}/files", f"{tmp_path}/home"
     botsieve(f"generate {files} --start-s {T0} --duration-s 5")
 
     botsieve(f"replay {files} --home {home} --until 2024-01-01T00:01")
-    assert tuples(DetectorSink(spark, home).blocklist.rows(), "ip", "blocked_at") == [(BOT, at(60))]
+    blocked = TableBlocklist(spark, f"{home}/blocklist").rows()
+    assert tuples(blocked, "ip", "blocked_at") == [(BOT, at(60))]
 
     botsieve(f"archive {files} --home {home} --once")
     assert BatchLog(spark, f"{home}/archive").read().count() == 100
