@@ -16,6 +16,9 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every expression makes building a batch's plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These let batches and restarted streams reuse the code that Spark has generated for them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

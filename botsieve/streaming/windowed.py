@@ -23,7 +23,7 @@ from botsieve.streaming.runner import CATCH_UP, Job, Trigger, start
 # the start. The aggregation therefore runs 2000 years ahead, as do the watermarks Spark reports.
 _HEAD_START_S = 730_485 * DAY_S
 
-_RECORDS_PER_RUN = 1024
+_OFFSETS_PER_RUN = 4096
 
 
 def running_profiles(
@@ -66,10 +66,11 @@ def start_windowed_detector(
     """
     # A topic has few partitions of uneven size, so the costly copying of events into their windows
     # is spread over all tasks. Neighbouring records stay together, since they share windows.
-    spread = records.repartition("partition_id", int_div(F.col("record_offset"), _RECORDS_PER_RUN))
+    spread = records.repartition("partition_id", int_div(F.col("record_offset"), _OFFSETS_PER_RUN))
+    events = accepted(decode_records(spread, unit))
     figures = Figures.windowed()
     detections = (
-        running_profiles(accepted(decode_records(spread, unit)), now, timing)
+        running_profiles(events, now, timing)
         .where(figures.flagged(thresholds))
         .select("window_end", "ip", *figures.columns(), F.col("seen_at").alias("blocked_at"))
     )
