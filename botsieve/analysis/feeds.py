@@ -8,7 +8,7 @@ from botsieve.functions.rules import is_click, is_view
 from botsieve.functions.wire import json_kind, json_members, payload_text
 from botsieve.operators.decode import with_document
 from botsieve.operators.events import is_complete, is_future, is_stale
-from botsieve.operators.joins import broadcast_if_small, for_each_option
+from botsieve.operators.joins import for_each_option, look_up
 from botsieve.operators.median import exact_median
 from botsieve.settings import DEFAULT_TIMING, Timing
 from botsieve.workspace import materialize
@@ -47,7 +47,7 @@ def reader_backlogs(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
     pending = F.col("record_offset") >= F.col("resume_offset")
     return (
-        records.join(broadcast_if_small(positions), "partition_id")
+        look_up(records, positions, ["partition_id"])
         .groupBy(*positions.columns)
         .agg(
             F.count_if(pending).alias("pending_records"),
@@ -100,7 +100,7 @@ def clock_losses(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFram
         "clock-losses",
     )
     ages = events.select("ip", micros_between("ts", arrival).alias("age"))
-    ages = materialize(ages.join(affected, "ip", "left_semi"), "clock-losses")
+    ages = materialize(look_up(ages, affected.select("ip"), ["ip"]), "clock-losses")
     median_age_s = in_seconds(F.col("median")).alias("median_age_s")
     return affected.join(exact_median(ages, "ip", F.col("age")).select("ip", median_age_s), "ip")
 

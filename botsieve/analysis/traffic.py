@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import HOUR_S, floor_step, step_time, utc_date, utc_hour
-from botsieve.functions.rules import Figures, event_counts, is_click, is_view
-from botsieve.operators.profiles import windowed_spans, windowed_ticks
+from botsieve.functions.rules import Figures, event_counts, is_click
+from botsieve.operators.profiles import count_cells, profile_spans, windowed_ticks
 from botsieve.operators.tick_masks import has_tick, union_masks, word_of
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
+from botsieve.workspace import materialize
 
 
 def busiest_by_hour(events: DataFrame, count: int = 10) -> DataFrame:
@@ -62,26 +63,27 @@ def bot_share_by_category(
 
     An event is a bot's if any window that holds it flags its address.
     """
-    # That is so if the event's first window ends in a flagged span or less than a window before it.
+    dated_ticks = windowed_ticks(timing) | {"event_date": utc_date("ts")}
+    cells = materialize(count_cells(events, dated_ticks), "cells")
+    first_tick = F.col("first_tick")
+    # A bot's event has its first window in a flagged span or less than a window before one.
     tainted = (
-        windowed_spans(events, timing)
+        profile_spans(cells, timing)
         .where(Figures.windowed().flagged(thresholds))
-        .withColumn("first_tick", F.col("first_tick") - (timing.window_ticks - 1))
+        .withColumn("first_tick", first_tick - (timing.window_ticks - 1))
     )
-    first_tick = windowed_ticks(timing)["first_tick"]
     by_bot = has_tick(F.col("tainted"), first_tick)
-    clean_rate = F.try_divide(
-        F.col("click_count") - F.col("bot_clicks"), F.col("view_count") - F.col("bot_views")
-    )
+    clicks, views = F.col("click_count"), F.col("view_count")
+    clean_rate = F.try_divide(clicks - F.col("bot_clicks"), views - F.col("bot_views"))
     return (
-        events.withColumn("word", word_of(first_tick))
-        .join(union_masks(tainted, "ip", "tainted"), ["ip", "word"], "left")
-        .groupBy(utc_date("ts").alias("event_date"), "category_id")
+        cells.withColumn("word", word_of(first_tick))
+        .join(materialize(union_masks(tainted, "ip", "tainted"), "masks"), ["ip", "word"], "left")
+        .groupBy("event_date", "category_id")
         .agg(
-            F.count_if(is_click()).alias("click_count"),
-            F.count_if(is_view()).alias("view_count"),
-            F.count_if(is_click() & by_bot).alias("bot_clicks"),
-            F.count_if(is_view() & by_bot).alias("bot_views"),
+            F.sum(clicks).alias("click_count"),
+            F.sum(views).alias("view_count"),
+            F.sum(F.when(by_bot, clicks).otherwise(0)).alias("bot_clicks"),
+            F.sum(F.when(by_bot, views).otherwise(0)).alias("bot_views"),
         )
         .withColumn("clean_click_rate", clean_rate)
     )

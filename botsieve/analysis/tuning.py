@@ -12,7 +12,7 @@ from botsieve.functions.integers import floor_div
 from botsieve.functions.rules import Figures, exceeds, is_click
 from botsieve.operators.events import is_future
 from botsieve.operators.islands import bursts
-from botsieve.operators.joins import for_each_option
+from botsieve.operators.joins import for_each_option, look_up
 from botsieve.operators.profiles import (
     count_cells,
     peak_figures,
@@ -22,6 +22,7 @@ from botsieve.operators.profiles import (
 )
 from botsieve.operators.sweep import span_length
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
+from botsieve.workspace import materialize
 
 DURATIONS_S = (60, 300, 600, 1800, 3600)
 WATERMARK_DELAYS_S = (0, 60, 300, 660, 1800, 3600)
@@ -144,14 +145,15 @@ def compare_block_lifetimes(
         )
         .withColumn("pause", F.lead(first).over(Window.partitionBy("ip").orderBy(first)) - last)
     )
+    periods = materialize(periods, "periods")
     end = last + F.least(pause, F.lit(longest))
     arrival = F.unix_micros("arrival_ts")
     stretches = F.sequence(floor_div(first, longest), floor_div(end - 1, longest))
-    stoppable = (
-        events.withColumn("stretch", floor_div(arrival, longest))
-        .join(periods.withColumn("stretch", F.explode(stretches)), ["ip", "stretch"])
-        .where((first <= arrival) & (arrival < end))
-    )
+    stoppable = look_up(
+        events.withColumn("stretch", floor_div(arrival, longest)),
+        periods.withColumn("stretch", F.explode(stretches)),
+        ["ip", "stretch"],
+    ).where((first <= arrival) & (arrival < end))
 
     def cost(lifetime_s: int) -> dict[str, Column]:
         lifetime = F.lit(lifetime_s * MICROS_PER_SECOND)

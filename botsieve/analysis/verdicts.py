@@ -13,6 +13,7 @@ from botsieve.functions.epoch import (
 from botsieve.functions.integers import floor_div
 from botsieve.functions.rules import Figures, event_counts, is_click, is_view, whole_ratio
 from botsieve.operators.events import EVENT_FIELDS, is_future
+from botsieve.operators.joins import look_up
 from botsieve.operators.numbering import number_rows
 from botsieve.operators.profiles import (
     WINDOWS_PER_BLOCK,
@@ -28,6 +29,7 @@ from botsieve.operators.profiles import (
 )
 from botsieve.operators.sweep import span_length, sweep
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
+from botsieve.workspace import materialize
 
 
 def rule_combinations(
@@ -177,9 +179,9 @@ def evidence(
         .withColumn("stretch", F.explode(F.array(last_stretch - 1, last_stretch)))
     )
     details = ["window_end", "event_id", "ts", "category_id", "event_type"]
+    placed = events.withColumn("stretch", floor_step("ts", timing.window_s))
     exhibits = (
-        events.withColumn("stretch", floor_step("ts", timing.window_s))
-        .join(strongest, ["ip", "stretch"])
+        look_up(placed, materialize(strongest, "strongest"), ["ip", "stretch"])
         .where(micros_between("ts", window_end).between(1, timing.window_s * MICROS_PER_SECOND))
         .select("ip", *details)
     )

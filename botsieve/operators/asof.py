@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import MICROS_PER_SECOND
 from botsieve.functions.integers import floor_div
+from botsieve.operators.joins import look_up
+from botsieve.workspace import materialize
 
 # With blocks this many reaches long, one mark in four is repeated in the next block.
 _REACHES_PER_BLOCK = 4
@@ -76,10 +78,11 @@ def as_of_join(
         .groupBy(key, "at")
         .agg(F.max("asked").alias("asked"), F.max(value).alias(value))
     )
-    matches = (
+    matches = materialize(
         with_latest_mark(timeline, [key], F.col(value), within_s * MICROS_PER_SECOND - 1)
         .where(F.col("asked") & F.col("mark").isNotNull())
-        .select(key, F.col("at").alias("_at"), F.col("mark").alias(value))
+        .select(key, F.col("at").alias("_at"), F.col("mark").alias(value)),
+        "as-of",
     )
-    joined = left.withColumn("_at", left_at).join(matches, [key, "_at"], "left")
+    joined = look_up(left.withColumn("_at", left_at), matches, [key, "_at"], "left")
     return joined.select(*left.columns, value)

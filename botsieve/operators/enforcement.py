@@ -15,11 +15,12 @@ from dataclasses import astuple
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import MICROS_PER_SECOND
 from botsieve.functions.integers import floor_div
+from botsieve.operators.joins import look_up
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
 from botsieve.workspace import materialize
 
@@ -51,23 +52,35 @@ def enforce(
 
     with_history = rows.unionByName(history.select(*rows.columns))
     found = _find_blocks(with_history, running, thresholds, timing)
-    own_stretch = floor_div(F.col("at"), ttl)
-    blocks = running.unionByName(found).select(
-        F.col("ip").alias("blocked_ip"),
-        F.explode(F.array(own_stretch, own_stretch + 1)).alias("stretch"),
-        F.struct("at", "event_id", "row_id").alias("trigger"),
+    judged = _with_trigger(rows, running.unionByName(found), ttl)
+    trigger = F.col("trigger")
+    return judged.select(
+        *events.columns,
+        (trigger.isNotNull() & (_turn() != trigger)).alias("refused"),
+        _turn().eqNullSafe(trigger).alias("starts_block"),
     )
-    turn, trigger = F.struct(at.alias("at"), "event_id", "row_id"), F.col("trigger")
-    during_block = (
-        (F.col("ip") == F.col("blocked_ip"))
-        & (floor_div(at, ttl) == F.col("stretch"))
-        & (turn >= trigger)
-        & (at < trigger["at"] + ttl)
+
+
+def _turn() -> Column:
+    """A row's place in the order of judging."""
+    return F.struct(F.unix_micros("arrival_ts").alias("at"), "event_id", "row_id")
+
+
+def _with_trigger(rows: DataFrame, blocks: DataFrame, ttl: int) -> DataFrame:
+    """Add ``trigger``: the turn of the row that started the block in force, or null."""
+    # An address's blocks do not overlap, so at most two reach into a stretch of one lifetime.
+    own_stretch, start = floor_div(F.col("at"), ttl), F.struct("at", "event_id", "row_id")
+    by_stretch = materialize(
+        blocks.withColumn("stretch", F.explode(F.array(own_stretch, own_stretch + 1)))
+        .groupBy("ip", "stretch")
+        .agg(F.min(start).alias("earlier"), F.max(start).alias("later")),
+        "enforcement",
     )
-    return rows.join(blocks, during_block, "left").select(
-        *events.columns,
-        (trigger.isNotNull() & (turn != trigger)).alias("refused"),
-        turn.eqNullSafe(trigger).alias("starts_block"),
+    turn, earlier, later = _turn(), F.col("earlier"), F.col("later")
+    latest = F.when(turn >= later, later).when(turn >= earlier, earlier)
+    placed = rows.withColumn("stretch", floor_div(turn["at"], ttl))
+    return look_up(placed, by_stretch, ["ip", "stretch"], "left").withColumn(
+        "trigger", F.when(turn["at"] < latest["at"] + ttl, latest)
     )
 
 
@@ -77,7 +90,7 @@ def _find_blocks(
     """The events that start a new block."""
     ttl = timing.block_ttl_s * MICROS_PER_SECOND
     resumes = running.groupBy("ip").agg((F.max("at") + ttl).alias("resume_at"))
-    pending = rows.join(resumes, "ip", "left")
+    pending = look_up(rows, resumes, ["ip"], "left")
     passes = []
     while True:
         walked = _leading_events(pending, thresholds, timing).mapInPandas(
@@ -88,7 +101,7 @@ def _find_blocks(
         resumes = findings.where("stopped").select("ip", F.col("at").alias("resume_at"))
         if resumes.isEmpty():
             return reduce(DataFrame.unionByName, passes)
-        pending = rows.join(resumes, "ip")
+        pending = look_up(rows, resumes, ["ip"])
 
 
 def _leading_events(pending: DataFrame, thresholds: Thresholds, timing: Timing) -> DataFrame:
@@ -100,12 +113,12 @@ def _leading_events(pending: DataFrame, thresholds: Thresholds, timing: Timing)
     limit = max(_EVENTS_PER_STRETCH, thresholds.max_requests + 1)
     at, resume_at = F.unix_micros("arrival_ts"), F.col("resume_at")
     end = at - F.pmod(at - F.coalesce(resume_at, F.lit(0)), F.lit(length)) + length
-    # A struct for a key keeps Spark from reusing the join's partitioning by address.
-    in_stretch = Window.partitionBy("stretch").orderBy("at", "event_id", "row_id")
+    in_stretch = Window.partitionBy("stretch_end", "ip").orderBy("at", "event_id", "row_id")
     return (
         pending.where(resume_at.isNull() | (at >= resume_at))
         .select(
-            F.struct("ip", end.alias("stretch_end")).alias("stretch"),
+            "ip",
+            end.alias("stretch_end"),
             at.alias("at"),
             "event_id",
             "row_id",
@@ -114,8 +127,8 @@ def _leading_events(pending: DataFrame, thresholds: Thresholds, timing: Timing)
         )
         .withColumn("place", F.row_number().over(in_stretch))
         .where(F.col("place") <= limit + 1)
-        .select("stretch.*", "*", (F.col("place") > limit).alias("held_back"))
-        .drop("stretch", "place")
+        .withColumn("held_back", F.col("place") > limit)
+        .drop("place")
         .repartition("ip")
         .sortWithinPartitions("ip", "at", "event_id", "row_id")
     )

@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.operators.joins import fits_broadcast
+from botsieve.operators.joins import fits_broadcast, look_up, measured_bytes
 from botsieve.sinks.tables import SnapshotTable
 from botsieve.workspace import cached, materialize, scratch_folder
 
@@ -40,13 +40,15 @@ def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) ->
     for step, side in enumerate(cycle((left, right)), start=1):
         degrees = edges.groupBy(side).count()
         weak = materialize(degrees.where(F.col("count") < min_degree).select(side), "weak-nodes")
-        removed = weak.count()
-        if not removed and step > 1:
+        weak_bytes = measured_bytes(weak)
+        if not weak_bytes and step > 1:
             break
-        few = fits_broadcast(removed)
-        edges = edges.join(F.broadcast(weak) if few else weak, side, "left_anti")
+        if not fits_broadcast(weak_bytes):
+            edges = passes.replace(look_up(edges, weak, [side], "left_anti"))
+            continue
+        edges = edges.join(F.broadcast(weak), side, "left_anti")
         # The first two steps remove the most, so the rewrites are timed to follow them.
-        if not few or step % _STEPS_PER_REWRITE == 2:
+        if step % _STEPS_PER_REWRITE == 2:
             edges = passes.replace(edges)
     return edges
 
@@ -59,7 +61,7 @@ def propagate_priors(
     In each iteration a hub takes the mean score of its nodes, and a node mixes its prior with the
     mean of its hubs. ``edges`` must be distinct and cheap to read again.
     """
-    few_hubs = fits_broadcast(edges.select(hub).distinct().count())
+    few_hubs = fits_broadcast(measured_bytes(edges.select(hub).distinct()))
     if few_hubs:
         # No node has more edges than there are hubs, so the edges can be laid out by node once.
         # From then on only the hubs' scores travel.

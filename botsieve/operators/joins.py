@@ -1,19 +1,51 @@
-"""Joins with small tables, each behind a check of the table's size."""
+"""Joins that measure a table before they broadcast it, and that keep busy keys out of shuffles."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_OPTIONS = 10_000
 
+# Beyond this many of the busiest keys, none can hold more than about half a percent of the rows.
+_HOT_KEYS = 200
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """The uncompressed size of flat rows: eight bytes per field and row, plus all strings."""
+    strings = (name for name, sql_type in frame.dtypes if sql_type == "string")
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in strings)
+    return frame.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(frame.columns))))).first()[0] or 0
+
 
-def fits_broadcast(row_count: int) -> bool:
-    return row_count <= MAX_BROADCAST_ROWS
+def fits_broadcast(size_bytes: int) -> bool:
+    return size_bytes <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few; otherwise leave them to a shuffle join."""
-    return F.broadcast(frame) if fits_broadcast(frame.count()) else frame
+    """Mark a table for broadcast if it is small enough; otherwise leave it to a shuffle join."""
+    return F.broadcast(frame) if fits_broadcast(measured_bytes(frame)) else frame
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with skewed keys to a table with few rows per key; ``how`` is inner or a left kind.
+
+    A small table is broadcast whole. Of a large one only the entries of the busiest keys are, so
+    their rows stay where they are and just the rest are shuffled. Adaptive execution is not relied
+    on, as it judges skew by compressed bytes and so overlooks a flood of near-equal rows. Both
+    sides are read more than once.
+    """
+    keys = list(keys)
+    if fits_broadcast(measured_bytes(table)):
+        return rows.join(F.broadcast(table), keys, how)
+    code = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    busiest = F.call_function("approx_top_k", code, F.lit(_HOT_KEYS))["item"]
+    is_hot = code.isin(rows.agg(busiest).first()[0])
+    in_place = rows.where(is_hot).join(broadcast_if_small(table.where(is_hot)), keys, how)
+    return in_place.unionByName(rows.where(~is_hot).join(table, keys, how))
 
 
 def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.integers import int_div
-from botsieve.operators.joins import broadcast_if_small
+from botsieve.operators.joins import look_up
 from botsieve.workspace import materialize
 
 _BINS_PER_DOUBLING = 256
@@ -55,9 +55,8 @@ def _first_search(values: DataFrame, key: str) -> DataFrame:
 
 def _next_search(values: DataFrame, key: str, unsettled: DataFrame) -> DataFrame:
     width = int_div(F.col("greatest") - F.col("least"), _BINS_PER_SPLIT) + 1
-    # Grouping by a struct, not by the join key, leaves Spark free to split a skewed join.
     inside = (
-        values.join(broadcast_if_small(unsettled), key)
+        look_up(values, unsettled, [key])
         .where(F.col("value").between(F.col("least"), F.col("greatest")))
         .withColumn("search", F.struct(key, "middle", "rank"))
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.integers import ceil_div, int_div
 from botsieve.operators.graphs import connected_components
+from botsieve.operators.joins import look_up
 from botsieve.workspace import materialize
 
 # An item or a signature with more holders than this is crowded and gets special care.
@@ -88,12 +89,13 @@ def similar_groups(holdings: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _shared_holdings(holdings: DataFrame, likeness: Likeness) -> DataFrame:
     """The holdings that can count toward a match, with the set's size and the item's holders."""
-    sizes = holdings.groupBy("owner").agg(F.count("*").alias("size"))
-    popularity = holdings.groupBy("item").agg(F.count("*").alias("holders"))
-    shared = holdings.join(popularity.where(F.col("holders") > 1), "item").join(
-        sizes.where(F.col("size") >= likeness.min_shared), "owner"
-    )
-    return materialize(shared, "holdings")
+
+    def with_count(rows: DataFrame, key: str, name: str, least: int) -> DataFrame:
+        counts = holdings.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= least)
+        return materialize(look_up(rows, materialize(counts, name), [key]), "holdings")
+
+    held_by_several = with_count(holdings, "item", "holders", 2)
+    return with_count(held_by_several, "owner", "size", likeness.min_shared)
 
 
 def _signatures(shared: DataFrame, likeness: Likeness) -> DataFrame:

@@ -71,16 +71,18 @@ def test_components_of_long_chains(spark):
     ) == least_connected(pairs)
 
 
-def test_peeling_unravels_a_chain_but_keeps_the_core(spark):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1000])
+def test_peeling_unravels_a_chain_but_keeps_the_core(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     core = [(owner, item) for owner in range(3) for item in range(3)]
     chain = [(owner, owner + step) for owner in range(10, 22) for step in range(3)]
     edges = to_spark(spark, "owner INT, item INT", core + chain)
     assert tuples(bipartite_core(edges, "owner", "item", 3), "owner", "item") == core
 
 
-@pytest.mark.parametrize("broadcast_rows", [-1, 100])
-def test_propagation_with_and_without_broadcast(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [-1, 100])
+def test_propagation_with_and_without_broadcast(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = [("bot", 1, 1.0), ("peer", 1, 0.0), ("stranger", 2, 0.0)]
     edges = to_spark(spark, "ip STRING, hub INT, prior DOUBLE", rows)
     scores = propagate_priors(edges, "ip", "hub", iterations=2, prior_weight=0.5)

@@ -23,7 +23,7 @@ def either_join(request, spark, monkeypatch):
     """Keep many partitions, and run the test also as if nothing were small enough to broadcast."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     if request.param == "shuffled":
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
         settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
     with default_settings(spark, settings):
         yield
@@ -61,7 +61,7 @@ def test_rows_are_numbered_across_partitions(spark, either_join):
 
 
 @pytest.mark.parametrize("direction", [1, -1])
-def test_as_of_join_finds_the_nearest_row_in_reach(spark, direction):
+def test_as_of_join_finds_the_nearest_row_in_reach(spark, either_join, direction):
     chance = random.Random(3)
     left, right = (
         [
@@ -88,7 +88,7 @@ def test_as_of_join_finds_the_nearest_row_in_reach(spark, direction):
     assert tuples(joined, "number", "found") == expected
 
 
-def test_enforcement_is_exact_when_most_events_are_held_back(spark, monkeypatch):
+def test_enforcement_is_exact_when_most_events_are_held_back(spark, either_join, monkeypatch):
     monkeypatch.setattr(enforcement, "_EVENTS_PER_STRETCH", 45)
     chance = random.Random(4)
     times = [("flood", chance.randrange(250, 3500)) for _ in range(1500)]
@@ -101,6 +101,19 @@ def test_enforcement_is_exact_when_most_events_are_held_back(spark, monkeypatch)
     assert_same_rows(from_spark(totals), brute_force.gate_totals(rows))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_look_up_in_a_large_table_leaves_a_busy_key_spread(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 7 > 0, F.col("id"))
+    rows = spark.range(9000, numPartitions=6).withColumn("key", key)
+    table = spark.range(0, 9000, 3).toDF("key").withColumn("value", F.col("key") * 2)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.look_up(rows, table, ["key"], how)
+        assert_same_rows(from_spark(joined), from_spark(rows.join(table, "key", how)))
+        by_task = joined.groupBy("key", F.spark_partition_id()).count()
+        assert max(tuples(by_task, "count")) <= (750,)
+
+
 def test_a_table_of_data_is_refused_as_options(spark):
     with pytest.raises(ValueError, match="at most"):
         joins.for_each_option(spark.range(1), spark.range(joins.MAX_OPTIONS + 1).toDF("option"))
