@@ -1,9 +1,12 @@
 """Joins that measure a table before they broadcast it, and that keep busy keys out of shuffles."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_OPTIONS = 10_000
@@ -13,14 +16,17 @@ _HOT_KEYS = 200
 
 
 def measured_bytes(frame: DataFrame) -> int:
-    """The uncompressed size of flat rows: eight bytes per field and row, plus all strings."""
-    strings = (name for name, sql_type in frame.dtypes if sql_type == "string")
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in strings)
-    return frame.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(frame.columns))))).first()[0] or 0
+    """The uncompressed size: eight bytes per row, field and element, plus strings and binaries."""
+    row = _value_bytes(F.struct(*frame.columns), frame.schema)
+    return frame.agg(F.sum(row)).first()[0] or 0
 
 
 def fits_broadcast(size_bytes: int) -> bool:
-    return size_bytes <= MAX_BROADCAST_BYTES
+    """A session that sets a lower limit for Spark's own broadcasts is held to it here as well."""
+    spark, limit = SparkSession.active(), MAX_BROADCAST_BYTES
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        limit = min(limit, spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    return size_bytes <= limit
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -29,23 +35,35 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    busyness: str | None = None,
 ) -> DataFrame:
     """Join rows with skewed keys to a table with few rows per key; ``how`` is inner or a left kind.
 
     A small table is broadcast whole. Of a large one only the entries of the busiest keys are, so
     their rows stay where they are and just the rest are shuffled. Adaptive execution is not relied
     on, as it judges skew by compressed bytes and so overlooks a flood of near-equal rows. Both
-    sides are read more than once.
+    sides are read more than once. If the table already counts each key's rows, name that column as
+    ``busyness`` to save one pass.
     """
     keys = list(keys)
     if fits_broadcast(measured_bytes(table)):
         return rows.join(F.broadcast(table), keys, how)
     code = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    busiest = F.call_function("approx_top_k", code, F.lit(_HOT_KEYS))["item"]
-    is_hot = code.isin(rows.agg(busiest).first()[0])
-    in_place = rows.where(is_hot).join(broadcast_if_small(table.where(is_hot)), keys, how)
-    return in_place.unionByName(rows.where(~is_hot).join(table, keys, how))
+    if busyness:
+        top = table.orderBy(F.desc(busyness)).limit(_HOT_KEYS)
+        busiest = [row[0] for row in top.select(code).collect()]
+    else:
+        top = F.call_function("approx_top_k", code, F.lit(_HOT_KEYS), F.lit(5 * _HOT_KEYS))
+        busiest = rows.agg(top["item"]).first()[0]
+    is_hot = code.isin(busiest)
+    # Rows with a null key match nothing, so they need not travel either.
+    stays = reduce(or_, (F.col(key).isNull() for key in keys), is_hot)
+    in_place = rows.where(stays).join(broadcast_if_small(table.where(is_hot)), keys, how)
+    return in_place.unionByName(rows.where(~stays).join(table, keys, how))
 
 
 def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:
@@ -54,3 +72,15 @@ def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:
         raise ValueError(f"expected at most {MAX_OPTIONS} rows of {', '.join(options.columns)}")
     listed = options.agg(F.collect_list(F.struct(*options.columns))).scalar()
     return rows.withColumn("_options", listed).select(*rows.columns, F.inline("_options"))
+
+
+def _value_bytes(value: Column, sql_type: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(sql_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in sql_type), slot)
+    if isinstance(sql_type, ArrayType):
+        sizes = F.transform(value, lambda element: _value_bytes(element, sql_type.elementType))
+        return F.coalesce(F.aggregate(sizes, slot, lambda total, size: total + size), slot)
+    if isinstance(sql_type, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
