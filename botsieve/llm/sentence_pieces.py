@@ -23,6 +23,7 @@ from botsieve.llm.tokens import chunk_slices, offsets_of
 
 _CACHED_WORDS = 2**18
 _CACHED_PAIRS = 2**17
+_NEVER = float("-inf")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -125,14 +126,16 @@ class Encoder:
 
     def _fits(self, left: str, right: str) -> bool:
         """Whether merging, best score first and leftmost on ties, yields just these pieces."""
-        parts = list(left + right)
-        while merges := [
-            (-self._scores[one + other], at)
-            for at, (one, other) in enumerate(pairwise(parts))
-            if one + other in self._scores
-        ]:
-            at = min(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts, score = list(left + right), self._scores.get
+        merges = [score(one + other, _NEVER) for one, other in pairwise(parts)]
+        while merges and (best := max(merges)) > _NEVER:
+            at = merges.index(best)
+            parts[at] += parts.pop(at + 1)
+            del merges[at]
+            if at:
+                merges[at - 1] = score(parts[at - 1] + parts[at], _NEVER)
+            if at < len(merges):
+                merges[at] = score(parts[at] + parts[at + 1], _NEVER)
         return parts == ([left, right] if left else [right])
 
 
