@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def recorded_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the recorded tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
