@@ -151,18 +151,21 @@ class Decoder:
         for byte, at in enumerate(model.byte_ids()):
             surfaces[at] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._types = model.types
+        self._is_control = np.array(model.types) == CONTROL
         self._unknown = model.types.index(UNKNOWN)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(self._unknown).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._types)), ids, self._unknown)
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
-        texts = []
-        for raw, (start, end) in zip(joined.to_pylist(), pairwise(offsets), strict=True):
-            visible = (at for at in ids[start:end] if self._types[at] != CONTROL)
-            texts.append(_as_text(raw[self._drops_space[next(visible, self._unknown)] :]))
+        # Bytes form characters only within a run, which a control id ends as a new text does.
+        cuts = np.union1d(offsets, np.flatnonzero(self._is_control[ids]))
+        runs = pc.binary_join(pa.ListArray.from_arrays(cuts, self._surfaces.take(ids)), b"")
+        runs, texts = list(map(_as_text, runs.to_pylist())), []
+        for first, last in pairwise(np.searchsorted(cuts, offsets)):
+            visible = (at for at in ids[cuts[first] : cuts[last]] if not self._is_control[at])
+            skipped = self._drops_space[next(visible, self._unknown)]
+            texts.append("".join(runs[first:last])[skipped:])
         return pa.array(texts, pa.string())
 
 
