@@ -122,7 +122,7 @@ def _reached(distances: np.ndarray, pivot_gaps: np.ndarray, radius: float) -> np
 
 
 def _tiles(routed: DataFrame, part_rows: int) -> DataFrame:
-    """Cut each cell's residents and guests into parts, and pair every part with each resident one."""
+    """Cut each cell's residents and guests into parts; pair every part with each resident one."""
     visits = routed.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells")
     is_home = F.col("visit") == 0
     sizes = visits.groupBy("space", "cell").agg(

@@ -25,7 +25,7 @@ class WaveletTree:
 
     A symbol of probability p has a code of ceil(-log2 p) bits, so the sequence takes less than its
     entropy plus one bit per symbol. The layout follows Claude, Navarro and Ordóñez, "The wavelet
-    matrix" (2015): zeros move before ones, and the codes that end on a level sort last and drop off.
+    matrix" (2015): zeros move before ones, and codes that end on a level sort last and drop off.
     """
 
     def __init__(self, symbols: np.ndarray):

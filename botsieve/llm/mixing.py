@@ -236,7 +236,7 @@ def _draw(sources: DataFrame, settings: MixSettings) -> DataFrame:
 
     epoch, index = int_div(F.col("draw"), epoch_blocks), F.col("draw") % epoch_blocks
     key = F.xxhash64(F.lit(settings.seed), "source_key", epoch)
-    # The short block at a source's end stays last, so the tokens drawn so far follow from the index.
+    # The short block at a source's end stays last, so the index tells the tokens drawn so far.
     block = F.when(index < full_blocks, permute(index, full_blocks, key)).otherwise(index)
     length = F.least(F.lit(tokens), quota - epoch * size - index * tokens)
     return numbered.select(

@@ -41,7 +41,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def standard_piece_model(spark: SparkSession, tokenizer_dir: str | None = None) -> PieceModel:
-    """The 32,000-piece model in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    """The 32,000-piece model in ``tokenizer_dir``, by default in the folder TOKENIZER_DIR."""
     folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     return PieceModel.load(spark, f"{folder}/{PIECE_MODEL_FILE}")
 

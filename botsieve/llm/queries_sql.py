@@ -1,4 +1,4 @@
-"""Results of :mod:`botsieve.llm.queries` in plain DuckDB SQL, by the obvious quadratic or bulky way."""
+"""Results of :mod:`botsieve.llm.queries` in plain DuckDB SQL, the obvious and bulky way."""
 
 SUBSTRING_DEDUP = r"""
 WITH texts AS (
@@ -16,7 +16,10 @@ kept AS (
     FROM places LEFT JOIN repeated USING (doc_id, n)
     QUALIFY count(content) OVER (PARTITION BY doc_id ORDER BY n ROWS 34 PRECEDING) = 0
 ),
-joined AS (SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY n) AS rest FROM kept GROUP BY 1)
+joined AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY n) AS rest
+    FROM kept GROUP BY doc_id
+)
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
     sha256(coalesce(rest, '')) AS kept_sha256
 FROM texts LEFT JOIN joined USING (doc_id)

@@ -109,7 +109,7 @@ def train_toxicity_model(
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from at most ``max_labelled`` labels, chosen by hash, and keep the ``max_terms`` commonest.
+    """Learn the ``max_terms`` commonest terms from up to ``max_labelled`` labels, drawn by hash.
 
     Rows with a null id, text or label are skipped, and equal texts with one label count once. For
     calibration, each text is scanned without its own votes. A model that saw no toxic text scores
@@ -213,7 +213,7 @@ def _count_votes(examples: DataFrame, max_terms: int) -> np.ndarray:
 def _log_odds(
     tokens: Tokens, votes: np.ndarray, toxic_share: float, own_labels: np.ndarray | None
 ) -> np.ndarray:
-    """Each token's log-odds over the prior. Texts with ``own_labels`` have their votes taken out."""
+    """Each token's log-odds over the prior. Texts with ``own_labels`` lose their own votes."""
     shares, owners = np.full(len(tokens.codes), toxic_share), tokens.owners()
     # An unknown stem is found at -1, which is this added column of no votes.
     counts = np.pad(votes[1:], ((0, 0), (0, 1)))

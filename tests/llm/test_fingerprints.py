@@ -27,7 +27,8 @@ def test_the_lexicon_holds_the_terms_of_the_band(lexicon):
 
 def test_only_the_set_of_lexicon_terms_matters_however_it_is_looked_up(spark, lexicon, monkeypatch):
     text = TEXTS[0]
-    alike = [text, " ".join(reversed(words(text))).upper(), f"{text}, the unheard-of", f"{text} " * 300]
+    backwards = " ".join(reversed(words(text)))
+    alike = [text, backwards.upper(), f"{text}, the unheard-of", f"{text} " * 300]
     rows = [*enumerate([*alike, TEXTS[1], "few words", "other words", None, "", "?!"]), (0, text)]
     docs = documents(spark, rows)
     signed = from_spark(add_fingerprints(docs, lexicon))

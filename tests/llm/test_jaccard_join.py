@@ -13,7 +13,7 @@ from tests.support.rows import from_spark, tuples
 
 def similar_rows(rows):
     split = [words(text) if doc_id is not None else [] for doc_id, text in rows]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split]
+    sets = [{tuple(own[n : n + 5]) for n in range(max(len(own) - 4, bool(own)))} for own in split]
     return [
         (a, b)
         for a, b in combinations(range(len(rows)), 2)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.mixing import MixSettings, cyclic_weights, mix_sources, permute
 from tests.llm.support import documents, has_its_extras, words
-from tests.support.rows import by_key, from_spark, tuples
+from tests.support.rows import by_key, from_spark, to_spark, tuples
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING"
 WEIGHTS = {"B": 5, "a": 2, "empty": 1, "hot": 5, "é": 2, None: 1}
@@ -70,7 +70,7 @@ def test_blocks_fill_the_shards_with_the_same_tokens_as_the_rows(mix, docs, rows
 
 
 def test_permutations_are_bijections_that_depend_on_the_key_alone(spark):
-    cases = spark.sql("SELECT count, explode(sequence(0, count - 1)) AS n FROM VALUES 1, 2, 97 t(count)")
+    cases = to_spark(spark, "count INT, n INT", [(c, n) for c in (1, 2, 97) for n in range(c)])
     moved = {f"by_{n}": permute(F.col("n"), F.col("count"), F.lit(n // 2)) for n in range(3)}
     count, n, one, same, other = zip(*tuples(cases.withColumns(moved), "count", "n", *moved))
     assert sorted(zip(count, one)) == sorted(zip(count, other)) == list(zip(count, n))

@@ -25,7 +25,8 @@ def test_every_stage_leaves_its_mark(spark, tmp_path, library):
 
     result = from_spark(corpus_pipeline.run(spark, str(tmp_path)))
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in result)
-    decoded = sorted((row["n_tokens"], row["doc_id"], library.decode(row["token_ids"])) for row in result)
-    assert {doc_id: text for _, doc_id, text in decoded} == expected
+    result.sort(key=lambda row: row["n_tokens"])
+    decoded = [(row["doc_id"], library.decode(row["token_ids"])) for row in result]
+    assert dict(decoded) == expected
     size = sum(len(text.split()) for text in expected.values())
-    assert sum(len(text.split()) for _, _, text in decoded) == int(1.5 * size)
+    assert sum(len(text.split()) for _, text in decoded) == int(1.5 * size)

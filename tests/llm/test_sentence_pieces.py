@@ -14,7 +14,8 @@ from botsieve.llm.sentence_pieces import Decoder, Encoder, decode, encode
 from tests.llm.support import documents
 from tests.support.rows import from_table, tuples
 
-SPLINTERS = [*"aeinrst=-.0\n\r\t\x00▁é梦\ufffd🧿", " ", "   ", "the", "ing", "<s>", "<0x41>", "\u0301"]
+SPLINTERS = [*"aeinrst=-.0\n\r\t\x00▁é梦\ufffd🧿\u0301 ", "   ", "the", "ing", "<s>", "<0x41>"]
+ODD_TEXTS = [None, "", " two  spaces\n", "again", "again", "long " * 500_000]
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +50,10 @@ def test_a_model_of_another_kind_is_refused():
         PieceModel.parse(b"")
 
 
-@pytest.mark.parametrize("texts", [[], [None, "", " two  spaces\n", "again", "again", "long " * 500_000]])
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_columns_make_the_round_trip(spark, model, texts):
-    back = documents(spark, enumerate(texts)).withColumn("text", decode(encode(F.col("text"), model), model))
+    coded = documents(spark, enumerate(texts)).withColumn("ids", encode(F.col("text"), model))
+    back = coded.withColumn("text", decode(F.col("ids"), model))
     assert tuples(back, "doc_id", "text") == [(n, text or "") for n, text in enumerate(texts)]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.sharding import assign_shards, write_shards
 from tests.llm.support import documents, has_its_extras
-from tests.support.rows import from_spark, to_spark
+from tests.support.rows import from_spark
 
 SCHEMA = "doc_id BIGINT, weight BIGINT, kind INT"
 
@@ -59,8 +59,8 @@ def test_fewer_groups_than_shards(spark, count):
 
 def test_shards_are_written_in_slot_order(spark, tmp_path):
     docs = documents(spark, [(n, str(n)) for n in range(20)])
-    places = [(n, n % 2, 9 - n // 2) for n in range(20)]
-    write_shards(docs, to_spark(spark, "doc_id BIGINT, shard INT, slot BIGINT", places), f"{tmp_path}/out")
+    places = docs.selectExpr("doc_id", "doc_id % 2 AS shard", "9 - doc_id div 2 AS slot")
+    write_shards(docs, places, f"{tmp_path}/out")
     files = sorted(tmp_path.glob("out/shard=1/*.parquet"))
     ids = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
     assert ids == list(range(19, 0, -2))

@@ -15,6 +15,7 @@ RULES = [
     UrlRule(ALLOW, "example.net", "/tie"),
     UrlRule(BLOCK, "example.net", "/tie"),
 ]
+ALLOWED_SPAM = "http://casino.example.org/poker"
 JUDGED = {
     "https://WWW.Example.ORG/es/1?a=/b#c": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
     "http://example.org/ES/": ("example.org", "/ES/", "org/", ALLOW),
@@ -51,7 +52,7 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
 
 def test_unseen_urls_are_judged_by_their_spelling_unless_a_rule_fits(spark, model):
     unseen = list(labelled(random.Random(2), 300))
-    odd = [(None, None), (f"http://a.example/{'é' * 100_000}", None), ("http://casino.org/poker", None)]
+    odd = [(url, None) for url in (None, f"http://a.example/{'é' * 100_000}", ALLOWED_SPAM)]
     judged = from_spark(judge_urls(documents(spark, unseen + odd, SCHEMA), model, RULES))
     assert sum((row["verdict"] == BLOCK) == row["blocked"] for row in judged) >= 0.97 * len(unseen)
     assert all(0 <= row["block_score"] <= 1 and has_its_extras(row) for row in judged)
