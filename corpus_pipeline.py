@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the runs of three lines that occurred before. A document goes if they were all it had."""
-    is_untouched = F.size("removed_lines") == 0
-    return _as_documents(remove_repeated_lines(docs).where(is_untouched | F.col("text").rlike(WORD)))
+    stays = (F.size("removed_lines") == 0) | F.col("text").rlike(WORD)
+    return _as_documents(remove_repeated_lines(docs).where(stays))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
