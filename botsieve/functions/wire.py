@@ -79,13 +79,16 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def json_whole_number(value: Column) -> Column:
-    """A JSON number such as 1000, 1000.0 or 1e3 as a BIGINT; null for anything else."""
+def json_whole_number(value: Column, by_its_digits: Column) -> Column:
+    """A JSON number such as 1000, 1000.0 or 1e3 as a BIGINT; null for anything else.
+
+    Where the parser has rounded it to a double, ``by_its_digits`` decides.
+    """
     sql_type = F.schema_of_variant(value)
     whole = value.try_cast("bigint")
     return (
         F.when(sql_type == "BIGINT", whole)
-        .when((sql_type == "DOUBLE") & (value.try_cast("double") == whole), whole)
+        .when(sql_type == "DOUBLE", by_its_digits)
         .when(sql_type.like("DECIMAL(%,0)"), whole)
     )
 

@@ -3,16 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions import wire
+from botsieve.functions import json_limits, wire
 from botsieve.functions.wire import TimeUnit
 
 _DECODED_COLUMNS = ("unix_time", "category_id", "ip", "event_type", "ts")
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document``: the strict JSON value that starts ``text``, as a VARIANT, or null."""
+    """Add ``document``: the strict JSON value that starts ``text``, as a VARIANT, or null.
+
+    Only a long text that the parser refuses gets a second look, in case it just exceeds its limits.
+    """
     wire.let_last_key_win(rows.sparkSession)
-    return _computed_once(rows, document=F.try_parse_json(text))
+    parsed = _computed_once(rows.withColumn("_text", text), document=F.try_parse_json("_text"))
+    is_long = F.octet_length("_text") > json_limits.SHORTEST_REFUSED
+    second_look = F.when(is_long, F.try_parse_json(json_limits.within_limits("_text")))
+    return parsed.withColumn("document", F.coalesce("document", second_look))
 
 
 def decode(rows: DataFrame, text: Column, unit: TimeUnit) -> DataFrame:
@@ -23,11 +29,15 @@ def decode(rows: DataFrame, text: Column, unit: TimeUnit) -> DataFrame:
     """
     document = F.col("document")
     values = {f"_{key}": wire.json_member(document, key) for key in wire.KEYS}
+    numbers = {
+        key: wire.json_whole_number(F.col(f"_{key}"), json_limits.exact_whole_member("_text", key))
+        for key in ("unix_time", "category_id")
+    }
     fields = _computed_once(
         with_document(rows, text).withColumns(values),
         is_object=F.col("_ip").isNotNull() | wire.json_members(document).isNotNull(),
-        unix_time=wire.json_whole_number(F.col("_unix_time")),
-        category_id=wire.json_whole_number(F.col("_category_id")).try_cast("int"),
+        unix_time=numbers["unix_time"],
+        category_id=numbers["category_id"].try_cast("int"),
         ip=wire.json_string(F.col("_ip")),
         event_type=wire.json_string(F.col("_type")),
     )
@@ -48,6 +58,12 @@ def decode_records(records: DataFrame, unit: TimeUnit = TimeUnit.MILLISECONDS) -
     return decode(records, wire.payload_text(F.col("payload")), unit)
 
 
+def decode_for_detection(records: DataFrame, unit: TimeUnit) -> DataFrame:
+    """Like :func:`decode_records`, but only invalid records keep their payload."""
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return decode_records(records, unit).withColumn("payload", payload)
+
+
 def decode_lines(lines: DataFrame, unit: TimeUnit = TimeUnit.SECONDS) -> DataFrame:
     """Decode the ``line_text`` of event-file lines."""
     return decode(lines, wire.payload_text(F.col("line_text")), unit)

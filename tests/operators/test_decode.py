@@ -33,6 +33,9 @@ REASONS = {
     line(category_id="1000.5"): "category_id",
     line(category_id="1000.00000000000000000001"): "category_id",
     line(category_id="1.0005e3"): "category_id",
+    line(category_id="1.0000000000000000001e3"): "category_id",
+    line(category_id="1e-400"): "category_id",
+    line(category_id="0.0e-400", unix_time="50000E-4"): None,
     line(category_id="2147483648"): "category_id",
     line(category_id="true"): "category_id",
     line(category_id="null", ip="null"): "category_id",
@@ -60,6 +63,19 @@ def test_each_flaw_gets_its_reason(spark):
     assert accepted(decoded).count() + rejected(decoded).count() == len(REASONS)
 
 
+def test_valid_text_beyond_the_parsers_limits_is_still_decoded(spark):
+    oversized = [f'"x": {"[" * 1100}{"]" * 1100}', f'"x": {"9" * 1100}', f'"{"k" * 60_000}": 1']
+    expected = {
+        text.replace("{", f"{{{member}, ", 1): reason
+        for text, reason in REASONS.items()
+        for member in oversized
+    }
+    expected[line(category_id=f"1000.{'0' * 1100}")] = None
+    expected[line(more=f', "x": {"[" * 1100}{"]" * 1099}}}')] = "json"
+    decoded = decode_lines(to_spark(spark, "line_text STRING", [(text,) for text in expected]))
+    assert dict(tuples(decoded, "line_text", "reason")) == expected
+
+
 @pytest.mark.parametrize("unit", TimeUnit)
 def test_randomly_damaged_payloads_decode_as_in_python(spark, unit):
     chance = random.Random(unit.value)
@@ -97,5 +113,8 @@ def test_encoding_and_decoding_restores_the_events(spark):
 
 def test_text_is_parsed_once_whatever_is_filtered(spark):
     lines = spark.range(1).select(F.col("id").cast("string").alias("line_text"))
-    events = accepted(decode_lines(lines)).where("ip <> '' AND category_id > 0")
-    assert events._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    decoded = decode_lines(lines)
+    filtered = accepted(decoded).where("ip <> '' AND category_id > 0")
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in (decoded, filtered)]
+    assert plans[0].count("parseJson") == plans[1].count("parseJson")
+    assert plans[1].count("parseJson(_text") == 1
