@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import in_seconds, micros_between, utc_date, utc_hour
+from botsieve.functions.integers import floor_div
 from botsieve.functions.rules import is_click, is_view
 from botsieve.functions.wire import json_kind, json_members, payload_text
 from botsieve.operators.decode import with_document
@@ -13,6 +14,8 @@ from botsieve.operators.median import exact_median
 from botsieve.settings import DEFAULT_TIMING, Timing
 from botsieve.workspace import materialize
 
+_OFFSETS_PER_BLOCK = 2**16
+
 
 def first_messages(records: DataFrame, count: int = 10) -> DataFrame:
     """The earliest messages of the topic as text, valid or not, numbered by ``seq``."""
@@ -27,32 +30,66 @@ def first_messages(records: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def saved_positions(commits: DataFrame) -> DataFrame:
+    """Each group's ``next_offset`` in each partition: its latest commit, the smallest on a tie."""
+    latest_then_smallest = F.struct("committed_at", F.bitwise_not("next_offset"))
+    return commits.groupBy("consumer_group", "partition_id").agg(
+        F.max_by("next_offset", latest_then_smallest).alias("next_offset")
+    )
+
+
 def reader_backlogs(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Where each consumer group resumes in each partition, and what it then has to catch up on.
 
-    Its latest commit counts, the smallest offset on a tie. Without one, or with one that points
-    before the oldest retained record, it starts at that record.
+    Without a saved position, or with one that points before the oldest retained record, it starts
+    at that record. Records are counted once, however many groups there are.
     """
-    latest_then_smallest = F.struct("committed_at", F.bitwise_not("next_offset"))
-    saved = commits.groupBy("consumer_group", "partition_id").agg(
-        F.max_by("next_offset", latest_then_smallest).alias("saved")
-    )
     partitions = records.groupBy("partition_id").agg(F.min("record_offset").alias("earliest"))
-    resume_offset = F.greatest("saved", "earliest").alias("resume_offset")
+    resume_offset = F.greatest("next_offset", "earliest").alias("resume_offset")
     positions = materialize(
         for_each_option(partitions, commits.select("consumer_group").distinct())
-        .join(saved, ["consumer_group", "partition_id"], "left")
+        .join(saved_positions(commits), ["consumer_group", "partition_id"], "left")
         .select("consumer_group", "partition_id", resume_offset),
         "positions",
     )
-    pending = F.col("record_offset") >= F.col("resume_offset")
-    return (
-        look_up(records, positions, ["partition_id"])
-        .groupBy(*positions.columns)
-        .agg(
-            F.count_if(pending).alias("pending_records"),
-            F.min(F.when(pending, F.col("arrival_ts"))).alias("oldest_pending_ts"),
-        )
+    place = ["partition_id", "resume_offset"]
+    backlogs = _backlogs_from(records, positions.select(*place).distinct())
+    return positions.join(backlogs, place).select(
+        *positions.columns, "pending_records", "oldest_pending_ts"
+    )
+
+
+def _backlogs_from(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """The backlog from each start on: that within its block of offsets, plus all later blocks.
+
+    Blocks without a start shrink to one row before any shuffle.
+    """
+    block, offset = ["partition_id", "block"], F.col("resume_offset")
+    starts = starts.withColumn("block", floor_div(offset, _OFFSETS_PER_BLOCK))
+    marked = starts.select(*block, F.lit(True).alias("has_start")).distinct()
+    placed = records.withColumn("block", floor_div(F.col("record_offset"), _OFFSETS_PER_BLOCK))
+    runs = materialize(
+        look_up(placed, marked, block, "left")
+        .withColumn("resume_offset", F.when(F.col("has_start"), F.col("record_offset")))
+        .unionByName(starts, allowMissingColumns=True)
+        .groupBy(*block, offset)
+        .agg(F.count("record_offset").alias("records"), F.min("arrival_ts").alias("oldest")),
+        "offset-runs",
+    )
+    totals = {"records": F.sum("records"), "oldest": F.min("oldest")}
+    from_the_end = Window.partitionBy("partition_id").orderBy(F.desc("block"))
+    later = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
+    later_blocks = (
+        runs.groupBy(*block)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({f"later_{name}": total.over(later) for name, total in totals.items()})
+        .drop(*totals)
+    )
+    onwards = Window.partitionBy(*block).orderBy(offset.desc())
+    pending = totals["records"].over(onwards) + F.coalesce("later_records", F.lit(0))
+    oldest = F.least(totals["oldest"].over(onwards), "later_oldest")
+    return runs.join(later_blocks, block).withColumns(
+        {"pending_records": pending, "oldest_pending_ts": oldest}
     )
 
 

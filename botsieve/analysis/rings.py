@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.epoch import floor_step
 from botsieve.functions.rules import is_click
 from botsieve.operators.graphs import bipartite_core, propagate_priors
+from botsieve.operators.joins import look_up
 from botsieve.operators.similarity import Likeness, similar_groups, similar_pairs
 from botsieve.workspace import materialize
 
@@ -29,7 +30,8 @@ def groups_in_step(events: DataFrame, likeness: Likeness = IN_STEP) -> DataFrame
     """Addresses that click in step, directly or through others, named after their least member."""
     members = similar_groups(_held_slots(events), likeness).toDF("ip", "group_ip")
     sizes = members.groupBy("group_ip").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_ip").select("ip", "group_ip", "group_size")
+    sized = look_up(members, materialize(sizes, "group-sizes"), ["group_ip"], busyness="group_size")
+    return sized.select("ip", "group_ip", "group_size")
 
 
 def crowd_core(events: DataFrame, min_degree: int = 3) -> DataFrame:

@@ -1,6 +1,9 @@
 """Daily address profiles that grow load by load."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import utc_date
@@ -10,13 +13,14 @@ from botsieve.workspace import materialize
 
 _KEYS = ["event_date", "ip"]
 _TOTALS = ["request_count", "categories_count", "click_count", "view_count"]
+_MAX_DATE_RANGES = 16
 
 
 class DailyProfiles:
     """One stored profile per UTC date of event time and address.
 
     Distinct counts cannot be added up, so a second table remembers which categories each profile
-    has counted. A load reads both tables only for the dates it touches, and never any old events.
+    has counted. A load reads both tables only around the dates it touches, and no old events.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,7 +31,7 @@ class DailyProfiles:
 
     def merge(self, events: DataFrame, load_no: int) -> None:
         """Add a load of complete events. Loads count from 0; one that is in already is ignored."""
-        merged = len(self._profiles.changes.batch_ids())
+        merged = self._profiles.last_batch() + 1
         if load_no < merged:
             return
         if load_no > merged:
@@ -60,7 +64,18 @@ class DailyProfiles:
 
 
 def _on_dates_of(rows: DataFrame) -> Column:
-    """A filter on literal dates, with which Parquet skips the row groups of all other days."""
-    days = rows.select(F.unix_date("event_date")).distinct().collect()
-    literals = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
-    return F.expr(f"event_date IN ({literals})") if days else F.lit(False)
+    """A few ranges that cover all dates, with which Parquet skips the row groups of other days.
+
+    Wrong clocks can yield any number of dates, so only the widest gaps between them are left out.
+    """
+    days = rows.select(F.unix_date("event_date").alias("day")).distinct()
+    # The calendar bounds this single sort.
+    gaps = days.withColumn("previous", F.lag("day").over(Window.orderBy("day")))
+    widest = gaps.orderBy(F.desc_nulls_first(F.col("day") - F.col("previous")))
+    starts = sorted(widest.limit(_MAX_DATE_RANGES).collect())
+    ends = [*(start.previous for start in starts[1:]), days.agg(F.max("day")).first()[0]]
+    ranges = (
+        F.col("event_date").between(*(F.date_from_unix_date(F.lit(n)) for n in (start.day, end)))
+        for start, end in zip(starts, ends)
+    )
+    return reduce(or_, ranges, F.lit(False))

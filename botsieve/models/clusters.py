@@ -14,7 +14,6 @@ from botsieve.workspace import cached, materialize
 
 FEATURES = ("log_requests", "log_categories", "click_share")
 
-_FEW_POINTS = 100
 _POINTS_PER_TASK = 100_000
 
 
@@ -78,25 +77,29 @@ def _standardise(addresses: DataFrame) -> tuple[DataFrame, dict[str, dict[str, f
 
 
 def _best_kmeans(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
+    """The best fit from a fixed set of starts, the same whatever the number of points."""
     point_count, mean_weight = points.agg(F.count("*"), F.avg("weight")).first()
-    if point_count > _FEW_POINTS:
-        # Spark draws its starts without regard to weights, so heavy points become several rows.
-        rows = F.ceil(F.col("weight") / mean_weight)
-        shares = F.array_repeat(F.col("weight") / rows, rows.cast("int"))
-        points = points.withColumn("weight", F.explode(shares))
-    # Seeds give the same starts only on the same layout. Random starts are mixed in because they
-    # alone are sure to use every point when there are no more points than clusters.
-    layout = points.repartition(point_count // _POINTS_PER_TASK + 1, *FEATURES)
-    # Unlike the default solver, the row solver copes with a start that has fewer than k centres.
-    settings = {"k": clusters, "weightCol": "weight", "solver": "row", "maxIter": 100, "tol": 1e-3}
-    starts = [
-        KMeans(seed=seed, initMode=mode, **settings)
-        for seed, mode in zip(range(restarts), cycle(["random", "k-means||"]))
-    ]
-    with cached(_with_vector(layout.sortWithinPartitions(*FEATURES))) as vectors:
-        vectors.count()
+
+    def laid_out(rows: DataFrame) -> DataFrame:
+        # Seeds give the same starts only on the same layout.
+        layout = rows.repartition(point_count // _POINTS_PER_TASK + 1, *FEATURES)
+        return _with_vector(layout.sortWithinPartitions(*FEATURES))
+
+    def fit(seed: int, mode: str, vectors: DataFrame) -> KMeansModel:
+        # Unlike the default solver, the row solver copes with a start of fewer than k centres.
+        settings = {"weightCol": "weight", "solver": "row", "maxIter": 100, "tol": 1e-3}
+        return KMeans(k=clusters, seed=seed, initMode=mode, **settings).fit(vectors)
+
+    # Spark draws its starts without regard to weights, so heavy points become several rows.
+    rows = F.ceil(F.col("weight") / mean_weight)
+    shares = F.explode(F.array_repeat(F.col("weight") / rows, rows.cast("int")))
+    with cached(laid_out(points.withColumn("weight", shares))) as weighted:
+        weighted.count()
+        modes = zip(range(restarts), cycle(["random", "k-means||"]))
+        # Only a start among the distinct points is sure to use them all if there are k at most.
+        starts = [*((*mode, weighted) for mode in modes), (restarts, "random", laid_out(points))]
         with ThreadPoolExecutor() as pool:
-            models = list(pool.map(lambda start: start.fit(vectors), starts))
+            models = list(pool.map(lambda start: fit(*start), starts))
     return min(models, key=lambda fitted: fitted.summary.trainingCost)
 
 

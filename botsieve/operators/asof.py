@@ -13,6 +13,9 @@ from botsieve.workspace import materialize
 # With blocks this many reaches long, one mark in four is repeated in the next block.
 _REACHES_PER_BLOCK = 4
 
+# A task sorts at most this many instants of one key: in microseconds, about a second's worth.
+_SLICE_LENGTH = 2**20
+
 
 def with_latest_mark(
     timeline: DataFrame,
@@ -23,32 +26,53 @@ def with_latest_mark(
 ) -> DataFrame:
     """Add ``mark``, the latest non-null mark at most ``reach`` back, and its ``distance``.
 
-    ``timeline`` has one row per ``keys`` and whole-numbered instant ``at``. It is cut into blocks
-    of time, each with a copy of the marks within reach before it. A task thus sorts no more rows of
-    one key than the clock has values in a block, whatever the key's volume.
+    ``timeline`` has one row per ``keys`` and whole-numbered instant ``at``. It is cut into short
+    slices of time, so that a flood spreads over all tasks. A row first looks within its slice, and
+    otherwise takes the mark that is carried in from a summary of the slices before it.
     """
-    block_length = _REACHES_PER_BLOCK * (reach + 1)
     at = F.col("at")
-    own_block = floor_div(at, block_length)
-    last_block = F.when(mark.isNull(), own_block).otherwise(floor_div(at + reach, block_length))
-    earlier = (
-        Window.partitionBy("_group", *keys, "_block")
+    sliced = timeline.withColumns(
+        {
+            "_key": F.struct(*keys),
+            "_slice": floor_div(at, _SLICE_LENGTH),
+            "_own": F.when(mark.isNotNull(), F.struct(at, mark.alias("mark"))),
+        }
+    )
+    summaries = sliced.groupBy("_slice", "_key").agg(F.max("_own").alias("_own"))
+    in_slice = (
+        Window.partitionBy("_slice", "_key")
         .orderBy("at")
         .rowsBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
     )
-    in_reach = F.col("distance") <= reach
+    latest = F.col("_latest")
+    in_reach = at - latest["at"] <= reach
     return (
-        timeline.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-        .withColumn("_group", F.xxhash64(*keys, "_block"))
-        .withColumns(
-            {
-                "mark": F.last(mark, ignorenulls=True).over(earlier),
-                "distance": at - F.max(F.when(mark.isNotNull(), at)).over(earlier),
-            }
+        sliced.join(_carried_in(summaries, reach // _SLICE_LENGTH + 1), ["_slice", "_key"], "left")
+        .withColumn("_latest", F.coalesce(F.last("_own", True).over(in_slice), "_carried"))
+        .select(
+            *timeline.columns,
+            F.when(in_reach, latest["mark"]).alias("mark"),
+            F.when(in_reach, at - latest["at"]).alias("distance"),
         )
-        .where(F.col("_block") == own_block)
-        .withColumns({name: F.when(in_reach, F.col(name)) for name in ("mark", "distance")})
-        .drop("_group", "_block")
+    )
+
+
+def _carried_in(summaries: DataFrame, reach: int) -> DataFrame:
+    """The last mark before each slice. Each block of slices has a copy of those within reach."""
+    block_length = _REACHES_PER_BLOCK * (reach + 1)
+    own_block = floor_div(F.col("_slice"), block_length)
+    own_reach = F.when(F.col("_own").isNull(), 0).otherwise(reach)
+    reached = floor_div(F.col("_slice") + own_reach, block_length)
+    earlier = (
+        Window.partitionBy("_block", "_key")
+        .orderBy("_slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        summaries.withColumn("_block", F.explode(F.sequence(own_block, reached)))
+        .withColumn("_carried", F.last("_own", True).over(earlier))
+        .where((F.col("_block") == own_block) & F.col("_carried").isNotNull())
+        .select("_slice", "_key", "_carried")
     )
 
 

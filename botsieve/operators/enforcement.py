@@ -3,13 +3,14 @@
 Where a block starts depends on where the one before ended, so each address's blocks are found by
 walking its events in order. The walk need not see them all, though: an address is blocked after a
 few events, and nothing that it sends during the block matters. The walk therefore gets only the
-first events of each stretch of time. If a block ends inside a part that was held back, the walk
-stops, and another pass goes on from exactly there. All events are then judged against the blocks in
-an ordinary join. The result is exact, and no task's share grows with an address's volume.
+first events of each stretch of time, and only where there are enough of them to break a rule. If a
+block ends inside a part that was held back, the walk stops, and another pass goes on from exactly
+there, over the rest of that address and with much shorter stretches. The passes are thus
+logarithmic in an address's peak rate. All events are then judged against the blocks in a join.
 """
 
 import math
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from dataclasses import astuple
 from functools import reduce
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import MICROS_PER_SECOND
+from botsieve.functions.epoch import MICROS_PER_SECOND, floor_step
 from botsieve.functions.integers import floor_div
 from botsieve.operators.joins import look_up
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
@@ -26,6 +27,7 @@ from botsieve.workspace import materialize
 
 # Spark applies a top-k before the shuffle as long as k stays below 1000.
 _EVENTS_PER_STRETCH = 990
+_SHORTENING_PER_PASS = 8
 
 _FINDINGS_SCHEMA = "ip STRING, at BIGINT, event_id BIGINT, row_id BIGINT, stopped BOOLEAN"
 
@@ -90,10 +92,10 @@ def _find_blocks(
     """The events that start a new block."""
     ttl = timing.block_ttl_s * MICROS_PER_SECOND
     resumes = running.groupBy("ip").agg((F.max("at") + ttl).alias("resume_at"))
-    pending = look_up(rows, resumes, ["ip"], "left")
-    passes = []
+    pending = look_up(_in_busy_stretches(rows, thresholds, timing), resumes, ["ip"], "left")
+    passes, length = [], timing.window_s * MICROS_PER_SECOND
     while True:
-        walked = _leading_events(pending, thresholds, timing).mapInPandas(
+        walked = _leading_events(pending, thresholds, length).mapInPandas(
             _walker(thresholds, timing), _FINDINGS_SCHEMA
         )
         findings = materialize(walked, "enforcement")
@@ -101,15 +103,30 @@ def _find_blocks(
         resumes = findings.where("stopped").select("ip", F.col("at").alias("resume_at"))
         if resumes.isEmpty():
             return reduce(DataFrame.unionByName, passes)
-        pending = look_up(rows, resumes, ["ip"])
+        rest = look_up(pending.drop("resume_at"), resumes, ["ip"])
+        pending = materialize(rest.where(_turn()["at"] >= F.col("resume_at")), "enforcement")
+        length = max(length // _SHORTENING_PER_PASS, 1)
 
 
-def _leading_events(pending: DataFrame, thresholds: Thresholds, timing: Timing) -> DataFrame:
-    """The first events of each window-long stretch from ``resume_at`` on, ready to be walked.
+def _in_busy_stretches(rows: DataFrame, thresholds: Thresholds, timing: Timing) -> DataFrame:
+    """Leave out what cannot matter: no figure of a window exceeds its number of events."""
+    stretch = F.col("stretch")
+    placed = rows.withColumn("stretch", floor_step("arrival_ts", timing.window_s))
+    busy = (
+        placed.select("ip", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+        .groupBy("ip", "stretch")
+        .count()
+        .where(F.col("count") > min(limit for limit in astuple(thresholds) if limit is not None))
+        .select("ip", F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+    )
+    return look_up(placed, materialize(busy, "enforcement"), ["ip", "stretch"], "left_semi")
+
+
+def _leading_events(pending: DataFrame, thresholds: Thresholds, length: int) -> DataFrame:
+    """The first events of each stretch of ``length`` from ``resume_at`` on, ready to be walked.
 
     Where a stretch has more, one further row stands for the rest and has ``held_back`` set.
     """
-    length = timing.window_s * MICROS_PER_SECOND
     limit = max(_EVENTS_PER_STRETCH, thresholds.max_requests + 1)
     at, resume_at = F.unix_micros("arrival_ts"), F.col("resume_at")
     end = at - F.pmod(at - F.coalesce(resume_at, F.lit(0)), F.lit(length)) + length
@@ -138,35 +155,43 @@ def _walker(
     thresholds: Thresholds, timing: Timing
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The walk over one sorted partition. It captures only numbers, so workers need no package."""
-    limits = [math.inf if limit is None else limit for limit in astuple(thresholds)]
+    max_requests, max_categories, max_ratio = (
+        math.inf if limit is None else limit for limit in astuple(thresholds)
+    )
     window, ttl = timing.window_s * MICROS_PER_SECOND, timing.block_ttl_s * MICROS_PER_SECOND
 
-    def breaks_a_rule(recent: deque) -> bool:
-        clicks = sum(event.is_click for event in recent)
-        others = len(recent) - clicks
-        categories = len({event.category_id for event in recent})
-        figures = (len(recent), categories, clicks / others if others else 0)
-        return any(figure > limit for figure, limit in zip(figures, limits))
-
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ip, free_at, recent = None, -math.inf, deque()
+        walked_ip, free_at, recent, categories, clicks = None, -math.inf, deque(), Counter(), 0
         for frame in frames:
             findings = []
-            for event in frame.itertuples(index=False):
-                if event.ip != ip:
-                    ip, free_at, recent = event.ip, -math.inf, deque()
-                if event.held_back:
-                    if free_at < event.stretch_end:
-                        findings.append((ip, free_at, event.event_id, event.row_id, True))
-                        free_at = math.inf
-                elif event.at >= free_at:
-                    recent.append(event)
-                    while recent[0].at <= event.at - window:
-                        recent.popleft()
-                    # Events from the history count, but have been judged already.
-                    if event.row_id >= 0 and breaks_a_rule(recent):
-                        findings.append((ip, event.at, event.event_id, event.row_id, False))
-                        free_at = event.at + ttl
+            events = zip(*(frame[name].tolist() for name in frame.columns))
+            for ip, stretch_end, at, event_id, row_id, category_id, is_click, held_back in events:
+                if ip != walked_ip:
+                    walked_ip, free_at = ip, -math.inf
+                    recent, categories, clicks = deque(), Counter(), 0
+                if held_back and free_at < stretch_end:
+                    findings.append((ip, free_at, event_id, row_id, True))
+                    free_at = math.inf
+                if at < free_at:
+                    continue
+                recent.append((at, category_id, is_click))
+                categories[category_id] += 1
+                clicks += is_click
+                while recent[0][0] <= at - window:
+                    _, old_category, was_click = recent.popleft()
+                    categories[old_category] -= 1
+                    clicks -= was_click
+                    if not categories[old_category]:
+                        del categories[old_category]
+                others = len(recent) - clicks
+                # Events from the history count, but have been judged already.
+                if row_id >= 0 and (
+                    len(recent) > max_requests
+                    or len(categories) > max_categories
+                    or (clicks / others if others else 0) > max_ratio
+                ):
+                    findings.append((ip, at, event_id, row_id, False))
+                    free_at = at + ttl
             if findings:
                 yield pd.DataFrame(findings, columns=["ip", "at", "event_id", "row_id", "stopped"])
 

@@ -1,5 +1,6 @@
 """Iterative graph algorithms as joins and aggregations. Stored tables cut the lineage."""
 
+from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from botsieve.workspace import cached, materialize, scratch_folder
 
 _STEPS_PER_REWRITE = 4
 
+# Above this degree, it pays to keep a node's links out of a shuffle.
+_BUSY_DEGREE = 100_000
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Return every ``node`` with an edge to another, and the least node of its ``component``.
@@ -24,8 +28,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     )
     passes = SnapshotTable(edges.sparkSession, scratch_folder(edges.sparkSession, "components"))
     links = passes.replace(links.distinct())
-    while not _is_star_forest(links):
-        links = passes.replace(_small_star(_large_star(links)))
+    while top_degree := _unfinished_degree(links):
+        join = _skewed_join if top_degree > _BUSY_DEGREE else DataFrame.join
+        links = passes.replace(_small_star(_large_star(links, join), join))
     leaves = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.unionByName(leaves.withColumn("node", F.col("component")).distinct())
 
@@ -74,32 +79,38 @@ def propagate_priors(
                 edges.select(node, hub)
                 .join(scores.hint("shuffle_hash"), node)
                 .groupBy(hub)
-                .agg(F.avg("score").alias("hub_score"))
-            )
-            scores = (
-                edges.join(F.broadcast(hubs) if few_hubs else hubs, hub)
-                .groupBy(node, "prior")
-                .agg(mixed.alias("score"))
+                .agg(F.avg("score").alias("hub_score"), F.count("*").alias("degree"))
             )
+            if few_hubs:
+                informed = edges.join(F.broadcast(hubs), hub)
+            else:
+                informed = look_up(edges, materialize(hubs, "hubs"), [hub], busyness="degree")
+            scores = informed.groupBy(node, "prior").agg(mixed.alias("score"))
         return materialize(scores, "propagation")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Move each link's lower end to that node's least neighbour."""
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = links.join(least, F.col("low") == F.col("node"), "left")
+    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    moved = join(links, least, ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(least, "high").select(high, "least").toDF("high", "low").distinct()
+    moved = join(links, least, ["high"], "inner")
+    return moved.select(high, "least").toDF("high", "low").distinct()
+
+
+def _skewed_join(links: DataFrame, least: DataFrame, on: list[str], how: str) -> DataFrame:
+    return look_up(materialize(links, "links"), materialize(least, "least"), on, how)
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node that has a link to a lower one has no other link."""
+def _unfinished_degree(links: DataFrame) -> int:
+    """The greatest degree, or 0 once every node with a link to a lower one has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
+    nodes = ends.groupBy("node").agg(F.sum("is_high").alias("lower"), F.count("*").alias("degree"))
+    is_unfinished = F.bool_or((F.col("lower") > 0) & (F.col("degree") > 1))
+    return nodes.agg(F.when(is_unfinished, F.max("degree")).otherwise(0)).first()[0]

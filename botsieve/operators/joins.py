@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-MAX_OPTIONS = 10_000
 
 # Beyond this many of the busiest keys, none can hold more than about half a percent of the rows.
 _HOT_KEYS = 200
@@ -67,11 +66,8 @@ def look_up(
 
 
 def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:
-    """Repeat every row for each row of ``options``, a table of settings and not of data."""
-    if options.count() > MAX_OPTIONS:
-        raise ValueError(f"expected at most {MAX_OPTIONS} rows of {', '.join(options.columns)}")
-    listed = options.agg(F.collect_list(F.struct(*options.columns))).scalar()
-    return rows.withColumn("_options", listed).select(*rows.columns, F.inline("_options"))
+    """Repeat every row of a summary for each row of ``options``, which is measured first."""
+    return rows.crossJoin(broadcast_if_small(options))
 
 
 def _value_bytes(value: Column, sql_type: DataType) -> Column:

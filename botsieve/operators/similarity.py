@@ -9,8 +9,9 @@ than the owners must share, so by the pigeonhole principle two shared items fall
 (Wang et al., "Local Similarity Search for Unstructured Text", 2016). The number of classes is a
 power of two that grows with the larger set, which leaves about ten items in a class and makes the
 *signatures* linear in the holdings. What overlap is to spare goes to prefix filtering: each owner
-leaves out that many of its most popular items. Neither step can lose a match, and every candidate
-is verified by counting.
+leaves out that many of its most popular items. An owner takes no part in a role for which too few
+of its items are held by anyone else. No step can lose a match, and every candidate is verified by
+counting.
 """
 
 from dataclasses import dataclass
@@ -88,14 +89,22 @@ def similar_groups(holdings: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _shared_holdings(holdings: DataFrame, likeness: Likeness) -> DataFrame:
-    """The holdings that can count toward a match, with the set's size and the item's holders."""
+    """The holdings that can count toward a match.
 
-    def with_count(rows: DataFrame, key: str, name: str, least: int) -> DataFrame:
-        counts = holdings.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= least)
-        return materialize(look_up(rows, materialize(counts, name), [key]), "holdings")
-
-    held_by_several = with_count(holdings, "item", "holders", 2)
-    return with_count(held_by_several, "owner", "size", likeness.min_shared)
+    Each has its item's ``holders``, its set's ``size``, and how many of that set's items are
+    ``sharable``: held by someone else too.
+    """
+    items = holdings.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
+    common = look_up(holdings, materialize(items, "holders"), ["item"], busyness="holders")
+    common = materialize(common, "holdings")
+    owners = (
+        holdings.groupBy("owner")
+        .agg(F.count("*").alias("size"))
+        .join(common.groupBy("owner").agg(F.count("*").alias("sharable")), "owner")
+        .where(F.col("sharable") >= likeness.needed_as_larger(F.col("size")))
+    )
+    shared = look_up(common, materialize(owners, "sizes"), ["owner"], busyness="sharable")
+    return materialize(shared, "holdings")
 
 
 def _signatures(shared: DataFrame, likeness: Likeness) -> DataFrame:
@@ -116,8 +125,12 @@ def _signatures(shared: DataFrame, likeness: Likeness) -> DataFrame:
         )
     )
     signed = materialize(signed, "signatures")
-    holders = signed.groupBy("signature").agg(F.count("*").alias("holders"))
-    return materialize(signed.join(holders.where(F.col("holders") > 1), "signature"), "signatures")
+    holders = signed.groupBy("signature").agg(
+        F.count("*").alias("holders"),
+        (F.bool_or("as_larger") & F.bool_or("as_smaller")).alias("pairs_up"),
+    )
+    useful = materialize(holders.where("holders > 1 AND pairs_up").drop("pairs_up"), "holders")
+    return materialize(look_up(signed, useful, ["signature"], busyness="holders"), "signatures")
 
 
 def _classed_items(shared: DataFrame, likeness: Likeness) -> DataFrame:
@@ -128,7 +141,8 @@ def _classed_items(shared: DataFrame, likeness: Likeness) -> DataFrame:
 
     def is_kept(needed: Column) -> Column:
         to_spare = F.greatest(needed - F.col("classes") - 1, F.lit(1))
-        return F.col("place").isNull() | (F.col("place") > to_spare)
+        is_rare_enough = F.col("place").isNull() | (F.col("place") > to_spare)
+        return is_rare_enough & (F.col("sharable") >= needed)
 
     by_popularity = Window.partitionBy("owner").orderBy(F.desc("holders"), "item")
     most_popular = (
@@ -173,11 +187,15 @@ def _pairs(matched: DataFrame) -> DataFrame:
 
 def _candidates(signatures: DataFrame) -> DataFrame:
     """Pair the owners that hold one signature in opposite roles."""
+    return _pairs(_meet_in_tiles(signatures))
+
+
+def _meet_in_tiles(signatures: DataFrame) -> DataFrame:
     tiled = signatures.withColumn("tiles", ceil_div(F.col("holders"), _TILE))
     small, large = _sides(tiled, "tiles")
     small = small.withColumn("tile", F.pmod(F.xxhash64("small"), F.col("small_tiles")))
     large = large.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("large_tiles") - 1)))
-    return _pairs(small.join(large, ["signature", "tile"]))
+    return small.join(large, ["signature", "tile"])
 
 
 def _pivot_candidates(signatures: DataFrame) -> DataFrame:
@@ -195,15 +213,20 @@ def _candidates_across(signatures: DataFrame, components: DataFrame) -> DataFram
     labelled = signatures.join(components, F.col("owner") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "owner")
     )
-    small, large = _sides(materialize(labelled, "signatures"), "component")
-    small_key, large_key = ["signature", "small_component"], ["signature", "large_component"]
+    labelled = materialize(labelled, "signatures")
+    # Each component stands in for its members as one owner, so that the meetings are tiled too.
+    delegates = labelled.groupBy("signature", "holders", F.col("component").alias("owner")).agg(
+        *(F.max(name).alias(name) for name in ("size", "as_larger", "as_smaller"))
+    )
     meetings = (
-        small.select(small_key)
-        .distinct()
-        .join(large.select(large_key).distinct(), "signature")
-        .where(F.col("small_component") != F.col("large_component"))
+        _meet_in_tiles(delegates)
+        .where(F.col("small") != F.col("large"))
+        .select("signature", "small", "large")
+        .toDF("signature", "small_component", "large_component")
     )
-    return _pairs(meetings.join(small, small_key).join(large, large_key))
+    small, large = _sides(labelled, "component")
+    with_small = meetings.join(small, ["signature", "small_component"])
+    return _pairs(with_small.join(large, ["signature", "large_component"]))
 
 
 def _verify(candidates: DataFrame, shared: DataFrame, likeness: Likeness) -> DataFrame:

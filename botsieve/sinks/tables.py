@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from botsieve.folders import Folder
 from botsieve.operators.joins import broadcast_if_small
+from botsieve.sources.text_files import FILE_STREAM_OPTIONS
 from botsieve.workspace import materialize
 
 
@@ -62,6 +63,9 @@ class _NumberedParts:
             if notes:
                 Folder(self.spark, draft).write_text("_notes.json", json.dumps(notes))
 
+    def paths_before(self, number: int) -> list[str]:
+        return [self._folder.child(self._name(n)) for n in self._numbers() if n < number]
+
     def notes(self, number: int) -> dict[str, Any]:
         """The few values that were stored together with a part; empty if there are none."""
         name = f"{self._name(number)}/_notes.json"
@@ -94,12 +98,14 @@ class BatchLog(_NumberedParts):
         return rows.withColumn("batch_id", F.lit(None).cast("int"))
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._load(self._folder.child(self._name(batch_id)))
+        """The rows of one batch; none if it has added nothing."""
+        name = self._name(batch_id)
+        return self._load(self._folder.child(name)) if self._folder.has(name) else self._empty()
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options: str) -> DataFrame:
         """The rows as a stream, from the first batch on. It needs the table's schema."""
         self._folder.create()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS | options)
         return reader.parquet(self._folder.path)
 
 
@@ -125,6 +131,10 @@ class SnapshotTable(_NumberedParts):
             self._folder.discard(self._name(outdated))
         return self.read()
 
+    def superseded(self) -> list[str]:
+        """The folders of older versions. They may be removed while no job uses the table."""
+        return self.paths_before(self.version())
+
     def version(self, before: int | None = None) -> int:
         """The newest version, or the newest below ``before``; -1 if there is none."""
         return max((n for n in self._numbers() if before is None or n < before), default=-1)
@@ -139,8 +149,11 @@ class UpsertTable:
 
     A write costs what the batch holds, not what the table holds. If the batches mostly cover
     different times, name that key as ``time_key``: only the times that they share are then merged.
+    Every so often the changes are compacted, so that a read never merges more than a few dozen.
     """
 
+    _BATCHES_PER_COMPACTION = 64
+
     def __init__(
         self,
         spark: SparkSession,
@@ -150,16 +163,39 @@ class UpsertTable:
         time_key: str | None = None,
     ):
         self.changes = BatchLog(spark, path, schema)
+        self._compacted = SnapshotTable(spark, f"{path}/_compacted")
         self._keys = list(keys)
         self._time_key = time_key
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold no key twice. The greater batch id wins."""
         self.changes.append(rows, batch_id)
+        if batch_id - self._compacted.version() >= self._BATCHES_PER_COMPACTION:
+            self.compact()
+
+    def last_batch(self) -> int:
+        """The greatest batch id so far; -1 if there is none."""
+        return max([self._compacted.version(), *self.changes.batch_ids()])
+
+    def compact(self) -> None:
+        """Store the current rows, after which reads skip all batches so far."""
+        if self.last_batch() > self._compacted.version():
+            self._compacted.replace(self.read(), self.last_batch())
+
+    def superseded(self) -> list[str]:
+        """The folders that reads skip. They may be removed while no job uses the table."""
+        merged = self.changes.paths_before(self._compacted.version() + 1)
+        return merged + self._compacted.superseded()
 
     def read(self) -> DataFrame:
         """The current row of every key, with the ``batch_id`` that wrote it."""
+        compacted_batch = self._compacted.version()
+        if 0 <= compacted_batch == self.last_batch():
+            return self._compacted.read()
         changes, time = self.changes.read(), self._time_key
+        if compacted_batch >= 0:
+            later = changes.where(F.col("batch_id") > compacted_batch)
+            changes = later.unionByName(self._compacted.read(before=compacted_batch + 1))
         if time is None:
             return self._merge(changes)
         several = F.min("batch_id") < F.max("batch_id")

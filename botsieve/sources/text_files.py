@@ -1,8 +1,8 @@
 """Folders of event files, one event per line.
 
 Spark picks up new files, not lines added to a file it has seen, so collectors must roll their
-output and move each finished file into the folder. A stream skips a new file that was last
-modified over a week before the newest one it has seen.
+output and move each finished file into the folder. For files that grow in place there is
+:mod:`botsieve.sources.growing_files`.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from botsieve.operators.joins import broadcast_if_small
 from botsieve.workspace import materialize
 
+# By default Spark silently skips a new file that is a week older than the newest it has seen.
+FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line below ``folder``: ``source_file``, ``split_start`` and ``line_text``."""
@@ -19,7 +22,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = 10_000) -> DataFrame:
     """Like :func:`read_lines`, as files appear, with at most ``max_files`` in a batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _with_origin(reader.text(folder))
@@ -30,10 +33,12 @@ def number_lines(lines: DataFrame) -> tuple[DataFrame, int]:
 
     ``line_no`` counts from 1 in each file, and ``position`` from 0 through all files by name. A
     scan reads each split of a file in order, so only the line count of each split has to be
-    exchanged.
+    exchanged. Lines from any other reader must bring their ``line_in_split``.
     """
     split = ["source_file", "split_start"]
-    scanned = lines.withColumn("_row", F.monotonically_increasing_id())
+    is_scan = "line_in_split" not in lines.columns
+    row = F.monotonically_increasing_id() if is_scan else F.col("line_in_split")
+    scanned = lines.withColumn("_row", row)
     splits = materialize(
         scanned.groupBy(*split).agg(F.count("*").alias("size"), F.max("_row").alias("last_row")),
         "splits",

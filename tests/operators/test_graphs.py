@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from botsieve.operators import joins, similarity
+from botsieve.operators import graphs, joins, similarity
 from botsieve.operators.graphs import bipartite_core, connected_components, propagate_priors
 from botsieve.operators.similarity import Likeness, similar_groups, similar_pairs
 from tests.support.rows import to_spark, tuples
@@ -62,6 +62,20 @@ def test_items_that_everyone_holds_yield_no_signatures(spark):
     assert set(tuples(similarity._signatures(shared, Likeness()), "holders")) == {(2,)}
 
 
+def test_a_crowd_that_shares_too_little_yields_no_candidates(spark):
+    item = "if(id % 100 < 28, id % 100, id) AS item"
+    holdings = spark.range(5000 * 100).selectExpr("id div 100 AS owner", item)
+    shared = similarity._shared_holdings(holdings, Likeness())
+    assert similarity._signatures(shared, Likeness()).isEmpty()
+
+
+def test_components_around_a_busy_node(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_BUSY_DEGREE", 10)
+    pairs = [(25, node) for node in range(50) if node != 25]
+    components = connected_components(to_spark(spark, "a INT, b INT", pairs), "a", "b")
+    assert tuples(components, "node", "component") == least_connected(pairs)
+
+
 def test_components_of_long_chains(spark):
     nodes = random.Random(5).sample(range(400), 400)
     pairs = [*pairwise(nodes[:300]), *pairwise(nodes[300:])]

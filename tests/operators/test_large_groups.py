@@ -7,8 +7,9 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from botsieve.analysis.feeds import reader_backlogs
 from botsieve.operators import enforcement, joins
-from botsieve.operators.asof import as_of_join
+from botsieve.operators.asof import as_of_join, with_latest_mark
 from botsieve.operators.median import exact_median
 from botsieve.operators.numbering import number_rows
 from botsieve.session import default_settings
@@ -114,6 +115,38 @@ def test_a_look_up_in_a_large_table_leaves_a_busy_key_spread(spark, monkeypatch,
         assert max(tuples(by_task, "count")) <= (750,)
 
 
-def test_a_table_of_data_is_refused_as_options(spark):
-    with pytest.raises(ValueError, match="at most"):
-        joins.for_each_option(spark.range(1), spark.range(joins.MAX_OPTIONS + 1).toDF("option"))
+def test_a_flood_is_matched_by_all_tasks(spark):
+    flood = spark.range(0, 1800 * SECOND, 18_000).toDF("at").withColumn("ip", F.lit("flood"))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        matched = with_latest_mark(flood, ["ip"], F.lit(True), 600 * SECOND, strictly_before=True)
+        by_task = matched.where("distance = 18000").groupBy(F.spark_partition_id()).count()
+        sizes = [size for (size,) in tuples(by_task, "count")]
+    assert sum(sizes) == 99_999 and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_ramps_between_floods_take_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(enforcement, "_EVENTS_PER_STRETCH", 45)
+    passes, walker = [], enforcement._walker
+    monkeypatch.setattr(enforcement, "_walker", lambda *rules: passes.append(1) or walker(*rules))
+    wave = (*range(0, 300, 30), *range(300, 900, 5))
+    times = [start + second for start in range(0, 27_000, 900) for second in wave]
+    rows = [event("a", time, event_id=number) for number, time in enumerate(times)]
+    events = events_frame(spark, rows)
+    judged = enforcement.enforce(events, events.limit(0).withColumn("starts_block", F.lit(False)))
+    totals = gate_totals(judged.where("NOT refused"), judged.where("refused").drop("starts_block"))
+    assert_same_rows(from_spark(totals), brute_force.gate_totals(rows))
+    assert len(passes) <= 2
+
+
+def test_backlogs_of_very_many_groups(spark):
+    records = spark.range(200_000).selectExpr(
+        "0L partition_id", "id record_offset", "timestamp_micros(id) arrival_ts"
+    )
+    commits = spark.range(20_000).selectExpr(
+        "string(id) consumer_group", "0L partition_id", "id * 11 next_offset", "now() committed_at"
+    )
+    backlogs = reader_backlogs(records, commits)
+    assert tuples(backlogs, "resume_offset", "pending_records", "oldest_pending_ts") == [
+        (start, 200_000 - start, start) if start < 200_000 else (start, 0, None)
+        for start in range(0, 220_000, 11)
+    ]

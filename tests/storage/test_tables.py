@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -45,6 +46,17 @@ def test_the_latest_upsert_wins_whole(spark, tmp_path, time_key):
     assert tuples(table.read(), "hour", "ip", "value") == expected
 
 
+def test_a_compacted_table_reads_none_of_its_old_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "_BATCHES_PER_COMPACTION", 2)
+    table = UpsertTable(spark, str(tmp_path), ["ip"])
+    for batch_id, ips in enumerate(["abc", "bc", "c"]):
+        table.upsert(to_spark(spark, "ip STRING, n INT", [(ip, batch_id) for ip in ips]), batch_id)
+    assert [Path(path).name for path in table.superseded()] == ["batch_id=0", "batch_id=1"]
+    for path in table.superseded():
+        shutil.rmtree(path)
+    assert tuples(table.read(), "ip", "n", "batch_id") == [("a", 0, 0), ("b", 1, 1), ("c", 2, 2)]
+
+
 def test_a_wrong_input_table_is_refused_with_all_its_problems(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/table")
     with pytest.raises(
