@@ -4,7 +4,7 @@ import argparse
 import logging
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import MISSING, fields
+from dataclasses import MISSING, fields, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -18,12 +18,19 @@ from botsieve.plans.catalogue import all_queries
 from botsieve.session import build_session
 from botsieve.settings import DEFAULT_TTL_S, Thresholds, Timing
 from botsieve.sinks.blocklists import Blocklist, CassandraBlocklist, TableBlocklist
-from botsieve.sinks.detections import DetectorSink
+from botsieve.sinks.detections import ROW_LOG, DetectorSink
 from botsieve.sinks.tables import BatchLog
 from botsieve.sources.synthetic import Load
 from botsieve.sources.text_files import stream_lines
-from botsieve.sources.topics import FolderTopic, KafkaTopic, Topic
+from botsieve.sources.topics import (
+    FOLDER_RATE_LIMIT,
+    KAFKA_RATE_LIMIT,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+)
 from botsieve.streaming.chain import Chain
+from botsieve.streaming.consumers import ConsumerGroup
 from botsieve.streaming.ingest import start_archive
 from botsieve.streaming.runner import CATCH_UP, every
 from botsieve.workspace import scratch_scope
@@ -39,7 +46,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run event files through the topic and a detector into the blocklist, on the wall clock."""
-    chain = _chain(spark, args, args.detector, _live_blocklist(spark, args, args.block_ttl_s))
+    if args.group and args.detector != "trailing":
+        raise SystemExit("only the trailing detector runs as a consumer group")
+    ROW_LOG.setLevel(logging.WARNING if args.counts_only else logging.NOTSET)
+    store = _live_blocklist(spark, args, args.block_ttl_s, writer=args.group or args.detector)
+    chain = _chain(spark, args, args.detector, store)
+    chain = replace(chain, follow=args.follow, group=args.group and _group(spark, args))
     if args.once:
         chain.catch_up(args.detector)
     else:
@@ -52,6 +64,15 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     _chain(spark, args, "replay", history).replay(args.until)
 
 
+def reset_group(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let a stopped consumer group start afresh, from the earliest record or from its commits."""
+    group = _group(spark, args)
+    if args.to == "earliest":
+        group.reset()
+    else:
+        group.rewind()
+
+
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land event files in a typed archive, by event date."""
     start_archive(
@@ -108,22 +129,32 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+    options = dict(args.topic_option)
+    if args.rate_limit:
+        options[KAFKA_RATE_LIMIT if args.kafka else FOLDER_RATE_LIMIT] = str(args.rate_limit)
     if args.kafka:
-        return KafkaTopic(spark, args.kafka, args.topic)
-    return FolderTopic(spark, f"{args.home}/{args.topic}")
+        return KafkaTopic(spark, args.kafka, args.topic, options)
+    return FolderTopic(spark, f"{args.home}/{args.topic}", options=options)
+
+
+def _group(spark: SparkSession, args: argparse.Namespace) -> ConsumerGroup:
+    return ConsumerGroup(spark, f"{args.home}/groups", args.group)
 
 
 def _live_blocklist(
-    spark: SparkSession, args: argparse.Namespace, ttl_s: int = DEFAULT_TTL_S
+    spark: SparkSession,
+    args: argparse.Namespace,
+    ttl_s: int = DEFAULT_TTL_S,
+    writer: str | None = None,
 ) -> Blocklist:
     if args.cassandra:
         return CassandraBlocklist(spark, args.cassandra, args.keyspace, ttl_s=ttl_s)
-    return TableBlocklist(spark, f"{args.home}/blocklist", ttl_s, purge_at=F.current_timestamp())
+    return TableBlocklist(spark, f"{args.home}/blocklist", ttl_s, F.current_timestamp(), writer)
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace, stage: str, store: Blocklist) -> Chain:
     # The detectors share the blocklist, but each numbers its batches and needs logs of its own.
-    sink = DetectorSink(spark, f"{args.home}/{stage}", store)
+    sink = DetectorSink(spark, f"{args.home}/{stage}", store, stage)
     topic, checkpoint = _topic(spark, args), f"{args.home}/checkpoint"
     return Chain(spark, args.events, topic, sink, checkpoint, *_rules(args), _unit(args))
 
@@ -156,6 +187,11 @@ def _limit(text: str) -> float | None:
     return int(text) if text.isdigit() else float(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -170,6 +206,15 @@ def _parser() -> argparse.ArgumentParser:
     home.add_argument("--home", required=True, help="shared folder for checkpoints and outputs")
     topic.add_argument("--kafka", metavar="BROKERS", help="default: a topic folder below --home")
     topic.add_argument("--topic", default="ad-events")
+    topic.add_argument("--rate-limit", type=int, help="records per batch; in a folder topic, files")
+    topic.add_argument(
+        "--topic-option",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="passed to the connector, such as kafka.group.id or kafka.security.protocol",
+    )
     store.add_argument("--cassandra", metavar="HOST", help="default: a Parquet table below --home")
     store.add_argument("--keyspace", default="botsieve")
     once.add_argument("--once", action="store_true", help="stop after the input that is there now")
@@ -189,6 +234,13 @@ def _parser() -> argparse.ArgumentParser:
     options = add(run, home, topic, store, once, unit, *detector)
     options.add_argument("detector", choices=["trailing", "windowed"])
     options.add_argument("--events", help=f"{events_help}; leave out if others feed the topic")
+    options.add_argument("--follow", action="store_true", help="the files are still growing")
+    options.add_argument("--group", help="commit positions under this consumer group")
+    options.add_argument("--counts-only", action="store_true", help="log no single rows")
+
+    options = add(reset_group, home)
+    options.add_argument("group")
+    options.add_argument("--to", choices=["earliest", "commits"], default="earliest")
 
     options = add(replay, home, topic, unit, *detector)
     options.add_argument("events", help=events_help)

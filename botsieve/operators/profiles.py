@@ -39,13 +39,15 @@ def windowed_ticks(timing: Timing, prefix: str = "") -> dict[str, Column]:
     return {f"{prefix}first_tick": pane + 1, f"{prefix}last_tick": pane + timing.window_ticks}
 
 
-def trailing_ticks(timing: Timing, prefix: str = "") -> dict[str, Column]:
+def trailing_ticks(
+    timing: Timing, prefix: str = "", arrival: str = "arrival_ts"
+) -> dict[str, Column]:
     """The first and last tick at which the event has arrived, is remembered and is not too old."""
     gone_at = F.least(
-        plus_seconds("arrival_ts", timing.arrival_window_s), plus_seconds("ts", timing.window_s)
+        plus_seconds(arrival, timing.arrival_window_s), plus_seconds("ts", timing.window_s)
     )
     return {
-        f"{prefix}first_tick": ceil_step("arrival_ts", timing.slide_s),
+        f"{prefix}first_tick": ceil_step(arrival, timing.slide_s),
         f"{prefix}last_tick": ceil_step(gone_at, timing.slide_s) - 1,
     }
 

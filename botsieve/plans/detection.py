@@ -1,5 +1,6 @@
 """The two detectors from end to end: streaming, restarted and in batch."""
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from botsieve.functions.epoch import instant
 from botsieve.jobs.backfill import backfill_archived_day, backfill_trailing, backfill_windowed
 from botsieve.jobs.corrections import apply_corrections, judge_twice
+from botsieve.jobs.shared_blocklist import block_with_both_detectors
 from botsieve.operators.blocks import ENTRY_COLUMNS, FIGURES, block_periods
 from botsieve.operators.detectors import tick_verdicts, windowed_detections
+from botsieve.operators.events import already_happened
 from botsieve.plans.inputs import (
     END_OF_RECORDING,
     SECOND_DAY,
@@ -20,19 +23,21 @@ from botsieve.plans.inputs import (
     read_raw,
 )
 from botsieve.settings import Thresholds, Timing
-from botsieve.sinks.detections import DetectorSink
+from botsieve.sinks.blocklists import TableBlocklist
+from botsieve.sinks.detections import BATCH_LOG, DetectorSink
 from botsieve.sinks.tables import BatchLog, SnapshotTable
 from botsieve.sources.clocks import ManualClock
-from botsieve.sources.replay import dump_lines, replay, split_at
+from botsieve.sources.replay import dump_lines, replay, restore_topic, split_at
 from botsieve.sources.site_events import as_ad_events
-from botsieve.sources.tables import stream_table, table_path
+from botsieve.sources.tables import read_table, stream_table, table_path
 from botsieve.sources.text_files import stream_lines
 from botsieve.sources.topics import FolderTopic
 from botsieve.streaming.chain import Chain
-from botsieve.streaming.exact_windows import start_exact_blocking, start_final_detections
+from botsieve.streaming.consumers import ConsumerGroup
 from botsieve.streaming.ingest import start_archive
+from botsieve.streaming.tick_log import TickLog
 from botsieve.streaming.trailing import start_trailing_detector
-from botsieve.streaming.windowed import start_windowed_detector
+from botsieve.streaming.windowed import start_final_detections, start_windowed_detector
 from botsieve.workspace import scratch_folder
 
 # The site's feed is sparse, so it is judged over two days at a time and against lower limits.
@@ -46,7 +51,7 @@ def windowed_detector_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = DetectorSink(spark, work)
     records = stream_table(spark, data_dir, "topic_records")
     start_windowed_detector(records, sink, f"{work}/checkpoint", instant(END_OF_RECORDING)).wait()
-    return sink.audit.read().drop("blocked_at", "batch_id")
+    return sink.audit.read().drop("blocked_at", "detector", "batch_id")
 
 
 def windowed_detector_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def windowed_detector_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = DetectorSink(spark, work)
     loads = split_at(read_events(spark, data_dir), "arrival_ts", [SNAPSHOT_TIME])
     for events in replay(loads, f"{work}/feed"):
-        start_exact_blocking(events, sink, f"{work}/checkpoint", F.col("arrival_ts")).wait()
+        start_windowed_detector(events, sink, f"{work}/checkpoint", F.col("arrival_ts")).wait()
     run_no = (F.col("write_id") + 1).cast("int")
     return sink.blocklist.rows().select("ip", *FIGURES, run_no.alias("run_no"), "window_end")
 
@@ -72,13 +77,59 @@ def closed_window_detections_stream(spark: SparkSession, data_dir: str) -> DataF
 
 def trailing_detector_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic through the trailing detector; return its whole blocklist."""
-    return _replay_trailing(spark, data_dir, stops=[]).blocklist.rows().select(*ENTRY_COLUMNS)
+    sink = DetectorSink(spark, scratch_folder(spark, "trailing-stream"))
+    _replay_trailing(spark, data_dir, sink, stops=[])
+    return sink.blocklist.rows().select(*ENTRY_COLUMNS)
 
 
 def trailing_detector_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the trailing detector at the snapshot time and resume it; return its audit trail."""
-    audit = _replay_trailing(spark, data_dir, stops=[SNAPSHOT_TIME]).audit.read()
-    return audit.withColumnRenamed("window_end", "tick").drop("blocked_at", "batch_id")
+    sink = DetectorSink(spark, scratch_folder(spark, "trailing-restart"))
+    _replay_trailing(spark, data_dir, sink, stops=[SNAPSHOT_TIME])
+    audit = sink.audit.read()
+    return audit.withColumnRenamed("window_end", "tick").drop("blocked_at", "detector", "batch_id")
+
+
+def detector_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trailing detector across a restart with its log on; return each tick's counts."""
+    work = scratch_folder(spark, "run-log")
+    sink = DetectorSink(spark, work)
+    ticks, level = TickLog(spark, work, sink), BATCH_LOG.level
+    BATCH_LOG.setLevel(logging.INFO)
+    try:
+        _replay_trailing(spark, data_dir, sink, stops=[SNAPSHOT_TIME], after_batch=[ticks.record])
+    finally:
+        BATCH_LOG.setLevel(level)
+    return ticks.read()
+
+
+def consumer_group_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trailing detector from saved positions, then after a reset; return its commits."""
+    work = scratch_folder(spark, "consumer-group")
+    topic = restore_topic(read_raw(spark, data_dir, "topic_records"), f"{work}/topic")
+    clock, blocklist = ManualClock(spark, f"{work}/clock"), TableBlocklist(spark, f"{work}/blocked")
+    clock.advance_to(None)
+    group = ConsumerGroup(spark, work, "trailing_detector")
+    group.seek(read_table(spark, data_dir, "offset_commits"))
+    group.start(topic, clock.stream(), blocklist).wait()
+    resumed = group.commits()
+    group.reset()
+    group.start(topic, clock.stream(), blocklist).wait()
+    return resumed.unionByName(group.commits()).select(
+        "run_no", "partition_id", "committed_at", "from_offset", "next_offset", "record_count"
+    )
+
+
+def shared_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let both detectors write to one blocklist at once; return it with each address's writes."""
+    work = scratch_folder(spark, "shared-blocklist")
+    audit = block_with_both_detectors(read_events(spark, data_dir), work)
+    return (
+        TableBlocklist(spark, f"{work}/blocklist")
+        .rows()
+        .select("ip", *FIGURES, F.col("writer").alias("detector"), "blocked_at", "expires_at")
+        .join(audit.groupBy("ip").agg(F.count("*").alias("writes")), "ip")
+    )
 
 
 def files_to_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +153,7 @@ def live_broker_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_events_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which addresses behaved like bots in the landed events, and in which event-time windows."""
-    return windowed_detections(read_events(spark, data_dir))
+    return windowed_detections(already_happened(read_events(spark, data_dir), F.col("arrival_ts")))
 
 
 def windowed_detector_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,18 +204,19 @@ def late_data_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _replay_trailing(spark: SparkSession, data_dir: str, stops: Sequence[datetime]) -> DetectorSink:
+def _replay_trailing(
+    spark: SparkSession, data_dir: str, sink: DetectorSink, stops: Sequence[datetime], **options
+) -> None:
     """Run the trailing detector over the recorded topic, with a restart after each of ``stops``."""
-    work = scratch_folder(spark, "trailing-stream")
-    sink = DetectorSink(spark, work)
+    work = scratch_folder(spark, "trailing-replay")
     clock = ManualClock(spark, f"{work}/clock")
     # A tick sees the records that arrive at that very instant.
     cuts = [stop + timedelta(microseconds=1) for stop in stops]
     loads = split_at(read_raw(spark, data_dir, "topic_records"), "arrival_ts", cuts)
-    for records, stop in zip(replay(loads, f"{work}/feed"), [*stops, None]):
+    for records, stop in zip(loads, [*stops, None]):
+        topic = restore_topic(records, f"{work}/topic")
         clock.advance_to(stop)
-        start_trailing_detector(records, clock.stream(), sink, f"{work}/checkpoint").wait()
-    return sink
+        start_trailing_detector(topic, clock.stream(), sink, f"{work}/checkpoint", **options).wait()
 
 
 def _chain_over_recorded_files(spark: SparkSession, data_dir: str) -> Chain:

@@ -3,6 +3,7 @@
 from botsieve.plans.shared_sql import (
     COUNTS,
     EVENTS,
+    IN_WINDOWS,
     TICKS,
     TRAILING_FIGURES,
     WHOLE_RATIO,
@@ -33,10 +34,26 @@ WHERE flagged AND (e + 660) * 1000000 <= (SELECT max(t) FROM loaded)
 """
 
 LANDED_EVENTS_BOTS = f"""
-WITH {WINDOWS}
+WITH {IN_WINDOWS}
 SELECT to_timestamp(e - 600) AS window_start, to_timestamp(e) AS window_end, ip, request_count,
     categories_count, click_view_ratio
-FROM windows WHERE flagged
+FROM (SELECT e, ip, {WINDOWED_FIGURES} FROM in_windows WHERE t < a GROUP BY e, ip) WHERE flagged
+"""
+
+CONSUMER_GROUP_COMMITS = f"""
+WITH saved AS (
+    SELECT partition_id, first(next_offset ORDER BY committed_at DESC, next_offset) AS resume_at
+    FROM offset_commits WHERE consumer_group = 'trailing_detector' GROUP BY partition_id
+),
+in_runs AS (
+    SELECT *, unnest(CASE WHEN record_offset < resume_at THEN [2] ELSE [1, 2] END) AS run_no
+    FROM topic_records LEFT JOIN saved USING (partition_id)
+)
+SELECT run_no, partition_id,
+    to_timestamp({floor_to("epoch_us(arrival_ts) - 1", 30)} + 30 + 660) AS committed_at,
+    min(record_offset) AS from_offset, max(record_offset) + 1 AS next_offset,
+    count(*) AS record_count
+FROM in_runs GROUP BY ALL
 """
 
 TRAILING_DETECTOR_BACKFILL = f"""

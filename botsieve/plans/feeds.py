@@ -18,11 +18,11 @@ from botsieve.sinks.tables import BatchLog, SnapshotTable, UpsertTable
 from botsieve.sinks.wire_files import append_wire_lines
 from botsieve.sources.replay import (
     dump_lines,
-    recorded_origin,
     replay,
     restore_files,
     split_evenly,
     split_files,
+    with_recorded_origin,
 )
 from botsieve.sources.synthetic import Load
 from botsieve.sources.tables import read_table
@@ -36,14 +36,15 @@ from botsieve.workspace import scratch_folder
 def file_to_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event files to a topic, with a restart half way; return the topic's records."""
     work = scratch_folder(spark, "ingest")
-    topic = FolderTopic(spark, f"{work}/topic")
-    for load in split_files(read_table(spark, data_dir, "log_lines"), loads=2):
+    topic, recorded = FolderTopic(spark, f"{work}/topic"), read_table(spark, data_dir, "log_lines")
+    for load in split_files(recorded, loads=2):
         restore_files(load, f"{work}/files")
         # The pieces of a file are written side by side, so only one batch keeps them in order.
         lines = stream_lines(spark, f"{work}/files", max_files=None)
         start_ingest(lines, topic, f"{work}/checkpoint").wait()
     message = F.col("payload").cast("string").alias("message")
-    return topic.read().select(*recorded_origin(), "partition_id", "record_offset", message)
+    records = with_recorded_origin(topic.read(), recorded)
+    return records.select("file_id", "line_no", "partition_id", "record_offset", message)
 
 
 def archive_log_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,21 @@
 """Stores that hold one expiring row per blocked address."""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.operators.blocks import ENTRY_COLUMNS, FIGURES, is_unexpired, latest, with_expiry
+from botsieve.folders import Folder
+from botsieve.operators.blocks import (
+    ENTRY_COLUMNS,
+    FIGURES,
+    WRITE_ORDER,
+    is_unexpired,
+    latest,
+    with_expiry,
+)
 from botsieve.settings import DEFAULT_TTL_S
 from botsieve.sinks.tables import SnapshotTable
 
@@ -14,6 +23,7 @@ _STORED_SCHEMA = """
     ip STRING, request_count INT, click_view_ratio FLOAT, categories_count INT,
     blocked_at TIMESTAMP, expires_at TIMESTAMP, write_id BIGINT, window_end TIMESTAMP
 """
+_WRITER_PREFIX = "writer-"
 
 
 class Blocklist(Protocol):
@@ -30,6 +40,9 @@ class TableBlocklist:
     Writes may add ``write_id``, which breaks ties, and ``window_end``, which names the verdict.
     With ``purge_at``, each upsert also drops the rows that have expired by that clock, so the table
     stays as small as the set of blocked addresses.
+
+    Jobs that write at the same time must each name their own ``writer``. Each then keeps its own
+    part of the table, which readers merge, so none has to wait for another or can undo its writes.
     """
 
     def __init__(
@@ -38,21 +51,29 @@ class TableBlocklist:
         path: str,
         ttl_s: int = DEFAULT_TTL_S,
         purge_at: Column | None = None,
+        writer: str | None = None,
     ):
-        self._table = SnapshotTable(spark, path, _STORED_SCHEMA)
+        self._folder = Folder(spark, path)
+        self._own = self._part(writer)
         self._ttl_s = ttl_s
         self._purge_at = purge_at
 
     def upsert(self, writes: DataFrame) -> None:
-        stored = self.rows()
+        stored = self._own.read()
         rivals = stored.unionByName(with_expiry(writes, self._ttl_s), allowMissingColumns=True)
         if self._purge_at is not None:
             rivals = rivals.where(F.col("expires_at") > self._purge_at)
-        self._table.replace(latest(rivals.select(*stored.columns)))
+        self._own.replace(latest(rivals.select(*stored.columns)))
 
     def rows(self) -> DataFrame:
-        """Everything in the store, expired rows included."""
-        return self._table.read()
+        """Everything in the store, expired rows included, and the ``writer`` of each row."""
+        named = [name for name in self._folder.names() if name.startswith(_WRITER_PREFIX)]
+        parts = [
+            self._part(writer).read().withColumn("writer", F.lit(writer).cast("string"))
+            for writer in (None, *(name.removeprefix(_WRITER_PREFIX) for name in named))
+        ]
+        everything = reduce(DataFrame.unionByName, parts)
+        return latest(everything, order=(*WRITE_ORDER, "writer")) if named else everything
 
     def live(self, now: Column | None = None) -> DataFrame:
         """The addresses that are blocked at ``now``, by default on the wall clock."""
@@ -60,6 +81,10 @@ class TableBlocklist:
         in_force = (F.col("blocked_at") <= now) & (now < F.col("expires_at"))
         return self.rows().where(in_force).select(*ENTRY_COLUMNS)
 
+    def _part(self, writer: str | None) -> SnapshotTable:
+        path = self._folder.child(_WRITER_PREFIX + writer) if writer else self._folder.path
+        return SnapshotTable(self._folder.spark, path, _STORED_SCHEMA)
+
 
 @dataclass(frozen=True)
 class CassandraBlocklist:

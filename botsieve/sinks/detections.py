@@ -1,13 +1,17 @@
 """Everything that a running detector writes."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.operators.blocks import latest
+from botsieve.functions.wire import payload_text
+from botsieve.operators.blocks import FIGURES, latest
+from botsieve.operators.decode import rejected
 from botsieve.sinks.blocklists import Blocklist, TableBlocklist
 from botsieve.sinks.tables import BatchLog
+from botsieve.sources.tables import SCHEMAS
 
 # Ways to choose among an address's several detections in one batch.
 LATEST_WINDOW = ("window_end",)
@@ -15,37 +19,81 @@ FULLEST_WINDOW = ("request_count", "window_end")
 
 _AUDIT_SCHEMA = """
     window_end TIMESTAMP, ip STRING, request_count BIGINT, categories_count BIGINT,
-    click_view_ratio DOUBLE, blocked_at TIMESTAMP
+    click_view_ratio DOUBLE, blocked_at TIMESTAMP, detector STRING
+"""
+_QUARANTINE_SCHEMA = f"""
+    {SCHEMAS["topic_records"]}, source_file STRING, line_no BIGINT, reason STRING
 """
 _MAX_INT = 2**31 - 1
 
+BATCH_LOG = logging.getLogger("botsieve.detector")
+
+# Its lines are fetched a partition at a time, and only while it is enabled for INFO.
+ROW_LOG = BATCH_LOG.getChild("rows")
+
 
 class DetectorSink:
-    """The blocklist, an audit trail of its writes and a quarantine of invalid messages.
+    """The blocklist, an audit trail of its writes, a quarantine of invalid messages, and a log.
 
-    All three lie below ``folder`` unless another ``blocklist`` is given.
+    The tables lie below ``folder`` unless another ``blocklist`` is given.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, blocklist: Blocklist | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        blocklist: Blocklist | None = None,
+        detector: str | None = None,
+    ):
         self.blocklist = blocklist or TableBlocklist(spark, f"{folder}/blocklist")
         self.audit = BatchLog(spark, f"{folder}/audit", _AUDIT_SCHEMA)
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine")
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
+        self._detector = detector
 
-    def block(self, detections: DataFrame, batch_id: int, prefer: Sequence[str]) -> None:
-        """Record a batch of detections and block their addresses.
+    def block(
+        self,
+        detections: DataFrame,
+        batch_id: int,
+        prefer: Sequence[str],
+        starts_now: Column | None = None,
+    ) -> int:
+        """Record a batch of detections and block their addresses; return how many those are.
 
         Of an address's several detections, the greatest by the ``prefer`` columns stays in the
         blocklist. It is fed from the stored audit records, so the two agree even after a retry.
+        Where ``starts_now`` holds, the block is dated by this write and not by its detection.
         """
-        self.audit.append(detections, batch_id)
-        winners = latest(self.audit.read_batch(batch_id), order=prefer)
-        self.blocklist.upsert(
-            winners.withColumns(
-                {
-                    "request_count": F.least("request_count", F.lit(_MAX_INT)).cast("int"),
-                    "click_view_ratio": F.col("click_view_ratio").cast("float"),
-                    "categories_count": F.least("categories_count", F.lit(_MAX_INT)).cast("int"),
-                    "write_id": F.lit(batch_id).cast("bigint"),
-                }
-            )
-        )
+        detector = F.lit(self._detector).cast("string").alias("detector")
+        writes = detections.select("window_end", "ip", *FIGURES, "blocked_at", detector)
+        self.audit.append(writes, batch_id)
+        writes = self.audit.read_batch(batch_id)
+        addresses = writes.select("ip").distinct().count()
+        if not addresses:
+            return 0
+        stored = {
+            "request_count": F.least("request_count", F.lit(_MAX_INT)).cast("int"),
+            "click_view_ratio": F.col("click_view_ratio").cast("float"),
+            "categories_count": F.least("categories_count", F.lit(_MAX_INT)).cast("int"),
+            "write_id": F.lit(batch_id).cast("bigint"),
+        }
+        if starts_now is not None:
+            stored["blocked_at"] = F.greatest("blocked_at", F.when(starts_now, F.now()))
+        self.blocklist.upsert(latest(writes, order=prefer).withColumns(stored))
+        _log_rows("blocked %r: %d requests, ratio %g, %d categories", writes.select("ip", *FIGURES))
+        return addresses
+
+    def reject(self, decoded: DataFrame, batch_id: int) -> None:
+        """Quarantine those of a batch's decoded records that have a ``reason``."""
+        self.quarantine.append(rejected(decoded), batch_id)
+        stored = self.quarantine.read_batch(batch_id)
+        _log_rows("rejected for %s: %r", stored.select("reason", payload_text(F.col("payload"))))
+
+    def report(self, batch_id: int, read: int, invalid: int, late: int, blocked: int) -> None:
+        line = "batch %d: %d read, %d rejected, %d too late, %d blocked"
+        BATCH_LOG.info(line, batch_id, read, invalid, late, blocked)
+
+
+def _log_rows(line: str, rows: DataFrame) -> None:
+    if ROW_LOG.isEnabledFor(logging.INFO):
+        for row in rows.toLocalIterator():
+            ROW_LOG.info(line, *row)

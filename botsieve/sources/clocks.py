@@ -13,7 +13,7 @@ from botsieve.functions.epoch import instant
 from botsieve.sinks.tables import BatchLog
 
 # Some time in the year 11476.
-_END_OF_TIME_MICROS = 3 * 10**17
+_END_MICROS = 3 * 10**17
 
 
 def wall_clock(spark: SparkSession) -> DataFrame:
@@ -30,9 +30,14 @@ class ManualClock:
 
     def advance_to(self, moment: datetime | None) -> None:
         """Move on to ``moment``, or with None past every event that there can be."""
-        now = F.timestamp_micros(F.lit(_END_OF_TIME_MICROS)) if moment is None else instant(moment)
+        now = F.timestamp_micros(F.lit(_END_MICROS)) if moment is None else instant(moment)
         one_row = self._readings.spark.range(1, numPartitions=1)
         self._readings.append(one_row.select(now.alias("now")))
 
+    def has_ended(self) -> bool:
+        if not self._readings.batch_ids():
+            return False
+        return self._readings.read().agg(F.max(F.unix_micros("now"))).first()[0] == _END_MICROS
+
     def stream(self) -> DataFrame:
         return self._readings.stream()

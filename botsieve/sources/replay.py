@@ -1,5 +1,6 @@
 """Play recorded tables back as streams, to run the streaming jobs over past traffic."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from botsieve.functions.epoch import from_epoch_micros, instant
 from botsieve.functions.integers import floor_div
 from botsieve.sinks.tables import BatchLog
+from botsieve.sources.topics import FOLDER_RATE_LIMIT, FolderTopic
 
 DEFAULT_LOADS = 3
 
 _LINES_PER_FILE = 250_000
+_MAX_FILES_PER_BATCH = 1_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -53,6 +56,17 @@ def replay(loads: Iterable[DataFrame], folder: str) -> Iterator[DataFrame]:
         yield feed.stream()
 
 
+def restore_topic(records: DataFrame, folder: str, loads: int = 2) -> FolderTopic:
+    """Add recorded records to a topic by arrival, under a rate limit of about one load a batch."""
+    topic = FolderTopic(records.sparkSession, folder)
+    files_before = len(topic.read().inputFiles())
+    for load in split_evenly(records, "arrival_ts", loads):
+        topic.restore(load)
+    files_per_load = math.ceil((len(topic.read().inputFiles()) - files_before) / loads)
+    limit = min(max(files_per_load, 1), _MAX_FILES_PER_BATCH)
+    return FolderTopic(records.sparkSession, folder, options={FOLDER_RATE_LIMIT: str(limit)})
+
+
 def dump_lines(lines: DataFrame, folder: str) -> None:
     """Add the ``line_text`` of recorded lines to ``folder`` as text files, in any order."""
     first_id_of_task = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
@@ -63,31 +77,36 @@ def dump_lines(lines: DataFrame, folder: str) -> None:
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write recorded lines (``file_id``, ``line_no``, ``line_text``) out as text files, in order.
 
-    A file is rolled when it grows long or its numbering skips, so no file is one task's burden. The
-    pieces' paths sort in line order and let :func:`recorded_origin` trace their lines back.
+    A long file is rolled into pieces, so that it is not one task's burden. The pieces' paths sort
+    in line order and let :func:`with_recorded_origin` trace their lines back.
     """
-    piece = Window.partitionBy("file_id", floor_div(F.col("line_no"), _LINES_PER_FILE))
-    previous = F.lag("line_no").over(piece.orderBy("line_no"))
-    opening_line = F.when(~(previous + 1).eqNullSafe(F.col("line_no")), F.col("line_no"))
-    first_line = F.max("opens").over(piece.orderBy("line_no"))
     (
-        lines.withColumn("opens", opening_line)
-        .withColumn("first_line", F.format_string("%019d", first_line))
-        .sortWithinPartitions("file_id", "first_line", "line_no")
-        .select("file_id", "first_line", _text_to_write(F.col("opens").isNotNull()))
+        _in_pieces(lines)
+        .sortWithinPartitions("file_id", "piece", "line_no")
+        .select("file_id", "piece", _text_to_write(F.col("line_in_piece") == 1))
         .write.mode("append")
-        .partitionBy("file_id", "first_line")
+        .partitionBy("file_id", "piece")
         .text(folder)
     )
 
 
-def recorded_origin() -> list[Column]:
-    """The recorded ``file_id`` and ``line_no`` of a numbered line from a restored file."""
-    pattern = r"/file_id=(-?\d+)/first_line=(-?\d+)/[^/]*$"
-    file_id, first_line = (
-        F.regexp_extract("source_file", pattern, group).cast("bigint") for group in (1, 2)
+def with_recorded_origin(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give records from restored files the ``file_id`` and ``line_no`` of their recorded lines."""
+    pattern = r"/file_id=(-?\d+)/piece=(-?\d+)/[^/]*$"
+    traced = records.withColumnRenamed("line_no", "line_in_piece").withColumns(
+        {
+            "file_id": F.regexp_extract("source_file", pattern, 1).cast("bigint"),
+            "piece": F.regexp_extract("source_file", pattern, 2),
+        }
     )
-    return [file_id.alias("file_id"), (first_line + (F.col("line_no") - 1)).alias("line_no")]
+    numbers = _in_pieces(lines.select("file_id", "line_no"))
+    return traced.join(numbers, ["file_id", "piece", "line_in_piece"])
+
+
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    piece = F.format_string("%019d", floor_div(F.col("line_no"), _LINES_PER_FILE))
+    place = F.row_number().over(Window.partitionBy("file_id", "piece").orderBy("line_no"))
+    return lines.withColumn("piece", piece).withColumn("line_in_piece", place)
 
 
 def _text_to_write(opens_file: Column) -> Column:

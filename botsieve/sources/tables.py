@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from botsieve.sources.text_files import FILE_STREAM_OPTIONS
+
 SCHEMAS = {
     "ad_events": """
         event_id BIGINT, ip STRING, ts TIMESTAMP, category_id INT, event_type STRING,
@@ -40,8 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream whose first batch holds all of it."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     # A streaming source refuses a path to a single file, but takes a glob that matches one.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:

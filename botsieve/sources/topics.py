@@ -3,18 +3,38 @@
 Both kinds yield the same records: ``partition_id``, ``record_offset``, ``arrival_ts``, ``payload``.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.folders import Folder
 from botsieve.functions.integers import int_div
 from botsieve.sinks.tables import BatchLog
 from botsieve.sources.tables import SCHEMAS
 from botsieve.sources.text_files import number_lines
 
+KAFKA_RATE_LIMIT = "maxOffsetsPerTrigger"
+FOLDER_RATE_LIMIT = "maxFilesPerTrigger"
+
+_DEFAULT_RECORDS_PER_BATCH = 50_000_000
+_DEFAULT_FILES_PER_BATCH = 1_000
+
+
+class Reading(NamedTuple):
+    """What a stream has taken from a topic, up to and including its current batch.
+
+    Attributes:
+        latest_arrivals: in epoch microseconds, for each partition with records in the batch.
+    """
+
+    all_records: int
+    batch_records: int
+    latest_arrivals: list[int]
+
 
 class Topic(Protocol):
     def publish(self, lines: DataFrame, batch_id: int) -> None:
@@ -26,13 +46,17 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The records as a stream, from the earliest unless a checkpoint says otherwise."""
 
+    def earliest_unread(self, reading: Reading) -> int | None:
+        """Epoch microseconds before which no unread record arrived; None if there is no backlog."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. It needs ``spark-sql-kafka`` on the class path.
 
     Kafka's sink delivers at least once: a retried batch is published again. ``options`` go to the
-    connector as they are, for example ``maxOffsetsPerTrigger`` or security settings.
+    connector as they are, for example ``maxOffsetsPerTrigger``, ``kafka.group.id`` or security
+    settings. The topic should stamp records with the broker's time, which rises in each partition.
     """
 
     spark: SparkSession
@@ -49,7 +73,16 @@ class KafkaTopic:
         return self._records(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._records(self.spark.readStream)
+        return self._records(self.spark.readStream.option(KAFKA_RATE_LIMIT, self._rate_limit()))
+
+    def earliest_unread(self, reading: Reading) -> int | None:
+        # The connector shares a full batch among all partitions with a backlog, rounding down.
+        is_full = reading.batch_records + len(reading.latest_arrivals) > self._rate_limit()
+        return min(reading.latest_arrivals) if is_full else None
+
+    def _rate_limit(self) -> int:
+        given = {name.lower(): value for name, value in self.options.items()}
+        return int(given.get(KAFKA_RATE_LIMIT.lower(), _DEFAULT_RECORDS_PER_BATCH))
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **own, **self.options}
@@ -74,13 +107,23 @@ class FolderTopic:
     """A topic kept as a Parquet table, for sites without a broker. It delivers exactly once.
 
     Lines are dealt to the partitions in turn, so offsets have no gaps and follow each file's order
-    although any number of tasks write. Records also keep their ``source_file`` and ``line_no``.
+    although any number of tasks write. Records also keep their ``source_file`` and ``line_no``
+    or, if the file is still growing, their ``end_byte``. ``options`` go to Spark's file stream, for
+    example ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int = 3):
-        schema = f"{SCHEMAS['topic_records']}, source_file STRING, line_no BIGINT"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitions: int = 3,
+        options: Mapping[str, str] | None = None,
+    ):
+        schema = f"{SCHEMAS['topic_records']}, source_file STRING, line_no BIGINT, end_byte BIGINT"
         self._log = BatchLog(spark, path, schema)
+        self._under_way = Folder(spark, f"{path}/_under-way")
         self._partitions = partitions
+        self._options = options or {FOLDER_RATE_LIMIT: str(_DEFAULT_FILES_PER_BATCH)}
 
     def publish(self, lines: DataFrame, batch_id: int) -> None:
         published = self._log.notes(batch_id - 1).get("published", 0)
@@ -92,12 +135,42 @@ class FolderTopic:
             F.current_timestamp().alias("arrival_ts"),
             F.col("line_text").cast("binary").alias("payload"),
             "source_file",
-            "line_no",
+            "end_byte" if "end_byte" in lines.columns else "line_no",
         )
-        self._log.append(records, batch_id, notes={"published": published + count})
+        # Records are stamped before they become visible, so readers are told that some are coming.
+        began = time.time_ns() // 1000
+        notice = self._under_way.new_child(f"{batch_id}-{began}")
+        self._under_way.write_text(notice, "")
+        try:
+            notes = {"published": published + count, "earliest": began}
+            self._log.append(records, batch_id, notes=notes)
+        finally:
+            self._under_way.discard(notice)
+
+    def restore(self, records: DataFrame) -> None:
+        """Add recorded records with the partitions, offsets and arrival times that they had."""
+        batch_id = len(self._log.batch_ids())
+        count, earliest = records.agg(F.count("*"), F.min(F.unix_micros("arrival_ts"))).first()
+        published = self._log.notes(batch_id - 1).get("published", 0) + count
+        if count:
+            notes = {"published": published, "earliest": earliest}
+            self._log.append(records, batch_id, notes=notes)
 
     def read(self) -> DataFrame:
-        return self._log.read().drop("batch_id")
+        """All records so far, with the ``batch_id`` that published them."""
+        return self._log.read()
 
     def stream(self) -> DataFrame:
-        return self._log.stream()
+        return self._log.stream(**self._options)
+
+    def earliest_unread(self, reading: Reading) -> int | None:
+        notices = [name.split("-") for name in self._under_way.names()]
+        batch_ids = self._log.batch_ids()
+        newest = max(batch_ids, default=-1)
+        pending = [int(began) for batch_id, began, _ in notices if int(batch_id) > newest]
+        # A file stream takes the oldest files first, so it finishes the batches in order.
+        for notes in map(self._log.notes, reversed(batch_ids)):
+            if notes["published"] <= reading.all_records:
+                break
+            pending.append(notes["earliest"])
+        return min(pending, default=None)

@@ -10,10 +10,13 @@ from botsieve.functions.wire import TimeUnit
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
 from botsieve.sinks.detections import DetectorSink
 from botsieve.sources.clocks import ManualClock, wall_clock
+from botsieve.sources.growing_files import FileFollower
 from botsieve.sources.text_files import stream_lines
 from botsieve.sources.topics import Topic
+from botsieve.streaming.consumers import ConsumerGroup
 from botsieve.streaming.ingest import start_ingest
-from botsieve.streaming.runner import CATCH_UP, Job, Trigger, every
+from botsieve.streaming.look_back import LookBack
+from botsieve.streaming.runner import CATCH_UP, Job, Trigger, every, start
 from botsieve.streaming.trailing import start_trailing_detector
 from botsieve.streaming.windowed import start_windowed_detector
 
@@ -24,7 +27,8 @@ Detector = Literal["trailing", "windowed"]
 class Chain:
     """Everything between a folder of event files and a blocklist.
 
-    Without ``events_folder`` there is no ingest stage, and others feed the topic.
+    Without ``events_folder`` there is no ingest stage, and others feed the topic. With ``follow``,
+    its files may still be growing. With a ``group``, the live trailing detector runs as that group.
     """
 
     spark: SparkSession
@@ -35,11 +39,14 @@ class Chain:
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     timing: Timing = DEFAULT_TIMING
     unit: TimeUnit = TimeUnit.SECONDS
+    follow: bool = False
+    group: ConsumerGroup | None = None
 
     def start(self, detector: Detector) -> Job:
         """Run on the wall clock until stopped: trailing on every tick, windowed back to back."""
         cadence = every(self.timing.slide_s if detector == "trailing" else 0)
-        return self.start_ingest(every(0)) + self.start_detector(detector, cadence)
+        ingest = self.start_ingest(every(1 if self.follow else 0))
+        return ingest + self.start_detector(detector, cadence)
 
     def catch_up(self, detector: Detector) -> None:
         """Work off, on the wall clock, the files that have come since the last run."""
@@ -50,30 +57,46 @@ class Chain:
         """Run the trailing detector over recorded files, as if each event had come as it happened.
 
         The files may be in any order. They must be complete up to ``until``, where the ticks stop
-        for now; without it the recording is final and every tick is judged.
+        for now; without it the recording is final and every tick is judged. Events that are added
+        to a final recording can no longer be judged, and raise an error.
         """
         self.start_ingest(CATCH_UP).wait()
+        arguments = self._detector_arguments("replay")
+        look_back = LookBack(self.spark, arguments["checkpoint"])
         clock = ManualClock(self.spark, f"{self.checkpoint}/replay-clock")
+        was_final, missed_before = clock.has_ended(), look_back.progress().missed
         clock.advance_to(until)
-        start_trailing_detector(
-            self.topic.stream(), clock.stream(), arrival="ts", **self._detector_arguments("replay")
-        ).wait()
+        start_trailing_detector(self.topic, clock.stream(), arrival="ts", **arguments).wait()
+        if was_final and (missed := look_back.progress().missed - missed_before):
+            raise ValueError(f"{missed} events came after a final replay; use a new checkpoint")
 
     def start_ingest(self, trigger: Trigger) -> Job:
         """Start only the stage from the files to the topic."""
         if self.events_folder is None:
             return Job(())
-        lines = stream_lines(self.spark, self.events_folder)
-        return start_ingest(lines, self.topic, f"{self.checkpoint}/ingest", trigger)
+        if not self.follow:
+            lines = stream_lines(self.spark, self.events_folder)
+            return start_ingest(lines, self.topic, f"{self.checkpoint}/ingest", trigger)
+        checkpoint = f"{self.checkpoint}/follow"
+        follower = FileFollower(self.spark, self.events_folder, self.topic, checkpoint)
+        if trigger == CATCH_UP:
+            follower.poll()
+            return Job(())
+        beats = wall_clock(self.spark)
+        return start(beats, lambda beat, batch_id: follower.poll(), f"{checkpoint}/beats", trigger)
 
     def start_detector(self, detector: Detector, trigger: Trigger) -> Job:
         """Start only the stage from the topic to the blocklist, on the wall clock."""
         arguments = self._detector_arguments(detector) | {"trigger": trigger}
-        if detector == "trailing":
-            return start_trailing_detector(self.topic.stream(), wall_clock(self.spark), **arguments)
         if detector == "windowed":
             return start_windowed_detector(self.topic.stream(), **arguments)
-        raise ValueError(f"unknown detector {detector!r}")
+        if detector != "trailing":
+            raise ValueError(f"unknown detector {detector!r}")
+        clock = wall_clock(self.spark)
+        if self.group is None:
+            return start_trailing_detector(self.topic, clock, is_live=True, **arguments)
+        del arguments["sink"], arguments["checkpoint"]
+        return self.group.start(self.topic, clock, self.sink.blocklist, is_live=True, **arguments)
 
     def _detector_arguments(self, stage: str) -> dict:
         return {

@@ -1,43 +1,66 @@
 """What a sliding-window job carries from one batch to the next."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import floor_step
 from botsieve.operators.profiles import summed_counts
-from botsieve.settings import Timing
 from botsieve.sinks.tables import SnapshotTable
 
+_CELL_KEYS = ("ip", "category_id", "first_tick", "last_tick")
 _CELL_SCHEMA = """
     ip STRING, category_id INT, first_tick BIGINT, last_tick BIGINT,
-    request_count BIGINT, click_count BIGINT, view_count BIGINT
+    request_count BIGINT, click_count BIGINT, view_count BIGINT, fresh INT
 """
 _BEFORE_ALL_TICKS = -(2**62)
 
 
+class Progress(NamedTuple):
+    """How far a job has come after a batch.
+
+    Attributes:
+        done_tick: the last tick that no later event can change.
+        clock_tick: the last tick that the job's clock has passed.
+        records: all records read so far.
+        missed: those of them that came after a tick that should have seen them.
+    """
+
+    done_tick: int = _BEFORE_ALL_TICKS
+    clock_tick: int = _BEFORE_ALL_TICKS
+    records: int = 0
+    missed: int = 0
+
+
 class LookBack:
-    """The last tick that a job is done with, and the cells that later ticks can still see.
+    """A job's progress, and the cells that later ticks can still see.
 
-    Each batch stores its own version beside the checkpoint, so a retried batch starts from the same
-    look-back as the first attempt and comes to the same result.
+    A batch stores its version beside the checkpoint before it writes anything else, and then works
+    from what is stored. A retry therefore comes to the same result as the first attempt.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str):
         self._table = SnapshotTable(spark, f"{checkpoint}/look-back", _CELL_SCHEMA)
 
-    def restore(self, batch_id: int) -> tuple[DataFrame, int]:
-        """The cells and the tick as the batch before left them."""
-        done = self._table.notes(batch_id - 1).get("done_tick", _BEFORE_ALL_TICKS)
-        return self._table.read(before=batch_id), done
-
-    def save(self, batch_id: int, cells: DataFrame, done: int) -> None:
-        kept = after_tick(cells, done).groupBy("ip", "category_id", "first_tick", "last_tick")
-        self._table.replace(kept.agg(*summed_counts()), batch_id, notes={"done_tick": done})
+    def progress(self, before: int | None = None) -> Progress:
+        return Progress(**self._table.notes(self._table.version(before)))
 
+    def restore(self, batch_id: int) -> tuple[DataFrame, int]:
+        """The cells and the last finished tick as the batch before left them."""
+        done = self.progress(batch_id).done_tick
+        return after_tick(self._table.read(before=batch_id), done), done
 
-def tick_reached(batch: DataFrame, time: Column, done: int, timing: Timing) -> int:
-    """The last tick at or before the batch's greatest ``time``. It never falls behind ``done``."""
-    return batch.agg(F.greatest(F.max(floor_step(time, timing.slide_s)), F.lit(done))).first()[0]
+    def advance(
+        self, batch_id: int, new_cells: DataFrame, progress: Progress
+    ) -> tuple[DataFrame, Progress]:
+        """Store and return all cells of the ticks that were open, the new ones marked ``fresh``."""
+        carried, done = self.restore(batch_id)
+        cells = (
+            carried.groupBy(*_CELL_KEYS)
+            .agg(*summed_counts(), F.lit(0).alias("fresh"))
+            .unionByName(after_tick(new_cells, done).withColumn("fresh", F.lit(1)))
+        )
+        return self._table.replace(cells, batch_id, notes=progress._asdict()), self.progress()
 
 
 def after_tick(cells: DataFrame, tick: int) -> DataFrame:

@@ -1,25 +1,47 @@
 """The trailing detector on a stream.
 
 Its verdicts change with time alone, as events age out, so it is driven by a clock and not by its
-input: each batch judges all ticks that the clock has passed since the batch before.
+input. A tick is judged once the clock has passed it and the topic holds no unread record that
+arrived by then. Rate limits and lagging partitions therefore delay verdicts but never change them.
 """
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from botsieve.functions.epoch import MICROS_PER_SECOND, floor_step, step_time
 from botsieve.functions.wire import TimeUnit
-from botsieve.operators.decode import accepted, decode_records, rejected
+from botsieve.operators.decode import accepted, decode_for_detection
 from botsieve.operators.detectors import judge_ticks
 from botsieve.operators.profiles import count_cells, profile_spans, trailing_ticks
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
 from botsieve.sinks.detections import LATEST_WINDOW, DetectorSink
-from botsieve.streaming.look_back import LookBack, after_tick, through_tick, tick_reached
+from botsieve.sources.topics import Reading, Topic
+from botsieve.streaming.look_back import LookBack, Progress, through_tick
 from botsieve.streaming.runner import CATCH_UP, Job, Trigger, start
 from botsieve.workspace import cached
 
+_log = logging.getLogger(__name__)
+
+
+class Step(NamedTuple):
+    """What one batch has done.
+
+    Attributes:
+        records: its decoded records, each with its ``first_tick`` and whether it ``is_stale``.
+        done_tick: the last tick that has been judged.
+    """
+
+    batch_id: int
+    records: DataFrame
+    done_tick: int
+
 
 def start_trailing_detector(
-    records: DataFrame,
+    topic: Topic,
     clock: DataFrame,
     sink: DetectorSink,
     checkpoint: str,
@@ -28,37 +50,91 @@ def start_trailing_detector(
     unit: TimeUnit = TimeUnit.MILLISECONDS,
     arrival: str = "arrival_ts",
     trigger: Trigger = CATCH_UP,
+    is_live: bool = False,
+    start_offsets: Mapping[int, int] | None = None,
+    after_batch: Sequence[Callable[[Step], None]] = (),
 ) -> Job:
     """Block all current bots on every tick, input or not, and quarantine invalid records.
 
+    A record that turns up after a tick that should have seen it counts in the remaining ones, and
+    is quarantined as 'missed'.
+
     Args:
-        records: the stream of raw topic records.
         clock: a stream from :mod:`botsieve.sources.clocks`.
         arrival: the column that says when an event arrived. For recordings without arrival times,
             'ts' takes each event to have arrived the moment it happened.
+        is_live: start the newest tick's blocks when they are written, however long that took.
+        start_offsets: the first offset that counts in some of the partitions.
+        after_batch: further outputs. Each may be given the last batch again on resuming.
     """
-    look_back = LookBack(records.sparkSession, checkpoint)
+    look_back = LookBack(clock.sparkSession, checkpoint)
+    ticks = trailing_ticks(timing, arrival=arrival)
+    is_record = F.col("now").isNull()
+    is_wanted = is_record & ~_lies_before(start_offsets or {})
+
+    def plan(before: Progress, partitions: list[Row]) -> Progress:
+        """Where a batch with these partition summaries takes the job."""
+        fetched = sum(partition.fetched for partition in partitions)
+        latest = [partition.latest for partition in partitions if partition.fetched]
+        unread_from = topic.earliest_unread(Reading(before.records + fetched, fetched, latest))
+        clock_tick = max([before.clock_tick, *(partition.clock_tick for partition in partitions)])
+        if unread_from is None:
+            due = clock_tick
+        elif arrival == "arrival_ts":
+            due = min(clock_tick, (unread_from - 1) // (timing.slide_s * MICROS_PER_SECOND))
+        else:
+            due = before.done_tick
+        missed = before.missed + sum(partition.missed for partition in partitions)
+        return Progress(max(due, before.done_tick), clock_tick, before.records + fetched, missed)
+
+    def block(cells: DataFrame, batch_id: int, due: int) -> int:
+        bots = judge_ticks(profile_spans(through_tick(cells, due), timing), thresholds, timing)
+        writes = bots.withColumns({"window_end": F.col("tick"), "blocked_at": F.col("tick")})
+        is_newest = F.col("blocked_at") == step_time(F.lit(due).cast("bigint"), timing.slide_s)
+        return sink.block(writes, batch_id, LATEST_WINDOW, is_newest & F.lit(is_live))
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        carried, judged = look_back.restore(batch_id)
+        before = look_back.progress(batch_id)
+        is_visible = F.col("reason").isNull() & ~F.col("is_stale")
+        is_missed = is_visible & (F.col("first_tick") <= before.done_tick)
+        clock_tick = F.greatest(F.max(floor_step("now", timing.slide_s)), F.lit(before.clock_tick))
+        tallies = {
+            "read": F.lit(True),
+            "rejected": F.col("reason").isNotNull(),
+            "stale": F.col("is_stale"),
+            "missed": is_missed,
+        }
         with cached(batch):
-            due = tick_reached(batch, F.col("now"), judged, timing)
-            decoded = batch.where(F.col("now").isNull()).drop("now")
-            sink.quarantine.append(rejected(decoded), batch_id)
-
-            events = accepted(decoded).withColumn("arrival_ts", F.col(arrival))
-            fresh = after_tick(count_cells(events, trailing_ticks(timing)), judged)
-            cells = carried.unionByName(fresh)
-            if due > judged:
-                spans = profile_spans(through_tick(cells, due), timing)
-                bots = judge_ticks(spans, thresholds, timing)
-                writes = bots.withColumn("blocked_at", F.col("tick"))
-                sink.block(writes.withColumnRenamed("tick", "window_end"), batch_id, LATEST_WINDOW)
-            look_back.save(batch_id, cells, due)
-
-    # Only invalid records need their payload from here on.
-    decoded_records = decode_records(records, unit).withColumn(
-        "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))
-    )
-    feed = decoded_records.unionByName(clock, allowMissingColumns=True)
+            summary = batch.groupBy("partition_id").agg(
+                clock_tick.alias("clock_tick"),
+                F.count_if(is_record).alias("fetched"),
+                F.max(F.unix_micros("arrival_ts")).alias("latest"),
+                *(F.count_if(is_wanted & holds).alias(name) for name, holds in tallies.items()),
+            )
+            partitions = summary.collect()
+            read, rejected, stale, missed = (sum(p[name] for p in partitions) for name in tallies)
+
+            records = batch.where(is_wanted).drop("now")
+            new_cells = count_cells(accepted(records), {name: F.col(name) for name in ticks})
+            cells, after = look_back.advance(batch_id, new_cells, plan(before, partitions))
+            if rejected or missed:
+                reason = F.when(is_missed, "missed").otherwise(F.col("reason"))
+                sink.reject(records.withColumn("reason", reason).drop(*ticks, "is_stale"), batch_id)
+            has_ticked = after.done_tick > before.done_tick
+            blocked = block(cells, batch_id, after.done_tick) if has_ticked else 0
+            for output in after_batch:
+                output(Step(batch_id, records, after.done_tick))
+        sink.report(batch_id, read, rejected, stale + missed, blocked)
+        if missed:
+            _log.warning("batch %d: %d records came after their first tick", batch_id, missed)
+
+    records = decode_for_detection(topic.stream(), unit).withColumns(ticks)
+    is_stale = F.col("reason").isNull() & (F.col("last_tick") < F.col("first_tick"))
+    feed = records.withColumn("is_stale", is_stale).unionByName(clock, allowMissingColumns=True)
     return start(feed, judge, f"{checkpoint}/progress", trigger)
+
+
+def _lies_before(offsets: Mapping[int, int]) -> Column:
+    sides = (F.lit(list(side)).cast("array<long>") for side in (offsets, offsets.values()))
+    first = F.map_from_arrays(*sides)[F.col("partition_id")]
+    return F.coalesce(F.col("record_offset") < first, F.lit(False))

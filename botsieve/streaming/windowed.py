@@ -1,51 +1,49 @@
-"""The event-time detector on a stream: a watermarked sliding-window aggregation in update mode.
+"""Event-time windows on a stream, behind a watermark.
 
-A late event counts in those of its windows that are still open, and Spark drops a window's state
-once the watermark has passed its end. Categories are counted by a sketch, so that state is small
-for any address. A batch touches only the windows of its own events, which suits short batches.
+A late event counts in those of its windows that are still open, and a window closes once the newest
+event of the earlier batches is the watermark delay past its end. Spark's own window aggregation
+would keep every event in twenty rows of state and cannot count distinct values. These jobs instead
+keep one cell per address, category and slide, and run the batch sweep over the open ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import DAY_S, plus_seconds
-from botsieve.functions.integers import int_div
-from botsieve.functions.rules import Figures, event_counts
+from botsieve.functions.epoch import floor_step, plus_seconds
+from botsieve.functions.rules import Figures
 from botsieve.functions.wire import TimeUnit
-from botsieve.operators.decode import accepted, decode_records, rejected
-from botsieve.operators.events import already_happened
-from botsieve.operators.sketches import category_sketch
+from botsieve.operators.decode import decode_for_detection
+from botsieve.operators.detectors import flagged_spans
+from botsieve.operators.events import is_future
+from botsieve.operators.profiles import (
+    PROFILE_COLUMNS,
+    count_cells,
+    each_window,
+    profile_layer,
+    profile_spans,
+    windowed_ticks,
+)
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
 from botsieve.sinks.detections import FULLEST_WINDOW, DetectorSink
+from botsieve.sinks.tables import BatchLog, UpsertTable
+from botsieve.streaming.look_back import LookBack, Progress, through_tick
 from botsieve.streaming.runner import CATCH_UP, Job, Trigger, start
+from botsieve.workspace import cached
+
+PROFILE_KEYS = ("window_end", "ip")
+
 
-# Spark's first watermark is 1970, which would make events from a clock set before that late from
-# the start. The aggregation therefore runs 2000 years ahead, as do the watermarks Spark reports.
-_HEAD_START_S = 730_485 * DAY_S
-
-_OFFSETS_PER_RUN = 4096
-
-
-def running_profiles(
-    events: DataFrame, now: Column | None = None, timing: Timing = DEFAULT_TIMING
-) -> DataFrame:
-    """The stream of window profiles, with ``seen_at``: the clock at a profile's latest event."""
-    head_start_s = _HEAD_START_S // timing.slide_s * timing.slide_s
-    window = F.window("event_time", f"{timing.window_s} seconds", f"{timing.slide_s} seconds")
-    return (
-        already_happened(events, now)
-        .withColumn("event_time", plus_seconds("ts", head_start_s))
-        .withWatermark("event_time", f"{timing.watermark_delay_s} seconds")
-        # Spark sorts to aggregate sketches, and does so much faster if a number leads the key.
-        .groupBy(F.xxhash64("ip").alias("ip_hash"), window, "ip")
-        .agg(
-            *event_counts(),
-            F.hll_sketch_estimate(category_sketch()).alias("categories_count"),
-            F.max("seen_at").alias("seen_at"),
-        )
-        .withColumn("window_end", plus_seconds("window.end", -head_start_s))
-        .drop("ip_hash", "window")
-    )
+class _Step(NamedTuple):
+    """A batch's rows and their summary, the cells of the open windows and the last tick closed."""
+
+    batch_id: int
+    rows: DataFrame
+    summary: Row
+    cells: DataFrame
+    closed: int
 
 
 def start_windowed_detector(
@@ -61,24 +59,93 @@ def start_windowed_detector(
     """Block an address whenever a batch adds to a window that flags it; quarantine invalid records.
 
     Args:
-        records: the stream of raw topic records.
-        now: the clock that tells future-dated events and dates the blocks; the wall clock if None.
+        records: a stream of raw topic records or, without a ``payload``, of complete events.
+        now: the clock that tells future-dated events and dates the blocks. If None, it is the wall
+            clock, and a block's lifetime starts when it is written, however long its batch took.
     """
-    # A topic has few partitions of uneven size, so the costly copying of events into their windows
-    # is spread over all tasks. Neighbouring records stay together, since they share windows.
-    spread = records.repartition("partition_id", int_div(F.col("record_offset"), _OFFSETS_PER_RUN))
-    events = accepted(decode_records(spread, unit))
-    figures = Figures.windowed()
-    detections = (
-        running_profiles(events, now, timing)
-        .where(figures.flagged(thresholds))
-        .select("window_end", "ip", *figures.columns(), F.col("seen_at").alias("blocked_at"))
-    )
-
-    def block(batch: DataFrame, batch_id: int) -> None:
-        sink.block(batch, batch_id, FULLEST_WINDOW)
-
-    blocking = start(detections, block, f"{checkpoint}/detector", trigger, "update")
-    # Invalid rows never reach the aggregation, so a second query has to report them.
-    invalid = rejected(decode_records(records, unit))
-    return blocking + start(invalid, sink.quarantine.append, f"{checkpoint}/quarantine", trigger)
+
+    def block(step: _Step) -> None:
+        seen = step.summary
+        if seen.rejected:
+            sink.reject(step.rows, step.batch_id)
+        spans = flagged_spans(_changed_spans(step.cells, timing), Figures.windowed(), thresholds)
+        seen_at = F.timestamp_micros(F.lit(seen.seen_at).cast("bigint"))
+        detections = each_window(spans, timing).withColumn("blocked_at", seen_at)
+        blocked = sink.block(detections, step.batch_id, FULLEST_WINDOW, F.lit(now is None))
+        sink.report(step.batch_id, seen.read, seen.rejected, seen.late, blocked)
+
+    rows = decode_for_detection(records, unit) if "payload" in records.columns else records
+    return _start(rows, block, checkpoint, now, timing, trigger)
+
+
+def start_profile_upserts(
+    events: DataFrame,
+    table: UpsertTable,
+    checkpoint: str,
+    now: Column | None = None,
+    timing: Timing = DEFAULT_TIMING,
+    trigger: Trigger = CATCH_UP,
+) -> Job:
+    """Upsert the profiles that each batch changes into a table keyed by ``PROFILE_KEYS``."""
+
+    def upsert(step: _Step) -> None:
+        profiles = each_window(_changed_spans(step.cells, timing), timing)
+        table.upsert(profiles.select(*PROFILE_KEYS, *PROFILE_COLUMNS), step.batch_id)
+
+    return _start(events, upsert, checkpoint, now, timing, trigger)
+
+
+def start_final_detections(
+    events: DataFrame,
+    output: BatchLog,
+    checkpoint: str,
+    now: Column | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    timing: Timing = DEFAULT_TIMING,
+    trigger: Trigger = CATCH_UP,
+) -> Job:
+    """Judge each window once, when it closes: later than blocking, but never to be corrected."""
+
+    def judge(step: _Step) -> None:
+        spans = profile_spans(through_tick(step.cells, step.closed), timing)
+        detections = each_window(flagged_spans(spans, Figures.windowed(), thresholds), timing)
+        output.append(detections.drop("window_start"), step.batch_id)
+
+    return _start(events, judge, checkpoint, now, timing, trigger)
+
+
+def _start(
+    rows: DataFrame,
+    emit: Callable[[_Step], None],
+    checkpoint: str,
+    now: Column | None,
+    timing: Timing,
+    trigger: Trigger,
+) -> Job:
+    look_back, ticks = LookBack(rows.sparkSession, checkpoint), windowed_ticks(timing)
+    is_valid = F.col("reason").isNull() if "reason" in rows.columns else F.lit(True)
+    # One far-future event would otherwise close every window.
+    counts = is_valid & ~is_future(F.col("seen_at"))
+    watermark = floor_step(plus_seconds("ts", -timing.watermark_delay_s), timing.slide_s)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        closed = look_back.progress(batch_id).done_tick
+        with cached(batch):
+            summary = batch.agg(
+                F.count("*").alias("read"),
+                F.count_if(~is_valid).alias("rejected"),
+                F.count_if(counts & (ticks["last_tick"] <= closed)).alias("late"),
+                F.max(F.when(counts, F.unix_micros("seen_at"))).alias("seen_at"),
+                F.greatest(F.max(F.when(counts, watermark)), F.lit(closed)).alias("closed"),
+            ).first()
+            new_cells = count_cells(batch.where(counts), ticks)
+            cells, progress = look_back.advance(batch_id, new_cells, Progress(summary.closed))
+            emit(_Step(batch_id, batch, summary, cells, progress.done_tick))
+
+    stamped = rows.withColumn("seen_at", F.current_timestamp() if now is None else now)
+    return start(stamped, step, f"{checkpoint}/progress", trigger)
+
+
+def _changed_spans(cells: DataFrame, timing: Timing) -> DataFrame:
+    spans = profile_spans(cells, timing, profile_layer(fresh=F.col("fresh")))
+    return spans.where(F.col("fresh") > 0)

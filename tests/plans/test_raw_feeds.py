@@ -11,6 +11,7 @@ from botsieve.functions.epoch import epoch_micros
 from botsieve.plans import detection, feeds
 from botsieve.plans.inputs import END_OF_RECORDING, THIRD_DAY
 from tests.support import brute_force
+from tests.support.events import event, events_frame
 from tests.support.rows import SECOND, assert_same_rows, by_key, from_spark, from_table
 
 CLOCK = epoch_micros(END_OF_RECORDING)
@@ -173,17 +174,43 @@ def test_backfill_of_one_archived_day(spark, data_dir):
     assert_same_rows(from_spark(stored), expected)
 
 
-def test_windowed_stream_is_exact_but_for_large_category_counts(spark, data_dir):
-    exact = brute_force.windowed_detections(before_clock(topic_events(data_dir)))
-    expected = by_key(exact, "window_end", "ip")
-    actual = by_key(
-        from_spark(detection.windowed_detector_stream(spark, data_dir)), "window_end", "ip"
-    )
-    assert actual.keys() == expected.keys()
-    for key, row in actual.items():
-        estimate, truth = row.pop("categories_count"), expected[key].pop("categories_count")
-        assert abs(estimate - truth) <= 0.15 * truth
-        assert row == expected[key]
+def test_windowed_stream_is_exact(spark, data_dir):
+    expected = brute_force.windowed_detections(before_clock(topic_events(data_dir)))
+    assert_same_rows(from_spark(detection.windowed_detector_stream(spark, data_dir)), expected)
+
+
+def test_a_future_dated_burst_flags_nobody(spark, tmp_path):
+    rows = [event("ahead", 100, arrival=50)] * 21 + [event("bot", 100, arrival=101)] * 21
+    events_frame(spark, rows).write.parquet(f"{tmp_path}/ad_events.parquet")
+    detections = from_spark(detection.landed_events_bots(spark, str(tmp_path)))
+    assert {row["ip"] for row in detections} == {"bot"}
+
+
+def test_the_run_log_counts_every_tick_once(spark, data_dir):
+    def tick(row):
+        return -(-row["arrival_ts"] // (30 * SECOND)) * 30 * SECOND
+
+    records, events = from_table(data_dir, "topic_records"), topic_events(data_dir)
+    read, valid = Counter(map(tick, records)), Counter(map(tick, events))
+    late = Counter(tick(row) for row in events if row["ts"] <= tick(row) - TEN_MINUTES)
+    blocked = Counter(row["tick"] for row in brute_force.trailing_detections(events))
+    log = detection.detector_run_log(spark, data_dir)
+    expected = [(t, read[t], read[t] - valid[t], late[t], blocked[t]) for t in read | blocked]
+    assert_same_rows(from_spark(log), [dict(zip(log.columns, row)) for row in expected])
+
+
+def test_a_shared_blocklist_holds_the_latest_write_of_either_detector(spark, data_dir):
+    events = brute_force.complete(from_table(data_dir, "ad_events"))
+    happened = [row for row in events if row["ts"] < row["arrival_ts"]]
+    writes = defaultdict(list)
+    for row in brute_force.windowed_detections(happened):
+        writes[row["ip"]].append((row["window_end"], "windowed", row["request_count"]))
+    for row in brute_force.trailing_detections(events):
+        writes[row["ip"]].append((row["tick"], "trailing", row["request_count"]))
+    stored = from_spark(detection.shared_blocklist(spark, data_dir))
+    columns = ("ip", "blocked_at", "detector", "request_count", "writes")
+    expected = sorted((ip, *max(own), len(own)) for ip, own in writes.items())
+    assert sorted(tuple(row[name] for name in columns) for row in stored) == expected
 
 
 def test_trailing_restart_leaves_the_audit_trail_of_one_run(spark, data_dir):

@@ -13,20 +13,24 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
+from botsieve.settings import Timing
 from botsieve.sinks.blocklists import CassandraBlocklist
+from botsieve.sinks.detections import DetectorSink
 from botsieve.sources.tables import SCHEMAS
-from botsieve.sources.topics import KafkaTopic
-from tests.support.events import T0, at, writes_frame
+from botsieve.sources.topics import KafkaTopic, Reading
+from botsieve.streaming.chain import Chain
+from tests.support.events import T0, at, wire_text, writes_frame
 from tests.support.rows import from_spark, to_spark
 
 
 @pytest.fixture
 def written(spark, tmp_path):
     """Register the source 'stand_in', and return a function that tells what it was last given."""
-    record = str(tmp_path / "written.json")
+    record, broker = str(tmp_path / "written.json"), str(tmp_path / "broker.json")
 
     class Echo(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
@@ -36,9 +40,23 @@ def written(spark, tmp_path):
             yield 2, 7, datetime(2024, 1, 1, tzinfo=UTC), json.dumps(self.options).encode()
 
         def write(self, rows):
-            Path(record).write_text(json.dumps([self.options, [row.asDict() for row in rows]]))
+            if given := [row.asDict() for row in rows]:
+                Path(record).write_text(json.dumps([self.options, given]))
             return WriterCommitMessage()
 
+    class Consumer(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            end = {"next": len(json.loads(Path(broker).read_text()))}
+            return self.readBetweenOffsets(start, end), end
+
+        def readBetweenOffsets(self, start, end):
+            stored = enumerate(json.loads(Path(broker).read_text()))
+            rows = [(0, n, datetime.fromtimestamp(s, UTC), raw.encode()) for n, (s, raw) in stored]
+            return iter(rows[start["next"] : end["next"]])
+
     class StandIn(DataSource):
         @classmethod
         def name(cls):
@@ -50,6 +68,9 @@ def written(spark, tmp_path):
         def reader(self, schema):
             return Echo(self.options)
 
+        def simpleStreamReader(self, schema):
+            return Consumer()
+
         def writer(self, schema, overwrite):
             return Echo(self.options)
 
@@ -90,3 +111,24 @@ def test_blocks_go_to_cassandra_with_their_lifetime(spark, written):
         "ttl": "600",
     }
     assert rows == [{"ip": "a", "request_count": 21, "click_view_ratio": 0, "categories_count": 1}]
+
+
+def test_only_a_full_kafka_batch_means_a_backlog():
+    topic = KafkaTopic(None, "broker:9092", "events", {"maxOffsetsPerTrigger": "100"})
+    assert topic.earliest_unread(Reading(500, 98, [7, 3, 9])) == 3
+    assert topic.earliest_unread(Reading(500, 60, [7, 3, 9])) is None
+    assert topic.earliest_unread(Reading(500, 0, [])) is None
+
+
+@pytest.mark.parametrize("detector", ["trailing", "windowed"])
+def test_detectors_run_from_kafka_to_cassandra_across_a_restart(spark, written, tmp_path, detector):
+    topic = KafkaTopic(spark, "broker:9092", "events", data_source="stand_in")
+    store = CassandraBlocklist(spark, "store", "ads", data_source="stand_in")
+    sink, messages = DetectorSink(spark, str(tmp_path), store), []
+    chain = Chain(spark, None, topic, sink, f"{tmp_path}/checkpoint", timing=Timing(slide_s=1))
+    for _ in range(2):
+        messages += [(int(time.time()) - 1, wire_text("a", int(time.time()) - 2))] * 11
+        (tmp_path / "broker.json").write_text(json.dumps(messages))
+        chain.catch_up(detector)
+    blocked = {"ip": "a", "request_count": 22, "click_view_ratio": 0, "categories_count": 1}
+    assert written()[1] == [blocked]

@@ -1,3 +1,4 @@
+import logging
 import time
 
 import pytest
@@ -8,12 +9,14 @@ from botsieve.functions.epoch import from_epoch_micros
 from botsieve.functions.wire import TimeUnit
 from botsieve.operators.decode import accepted, decode_records
 from botsieve.settings import Thresholds, Timing
+from botsieve.sinks.blocklists import TableBlocklist
 from botsieve.sinks.detections import DetectorSink
+from botsieve.sinks.tables import BatchLog
 from botsieve.sources.clocks import ManualClock
 from botsieve.sources.replay import replay
-from botsieve.sources.topics import FolderTopic
+from botsieve.sources.topics import FolderTopic, Reading
 from botsieve.streaming.chain import Chain
-from botsieve.streaming.exact_windows import start_exact_blocking
+from botsieve.streaming.consumers import ConsumerGroup
 from botsieve.streaming.look_back import LookBack
 from botsieve.streaming.trailing import start_trailing_detector
 from botsieve.streaming.windowed import start_windowed_detector
@@ -24,20 +27,20 @@ FLAG_EVERYONE = Thresholds(max_requests=0)
 YEAR_2100 = 4_102_444_800
 
 
-def sketched(records, sink, checkpoint):
+def from_records(records, sink, checkpoint):
     return start_windowed_detector(
         records, sink, checkpoint, None, FLAG_EVERYONE, unit=TimeUnit.SECONDS
     )
 
 
-def exact(records, sink, checkpoint):
+def from_events(records, sink, checkpoint):
     events = accepted(decode_records(records, TimeUnit.SECONDS))
-    return start_exact_blocking(events, sink, checkpoint, None, FLAG_EVERYONE)
+    return start_windowed_detector(events, sink, checkpoint, None, FLAG_EVERYONE)
 
 
-def trailing(records, clock, sink, checkpoint):
+def trailing(topic, clock, sink, checkpoint):
     return start_trailing_detector(
-        records, clock.stream(), sink, checkpoint, FLAG_EVERYONE, unit=TimeUnit.SECONDS
+        topic, clock.stream(), sink, checkpoint, FLAG_EVERYONE, unit=TimeUnit.SECONDS
     )
 
 
@@ -50,7 +53,7 @@ class UnreachableBlocklist:
         raise OSError("the store is down")
 
 
-@pytest.mark.parametrize("start", [sketched, exact])
+@pytest.mark.parametrize("start", [from_records, from_events])
 def test_late_events_count_only_in_open_windows(spark, tmp_path, start):
     sink = DetectorSink(spark, str(tmp_path))
     loads = [
@@ -65,7 +68,7 @@ def test_late_events_count_only_in_open_windows(spark, tmp_path, start):
     assert tuples(windows, "ip", "request_count", "count") == expected
 
 
-@pytest.mark.parametrize("start", [sketched, exact])
+@pytest.mark.parametrize("start", [from_records, from_events])
 def test_a_windowed_batch_that_fails_half_way_is_completed_once(spark, tmp_path, start):
     sink, checkpoint = DetectorSink(spark, str(tmp_path)), f"{tmp_path}/checkpoint"
     feed = replay([load(spark, a=1), load(spark, a=2)], f"{tmp_path}/feed")
@@ -80,32 +83,111 @@ def test_a_windowed_batch_that_fails_half_way_is_completed_once(spark, tmp_path,
     assert tuples(sink.blocklist.live(), "ip", "request_count") == [("a", 2)]
 
 
-def test_the_windowed_detector_quarantines_invalid_records(spark, tmp_path):
+def test_the_windowed_detector_quarantines_invalid_records_and_logs_all(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "botsieve")
     sink = DetectorSink(spark, str(tmp_path))
     messages = [(0, "torn"), (0, wire_text("a", T0)), (0, wire_text(None, T0))]
     for records in replay([records_frame(spark, messages)], f"{tmp_path}/feed"):
-        sketched(records, sink, f"{tmp_path}/checkpoint").wait()
+        from_records(records, sink, f"{tmp_path}/checkpoint").wait()
     expected = [("ip", messages[2][1].encode()), ("json", b"torn")]
     assert tuples(sink.quarantine.read(), "reason", "payload") == expected
     assert tuples(sink.blocklist.live(), "ip") == [("a",)]
+    assert set(caplog.messages) >= {
+        "batch 0: 3 read, 2 rejected, 0 too late, 1 blocked",
+        "blocked 'a': 1 requests, ratio 0, 1 categories",
+        "rejected for json: 'torn'",
+    }
+
+
+def test_a_batch_that_outlasts_the_block_lifetime_still_blocks(spark, tmp_path, monkeypatch):
+    store = TableBlocklist(spark, f"{tmp_path}/blocklist", ttl_s=1, purge_at=F.current_timestamp())
+    upsert = store.upsert
+    monkeypatch.setattr(store, "upsert", lambda writes: time.sleep(1) or upsert(writes))
+    (records,) = replay([load(spark, a=1)], f"{tmp_path}/feed")
+    from_records(records, DetectorSink(spark, str(tmp_path), store), f"{tmp_path}/state").wait()
+    assert tuples(store.rows(), "ip") == [("a",)]
+
+
+def test_ticks_wait_for_a_lagging_partition_and_report_what_they_missed(spark, tmp_path):
+    sink, checkpoint = DetectorSink(spark, str(tmp_path)), f"{tmp_path}/checkpoint"
+    topic = FolderTopic(spark, f"{tmp_path}/topic", options={"maxFilesPerTrigger": "1"})
+    for partition_id, second in ((0, 2001), (1, 1), (1, 1001)):
+        records = load(spark, a=second).withColumn("partition_id", F.lit(partition_id).cast("long"))
+        topic.restore(records.coalesce(1))
+    clock = ManualClock(spark, f"{tmp_path}/clock")
+    clock.advance_to(from_epoch_micros(at(5000)))
+    trailing(topic, clock, sink, checkpoint).wait()
+    assert tuples(sink.audit.read(), "blocked_at", "batch_id") == [
+        (at(first + 30 * n), batch_id)
+        for first, batch_id in ((30, 1), (1020, 2), (2010, 2))
+        for n in range(20)
+    ]
+    assert sink.quarantine.batch_ids() == []
+
+    topic.restore(load(spark, b=100).coalesce(1))
+    trailing(topic, clock, sink, checkpoint).wait()
+    assert tuples(sink.quarantine.read(), "reason", "arrival_ts") == [("missed", at(100))]
+
+
+def test_records_that_are_being_published_count_as_unread(spark, tmp_path, monkeypatch):
+    topic, seen, append = FolderTopic(spark, f"{tmp_path}/topic"), [], BatchLog.append
+
+    def slow_append(*arguments, **options):
+        seen.append(topic.earliest_unread(Reading(0, 0, [])))
+        append(*arguments, **options)
+
+    monkeypatch.setattr(BatchLog, "append", slow_append)
+    topic.publish(spark.sql("SELECT 'f' source_file, 0L split_start, 'x' line_text"), 0)
+    assert seen[0] <= tuples(topic.read(), "arrival_ts")[0][0]
+    assert topic.earliest_unread(Reading(1, 1, [])) is None
+
+
+def test_files_added_to_a_final_replay_raise_an_error(spark, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    sink, topic = DetectorSink(spark, str(tmp_path)), FolderTopic(spark, f"{tmp_path}/topic")
+    chain = Chain(spark, str(files), topic, sink, f"{tmp_path}/checkpoint")
+    (files / "first").write_text(wire_text("a", T0))
+    chain.replay()
+    (files / "second").write_text(wire_text("b", T0))
+    with pytest.raises(ValueError, match="1 events came after a final replay"):
+        chain.replay()
+
+
+def test_a_group_that_rewinds_to_its_commits_regains_its_look_back(spark, tmp_path):
+    topic, clock = FolderTopic(spark, f"{tmp_path}/topic"), ManualClock(spark, f"{tmp_path}/clock")
+    topic.restore(load(spark, old=1, recent=500))
+    clock.advance_to(from_epoch_micros(at(700)))
+    group = ConsumerGroup(spark, str(tmp_path), "team a/b")
+
+    def blocked_by_a_run(name):
+        store = TableBlocklist(spark, f"{tmp_path}/{name}")
+        settings = {"thresholds": FLAG_EVERYONE, "unit": TimeUnit.SECONDS}
+        group.start(topic, clock.stream(), store, **settings).wait()
+        return tuples(store.rows(), "ip")
+
+    assert blocked_by_a_run("first") == [("old",), ("recent",)]
+    assert tuples(group.commits(), "committed_at", "next_offset") == [(at(690), 1)]
+    assert tuples(ConsumerGroup(spark, str(tmp_path), "other").commits(), "next_offset") == []
+    group.rewind()
+    assert blocked_by_a_run("second") == [("recent",)]
 
 
 def test_trailing_ticks_follow_the_clock_through_silence_and_failure(spark, tmp_path):
     sink, checkpoint = DetectorSink(spark, str(tmp_path)), f"{tmp_path}/checkpoint"
     clock = ManualClock(spark, f"{tmp_path}/clock")
-    (records,) = replay(
-        [records_frame(spark, [(1, wire_text("a", T0 + 1)), (1, "")])], f"{tmp_path}/feed"
-    )
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    topic.restore(records_frame(spark, [(1, wire_text("a", T0 + 1)), (1, "")]))
 
     clock.advance_to(from_epoch_micros(at(75)))
-    trailing(records, clock, sink, checkpoint).wait()
+    trailing(topic, clock, sink, checkpoint).wait()
     assert tuples(sink.blocklist.rows(), "blocked_at", "expires_at") == [(at(60), at(660))]
 
     clock.advance_to(from_epoch_micros(at(5000)))
     failing = DetectorSink(spark, str(tmp_path), UnreachableBlocklist())
     with pytest.raises(StreamingQueryException, match="the store is down"):
-        trailing(records, clock, failing, checkpoint).wait()
-    trailing(records, clock, sink, checkpoint).wait()
+        trailing(topic, clock, failing, checkpoint).wait()
+    trailing(topic, clock, sink, checkpoint).wait()
     assert tuples(sink.audit.read(), "blocked_at") == [(at(tick),) for tick in range(30, 601, 30)]
     assert tuples(sink.blocklist.rows(), "expires_at") == [(at(1200),)]
     assert tuples(sink.quarantine.read(), "reason") == [("json",)]

@@ -1,3 +1,5 @@
+import os
+import time
 from datetime import date
 
 import pytest
@@ -6,6 +8,7 @@ from botsieve.plans import blocklist_sql
 from botsieve.plans.inputs import read_events
 from botsieve.session import default_settings
 from botsieve.sinks.tables import BatchLog, SnapshotTable, UpsertTable
+from botsieve.sources.growing_files import FileFollower
 from botsieve.sources.replay import replay, split_evenly
 from botsieve.sources.tables import read_table
 from botsieve.sources.text_files import stream_lines
@@ -64,6 +67,38 @@ def test_each_line_is_archived_or_quarantined_once(spark, tmp_path):
     assert tuples(quarantine.read(), "reason") == [("future",), ("json",)]
 
 
+def test_a_file_that_was_last_modified_a_month_ago_is_taken_in(spark, tmp_path):
+    files, topic = tmp_path / "files", FolderTopic(spark, f"{tmp_path}/topic")
+    files.mkdir()
+    for name, days in (("fresh", 0), ("restored", 30)):
+        (files / name).write_text(name)
+        os.utime(files / name, (time.time() - days * 86_400,) * 2)
+        start_ingest(stream_lines(spark, str(files)), topic, f"{tmp_path}/checkpoint").wait()
+    assert tuples(topic.read(), "payload") == [(b"fresh",), (b"restored",)]
+
+
+def test_a_growing_file_yields_each_complete_line_once(spark, tmp_path, monkeypatch):
+    file, topic = tmp_path / "event log", FolderTopic(spark, f"{tmp_path}/topic", partitions=1)
+    content = "first\n\ngrün\r\nlast\nunfinished".encode()
+
+    def grow_and_poll(start, end):
+        with file.open("ab") as writer:
+            writer.write(content[start:end])
+        return FileFollower(spark, str(file), topic, f"{tmp_path}/checkpoint", split_bytes=4).poll()
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(topic, "publish", lambda lines, batch_id: 1 / 0)
+        grow_and_poll(0, 10)
+    assert grow_and_poll(10, None) == [0, 1]
+    assert grow_and_poll(0, 0) == []
+    assert tuples(topic.read(), "record_offset", "end_byte", "batch_id", "payload") == [
+        (0, 6, 0, b"first"),
+        (1, 7, 0, b""),
+        (2, 14, 1, "grün\r".encode()),
+        (3, 19, 1, b"last"),
+    ]
+
+
 def test_copies_are_recognised_after_a_restart_and_then_forgotten(spark, tmp_path):
     output = BatchLog(spark, f"{tmp_path}/output")
     loads = [

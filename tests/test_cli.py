@@ -1,6 +1,6 @@
 import pytest
 
-from botsieve.cli import main
+from botsieve import cli
 from botsieve.sinks.blocklists import TableBlocklist
 from botsieve.sinks.tables import BatchLog, SnapshotTable
 from tests.support.events import T0, at
@@ -11,7 +11,7 @@ BOT = "172.20.0.0"
 
 @pytest.fixture
 def botsieve(spark):
-    return lambda command: main(command.split(), spark)
+    return lambda command: cli.main(command.split(), spark)
 
 
 @pytest.mark.parametrize("detector", ["trailing", "windowed"])
@@ -34,6 +34,21 @@ def test_the_detectors_can_take_turns_in_one_home(spark, botsieve, tmp_path):
         assert tuples(TableBlocklist(spark, f"{tmp_path}/home/blocklist").live(), "ip") == expected
 
 
+def test_consumer_settings_reach_the_kafka_connector():
+    flags = "--kafka broker:9092 --rate-limit 500 --topic-option kafka.security.protocol=SSL"
+    topic = cli._topic(None, cli._parser().parse_args(f"run trailing --home h {flags}".split()))
+    assert topic.options == {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "500"}
+
+
+def test_a_group_follows_growing_files(spark, botsieve, tmp_path):
+    home = f"--home {tmp_path}/home"
+    botsieve(f"generate {tmp_path}/files --duration-s 5")
+    botsieve(f"reset-group ads {home}")
+    flags = "--follow --group ads --once --slide-s 1"
+    botsieve(f"run trailing {home} --events {tmp_path}/files {flags}")
+    assert tuples(TableBlocklist(spark, f"{tmp_path}/home/blocklist").live(), "ip") == [(BOT,)]
+
+
 def test_recorded_files_are_replayed_archived_and_backfilled(spark, botsieve, tmp_path):
     files, home = f"{tmp_path}/files", f"{tmp_path}/home"
     botsieve(f"generate {files} --start-s {T0} --duration-s 5")
