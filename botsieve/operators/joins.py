@@ -61,7 +61,11 @@ def look_up(
     is_hot = code.isin(busiest)
     # Rows with a null key match nothing, so they need not travel either.
     stays = reduce(or_, (F.col(key).isNull() for key in keys), is_hot)
-    in_place = rows.where(stays).join(broadcast_if_small(table.where(is_hot)), keys, how)
+    hot_entries = table.where(is_hot)
+    # The session's limit does not apply to these few, as they are all that keeps the join even.
+    if measured_bytes(hot_entries) <= MAX_BROADCAST_BYTES:
+        hot_entries = F.broadcast(hot_entries)
+    in_place = rows.where(stays).join(hot_entries, keys, how)
     return in_place.unionByName(rows.where(~stays).join(table, keys, how))
 
 
