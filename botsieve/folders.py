@@ -30,9 +30,12 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._at(""))]
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         with closing(self._fs.open(self._at(name))) as file:
-            return bytes(file.readAllBytes()).decode()
+            return bytes(file.readAllBytes())
+
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
 
     def write_text(self, name: str, text: str) -> None:
         with closing(self._fs.create(self._at(name), False)) as file:

@@ -29,15 +29,16 @@ def decode(rows: DataFrame, text: Column, unit: TimeUnit) -> DataFrame:
     """
     document = F.col("document")
     values = {f"_{key}": wire.json_member(document, key) for key in wire.KEYS}
+    # These hold lambdas, which would switch off code generation for the whole generator below.
     numbers = {
-        key: wire.json_whole_number(F.col(f"_{key}"), json_limits.exact_whole_member("_text", key))
-        for key in ("unix_time", "category_id")
+        name: wire.json_whole_number(F.col(name), json_limits.exact_whole_member("_text", name[1:]))
+        for name in ("_unix_time", "_category_id")
     }
     fields = _computed_once(
-        with_document(rows, text).withColumns(values),
+        with_document(rows, text).withColumns(values).withColumns(numbers),
         is_object=F.col("_ip").isNotNull() | wire.json_members(document).isNotNull(),
-        unix_time=numbers["unix_time"],
-        category_id=numbers["category_id"].try_cast("int"),
+        unix_time=F.col("_unix_time"),
+        category_id=F.col("_category_id").try_cast("int"),
         ip=wire.json_string(F.col("_ip")),
         event_type=wire.json_string(F.col("_type")),
     )

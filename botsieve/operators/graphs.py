@@ -10,8 +10,6 @@ from botsieve.operators.joins import fits_broadcast, look_up, measured_bytes
 from botsieve.sinks.tables import SnapshotTable
 from botsieve.workspace import cached, materialize, scratch_folder
 
-_STEPS_PER_REWRITE = 4
-
 # Above this degree, it pays to keep a node's links out of a shuffle.
 _BUSY_DEGREE = 100_000
 
@@ -38,23 +36,29 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
     """The largest subset of distinct edges in which every node has ``min_degree`` or more.
 
-    The weak nodes of the two sides are peeled off in turn. After the first steps they are few, so
-    they are broadcast, and the edges are neither shuffled nor rewritten at every step.
+    The weak nodes of the two sides are peeled off in turn. The first layers are the largest, so the
+    edges are rewritten without them. From then on only the degrees of the remaining nodes are kept,
+    and a layer lowers those of its neighbours.
     """
-    passes = SnapshotTable(edges.sparkSession, scratch_folder(edges.sparkSession, "core"))
-    for step, side in enumerate(cycle((left, right)), start=1):
-        degrees = edges.groupBy(side).count()
-        weak = materialize(degrees.where(F.col("count") < min_degree).select(side), "weak-nodes")
-        weak_bytes = measured_bytes(weak)
-        if not weak_bytes and step > 1:
+    for side in (left, right):
+        strong = edges.groupBy(side).count().where(F.col("count") >= min_degree)
+        kept = look_up(edges, materialize(strong, "degrees"), [side], "left_semi", "count")
+        edges = materialize(kept, "core")
+
+    spark, degree = edges.sparkSession, F.col("count")
+    tables = {side: SnapshotTable(spark, scratch_folder(spark, "core")) for side in (left, right)}
+    degrees = {side: table.replace(edges.groupBy(side).count()) for side, table in tables.items()}
+    # The right side has no weak node now, and only peeling the left one can give it any.
+    for side, other in cycle([(left, right), (right, left)]):
+        weak = degrees[side].where(degree < min_degree)
+        if weak.isEmpty():
             break
-        if not fits_broadcast(weak_bytes):
-            edges = passes.replace(look_up(edges, weak, [side], "left_anti"))
-            continue
-        edges = edges.join(F.broadcast(weak), side, "left_anti")
-        # The first two steps remove the most, so the rewrites are timed to follow them.
-        if step % _STEPS_PER_REWRITE == 2:
-            edges = passes.replace(edges)
+        degrees[side] = degrees[side].where(degree >= min_degree)
+        lost = look_up(edges, weak, [side], "left_semi").select(other, F.lit(-1))
+        remaining = degrees[other].union(lost).groupBy(other).agg(F.sum(degree).alias("count"))
+        degrees[other] = tables[other].replace(remaining.where(degree > 0))
+    for side, survivors in degrees.items():
+        edges = look_up(edges, survivors, [side], "left_semi", "count")
     return edges
 
 
