@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class JaccardSettings:
         bands, band_values: a pair of similarity s is no candidate with probability
             ``(1 - s ** band_values) ** bands``: by default 5 in a million at 0.8.
         tolerance: a pair is dropped when its chance of reaching the threshold is below this.
-        block_shingles: the size of a block, which bounds a task's memory and not the result.
+        block_bytes: the text in a block, which bounds a task's memory and not the result.
     """
 
     threshold: float = 0.8
@@ -52,7 +53,7 @@ class JaccardSettings:
     bands: int = 40
     band_values: int = 6
     tolerance: float = 1e-6
-    block_shingles: int = 400_000
+    block_bytes: int = 2_500_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -95,8 +96,9 @@ def near_duplicate_classes(
     sketches = materialize(_sketch(corpus, settings), "sketches")
     nodes = materialize(
         sketches.dropna()
-        .groupBy("digest", "shingles", "signature")
-        .agg(F.min("id").alias("node"), F.count("*").alias("copies")),
+        .groupBy("digest", "signature")
+        .agg(F.min("id"), F.count("*"), F.max("bytes"))
+        .toDF("digest", "signature", "node", "copies", "bytes"),
         "distinct-texts",
     )
     checks = range(_VALUES_PER_STEP, settings.values + 1, _VALUES_PER_STEP)
@@ -149,7 +151,7 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def _sketch(corpus: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each text's number of shingles, a digest of their set, and its MinHash signature."""
+    """Each text's length, a digest of its set of shingles, and its MinHash signature."""
     factors = scramble(np.arange(1, settings.values + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
     def signature(shingles: np.ndarray) -> bytes:
@@ -166,13 +168,13 @@ def _sketch(corpus: DataFrame, settings: JaccardSettings) -> DataFrame:
             yield pa.record_batch(
                 {
                     "id": chunk["id"],
-                    "shingles": pa.array(map(len, sets), pa.int32()),
+                    "bytes": pc.binary_length(chunk["text"]).cast(pa.int32()),
                     "digest": pa.array(digests, pa.binary()),
                     "signature": pa.array(signatures, pa.binary()),
                 }
             )
 
-    schema = f"id {sql_type(corpus, 'id')}, shingles int, digest binary, signature binary"
+    schema = f"id {sql_type(corpus, 'id')}, bytes int, digest binary, signature binary"
     return corpus.mapInArrow(sketch, schema)
 
 
@@ -193,10 +195,10 @@ def _tiles(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
     colliding = materialize(look_up(buckets, shared, ["bucket"], busyness="size"), "collisions")
 
     leaders = colliding.groupBy("node").agg(F.min("leader").alias("leader"))
-    leaders = leaders.join(nodes.select("node", "shingles"), "node")
-    weight = F.greatest("shingles", F.lit(settings.block_shingles // _MAX_BLOCK_TEXTS))
+    leaders = leaders.join(nodes.select("node", "bytes"), "node")
+    weight = F.greatest("bytes", F.lit(settings.block_bytes // _MAX_BLOCK_TEXTS))
     blocks = running_totals(leaders, ["leader", "node"], {"before": weight}).select(
-        "node", F.floor(F.col("before") / settings.block_shingles).alias("block")
+        "node", F.floor(F.col("before") / settings.block_bytes).alias("block")
     )
     placed = materialize(colliding.select("node", "bucket").join(blocks, "node"), "placed")
 
@@ -219,7 +221,8 @@ def _tiles(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 def _prune(tile: pa.Table, settings: JaccardSettings, limits: list[int]) -> pa.Table:
     """Seat the nodes that keep a candidate, each with a bitmap of its partners in later seats."""
-    tile = tile.sort_by("block")
+    # A task that is run again must deal the same seats, in whatever order its rows come.
+    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
     size, blocks = len(tile), tile["block"].to_numpy()
     signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(size, -1)
     bands = signatures.view(f"V{settings.band_values}")

@@ -41,7 +41,7 @@ def test_links_and_classes_equal_those_of_all_pairs(spark):
     chance.shuffle(texts)
     rows = [*enumerate(texts), (0, texts[0]), (None, "so short")]
 
-    result = near_duplicate_classes(documents(spark, rows), JaccardSettings(block_shingles=3000))
+    result = near_duplicate_classes(documents(spark, rows), JaccardSettings(block_bytes=20_000))
     expected = links_and_classes([doc_id for doc_id, _ in rows], similar_rows(rows))
     assert tuples(result, "doc_id", "n_links", "class_id") == expected
 
@@ -53,10 +53,9 @@ def test_unlikely_candidates_are_dropped_before_any_text_is_compared():
     signatures[1, :12], signatures[2, :200] = signatures[0, :12], signatures[0, :200]
     tile = dict.fromkeys(["low_block", "high_block", "block", "copies"], [1] * 3)
     tile |= {"node": ["text", "stranger", "copy"], "signature": [s.tobytes() for s in signatures]}
-    assert jaccard_join._prune(pa.table(tile), settings, limits)["node"].to_pylist() == [
-        "text",
-        "copy",
-    ]
+    survivors = jaccard_join._prune(pa.table(tile), settings, limits)
+    assert survivors["node"].to_pylist() == ["copy", "text"]
+    assert jaccard_join._prune(pa.table(tile).take([2, 1, 0]), settings, limits) == survivors
 
 
 def test_pairs_at_the_threshold_are_hardly_ever_pruned():
