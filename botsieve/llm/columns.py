@@ -1,6 +1,6 @@
 """Column expressions over words and over spans, which are ``start`` up to but excluding ``end``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,5 +56,21 @@ def span_total(spans: Column) -> Column:
     return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
 
 
+def long_array(values: Sequence[int]) -> Column:
+    """A literal of any length, built in one call."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<long>")
+
+
+def count_at_most(ascending: Sequence[int], limit: Column) -> Column:
+    """How many of some sorted values do not exceed ``limit``, by binary search."""
+    values = long_array(ascending)
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(values, count + step - 1) <= limit, count + step).otherwise(count)
+
+    steps = [1 << bit for bit in range(len(ascending).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))

@@ -1,8 +1,8 @@
 """Mixing sources to target weights, in blocks of tokens, with DataFrame functions alone.
 
 1. The documents of a source are laid end to end in a random order and cut into blocks.
-2. The slots of each output shard draw their sources. The counts are multinomial, conditioned on the
-   sources' totals: free draws would miss small targets and overrun the limit on repeats.
+2. Each output shard draws how many of its slots each source fills. The counts are multinomial,
+   conditioned on the sources' totals: free draws would miss targets and overrun the repeat limit.
 3. The n-th slot that a source fills takes the n-th block of a random permutation of that source,
    and each epoch has a new permutation.
 4. Slots and blocks are joined by block number.
@@ -230,9 +230,8 @@ def _draw(sources: DataFrame, settings: MixSettings) -> DataFrame:
     tokens, size, quota = settings.block_tokens, F.col("source_size"), F.floor("target")
     full_blocks, epoch_blocks = int_div(size, tokens), ceil_div(size, tokens)
     draws = int_div(quota, size) * epoch_blocks + ceil_div(quota % size, tokens)
-    slots = _deal_slots(sources.where(quota > 0).withColumn("draws", draws), settings)
-    # A source's counts in the earlier shards, and its slots so far in this one, number its draws.
-    numbered = running_totals(slots, ["shard", "slot"], {"draw": F.lit(1)}, ["source_key"])
+    counts = _shard_counts(sources.where(quota > 0).withColumn("draws", draws), settings)
+    numbered = _number_slots(counts, settings)
 
     epoch, index = int_div(F.col("draw"), epoch_blocks), F.col("draw") % epoch_blocks
     key = F.xxhash64(F.lit(settings.seed), "source_key", epoch)
@@ -247,24 +246,37 @@ def _draw(sources: DataFrame, settings: MixSettings) -> DataFrame:
     )
 
 
-def _deal_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """Give each source as many tickets as it has ``draws``, and shuffle them all into the slots."""
+def _shard_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Each ``shard``'s ``count`` of each source, from an urn with one ticket per draw."""
     draws, low = F.col("draws"), F.col("low")
     total = sources.agg(F.sum(draws)).first()[0] or 1
     lows = F.sequence(F.lit(0), draws - 1, F.lit(_TICKETS_PER_ROW))
     tickets = F.sequence(low, F.least(low + _TICKETS_PER_ROW, draws) - 1)
     place = permute(F.col("first") + F.col("ticket"), F.lit(total), F.lit(settings.seed))
-    return (
+    return materialize(
         running_totals(sources, ["source_key"], {"first": draws})
         .withColumn("low", F.explode(lows))
         .repartition(sources.sparkSession.sparkContext.defaultParallelism, "source_key", "low")
         .withColumn("ticket", F.explode(tickets))
-        .withColumn("place", place)
-        .select(
-            *("source_key", "source_size", "target"),
-            int_div(F.col("place"), settings.shard_blocks).alias("shard"),
-            (F.col("place") % settings.shard_blocks).alias("slot"),
-        )
+        .withColumn("shard", int_div(place, settings.shard_blocks))
+        .groupBy("shard", "source_key", "source_size", "target")
+        .count(),
+        "shard-counts",
+    )
+
+
+def _number_slots(counts: DataFrame, settings: MixSettings) -> DataFrame:
+    """Scatter each count over its shard: a ``slot``, and which ``draw`` of the source fills it."""
+    count, nth, shard = F.col("count"), F.col("nth"), Window.partitionBy("shard")
+    key = F.xxhash64(F.lit(settings.seed), "shard")
+    return (
+        running_totals(counts, ["shard"], {"drawn": count}, ["source_key"])
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism, "shard")
+        .withColumn("filled", F.sum(count).over(shard.orderBy("source_key")) - count)
+        .withColumn("slots", F.sum(count).over(shard))
+        .withColumn("nth", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumn("draw", F.col("drawn") + nth)
+        .withColumn("slot", permute(F.col("filled") + nth, F.col("slots"), key))
     )
 
 

@@ -1,11 +1,14 @@
 """Reading a SentencePiece model file of the merge (BPE) type."""
 
+import posixpath
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from botsieve.folders import Folder
+
 # Piece types and field numbers of the model's protocol buffer format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
@@ -29,8 +32,9 @@ class PieceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PieceModel":
-        """Read a model from any storage that Spark can reach."""
-        return cls.parse(bytes(spark.read.format("binaryFile").load(path).first()["content"]))
+        """Read a model from any storage that Spark can reach. Executors need not see the file."""
+        folder, name = posixpath.split(path)
+        return cls.parse(Folder(spark, folder or ".").read_bytes(name))
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":

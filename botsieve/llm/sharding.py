@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.llm.columns import count_at_most, long_array
 from botsieve.llm.frames import running_totals
 from botsieve.workspace import materialize
 
@@ -58,9 +59,8 @@ def assign_shards(
     at_cuts = groups.where(F.col("end").isin(cuts)).groupBy("end").agg(F.max("rows"))
     rows_before = dict(at_cuts.collect())
     first_rows = [0, *(rows_before.get(cut, 0) for cut in cuts)]
-    firsts = F.lit(first_rows).cast("array<long>")
-    shard = _last_at_most(firsts, shard_count, F.col("number"))
-    slot = F.col("number") - F.get(firsts, F.col("shard"))
+    shard = count_at_most(first_rows, F.col("number")) - 1
+    slot = F.col("number") - F.get(long_array(first_rows), F.col("shard"))
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return laid_out.withColumn("shard", shard).select(placed.alias("row")).select("row.*")
 
@@ -159,13 +159,3 @@ def _zoom(groups: DataFrame, stretches: set[_Stretch]) -> set[_Stretch]:
         else:
             found.update([_Stretch(first, first), _Stretch(last, last)])
     return found
-
-
-def _last_at_most(values: Column, count: int, wanted: Column) -> Column:
-    """The index of the last of ``count`` sorted values that does not exceed ``wanted``."""
-
-    def advance(at: Column, step: Column) -> Column:
-        return F.when(F.get(values, at + step) <= wanted, at + step).otherwise(at)
-
-    steps = [1 << bit for bit in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
