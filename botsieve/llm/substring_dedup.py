@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from botsieve.llm.columns import let, spaced_words, without_spans, words
 from botsieve.llm.fm_index import FMIndex
 from botsieve.llm.frames import remove_spans, sql_type, unused_name
-from botsieve.llm.tokens import find_sorted, hash_spans, ranges, split_words, text_chunks
+from botsieve.llm.tokens import (
+    find_sorted,
+    hash_spans,
+    offsets_of,
+    ranges,
+    split_words,
+    text_chunks,
+)
 from botsieve.operators.joins import look_up
 from botsieve.workspace import materialize
 
@@ -96,17 +103,21 @@ def _cut_passages(corpus: DataFrame, min_words: int, split: np.ndarray | None =
             else:
                 first = last = np.flatnonzero(find_sorted(wanted.value, anchors) >= 0)
             begin, end = starts[first], starts[last] + min_words
+            run_counts = end - begin - run_words + 1
+            is_anchor = run_hashes[ranges(begin, run_counts)] == anchors[first].repeat(run_counts)
             yield pa.record_batch(
                 {
                     "doc": chunk["doc"].take(owners[first]),
                     "start": (begin - tokens.offsets[owners[first]]).astype(np.int32),
                     "length": (end - begin).astype(np.int32),
                     "anchor": anchors[first],
+                    "anchor_count": np.diff(offsets_of(is_anchor)[offsets_of(run_counts)]),
                     "digest": hash_spans(hashes, begin, end).view(np.int64),
                 }
             )
 
-    schema = f"doc {sql_type(corpus, 'doc')}, start int, length int, anchor long, digest long"
+    schema = f"""doc {sql_type(corpus, "doc")}, start int, length int,
+        anchor long, anchor_count long, digest long"""
     return materialize(corpus.mapInArrow(cut, schema), "passage-hashes")
 
 
@@ -129,8 +140,9 @@ def _passage_bounds(
 
 
 def _with_repeated_anchor(occurrences: DataFrame) -> DataFrame:
-    repeated = occurrences.groupBy("anchor").count().where(F.col("count") > 1)
-    repeated = materialize(repeated, "repeated-anchors")
+    """In periodic text a window may recur within one passage, so repeats in there count too."""
+    counts = occurrences.groupBy("anchor").agg(F.sum("anchor_count").alias("count"))
+    repeated = materialize(counts.where(F.col("count") > 1), "repeated-anchors")
     return materialize(look_up(occurrences, repeated, ["anchor"], "semi", "count"), "occurrences")
 
 

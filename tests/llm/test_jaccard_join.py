@@ -1,25 +1,26 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from botsieve.llm import jaccard_join
+from botsieve.llm import jaccard_join, queries
 from botsieve.llm.jaccard_join import JaccardSettings, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, has_its_extras, links_and_classes, prose, words
-from tests.support.rows import from_spark, tuples
+from tests.support.rows import from_spark, from_table, tuples
 
 
 def similar_rows(rows):
     split = [words(text) if doc_id is not None else [] for doc_id, text in rows]
     sets = [{tuple(own[n : n + 5]) for n in range(max(len(own) - 4, bool(own)))} for own in split]
-    return [
-        (a, b)
-        for a, b in combinations(range(len(rows)), 2)
-        if (common := len(sets[a] & sets[b]))
-        and 5 * common >= 4 * (len(sets[a]) + len(sets[b]) - common)
-    ]
+    holders = defaultdict(list)
+    for row, shingles in enumerate(sets):
+        for shingle in shingles:
+            holders[shingle].append(row)
+    shared = Counter(pair for group in holders.values() for pair in combinations(group, 2))
+    return [(a, b) for (a, b), n in shared.items() if 9 * n >= 4 * (len(sets[a]) + len(sets[b]))]
 
 
 def edited(chance, text, edits):
@@ -78,3 +79,10 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_an_empty_table(spark):
     assert from_spark(near_duplicate_classes(documents(spark, []))) == []
+
+
+def test_the_query_finds_every_link_of_the_recorded_corpus(spark, recorded_dir):
+    rows = [(row["doc_id"], row["text"]) for row in from_table(recorded_dir, "documents")]
+    expected = links_and_classes([doc_id for doc_id, _ in rows], similar_rows(rows))
+    result = queries.near_duplicate_texts(spark, recorded_dir)
+    assert tuples(result, "doc_id", "n_links", "class_id") == expected

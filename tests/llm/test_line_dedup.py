@@ -1,8 +1,9 @@
 import random
 
+from botsieve.llm import queries
 from botsieve.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import documents, has_its_extras
-from tests.support.rows import from_spark
+from tests.support.rows import from_spark, from_table, tuples
 
 
 def without_later_windows(texts):
@@ -40,3 +41,9 @@ def test_later_windows_go_as_in_a_literal_scan(spark):
 
 def test_an_empty_table(spark):
     assert from_spark(remove_repeated_lines(documents(spark, []))) == []
+
+
+def test_the_query_cuts_the_recorded_corpus_as_a_literal_scan_does(spark, recorded_dir):
+    texts = {row["doc_id"]: row["text"] for row in from_table(recorded_dir, "documents")}
+    result = queries.line_dedup(spark, recorded_dir)
+    assert dict(tuples(result, "doc_id", "text")) == without_later_windows(texts)

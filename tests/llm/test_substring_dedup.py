@@ -56,6 +56,8 @@ def test_repeats_go_as_in_a_count_of_all_windows(spark, monkeypatch, min_words,
     texts += [prose(chance, chance.randrange(80), 4) for _ in range(40)]
     texts += [enough.replace(" ", "\t\n"), enough.upper(), enough.replace(" ", "\u00a0"), too_short]
     texts += ["la " * 500, "di " * min_words, f"{prose(chance, 40_000)} {enough}", "", " ", None]
+    for period in (1, 2, 5):
+        texts.append(" ".join((words(prose(chance, period)) * 40)[: min_words + period]))
     rows = [*enumerate(texts), *[(-1, prose(chance, 50))] * 2]
 
     frame = documents(spark, [*rows, (None, enough)])

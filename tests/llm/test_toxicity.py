@@ -1,11 +1,15 @@
 """The insults here are invented words, made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pytest
 
+from botsieve.llm import queries
 from botsieve.llm.toxicity import (
     ExtremeValueLaw,
     maximal_segments,
@@ -13,7 +17,7 @@ from botsieve.llm.toxicity import (
     train_toxicity_model,
 )
 from tests.llm.support import documents, has_its_extras, prose
-from tests.support.rows import from_spark, to_spark, tuples
+from tests.support.rows import from_spark, from_table, to_spark, tuples
 
 LABELS = "doc_id BIGINT, toxic INT"
 INSULTS = ["grobnik", "snarvel", "plonkard"]
@@ -73,3 +77,12 @@ def test_a_model_of_empty_tables_accuses_nobody(spark):
     model = train_toxicity_model(documents(spark, []), to_spark(spark, LABELS, []))
     assert tuples(score_toxicity(documents(spark, [(1, "grobnik")]), model), "toxicity") == [(0,)]
     assert from_spark(score_toxicity(documents(spark, []), model)) == []
+
+
+def test_the_query_recognises_held_out_documents(spark, recorded_dir):
+    larger_dir = str(Path(recorded_dir).with_name("sf0.1"))
+    labels = {row["doc_id"]: row["toxic"] for row in from_table(larger_dir, "labels")}
+    rows = from_spark(queries.toxicity_scores(spark, larger_dir))
+    assert all(row["held_out"] == (crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
+    found = Counter((labels.get(r["doc_id"]), r["predicted"]) for r in rows if r["held_out"])
+    assert found[1, 1] >= 9 * found[1, 0] and found[0, 0] >= 99 * found[0, 1]
