@@ -7,9 +7,10 @@ takes the longest piece that fits the one before it, and backtracks when it reac
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
+from string import ascii_letters
 
 import ahocorasick
 import numpy as np
@@ -73,11 +74,10 @@ class Encoder:
         self._prefix = " " * model.adds_space
         self._matcher = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in self._ids:
-            self._matcher.add_word(piece)
+            if len(piece) > 1:
+                self._matcher.add_word(piece)
         self._matcher.make_automaton()
-        # If no piece reaches from one word into the next, each word can be encoded by itself.
-        spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._split = re.compile("(?s).+" if spans_words else " *[^ ]+| +").findall
+        self._split = re.compile(_word_pattern(self._ids)).findall
 
     def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         fits = lru_cache(_CACHED_PAIRS)(self._fits)
@@ -103,7 +103,7 @@ class Encoder:
         return self._split(self._prefix + text.replace(SPACE_MARK, " ")) if text else []
 
     def _backtrack(self, word: str, fits) -> list[str]:
-        """The pieces of a word. A character outside the vocabulary stands for itself."""
+        """The pieces of a word. Any one character will do, even outside the vocabulary."""
         # Bit n of lengths[at] is set while the piece of n characters at that place is untried.
         lengths = [0b10] * len(word)
         for last, length in self._matcher.iter(word):
@@ -169,6 +169,20 @@ class Decoder:
         return pa.array(texts, pa.string())
 
 
+def _word_pattern(pieces: Iterable[str]) -> str:
+    """Cut texts where no piece can reach across, so that the parts can be encoded one by one."""
+    bodies = [piece.lstrip(" ") for piece in pieces]
+    if any(" " in body for body in bodies):
+        return "(?s).+"
+    # All characters that pieces connect with the Latin letters, directly or through others.
+    letters, known = set(ascii_letters), 0
+    while known < len(letters):
+        known = len(letters)
+        letters.update(*(body for body in bodies if not letters.isdisjoint(body)))
+    listed = re.escape("".join(sorted(letters)))
+    return f" *+(?:[{listed}]+|[^ {listed}]+)| +"
+
+
 def _as_text(raw: bytes) -> str:
     try:
         return raw.decode()
