@@ -1,13 +1,15 @@
 import random
 from collections import Counter
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from botsieve.llm import queries
 from botsieve.llm.sharding import assign_shards, write_shards
 from tests.llm.support import documents, has_its_extras
-from tests.support.rows import from_spark
+from tests.support.rows import by_key, from_spark, from_table
 
 SCHEMA = "doc_id BIGINT, weight BIGINT, kind INT"
 
@@ -64,3 +66,16 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     files = sorted(tmp_path.glob("out/shard=1/*.parquet"))
     ids = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
     assert ids == list(range(19, 0, -2))
+
+
+def test_the_query_fills_all_shards_and_keeps_equal_texts_together(spark, recorded_dir):
+    placed = by_key(from_spark(queries.balanced_shards(spark, recorded_dir)), "doc_id")
+    homes, groups, loads = {}, Counter(), Counter()
+    for document in from_table(recorded_dir, "documents"):
+        row, raw = placed[document["doc_id"],], (document["text"] or "").encode()
+        assert (row["size"], row["text_crc32"]) == (len(raw) + 16, crc32(raw))
+        assert homes.setdefault(raw, row["shard"]) == row["shard"]
+        groups[raw] += row["size"]
+        loads[row["shard"]] += row["size"]
+    assert sorted(loads) == list(range(40))
+    assert max(abs(load - loads.total() / 40) for load in loads.values()) <= max(groups.values())
