@@ -49,9 +49,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.group and args.detector != "trailing":
         raise SystemExit("only the trailing detector runs as a consumer group")
     ROW_LOG.setLevel(logging.WARNING if args.counts_only else logging.NOTSET)
-    store = _live_blocklist(spark, args, args.block_ttl_s, writer=args.group or args.detector)
-    chain = _chain(spark, args, args.detector, store)
-    chain = replace(chain, follow=args.follow, group=args.group and _group(spark, args))
+    group = _group(spark, args) if args.group else None
+    writer = group.folder_name if group else args.detector
+    store = _live_blocklist(spark, args, args.block_ttl_s, writer)
+    chain = replace(_chain(spark, args, args.detector, store), follow=args.follow, group=group)
     if args.once:
         chain.catch_up(args.detector)
     else:

@@ -30,8 +30,9 @@ class ConsumerGroup:
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.name = name
+        self.folder_name = "group-" + quote(name, safe="").replace("%", "+")
         self._spark = spark
-        self._folder = f"{folder}/group-{quote(name, safe='').replace('%', '+')}"
+        self._folder = f"{folder}/{self.folder_name}"
         schema = "partition_id BIGINT, next_offset BIGINT"
         self._starts = SnapshotTable(spark, f"{self._folder}/starts", schema)
 
