@@ -23,6 +23,7 @@ ROW_OVERHEAD_BYTES = 16
 TOXIC_FROM = 0.5
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IS_HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
 
 
@@ -31,8 +32,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal a corpus to all cores if it is so small that it has fewer splits than that."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+    """Ready a corpus for Python tasks, dealing it to all cores if it has fewer splits than that.
+
+    Tasks hold several copies of an Arrow batch, so unless the session limits those, it now does.
+    """
+    spark = docs.sparkSession
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, None) or "4m")
+    cores = spark.sparkContext.defaultParallelism
     return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores, "doc_id")
 
 
