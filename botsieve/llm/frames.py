@@ -63,8 +63,9 @@ def remove_spans(
 ) -> DataFrame:
     """Merge the ``doc, start, end`` rows of each document and ``cut`` them out of its text."""
     key, found = unused_name(docs, "doc"), unused_name(docs, "spans")
+    # A set is bounded by the document's length, however often its row is repeated.
     merged = spans.groupBy(F.col("doc").alias(key)).agg(
-        merge_spans(F.collect_list(F.struct("start", "end"))).alias(found)
+        merge_spans(F.collect_set(F.struct("start", "end"))).alias(found)
     )
     text, removed = F.col(text_col), F.col(found)
     return (
