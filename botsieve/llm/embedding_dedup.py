@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, by an exact range join on the unit sphere.
 
-Each vector's home is the *cell* of its nearest pivot. It also visits, as a guest, each later cell
-that the triangle inequality cannot rule out, so every close pair meets in exactly one cell. Cells
-are joined independently, and a crowded one is cut into tiles of bounded size.
+Each vector's home is the *cell* of its nearest pivot. It also visits, as a guest, the cells that
+the triangle inequality cannot rule out, so every close pair meets in the home of one of the two.
+Cells are joined independently, and a crowded one is cut into tiles of bounded size.
 
 The pivots only decide the cost. Clustered vectors rule out most cells. Vectors spread evenly over
 many dimensions rule out few, as for any exact method, and the work then nears all pairs of a group.
@@ -10,6 +10,7 @@ many dimensions rule out few, as for any exact method, and the work then nears a
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,23 @@ from botsieve.llm.links import classify, summarize_links, summary_schema
 from botsieve.operators.joins import look_up
 from botsieve.workspace import materialize
 
+_TILE = ["space", "cell", "low_part", "high_part"]
+
 # Rounding must never keep a guest out of a cell.
 _MARGIN = 1e-6
-_ROUTED_AT_ONCE = 512
+_ROWS_AT_ONCE = 256
+
+# Among this many cells, visiting all within half the radius takes fewer guests than visiting the
+# later ones within all of it.
+_MANY_CELLS = 48
 
 
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.93,
     group_col: str | None = None,
-    cell_rows: int = 1500,
-    max_pivots: int = 2048,
+    cell_rows: int = 4096,
+    max_pivots: int = 8192,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -68,7 +75,7 @@ def near_duplicate_vectors(
     routed = materialize(nodes.drop("digest").withColumn("cells", cells), "routed-vectors")
     summaries = (
         _tiles(routed, cell_rows)
-        .groupBy("space", "cell", "low_part", "high_part")
+        .groupBy(*_TILE)
         .applyInArrow(lambda tile: _join_tile(tile, min_cosine), summary_schema(nodes))
     )
     return classify(rows, nodes, summaries).select(
@@ -98,32 +105,35 @@ def _cells(nodes: DataFrame, pivots: dict[str, np.ndarray], radius: float) -> Co
         for space, rows in _rows_by_space(spaces).items():
             if (own := shared.value.get(space)) is None:
                 continue
-            gaps = _distances(own, own)
-            for some in np.array_split(rows, math.ceil(len(rows) / _ROUTED_AT_ONCE)):
-                reached = _reached(_distances(_unit_rows(vectors.take(some)), own), gaps, radius)
-                for row, flags in zip(some, reached, strict=True):
-                    result[row] = np.flatnonzero(flags).tolist()
+            for some in _strips(rows):
+                homes, visits = _route(_unit_rows(vectors.take(some)), own, radius)
+                for row, home, flags in zip(some, homes.tolist(), visits, strict=True):
+                    result[row] = [home, *np.flatnonzero(flags).tolist()]
         return pa.array(result, pa.list_(pa.int32()))
 
     return cells("space", "vector")
 
 
-def _reached(distances: np.ndarray, pivot_gaps: np.ndarray, radius: float) -> np.ndarray:
-    """Which cells, from its home on, may hold a point within ``radius`` of each vector.
+def _route(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's home, and which other cells it visits.
 
-    Such a point is no farther from its own pivot than from the vector's, so the vector's distances
-    to the two differ by two radii at most. The vector is then also within a radius of the plane
-    halfway between them.
+    If two vectors of different cells are close, their distances to the plane halfway between the
+    pivots add up to ``radius`` at most. So however the two cells share the radius out, one of the
+    vectors is within its cell's share of the plane. By the triangle inequality, its distances to
+    the two pivots then differ by twice that share at most.
     """
-    home, nearest = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
-    by_triangle = distances - nearest <= 2 * radius + _MARGIN
-    by_plane = distances**2 - nearest**2 <= 2 * radius * pivot_gaps[home] + _MARGIN
-    return by_triangle & by_plane & (np.arange(distances.shape[1]) >= home[:, None])
+    distances = _distances(units, pivots)
+    homes, nearest = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
+    ahead = np.arange(len(pivots)) - homes[:, None]
+    share = radius / 2 if len(pivots) >= _MANY_CELLS else radius * (ahead > 0)
+    by_triangle = distances - nearest <= 2 * share + _MARGIN
+    by_plane = distances**2 - nearest**2 <= 2 * share * _distances(pivots[homes], pivots) + _MARGIN
+    return homes, by_triangle & by_plane & (ahead != 0)
 
 
 def _tiles(routed: DataFrame, part_rows: int) -> DataFrame:
     """Cut each cell's residents and guests into parts; pair every part with each resident one."""
-    visits = routed.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells")
+    visits = routed.select("*", F.posexplode("cells").alias("visit", "cell"))
     is_home = F.col("visit") == 0
     sizes = visits.groupBy("space", "cell").agg(
         F.ceil(F.count_if(is_home) / part_rows).alias("home_parts"),
@@ -138,17 +148,40 @@ def _tiles(routed: DataFrame, part_rows: int) -> DataFrame:
         .select("*", part.alias("part"), F.explode(others).alias("other"))
         .withColumn("low_part", F.least("part", "other"))
         .withColumn("high_part", F.greatest("part", "other"))
-        .select("space", "cell", "low_part", "high_part", "part", "node", "copies", "vector")
+        .withColumn("home", F.col("cells")[0])
+        .withColumn("visits", F.when(is_home, F.col("cells")))
+        .select(*_TILE, "part", "home", "visits", "node", "copies", "vector")
     )
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     units, parts = _unit_rows(tile["vector"].combine_chunks()), tile["part"].to_numpy()
     low_part, high_part = tile["low_part"][0].as_py(), tile["high_part"][0].as_py()
-    low, high = np.flatnonzero(parts == low_part), np.flatnonzero(parts == high_part)
-    is_close = units[low] @ units[high].T >= min_cosine
-    left, right = np.nonzero(np.triu(is_close, 1) if low_part == high_part else is_close)
-    return summarize_links(tile, low[left], high[right])
+    residents, others = np.flatnonzero(parts == low_part), np.flatnonzero(parts == high_part)
+    other_units, other_homes = units[others].T, tile["home"].to_numpy()[others]
+
+    def links_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left, right = np.nonzero(units[rows] @ other_units >= min_cosine)
+        if low_part == high_part:
+            counts_here = rows[left] < others[right]
+        else:
+            counts_here = ~_meets_later(tile.take(rows), left, other_homes[right])
+        return rows[left[counts_here]], others[right[counts_here]]
+
+    return summarize_links(tile, map(links_of, _strips(residents)))
+
+
+def _meets_later(residents: pa.Table, rows: np.ndarray, partner_homes: np.ndarray) -> np.ndarray:
+    """Two vectors that visit each other's cells meet twice, and only the later cell counts."""
+    visits = residents["visits"].combine_chunks()
+    cells = visits.flatten().to_numpy()
+    goes_to = np.zeros((len(residents), partner_homes.max(initial=cells.max()) + 1), bool)
+    goes_to[visits.value_parent_indices().to_numpy(), cells] = cells > residents["cell"][0].as_py()
+    return goes_to[rows, partner_homes]
+
+
+def _strips(rows: np.ndarray | list[int]) -> Iterator[np.ndarray]:
+    return (np.asarray(rows[at : at + _ROWS_AT_ONCE]) for at in range(0, len(rows), _ROWS_AT_ONCE))
 
 
 def _rows_by_space(spaces: pa.Array | pa.ChunkedArray) -> dict[str, list[int]]:

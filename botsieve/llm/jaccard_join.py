@@ -265,4 +265,4 @@ def _verify(tile: pa.Table, settings: JaccardSettings) -> pa.Table:
         marked[sets[row]] = False
         common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int32)
         linked[row, others] = common / (sizes[row] + sizes[others] - common) >= settings.threshold
-    return summarize_links(tile, *np.nonzero(linked))
+    return summarize_links(tile, [np.nonzero(linked)])

@@ -3,6 +3,8 @@
 Equal items are collapsed beforehand into one *node*, named by their least id.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,20 +20,20 @@ def summary_schema(nodes: DataFrame) -> str:
     return f"node {sql_type(nodes, 'node')}, root {sql_type(nodes, 'node')}, links long"
 
 
-def summarize_links(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Reduce the links between rows ``left[i]`` and ``right[i]`` to one row per linked node.
+def summarize_links(tile: pa.Table, found: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Reduce batches of links, between rows ``left[i]`` and ``right[i]``, to one row per node.
 
     It counts the ``copies`` of the node's partners and names one root for all that are connected.
     """
     copies, size = tile["copies"].to_numpy(), len(tile)
-    links = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
-    root = np.arange(size, dtype=np.int32)
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right).astype(np.int32))
-        while (root[root] != root).any():
-            root = root[root]
-        left, right = root[left], root[right]
-        left, right = left[left != right], right[left != right]
+    links, root = np.zeros(size), np.arange(size, dtype=np.int32)
+    for left, right in found:
+        links += np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
+        while (apart := root[left] != root[right]).any():
+            left, right = root[left[apart]], root[right[apart]]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while (root[root] != root).any():
+                root = root[root]
     linked = np.flatnonzero(links)
     return pa.table(
         {

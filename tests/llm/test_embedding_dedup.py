@@ -2,6 +2,7 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from botsieve.llm import embedding_dedup
 from botsieve.llm.embedding_dedup import near_duplicate_vectors
@@ -20,7 +21,9 @@ def are_linked(one, other):
     return bool(a and b) and sum(x / a * (y / b) for x, y in zip(one[1], other[1])) >= 0.93
 
 
-def test_links_and_components_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("cell_rows", [25, 3])
+def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(embedding_dedup, "_ROWS_AT_ONCE", 7)
     chance = np.random.default_rng(1)
     items = [(vector, n % 2) for n, vector in enumerate(chance.normal(size=(300, 4)).tolist())]
     items += [(vector, 0) for vector in (1 + chance.normal(size=(120, 4)) / 100).tolist()]
@@ -30,7 +33,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     rows = [(n, *item) for n, item in enumerate(items)]
     rows += [rows[0], (None, [1.0] * 4, 0)]
 
-    result = near_duplicate_vectors(documents(spark, rows, SCHEMA), group_col="label", cell_rows=25)
+    vectors = documents(spark, rows, SCHEMA)
+    result = near_duplicate_vectors(vectors, group_col="label", cell_rows=cell_rows)
     pairs = [(a, b) for a, b in combinations(range(len(rows)), 2) if are_linked(rows[a], rows[b])]
     expected = [(*row, row[0] == row[2]) for row in links_and_classes([r[0] for r in rows], pairs)]
     assert tuples(result, "vec_id", "n_links", "component_id", "kept") == expected
@@ -38,9 +42,23 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
 
 def test_only_vectors_near_a_border_visit_another_cell():
     pivots, vectors = np.eye(3), np.array([[1.0, 0, 0], [0.8, 0.6, 0], [0.6, 0.8, 0]])
-    distances = embedding_dedup._distances
-    reached = embedding_dedup._reached(distances(vectors, pivots), distances(pivots, pivots), 0.37)
-    assert reached.astype(int).tolist() == [[1, 0, 0], [1, 1, 0], [0, 1, 0]]
+    homes, visits = embedding_dedup._route(vectors, pivots, 0.37)
+    assert homes.tolist() == [0, 0, 1]
+    assert visits.astype(int).tolist() == [[0, 0, 0], [0, 1, 0], [0, 0, 0]]
+
+
+def test_among_many_cells_few_are_visited_and_close_pairs_still_meet():
+    def units(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    pivots, ones, noise = map(units, np.random.default_rng(2).normal(size=(3, 2000, 64)))
+    others = units(ones + 0.35 * noise)
+    radius = np.linalg.norm(ones - others, axis=1).max()
+    homes, visits = embedding_dedup._route(ones, pivots, radius)
+    other_homes, other_visits = embedding_dedup._route(others, pivots, radius)
+    pair = np.arange(len(ones))
+    assert ((homes == other_homes) | visits[pair, other_homes] | other_visits[pair, homes]).all()
+    assert visits.mean() < 0.12
 
 
 def test_an_empty_table(spark):
