@@ -7,6 +7,10 @@ exactly (Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing", 2012
 Pairs never become rows. Texts with candidates are packed into *blocks* of bounded size, likely
 partners side by side. A task takes a *tile*: one block, or the texts of two blocks that share a
 band. Each pair lies in exactly one tile, and a huge group spreads over many.
+
+Counting links takes all those tiles. Classes alone do not: a *crowd*, the holders of a band that
+fill many blocks, is first joined block to next block. Only the *strays*, which that leaves outside
+its largest class, then meet the whole crowd. The classes are the same, for about linear work.
 """
 
 from collections.abc import Iterator
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from botsieve.llm.frames import running_totals, sql_type, unused_name
 from botsieve.llm.links import classify, summarize_links, summary_schema
 from botsieve.llm.tokens import hash_spans, offsets_of, ranges, scramble, split_words, text_chunks
+from botsieve.operators.graphs import connected_components
 from botsieve.operators.joins import look_up
 from botsieve.workspace import materialize
 
@@ -46,6 +51,7 @@ class JaccardSettings:
             ``(1 - s ** band_values) ** bands``: by default 5 in a million at 0.8.
         tolerance: a pair is dropped when its chance of reaching the threshold is below this.
         block_bytes: the text in a block, which bounds a task's memory and not the result.
+        crowd_blocks: a band in more blocks than this has a crowd. It affects only the cost.
     """
 
     threshold: float = 0.8
@@ -54,6 +60,7 @@ class JaccardSettings:
     band_values: int = 6
     tolerance: float = 1e-6
     block_bytes: int = 2_500_000
+    crowd_blocks: int = 16
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -91,34 +98,10 @@ def near_duplicate_classes(
     shingle is one shingle. A pair right at the threshold is linked. Texts without words and rows
     without an id link with nothing. A repeated row is a copy like any other.
     """
-    corpus = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    corpus = corpus.withColumn("text", F.when(F.col("id").isNotNull(), F.col("text")))
-    sketches = materialize(_sketch(corpus, settings), "sketches")
-    nodes = materialize(
-        sketches.dropna()
-        .groupBy("digest", "signature")
-        .agg(F.min("id"), F.count("*"), F.max("bytes"))
-        .toDF("digest", "signature", "node", "copies", "bytes"),
-        "distinct-texts",
-    )
-    checks = range(_VALUES_PER_STEP, settings.values + 1, _VALUES_PER_STEP)
-    limits = [settings.least_agreements(compared) for compared in checks]
-    survivors = (
-        _tiles(nodes, settings)
-        .join(nodes.select("node", "copies", "signature"), "node")
-        .groupBy(*_TILE)
-        .applyInArrow(
-            lambda tile: _prune(tile, settings, limits),
-            f"""low_block long, high_block long, node {sql_type(nodes, "node")}, copies long,
-            seat long, partners binary""",
-        )
-    )
-    summaries = (
-        survivors.join(corpus.withColumnRenamed("id", "node"), "node")
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _verify(tile, settings), summary_schema(nodes))
-    )
-    return classify(sketches, nodes, summaries).withColumnRenamed("id", id_col)
+    search = _Search.over(docs.select(id_col, text_col).toDF("id", "text"), settings)
+    placed = search.place()
+    summaries = search.compare(_meetings(placed, placed))
+    return classify(search.sketches, search.nodes, summaries).withColumnRenamed("id", id_col)
 
 
 def drop_near_duplicates(
@@ -128,8 +111,9 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep one row of each class, that with the least id, and all rows without an id."""
-    classes = near_duplicate_classes(docs, settings, id_col, text_col)
-    copies = classes.where(F.col(id_col) != F.col("class_id")).select(id_col)
+    search = _Search.over(docs.select(id_col, text_col).toDF("id", "text"), settings)
+    classes = classify(search.sketches, search.nodes, _spanning_links(search))
+    copies = classes.where(F.col("id") != F.col("class_id")).select(F.col("id").alias(id_col))
     repeat = unused_name(docs, "repeat")
     return (
         docs.join(copies, id_col, "anti")
@@ -139,6 +123,138 @@ def drop_near_duplicates(
     )
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The texts, their sketches, and one ``node`` for each distinct set of shingles."""
+
+    corpus: DataFrame
+    sketches: DataFrame
+    nodes: DataFrame
+    settings: JaccardSettings
+
+    @classmethod
+    def over(cls, texts: DataFrame, settings: JaccardSettings) -> "_Search":
+        corpus = texts.withColumn("text", F.when(F.col("id").isNotNull(), F.col("text")))
+        sketches = materialize(_sketch(corpus, settings), "sketches")
+        nodes = materialize(
+            sketches.dropna()
+            .groupBy("digest", "signature")
+            .agg(F.min("id"), F.count("*"), F.max("bytes"))
+            .toDF("digest", "signature", "node", "copies", "bytes"),
+            "distinct-texts",
+        )
+        return cls(corpus, sketches, nodes, settings)
+
+    def place(self) -> DataFrame:
+        """Each ``node``'s ``block``, with a row for each ``bucket``: a band that it shares."""
+        width = self.settings.band_values
+        bands = (
+            F.xxhash64(F.lit(at), F.substring("signature", at + 1, width))
+            for at in range(0, self.settings.values, width)
+        )
+        buckets = self.nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+        shared = materialize(
+            buckets.groupBy("bucket")
+            .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+            .where(F.col("size") > 1),
+            "shared-buckets",
+        )
+        colliding = materialize(look_up(buckets, shared, ["bucket"], busyness="size"), "collisions")
+        blocks = self.pack(colliding)
+        return materialize(colliding.select("node", "bucket").join(blocks, "node"), "placed")
+
+    def pack(self, followers: DataFrame) -> DataFrame:
+        """Give each ``node`` a ``block``, next to the others with the same least ``leader``."""
+        leaders = followers.groupBy("node").agg(F.min("leader").alias("leader"))
+        leaders = leaders.join(self.nodes.select("node", "bytes"), "node")
+        weight = F.greatest("bytes", F.lit(self.settings.block_bytes // _MAX_BLOCK_TEXTS))
+        return running_totals(leaders, ["leader", "node"], {"before": weight}).select(
+            "node", F.floor(F.col("before") / self.settings.block_bytes).alias("block")
+        )
+
+    def compare(self, meetings: DataFrame) -> DataFrame:
+        """Send each ``node`` to the tile of its ``block`` and an ``other``; summarize the links."""
+        settings = self.settings
+        checks = range(_VALUES_PER_STEP, settings.values + 1, _VALUES_PER_STEP)
+        limits = [settings.least_agreements(compared) for compared in checks]
+        survivors = (
+            meetings.withColumn("low_block", F.least("block", "other"))
+            .withColumn("high_block", F.greatest("block", "other"))
+            .drop("other")
+            .join(self.nodes.select("node", "copies", "signature"), "node")
+            .groupBy(*_TILE)
+            .applyInArrow(
+                lambda tile: _prune(tile, settings, limits),
+                f"""low_block long, high_block long, node {sql_type(self.nodes, "node")},
+                copies long, seat long, partners binary""",
+            )
+        )
+        return (
+            survivors.join(self.corpus.withColumnRenamed("id", "node"), "node")
+            .groupBy(*_TILE)
+            .applyInArrow(lambda tile: _verify(tile, settings), summary_schema(self.nodes))
+        )
+
+
+def _spanning_links(search: _Search) -> DataFrame:
+    """Summaries of enough links to connect every class. They may hold a link twice."""
+    placed = search.place()
+    sizes = placed.groupBy("bucket").agg(F.count_distinct("block").alias("blocks"))
+    crowded = materialize(sizes.where(F.col("blocks") > search.settings.crowd_blocks), "crowds")
+    if crowded.isEmpty():
+        return search.compare(_meetings(placed, placed))
+
+    crowds, rest = (look_up(placed, crowded, ["bucket"], how, "blocks") for how in ("semi", "anti"))
+    first_try = _meetings(rest, rest).unionByName(_neighbour_meetings(crowds)).distinct()
+    links = materialize(search.compare(first_try), "link-summaries")
+    members = _with_strays_apart(search, crowds, connected_components(links, "node", "root"))
+    strays = members.where("is_stray")
+    second_try = _meetings(strays, members).unionByName(_meetings(members, strays)).distinct()
+    return links.unionByName(search.compare(second_try))
+
+
+def _with_strays_apart(search: _Search, crowds: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``is_stray``, and move the strays into as few blocks as they fill, numbered below 0."""
+    members = crowds.join(classes, "node", "left")
+    members = materialize(members.withColumn("leader", F.coalesce("component", "node")), "members")
+    largest = (
+        members.groupBy("bucket", "leader")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "leader")).alias("largest"), F.sum("count").alias("size"))
+    )
+    members = look_up(members, materialize(largest, "largest"), ["bucket"], busyness="size")
+    members = members.withColumn("is_stray", F.col("leader") != F.col("largest.leader"))
+    apart = search.pack(members.where("is_stray")).withColumnRenamed("block", "stray_block")
+    block = F.coalesce(-1 - F.col("stray_block"), "block").alias("block")
+    moved = members.join(apart, "node", "left").select("node", "bucket", block, "is_stray")
+    return materialize(moved, "members")
+
+
+def _meetings(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each visitor meets every ``other`` block that has a host in one of its buckets."""
+    reach = hosts.groupBy("bucket").agg(
+        F.sort_array(F.collect_set("block")).alias("blocks"), F.count("*").alias("size")
+    )
+    busyness = "size" if visitors is hosts else None
+    return (
+        look_up(visitors, materialize(reach, "reach"), ["bucket"], busyness=busyness)
+        .groupBy("node", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+        .select("node", "block", F.explode("blocks").alias("other"))
+    )
+
+
+def _neighbour_meetings(placed: DataFrame) -> DataFrame:
+    """Each node meets its own block and, in each of its buckets, the one before and after it."""
+    in_order = Window.partitionBy("bucket").orderBy("block").rowsBetween(-1, 1)
+    blocks = placed.select("bucket", "block").distinct()
+    nearby = blocks.withColumn("blocks", F.collect_list("block").over(in_order))
+    return placed.join(nearby, ["bucket", "block"]).select(
+        "node", "block", F.explode("blocks").alias("other")
+    )
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     tokens = split_words(texts)
     lengths = np.diff(tokens.offsets)
@@ -178,47 +294,6 @@ def _sketch(corpus: DataFrame, settings: JaccardSettings) -> DataFrame:
     return corpus.mapInArrow(sketch, schema)
 
 
-def _tiles(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Send each node to the tile of its own block and any block with which it shares a band."""
-    width = settings.band_values
-    bands = (
-        F.xxhash64(F.lit(at), F.substring("signature", at + 1, width))
-        for at in range(0, settings.values, width)
-    )
-    buckets = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
-    shared = materialize(
-        buckets.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-        .where(F.col("size") > 1),
-        "shared-buckets",
-    )
-    colliding = materialize(look_up(buckets, shared, ["bucket"], busyness="size"), "collisions")
-
-    leaders = colliding.groupBy("node").agg(F.min("leader").alias("leader"))
-    leaders = leaders.join(nodes.select("node", "bytes"), "node")
-    weight = F.greatest("bytes", F.lit(settings.block_bytes // _MAX_BLOCK_TEXTS))
-    blocks = running_totals(leaders, ["leader", "node"], {"before": weight}).select(
-        "node", F.floor(F.col("before") / settings.block_bytes).alias("block")
-    )
-    placed = materialize(colliding.select("node", "bucket").join(blocks, "node"), "placed")
-
-    reach = placed.groupBy("bucket").agg(
-        F.sort_array(F.collect_set("block")).alias("blocks"), F.count("*").alias("size")
-    )
-    return (
-        look_up(placed, materialize(reach, "reach"), ["bucket"], busyness="size")
-        .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
-        .select("node", "block", F.explode("blocks").alias("other"))
-        .select(
-            "node",
-            "block",
-            F.least("block", "other").alias("low_block"),
-            F.greatest("block", "other").alias("high_block"),
-        )
-    )
-
-
 def _prune(tile: pa.Table, settings: JaccardSettings, limits: list[int]) -> pa.Table:
     """Seat the nodes that keep a candidate, each with a bitmap of its partners in later seats."""
     # A task that is run again must deal the same seats, in whatever order its rows come.

@@ -77,6 +77,45 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(row["doc_id"] for row in kept) == [1, 2, 4, 5] and all(map(has_its_extras, kept))
 
 
+def test_a_crowd_loses_its_copies_without_all_its_blocks_meeting(spark, monkeypatch):
+    chance = random.Random(3)
+    original = prose(chance, 104)
+    endings = [prose(chance, 10) for _ in range(80)]
+    texts = [f"{original} {ending}" for ending in endings]
+    # Each of the next texts is like one early member of the crowd only, and the last like none.
+    texts += [f"{text} {prose(chance, 20)}" for text in texts[:4]]
+    texts += [f"{original} {prose(chance, 30)}" for _ in range(2)]
+    rows = list(enumerate(texts))
+    visits, compare = [], jaccard_join._Search.compare
+
+    def counting_compare(search, meetings):
+        visits.append(meetings.count())
+        return compare(search, meetings)
+
+    monkeypatch.setattr(jaccard_join._Search, "compare", counting_compare)
+    settings = JaccardSettings(block_bytes=2000, crowd_blocks=1)
+    kept = drop_near_duplicates(documents(spark, rows), settings)
+    classes = links_and_classes(range(len(rows)), similar_rows(rows))
+    assert tuples(kept, "doc_id") == sorted({row[2:] for row in classes}) == [(0,), (84,), (85,)]
+    all_blocks = sum(map(len, texts)) / settings.block_bytes
+    assert sum(visits) < len(rows) * all_blocks / 2
+
+
+def test_strays_find_partners_that_are_not_their_neighbours(spark, monkeypatch):
+    chance = random.Random(4)
+    originals = [prose(chance, 100) for _ in range(3)]
+    rows = [(n, edited(chance, originals[n % 3], chance.randrange(4))) for n in range(45)]
+
+    def own_block_only(placed):
+        return placed.selectExpr("node", "block", "block AS other")
+
+    monkeypatch.setattr(jaccard_join, "_neighbour_meetings", own_block_only)
+    settings = JaccardSettings(block_bytes=2500, crowd_blocks=1)
+    kept = drop_near_duplicates(documents(spark, rows), settings)
+    classes = links_and_classes(range(len(rows)), similar_rows(rows))
+    assert tuples(kept, "doc_id") == sorted({row[2:] for row in classes})
+
+
 def test_an_empty_table(spark):
     assert from_spark(near_duplicate_classes(documents(spark, []))) == []
 
