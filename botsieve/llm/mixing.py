@@ -156,9 +156,11 @@ def mix_sources(
     block_start = F.col("block") * settings.block_tokens
     first = F.greatest("offset", block_start)
     last = F.least(F.col("offset") + F.col("size"), block_start + F.col("length"))
+    # Spark sizes the slots by the few counts that they are exploded from, and would broadcast them.
+    slots = _draw(sources, settings).hint("merge")
     segments = (
         _pack(documents, settings)
-        .join(_draw(sources, settings), ["source_key", "block"])
+        .join(slots, ["source_key", "block"])
         .where(first < last)
         .select(
             *("shard", "slot", "source_key", "epoch", "doc", "size"),

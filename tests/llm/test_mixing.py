@@ -69,6 +69,13 @@ def test_blocks_fill_the_shards_with_the_same_tokens_as_the_rows(mix, docs, rows
     assert len({rows[doc][2] for doc in in_first}) == 5
 
 
+def test_slots_are_never_broadcast_and_no_python_runs_in_tasks(mix, capsys):
+    mix.segments.explain()
+    plan = capsys.readouterr().out
+    [join] = [line for line in plan.splitlines() if "Join" in line and "block#" in line]
+    assert "SortMergeJoin" in join and "Python" not in plan and "Arrow" not in plan
+
+
 def test_permutations_are_bijections_that_depend_on_the_key_alone(spark):
     cases = to_spark(spark, "count INT, n INT", [(c, n) for c in (1, 2, 97) for n in range(c)])
     moved = {f"by_{n}": permute(F.col("n"), F.col("count"), F.lit(n // 2)) for n in range(3)}
