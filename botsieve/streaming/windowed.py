@@ -74,7 +74,7 @@ def start_windowed_detector(
         blocked = sink.block(detections, step.batch_id, FULLEST_WINDOW, F.lit(now is None))
         sink.report(step.batch_id, seen.read, seen.rejected, seen.late, blocked)
 
-    rows = decode_for_detection(records, unit) if "payload" in records.columns else records
+    rows = records if "ts" in records.columns else decode_for_detection(records, unit)
     return _start(rows, block, checkpoint, now, timing, trigger)
 
 
