@@ -59,7 +59,7 @@ def start_windowed_detector(
     """Block an address whenever a batch adds to a window that flags it; quarantine invalid records.
 
     Args:
-        records: a stream of raw topic records or, without a ``payload``, of complete events.
+        records: a stream of raw topic records or, if it has ``ts``, of complete events.
         now: the clock that tells future-dated events and dates the blocks. If None, it is the wall
             clock, and a block's lifetime starts when it is written, however long its batch took.
     """
