@@ -39,12 +39,14 @@ def start_clawback(
     waiting = SnapshotTable(events.sparkSession, f"{checkpoint}/waiting", _WAITING_SCHEMA)
 
     def void(batch: DataFrame, batch_id: int) -> None:
-        rows = waiting.read(before=batch_id).unionByName(batch)
+        copies = waiting.read(before=batch_id).unionByName(batch).groupBy(*_CLICK, "blocked_at")
+        # The join reads its input several times, and Spark fails to plan a union that holds a
+        # batch of merged streams twice.
+        rows = materialize(copies.agg(F.bool_or("settled").alias("settled")), "clawback")
         clocks = latest_times(rows, "arrival_ts", "blocked_at")
         blocks = rows.where(F.col("blocked_at").isNotNull()).select("ip", "blocked_at")
-        clicks = rows.where(F.col("blocked_at").isNull()).groupBy(_CLICK)
         matched = as_of_join(
-            clicks.agg(F.bool_or("settled").alias("settled")),
+            rows.where(F.col("blocked_at").isNull()).drop("blocked_at"),
             blocks.withColumn("voided_at", F.col("blocked_at")),
             "ip",
             left_time="arrival_ts",

@@ -12,11 +12,12 @@ from botsieve.operators import enforcement, joins
 from botsieve.operators.asof import as_of_join, with_latest_mark
 from botsieve.operators.median import exact_median
 from botsieve.operators.numbering import number_rows
+from botsieve.plans import blocklist, blocklist_sql
 from botsieve.session import default_settings
 from botsieve.streaming.gate import gate_totals
 from tests.support import brute_force
 from tests.support.events import event, events_frame
-from tests.support.rows import SECOND, assert_same_rows, from_spark, to_spark, tuples
+from tests.support.rows import SECOND, assert_same_rows, from_spark, from_sql, to_spark, tuples
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -89,6 +90,14 @@ def test_as_of_join_finds_the_nearest_row_in_reach(spark, either_join, direction
     assert tuples(joined, "number", "found") == expected
 
 
+def test_clicks_are_voided_when_the_matches_are_too_many_to_broadcast(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    voided = blocklist.click_clawback_stream(spark, awkward_dir)
+    assert_same_rows(from_spark(voided), from_sql(awkward_dir, blocklist_sql.CLICK_CLAWBACK_STREAM))
+
+
 def test_enforcement_is_exact_when_most_events_are_held_back(spark, either_join, monkeypatch):
     monkeypatch.setattr(enforcement, "_EVENTS_PER_STRETCH", 45)
     chance = random.Random(4)
