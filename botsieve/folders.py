@@ -7,6 +7,12 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The length of a file, named as ``DataFrame.inputFiles`` names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 

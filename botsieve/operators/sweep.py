@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.integers import floor_div
+from botsieve.operators.partitions import spread_by
 
 
 @dataclass(frozen=True, eq=False)
@@ -111,8 +112,7 @@ def _all_changes(
             takeovers[f"_{name}"] = F.greatest(enters, F.max(leaves).over(earlier))
         changes += _row_changes(layer, F.col(enters), F.col(leaves), totals)
     return (
-        blocks.withColumns(clipped)
-        .repartition("_group")
+        spread_by(blocks.withColumns(clipped), "_group")
         .withColumns(takeovers)
         .select(*group, F.inline(F.array(*changes)))
         .where(F.col("_tick").isNotNull())
