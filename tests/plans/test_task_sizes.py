@@ -39,3 +39,9 @@ def test_both_sweeps_for_swarms_follow_the_input(spark, awkward_dir, tasks):
     swarms = rules.subnet_swarms(spark, awkward_dir)
     assert fixed_partition_counts(swarms) == [tasks, tasks]
     assert_same_rows(from_spark(swarms), from_sql(awkward_dir, rules_sql.SUBNET_SWARMS))
+
+
+def test_the_sweep_for_disagreements_follows_the_input(spark, awkward_dir, tasks):
+    verdicts = rules.detector_disagreement(spark, awkward_dir)
+    assert fixed_partition_counts(verdicts) == [tasks]
+    assert_same_rows(from_spark(verdicts), from_sql(awkward_dir, rules_sql.DETECTOR_DISAGREEMENT))
