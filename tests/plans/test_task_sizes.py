@@ -5,8 +5,9 @@ import re
 
 import pytest
 
+from botsieve.jobs import corrections
 from botsieve.operators import partitions
-from botsieve.plans import rules, rules_sql
+from botsieve.plans import detection, detection_sql, rules, rules_sql
 from botsieve.sources.tables import table_path
 from tests.plans.test_plan_shapes import plan_of
 from tests.support.rows import assert_same_rows, from_spark, from_sql
@@ -45,3 +46,13 @@ def test_the_sweep_for_disagreements_follows_the_input(spark, awkward_dir, tasks
     verdicts = rules.detector_disagreement(spark, awkward_dir)
     assert fixed_partition_counts(verdicts) == [tasks]
     assert_same_rows(from_spark(verdicts), from_sql(awkward_dir, rules_sql.DETECTOR_DISAGREEMENT))
+
+
+def test_the_sweep_for_corrections_follows_the_input(spark, awkward_dir, tasks, monkeypatch):
+    stored, store = [], corrections.materialize
+    monkeypatch.setattr(
+        corrections, "materialize", lambda rows, name: stored.append(rows) or store(rows, name)
+    )
+    found = detection.late_data_corrections(spark, awkward_dir)
+    assert fixed_partition_counts(stored[0]) == [tasks]
+    assert_same_rows(from_spark(found), from_sql(awkward_dir, detection_sql.LATE_DATA_CORRECTIONS))
