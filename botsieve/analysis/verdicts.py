@@ -15,6 +15,7 @@ from botsieve.functions.rules import Figures, event_counts, is_click, is_view, w
 from botsieve.operators.events import EVENT_FIELDS, is_future
 from botsieve.operators.joins import look_up
 from botsieve.operators.numbering import number_rows
+from botsieve.operators.partitions import spread_by
 from botsieve.operators.profiles import (
     WINDOWS_PER_BLOCK,
     count_cells,
@@ -31,6 +32,9 @@ from botsieve.operators.sweep import span_length, sweep
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
 from botsieve.workspace import materialize
 
+# An address's window of events is thinned out in this many parts, so that tasks share a flood.
+_PARTS_PER_STRETCH = 128
+
 
 def rule_combinations(
     events: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, timing: Timing = DEFAULT_TIMING
@@ -118,8 +122,11 @@ def first_breaches(
     cells = count_cells(events, {"first_tick": F.unix_micros("ts") * 2 + 1})
     if thresholds.max_requests is not None:
         # With this many cells before it in one window, a cell comes after the first breach.
-        in_stretch = Window.partitionBy("ip", floor_div(first_tick, window)).orderBy(first_tick)
-        ranked = cells.withColumn("place", F.rank().over(in_stretch))
+        stretch = floor_div(first_tick, window)
+        part = F.xxhash64("ip", stretch, F.pmod(F.xxhash64(first_tick), F.lit(_PARTS_PER_STRETCH)))
+        in_part = Window.partitionBy("part", "ip", stretch).orderBy(first_tick)
+        parts = spread_by(cells.withColumn("part", part), "part")
+        ranked = parts.withColumn("place", F.rank().over(in_part))
         cells = ranked.where(F.col("place") <= thresholds.max_requests + 1)
     cells = cells.withColumn("last_tick", first_tick + (window - 2))
     figures = Figures.trailing()

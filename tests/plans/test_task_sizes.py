@@ -5,12 +5,13 @@ import re
 
 import pytest
 
+from botsieve.analysis.verdicts import first_breaches
 from botsieve.jobs import corrections
 from botsieve.operators import partitions
 from botsieve.plans import detection, detection_sql, rules, rules_sql
 from botsieve.sources.tables import table_path
 from tests.plans.test_plan_shapes import plan_of
-from tests.support.rows import assert_same_rows, from_spark, from_sql
+from tests.support.rows import assert_same_rows, from_spark, from_sql, tuples
 
 
 @pytest.fixture
@@ -56,3 +57,16 @@ def test_the_sweep_for_corrections_follows_the_input(spark, awkward_dir, tasks,
     found = detection.late_data_corrections(spark, awkward_dir)
     assert fixed_partition_counts(stored[0]) == [tasks]
     assert_same_rows(from_spark(found), from_sql(awkward_dir, detection_sql.LATE_DATA_CORRECTIONS))
+
+
+def test_the_ranking_and_the_sweep_for_first_breaches_follow_the_input(spark, awkward_dir, tasks):
+    breaches = rules.first_rule_breach(spark, awkward_dir)
+    assert fixed_partition_counts(breaches) == [tasks, tasks]
+    assert_same_rows(from_spark(breaches), from_sql(awkward_dir, rules_sql.FIRST_RULE_BREACH))
+
+
+def test_the_first_breach_of_a_flood_survives_ranking_in_parts(spark):
+    flood = spark.range(20_000).selectExpr(
+        "'flood' ip", "timestamp_millis(id) ts", "1 category_id", "'view' event_type"
+    )
+    assert tuples(first_breaches(flood), "breach_ts", "request_count") == [(20_000, 21)]
