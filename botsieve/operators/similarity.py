@@ -8,7 +8,8 @@ Listing every two items of a set would be quadratic too. But items are hashed in
 than the owners must share, so by the pigeonhole principle two shared items fall into one class
 (Wang et al., "Local Similarity Search for Unstructured Text", 2016). The number of classes is a
 power of two that grows with the larger set, which leaves about ten items in a class and makes the
-*signatures* linear in the holdings. What overlap is to spare goes to prefix filtering: each owner
+*signatures* linear in the holdings. A larger partner's classes only split an owner's own, so its
+own signatures serve all partners. What overlap is to spare goes to prefix filtering: each owner
 leaves out that many of its most popular items. An owner takes no part in a role for which too few
 of its items are held by anyone else. No step can lose a match, and every candidate is verified by
 counting.
@@ -20,9 +21,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.integers import ceil_div, int_div
+from botsieve.functions.integers import ceil_div, int_div, single_bit
 from botsieve.operators.graphs import connected_components
-from botsieve.operators.joins import look_up
+from botsieve.operators.joins import broadcast_if_small, look_up
 from botsieve.workspace import materialize
 
 # An item or a signature with more holders than this is crowded and gets special care.
@@ -31,6 +32,9 @@ _CROWD = 64
 _MOST_LEFT_OUT = 500
 # The holders of one signature are matched in tiles of this size, so that many tasks share the work.
 _TILE = 1_000
+# Sets of up to this many items travel as one row, to cells in which about this many sets live.
+_MOST_LISTED = 5_000
+_CELL = 256
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,7 @@ def similar_pairs(holdings: DataFrame, likeness: Likeness) -> DataFrame:
     ``holdings`` has distinct rows of ``owner`` and ``item`` and should be cheap to read again.
     """
     shared = _shared_holdings(holdings, likeness)
-    return _verify(_candidates(_signatures(shared, likeness)), shared, likeness)
+    return _matches(_signatures(shared, likeness), shared, likeness)
 
 
 def similar_groups(holdings: DataFrame, likeness: Likeness) -> DataFrame:
@@ -110,21 +114,29 @@ def _shared_holdings(holdings: DataFrame, likeness: Likeness) -> DataFrame:
 def _signatures(shared: DataFrame, likeness: Likeness) -> DataFrame:
     """Each signature that several owners hold, and whether they do as the larger or smaller set."""
     first, second = F.col("first"), F.col("second")
-    items = F.sort_array(F.collect_list(F.struct("code", "as_larger", "as_smaller")))
-    signed = (
+    items = F.sort_array(F.collect_list(F.struct("code", "place")))
+    classes = (
         _classed_items(shared, likeness)
-        .groupBy("owner_class")
+        .groupBy("owner", "size", "sharable", "class_no")
         .agg(items.alias("items"))
-        .select("owner_class.*", "items", F.posexplode("items").alias("earlier", "second"))
+        .where(F.size("items") > 1)
+    )
+    # Two items stay together for as many doublings of the classes as their codes share low bits.
+    differing = first["code"].bitwiseXOR(second["code"]).bitwiseOR(F.col("most_classes"))
+    together_in = differing.bitwiseAND(-differing)
+    signed = (
+        materialize(classes.drop("class_no"), "classes")
+        .withColumns(_class_counts(likeness))
+        .select("*", F.posexplode("items").alias("earlier", "second"))
         .withColumn("first", F.explode(F.slice("items", 1, F.col("earlier"))))
         .select(
-            F.xxhash64("classes", first["code"], second["code"]).alias("signature"),
+            F.xxhash64(first["code"], second["code"]).alias("signature"),
             "owner",
             "size",
-            *((first[role] & second[role]).alias(role) for role in ("as_larger", "as_smaller")),
+            *_roles(F.least(first["place"], second["place"]), together_in, likeness),
         )
+        .where(F.col("as_larger") | F.col("as_smaller"))
     )
-    signed = materialize(signed, "signatures")
     holders = signed.groupBy("signature").agg(
         F.count("*").alias("holders"),
         (F.bool_or("as_larger") & F.bool_or("as_smaller")).alias("pairs_up"),
@@ -133,39 +145,87 @@ def _signatures(shared: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(look_up(signed, useful, ["signature"], busyness="holders"), "signatures")
 
 
-def _classed_items(shared: DataFrame, likeness: Likeness) -> DataFrame:
-    """Put each item into its class, once for each number of classes that a partner may need."""
+def _class_counts(likeness: Likeness) -> dict[str, Column]:
+    """The number of a set's own ``classes``, and the ``most_classes`` that a partner may have."""
+
+    def classes(larger_size: Column) -> Column:
+        return single_bit(F.length(F.bin(likeness.needed_as_larger(larger_size) - 2)) - 1)
+
+    size = F.col("size")
+    return {"classes": classes(size), "most_classes": classes(likeness.largest_partner(size))}
+
+
+def _roles(place: Column, partner_classes: Column, likeness: Likeness) -> list[Column]:
+    """Whether an owner keeps the item at ``place`` by popularity as the larger and smaller set."""
 
-    def class_bits(larger_size: Column) -> Column:
-        return F.length(F.bin(likeness.needed_as_larger(larger_size) - 2)) - 1
+    def is_kept(needed: Column, classes: Column) -> Column:
+        to_spare = F.greatest(needed - classes - 1, F.lit(1))
+        return (place.isNull() | (place > to_spare)) & (F.col("sharable") >= needed)
 
-    def is_kept(needed: Column) -> Column:
-        to_spare = F.greatest(needed - F.col("classes") - 1, F.lit(1))
-        is_rare_enough = F.col("place").isNull() | (F.col("place") > to_spare)
-        return is_rare_enough & (F.col("sharable") >= needed)
+    size = F.col("size")
+    return [
+        is_kept(likeness.needed_as_larger(size), F.col("classes")).alias("as_larger"),
+        is_kept(likeness.needed_as_smaller(size), partner_classes).alias("as_smaller"),
+    ]
 
+
+def _classed_items(shared: DataFrame, likeness: Likeness) -> DataFrame:
+    """Put each item that is kept in some role into one of its owner's own classes."""
     by_popularity = Window.partitionBy("owner").orderBy(F.desc("holders"), "item")
     most_popular = (
         shared.where(F.col("holders") > _CROWD)
         .select("owner", "item", F.row_number().over(by_popularity).alias("place"))
         .where(F.col("place") <= _MOST_LEFT_OUT)
     )
-    size, code = F.col("size"), F.xxhash64("item")
-    all_bits = F.sequence(class_bits(size), class_bits(likeness.largest_partner(size)))
-    own_class = F.pmod(code, F.col("classes")).alias("class_no")
-    as_larger = (F.col("above_own") == 0) & is_kept(likeness.needed_as_larger(size))
+    most_popular = broadcast_if_small(materialize(most_popular, "popular"))
+    code = F.xxhash64("item")
     return (
         shared.join(most_popular, ["owner", "item"], "left")
-        .select("*", F.posexplode(all_bits).alias("above_own", "bits"))
-        .withColumn("classes", F.pow(2, "bits").cast("bigint"))
-        .select(
-            F.struct("owner", "size", "classes", own_class).alias("owner_class"),
-            code.alias("code"),
-            as_larger.alias("as_larger"),
-            is_kept(likeness.needed_as_smaller(size)).alias("as_smaller"),
-        )
+        .withColumns(_class_counts(likeness))
+        .select("*", *_roles(F.col("place"), F.col("most_classes"), likeness))
         .where(F.col("as_larger") | F.col("as_smaller"))
+        .withColumns({"code": code, "class_no": F.pmod(code, F.col("classes"))})
+    )
+
+
+def _matches(signatures: DataFrame, shared: DataFrame, likeness: Likeness) -> DataFrame:
+    """Alike owners, each pair once: at least all that hold one signature in opposite roles."""
+    is_long = _may_match_unlisted(likeness)
+    long = _verify(_candidates(signatures.where(is_long)), shared.where(is_long), likeness)
+    listed = signatures.where(F.col("size") <= _MOST_LISTED)
+    return _match_in_cells(listed, shared, likeness).unionByName(long)
+
+
+def _may_match_unlisted(likeness: Likeness) -> Column:
+    return likeness.largest_partner(F.col("size")) > _MOST_LISTED
+
+
+def _match_in_cells(signatures: DataFrame, shared: DataFrame, likeness: Likeness) -> DataFrame:
+    """The matches whose smaller set is short, found without shuffling a single pair.
+
+    A short set lives in one cell, that of its most widely held signature, so a ring fills only a
+    few cells. A larger set travels once to each cell in which someone has one of its signatures.
+    """
+    lives_in_cell = F.col("as_smaller") & ~_may_match_unlisted(likeness)
+    home = F.max(F.when(lives_in_cell, F.struct("holders", "signature")))
+    part = F.pmod(F.xxhash64("owner"), ceil_div(home["holders"], _CELL))
+    cell = F.when(home.isNotNull(), F.xxhash64(home["signature"], part)).alias("cell")
+    homes = broadcast_if_small(materialize(signatures.groupBy("owner").agg(cell), "cells"))
+    sets = shared.join(homes, "owner").groupBy("cell", "owner", "size")
+    sets = materialize(sets.agg(F.collect_list("item").alias("items")), "sets")
+
+    wanted = signatures.where(lives_in_cell).join(homes, "owner").select("signature", "cell")
+    wanted = materialize(wanted.distinct(), "cells")
+    visits = look_up(signatures.where("as_larger"), wanted, ["signature"]).select("cell", "owner")
+    # The sets of a ring compress so well that their files look small enough to broadcast.
+    guests = visits.distinct().join(sets.drop("cell").hint("merge"), "owner").select(*sets.columns)
+    small, large = (
+        rows.toDF("cell", side, f"{side}_size", f"{side}_items")
+        for rows, side in ((sets, "small"), (guests, "large"))
     )
+    in_both = F.size(F.array_intersect("small_items", "large_items")).cast("bigint")
+    met = large.join(small.hint("merge"), "cell").where(_sizes_fit(likeness))
+    return _alike(met.withColumn("shared", in_both), likeness)
 
 
 def _sides(signatures: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
@@ -231,18 +291,29 @@ def _candidates_across(signatures: DataFrame, components: DataFrame) -> DataFram
 
 def _verify(candidates: DataFrame, shared: DataFrame, likeness: Likeness) -> DataFrame:
     """Count what each candidate pair shares by looking the smaller set's items up in the larger."""
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    in_order = (small_size < large_size) | (
-        (small_size == large_size) & (F.col("small") < F.col("large"))
-    )
-    union_size = small_size + large_size - F.col("shared")
-    return (
-        candidates.where(in_order & (large_size <= likeness.largest_partner(small_size)))
+    counted = (
+        candidates.where(_sizes_fit(likeness))
         .distinct()
         .join(shared.select(F.col("owner").alias("small"), "item"), "small")
         .join(shared.select(F.col("owner").alias("large"), "item"), ["large", "item"], "left_semi")
         .groupBy("small", "small_size", "large", "large_size")
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= likeness.least_shared(union_size, likeness.min_similarity))
-        .select("small", "large", "shared", (F.col("shared") / union_size).alias("similarity"))
     )
+    return _alike(counted, likeness)
+
+
+def _sizes_fit(likeness: Likeness) -> Column:
+    """Whether ``small`` comes before ``large``, and their sizes allow a match."""
+    small_size, large_size = F.col("small_size"), F.col("large_size")
+    in_order = (small_size < large_size) | (
+        (small_size == large_size) & (F.col("small") < F.col("large"))
+    )
+    return in_order & (large_size <= likeness.largest_partner(small_size))
+
+
+def _alike(counted: DataFrame, likeness: Likeness) -> DataFrame:
+    """Keep the pairs whose ``shared`` items are enough."""
+    shared = F.col("shared")
+    union_size = F.col("small_size") + F.col("large_size") - shared
+    alike = counted.where(shared >= likeness.least_shared(union_size, likeness.min_similarity))
+    return alike.select("small", "large", "shared", (shared / union_size).alias("similarity"))

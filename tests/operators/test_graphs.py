@@ -8,6 +8,7 @@ from botsieve.operators import graphs, joins, similarity
 from botsieve.operators.graphs import bipartite_core, connected_components, propagate_priors
 from botsieve.operators.similarity import Likeness, similar_groups, similar_pairs
 from tests.support.rows import to_spark, tuples
+from tests.support.shuffles import with_shuffled_rows
 
 
 def least_connected(pairs):
@@ -56,6 +57,27 @@ def test_similar_sets_match_comparing_all_pairs(spark, monkeypatch, likeness, cr
     ) == least_connected(expected)
 
 
+def test_short_and_long_sets_are_matched_once_each(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_MOST_LISTED", 100)
+    monkeypatch.setattr(similarity, "_CELL", 2)
+    sets = random_sets(random.Random(7))
+    expected = [
+        (a, b, len(sets[a] & sets[b]))
+        for a, b in combinations(sets, 2)
+        if len(sets[a] & sets[b]) >= max(3, Fraction(len(sets[a] | sets[b]), 5))
+    ]
+    pairs = similar_pairs(holdings_frame(spark, sets), Likeness())
+    found = tuples(pairs, "small", "large", "shared")
+    assert sorted((min(a, b), max(a, b), shared) for a, b, shared in found) == expected
+
+
+def test_a_ring_shuffles_fewer_rows_than_it_has_pairs(spark):
+    ring = spark.range(600 * 5).selectExpr("id div 5 AS owner", "id % 5 AS item")
+    pairs, shuffled = with_shuffled_rows(spark, lambda: similar_pairs(ring, Likeness()).count())
+    assert pairs == 600 * 599 // 2
+    assert shuffled < pairs / 2
+
+
 def test_items_that_everyone_holds_yield_no_signatures(spark):
     sets = {owner: {-1, -2, owner // 2} for owner in range(2000)}
     shared = similarity._shared_holdings(holdings_frame(spark, sets), Likeness())
