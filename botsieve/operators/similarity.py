@@ -79,15 +79,16 @@ def similar_groups(holdings: DataFrame, likeness: Likeness) -> DataFrame:
     """
     shared = _shared_holdings(holdings, likeness)
     signatures = _signatures(shared, likeness)
+    links = _matches(signatures.where(F.col("holders") <= _CROWD), shared, likeness)
     crowded = signatures.where(F.col("holders") > _CROWD)
     if crowded.isEmpty():
-        links = _verify(_candidates(signatures), shared, likeness)
         return connected_components(links, "small", "large")
 
-    sparse = signatures.where(F.col("holders") <= _CROWD)
-    first_try = _candidates(sparse).unionByName(_pivot_candidates(crowded))
-    components = connected_components(_verify(first_try, shared, likeness), "small", "large")
-    bridges = _verify(_candidates_across(crowded, components), shared, likeness)
+    members = materialize(crowded.select("owner").distinct(), "crowds")
+    of_crowds = materialize(look_up(shared, members, ["owner"], "left_semi"), "holdings")
+    first_try = links.unionByName(_verify(_pivot_candidates(crowded), of_crowds, likeness))
+    components = connected_components(first_try, "small", "large")
+    bridges = _verify(_candidates_across(crowded, components), of_crowds, likeness)
     links = components.union(bridges.select("small", "large"))
     return connected_components(links, "node", "component")
 

@@ -7,6 +7,7 @@ import pytest
 from botsieve.operators import graphs, joins, similarity
 from botsieve.operators.graphs import bipartite_core, connected_components, propagate_priors
 from botsieve.operators.similarity import Likeness, similar_groups, similar_pairs
+from botsieve.session import default_settings
 from tests.support.rows import to_spark, tuples
 from tests.support.shuffles import with_shuffled_rows
 
@@ -78,6 +79,16 @@ def test_a_ring_shuffles_fewer_rows_than_it_has_pairs(spark):
     assert shuffled < pairs / 2
 
 
+def test_grouping_small_rings_shuffles_few_rows_per_link(spark):
+    rings = spark.range(600 * 10).selectExpr("id div 10 AS owner", "id div 600 * 10 + id % 10 item")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        groups, shuffled = with_shuffled_rows(
+            spark, lambda: tuples(similar_groups(rings, Likeness()), "node", "component")
+        )
+    assert groups == [(owner, owner - owner % 60) for owner in range(600)]
+    assert shuffled < 8 * (600 * 59 // 2)
+
+
 def test_items_that_everyone_holds_yield_no_signatures(spark):
     sets = {owner: {-1, -2, owner // 2} for owner in range(2000)}
     shared = similarity._shared_holdings(holdings_frame(spark, sets), Likeness())
