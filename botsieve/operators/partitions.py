@@ -1,13 +1,17 @@
 """Shuffles whose number of tasks follows the size of the input."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from botsieve.folders import file_bytes
 
 # About 150,000 events in Parquet.
 _INPUT_BYTES_PER_TASK = 2 * 2**20
+# An aggregation holds each of its rows once at most, so its tasks can take more.
+_AGGREGATED_BYTES_PER_TASK = 4 * 2**20
 _MAX_TASKS = 20_000
 _FILES_MEASURED = 200
 
@@ -19,11 +23,36 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
     of those. Here the tasks grow in number with the files behind ``rows`` instead of in size. An
     input that is small, or does not come from files, is left to the session's settings.
     """
+    tasks = _task_count(rows, _INPUT_BYTES_PER_TASK)
+    return rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
+
+
+def aggregate_by(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], merges: Sequence[Column]
+) -> DataFrame:
+    """Aggregate by ``keys`` where there may be nearly as many groups as rows.
+
+    A plain ``groupBy`` holds all groups in the session's shuffle partitions, however few those are.
+    Here the tasks follow the input as in :func:`spread_by`. A group is first aggregated apart for
+    each split of the input, so that a flood of equal rows never meets in one task; ``merges`` then
+    combine those partial ``aggregates`` under the same names.
+    """
+    tasks = _task_count(rows, _AGGREGATED_BYTES_PER_TASK)
+    if tasks is None:
+        return rows.groupBy(*keys).agg(*aggregates)
+    part = ["_split", *keys]
+    parts = rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, *part)
+    partial = parts.groupBy(*part).agg(*aggregates)
+    return partial.repartition(tasks, *keys).groupBy(*keys).agg(*merges)
+
+
+def _task_count(rows: DataFrame, bytes_per_task: float) -> int | None:
+    """How many tasks the files behind ``rows`` call for; None if one per core is enough."""
     spark = rows.sparkSession
-    tasks = min(math.ceil(_input_bytes(rows) / _INPUT_BYTES_PER_TASK), _MAX_TASKS)
+    tasks = min(math.ceil(_input_bytes(rows) / bytes_per_task), _MAX_TASKS)
     if tasks <= spark.sparkContext.defaultParallelism:
-        return rows.repartition(key)
-    return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
+        return None
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _input_bytes(rows: DataFrame) -> float:

@@ -1,8 +1,8 @@
 """Address profiles: requests, distinct categories, clicks and views.
 
 Sliding profiles are built in two steps. Events are first counted into *cells*, one per address,
-category and range of ticks that sees them. That is an ordinary aggregation with a map-side combine,
-so an address has a bounded number of cells per category and tick whatever it sends. The cells are
+category and range of ticks that sees them. Each split of the input is counted before they merge,
+and an address has a bounded number of cells per category and tick whatever it sends. The cells are
 then swept into *spans* of equal profiles (see :mod:`botsieve.operators.sweep`).
 
 A tick is numbered by the slides since the epoch; a window goes by the tick at which it ends.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import ceil_step, floor_step, plus_seconds, step_time
 from botsieve.functions.rules import Figures, event_counts
+from botsieve.operators.partitions import aggregate_by
 from botsieve.operators.sweep import Layer, each_tick, sweep
 from botsieve.settings import DEFAULT_TIMING, Timing
 
@@ -54,7 +55,8 @@ def trailing_ticks(
 
 def count_cells(events: DataFrame, ticks: dict[str, Column]) -> DataFrame:
     """Count events by address, category and the given tick columns."""
-    return events.withColumns(ticks).groupBy("ip", "category_id", *ticks).agg(*event_counts())
+    cell = ["ip", "category_id", *ticks]
+    return aggregate_by(events.withColumns(ticks), cell, event_counts(), summed_counts())
 
 
 def profile_layer(prefix: str = "", **more_sums: Column) -> Layer:

@@ -4,11 +4,13 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from botsieve.analysis.verdicts import first_breaches
 from botsieve.jobs import corrections
 from botsieve.operators import partitions
 from botsieve.plans import detection, detection_sql, rules, rules_sql
+from botsieve.session import default_settings
 from botsieve.sources.tables import table_path
 from tests.plans.test_plan_shapes import plan_of
 from tests.support.rows import assert_same_rows, from_spark, from_sql, tuples
@@ -23,6 +25,15 @@ def tasks(spark, awkward_dir, monkeypatch):
     return count
 
 
+@pytest.fixture
+def counting_tasks(spark, awkward_dir, monkeypatch):
+    """The same for the counting of cells, with another number of tasks."""
+    count = spark.sparkContext.defaultParallelism + 4
+    size = os.path.getsize(table_path(awkward_dir, "ad_events"))
+    monkeypatch.setattr(partitions, "_AGGREGATED_BYTES_PER_TASK", size / (count - 0.5))
+    return count
+
+
 def fixed_partition_counts(frame):
     return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(frame))]
 
@@ -70,3 +81,31 @@ def test_the_first_breach_of_a_flood_survives_ranking_in_parts(spark):
         "'flood' ip", "timestamp_millis(id) ts", "1 category_id", "'view' event_type"
     )
     assert tuples(first_breaches(flood), "breach_ts", "request_count") == [(20_000, 21)]
+
+
+def test_the_counting_for_disagreements_follows_the_input(
+    spark, awkward_dir, tasks, counting_tasks
+):
+    verdicts = rules.detector_disagreement(spark, awkward_dir)
+    assert fixed_partition_counts(verdicts) == [tasks, counting_tasks, counting_tasks]
+    assert not re.search("ENSURE_REQUIREMENTS|event_id", plan_of(verdicts))
+    assert_same_rows(from_spark(verdicts), from_sql(awkward_dir, rules_sql.DETECTOR_DISAGREEMENT))
+
+
+@pytest.mark.parametrize("name", ["subnet_swarms", "window_length_sweep", "first_rule_breach"])
+def test_other_reports_count_their_cells_alike(spark, awkward_dir, counting_tasks, name):
+    report = getattr(rules, name)(spark, awkward_dir)
+    assert set(fixed_partition_counts(report)) == {counting_tasks}
+    assert_same_rows(from_spark(report), from_sql(awkward_dir, getattr(rules_sql, name.upper())))
+
+
+def test_a_flood_of_equal_rows_is_counted_in_several_tasks(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "flood")
+    spark.range(8_000, numPartitions=8).selectExpr("'flood' ip").write.parquet(folder)
+    monkeypatch.setattr(partitions, "_task_count", lambda rows, bytes_per_task: 16)
+    size = F.count("*").alias("size")
+    merges = [F.sum("size").alias("size"), F.max("size").alias("largest_part")]
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        counted = partitions.aggregate_by(spark.read.parquet(folder), ["ip"], [size], merges)
+        assert re.search(r"hashpartitioning\(_split#\d+, ip#\d+, 16\)", plan_of(counted))
+        assert tuples(counted, "size", "largest_part") == [(8_000, 1_000)]
