@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.epoch import floor_step
 from botsieve.functions.rules import Figures
 from botsieve.operators.detectors import flagged_spans
+from botsieve.operators.partitions import spread_alike
 from botsieve.operators.profiles import (
     count_cells,
     each_window,
@@ -56,9 +57,9 @@ def judge_twice(
 
 def apply_corrections(table: SnapshotTable, corrections: DataFrame) -> None:
     """Insert, update and delete stored detections. Applying the corrections twice is harmless."""
-    stored = table.read()
+    key = ["window_end", "ip"]
+    stored, corrected = spread_alike(table.read(), corrections.select(*key), key)
     # Spark cannot estimate the size of rows expanded from spans, so it must not broadcast them.
-    corrected = corrections.hint("merge")
-    untouched = stored.join(corrected, ["window_end", "ip"], "left_anti").select(*stored.columns)
+    untouched = stored.join(corrected.hint("merge"), key, "left_anti").select(*stored.columns)
     replacements = corrections.where(F.col("correction") != "withdrawn").select(*stored.columns)
     table.replace(untouched.unionByName(replacements))

@@ -27,6 +27,19 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
 
 
+def spread_alike(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Partition two tables for a sorted join on ``keys``, in tasks that follow the files of both.
+
+    Small tables are returned as they are. No key may hold a large share of the rows.
+    """
+    tasks = _task_count(left.select(*keys).union(right.select(*keys)), _INPUT_BYTES_PER_TASK)
+    if tasks is None:
+        return left, right
+    return left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+
+
 def aggregate_by(
     rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], merges: Sequence[Column]
 ) -> DataFrame:
