Shuffle the cells of window_length_sweep once for all lengths

Symptom: window_length_sweep wrote 640 MB and read 871 MB of shuffle for 0.04 GB of events.
Evidence: Each of the five window lengths shuffled all counted cells again, 521 MB in all, with a hash and clipped ticks that follow from the other columns.
Fix: All lengths use the blocks of the longest window, and a sweep derives its hash and tick ranges after the shuffle, so Spark writes one narrower exchange and reuses it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1153 -> 1136 s, shuffle 6.76 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 160 -> 160 MB; at 6 GB of input CPU 6244 -> 4818 s, shuffle 41.09 -> 12.44 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1194 -> 1072 s, shuffle 6.24 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 160 -> 160 MB.

@@ -16,11 +16,12 @@ from botsieve.operators.joins import for_each_option, look_up
 from botsieve.operators.profiles import (
     count_cells,
     peak_figures,
+    profile_layer,
     profile_spans,
     windowed_spans,
     windowed_ticks,
 )
-from botsieve.operators.sweep import span_length
+from botsieve.operators.sweep import Layer, span_length
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
 from botsieve.workspace import materialize
 
@@ -102,11 +103,16 @@ def compare_window_lengths(
     """Detections under each window length, and the addresses gained and lost against ``timing``."""
     cells = count_cells(events, {"first_tick": windowed_ticks(timing)["first_tick"]})
     tried = sorted({*lengths_s, timing.window_s})
+    longest = replace(timing, window_s=tried[-1])
 
-    def flagged_at(length_s: int) -> DataFrame:
+    def layer_of(length_s: int) -> Layer:
         trial = replace(timing, window_s=length_s)
-        stretched = cells.withColumn("last_tick", F.col("first_tick") + (trial.window_ticks - 1))
-        spans = profile_spans(stretched, trial).where(Figures.windowed().flagged(thresholds))
+        return replace(profile_layer(), last_tick=F.col("first_tick") + (trial.window_ticks - 1))
+
+    def flagged_at(length_s: int) -> DataFrame:
+        # The blocks of the longest window hold all that a shorter one needs, so one shuffle serves.
+        spans = profile_spans(cells, longest, layer_of(length_s), reach=layer_of(longest.window_s))
+        spans = spans.where(Figures.windowed().flagged(thresholds))
         return spans.select("ip", F.lit(length_s).alias("length"), span_length().alias("windows"))
 
     def outcome(length_s: int) -> dict[str, Column]:

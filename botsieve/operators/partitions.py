@@ -16,7 +16,7 @@ _MAX_TASKS = 20_000
 _FILES_MEASURED = 200
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
+def spread_by(rows: DataFrame, key: Column | str) -> DataFrame:
     """Partition by ``key`` for a step that multiplies its rows and then sorts them.
 
     Adaptive execution sizes tasks by the compressed bytes they fetch, and cannot see what becomes

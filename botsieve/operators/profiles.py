@@ -73,11 +73,13 @@ def block_ticks(timing: Timing) -> int:
     return WINDOWS_PER_BLOCK * timing.window_ticks
 
 
-def profile_spans(cells: DataFrame, timing: Timing, *layers: Layer) -> DataFrame:
+def profile_spans(
+    cells: DataFrame, timing: Timing, *layers: Layer, reach: Layer | None = None
+) -> DataFrame:
     """Sweep cells into spans of equal profiles per address; by default, of one plain profile."""
     salts = int(cells.sparkSession.conf.get(CATEGORY_SALTS_SETTING, "1"))
     salt = F.pmod(F.hash("category_id"), F.lit(salts)) if salts > 1 else None
-    return sweep(cells, ["ip"], layers or [profile_layer()], block_ticks(timing), salt)
+    return sweep(cells, ["ip"], layers or [profile_layer()], block_ticks(timing), salt, reach)
 
 
 def windowed_spans(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFrame:

@@ -42,6 +42,7 @@ def sweep(
     layers: Sequence[Layer],
     block_ticks: int,
     salt: Column | None = None,
+    reach: Layer | None = None,
 ) -> DataFrame:
     """Return ``keys``, ``first_tick``, ``last_tick`` and every layer's totals, one row per span.
 
@@ -49,14 +50,19 @@ def sweep(
     ``block_ticks``. One task sorts one key's block, so aggregate ``rows`` first. If that can still
     leave too many, ``salt`` splits them further for the price of another shuffle; rows that share
     a distinct value must share their salt.
+
+    ``reach`` is a layer whose range holds those of ``layers``, and which then decides in their
+    place to which blocks a row is sent. Sweeps that read the same columns and have the same
+    ``reach`` and blocks share one shuffle within a query.
     """
     totals = [name for layer in layers for name in (*layer.sums, *layer.distinct)]
     # The hash leads so that most sort comparisons end at the eight-byte prefix.
     group, group_hash = ["_group", *keys, "_block"], F.xxhash64(*keys, "_block")
-    blocks = rows.withColumn("_block", F.explode(_blocks_touched(layers, block_ticks))).withColumn(
-        "_group", group_hash if salt is None else F.xxhash64(group_hash, salt)
-    )
-    changes = _all_changes(blocks, group, layers, totals, block_ticks)
+    part = group_hash if salt is None else F.xxhash64(group_hash, salt)
+    touched = _blocks_touched([reach] if reach else layers, block_ticks)
+    # Whatever follows from a row and its block is added after the shuffle, so it does not travel.
+    blocks = spread_by(rows.withColumn("_block", F.explode(touched)), part)
+    changes = _all_changes(blocks.withColumn("_group", part), group, layers, totals, block_ticks)
     if salt is not None:
         netted = changes.groupBy(*group, "_tick").agg(*(F.sum(name).alias(name) for name in totals))
         changes = netted.withColumn("_group", group_hash)
@@ -97,7 +103,7 @@ def _all_changes(
     totals: Sequence[str],
     block_ticks: int,
 ) -> DataFrame:
-    """Shuffle the rows by group, and turn each into the changes it makes to the totals."""
+    """Turn each row into the changes it makes to the totals of its group."""
     clipped, takeovers, changes = {}, {}, []
     for number, layer in enumerate(layers):
         enters, leaves = f"_enters_{number}", f"_leaves_{number}"
@@ -112,7 +118,7 @@ def _all_changes(
             takeovers[f"_{name}"] = F.greatest(enters, F.max(leaves).over(earlier))
         changes += _row_changes(layer, F.col(enters), F.col(leaves), totals)
     return (
-        spread_by(blocks.withColumns(clipped), "_group")
+        blocks.withColumns(clipped)
         .withColumns(takeovers)
         .select(*group, F.inline(F.array(*changes)))
         .where(F.col("_tick").isNotNull())
