Shuffle less to count the cells of shared_blocklist

Symptom: shared_blocklist wrote and read 477 MB of shuffle for 0.04 GB of events.
Evidence: Each detector shuffled nearly every event three times, about 59, 64 and 104 MB; counting took two of these only to keep a flood of equal rows out of one task.
Fix: One scan looks for such a flood for both detectors; without one, cells are counted in a single shuffle. They travel with the length of their tick range, which compresses better than its end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1022 -> 906 s, shuffle 5.36 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.65 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 4404 -> 3738 s, shuffle 32.85 -> 18.43 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 9.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 914 -> 1011 s, shuffle 5.05 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from botsieve.operators.detectors import trailing_detections, windowed_detections
 from botsieve.operators.events import already_happened
+from botsieve.operators.profiles import has_flooded_cell
 from botsieve.settings import DEFAULT_THRESHOLDS, DEFAULT_TIMING, Thresholds, Timing
 from botsieve.sinks.blocklists import TableBlocklist
 from botsieve.sinks.detections import LATEST_WINDOW, DetectorSink
@@ -37,8 +38,9 @@ def block_with_both_detectors(
         return sink.audit.read()
 
     happened = already_happened(events, F.col("arrival_ts"))
-    windowed = windowed_detections(happened, thresholds, timing)
-    trailing = trailing_detections(events, thresholds, timing)
+    may_flood = has_flooded_cell(events, timing)
+    windowed = windowed_detections(happened, thresholds, timing, may_flood)
+    trailing = trailing_detections(events, thresholds, timing, may_flood)
     found = {"windowed": windowed, "trailing": trailing.withColumnRenamed("tick", "window_end")}
     with ThreadPoolExecutor() as pool:
         one, other = pool.map(write, found, found.values())

@@ -3,6 +3,8 @@
 They apply the same rules to different evidence. The *windowed* detector goes by event time alone
 and compares clicks with views. The *trailing* detector goes by what had arrived at each tick, keeps
 future-dated events, and compares clicks with everything else.
+
+``may_flood`` changes only their cost: see :func:`botsieve.operators.profiles.has_flooded_cell`.
 """
 
 from datetime import datetime
@@ -26,18 +28,24 @@ def flagged_spans(spans: DataFrame, figures: Figures, thresholds: Thresholds) ->
 
 
 def windowed_detections(
-    events: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, timing: Timing = DEFAULT_TIMING
+    events: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    timing: Timing = DEFAULT_TIMING,
+    may_flood: bool = True,
 ) -> DataFrame:
     """One row per sliding event-time window and address that it flags."""
-    spans = flagged_spans(windowed_spans(events, timing), Figures.windowed(), thresholds)
+    spans = flagged_spans(windowed_spans(events, timing, may_flood), Figures.windowed(), thresholds)
     return each_window(spans, timing)
 
 
 def trailing_detections(
-    events: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, timing: Timing = DEFAULT_TIMING
+    events: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    timing: Timing = DEFAULT_TIMING,
+    may_flood: bool = True,
 ) -> DataFrame:
     """One row per tick and address that it flags, ticks after the last arrival included."""
-    return judge_ticks(trailing_spans(events, timing), thresholds, timing)
+    return judge_ticks(trailing_spans(events, timing, may_flood), thresholds, timing)
 
 
 def judge_ticks(spans: DataFrame, thresholds: Thresholds, timing: Timing) -> DataFrame:

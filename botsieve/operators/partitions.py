@@ -14,6 +14,8 @@ _INPUT_BYTES_PER_TASK = 2 * 2**20
 _AGGREGATED_BYTES_PER_TASK = 4 * 2**20
 _MAX_TASKS = 20_000
 _FILES_MEASURED = 200
+# A sketch of this many keys overlooks none that holds half a percent of the rows.
+_KEYS_TRACKED = 1_000
 
 
 def spread_by(rows: DataFrame, key: Column | str) -> DataFrame:
@@ -41,24 +43,48 @@ def spread_alike(
 
 
 def aggregate_by(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], merges: Sequence[Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    merges: Sequence[Column],
+    may_flood: bool = True,
 ) -> DataFrame:
     """Aggregate by ``keys`` where there may be nearly as many groups as rows.
 
     A plain ``groupBy`` holds all groups in the session's shuffle partitions, however few those are.
     Here the tasks follow the input as in :func:`spread_by`. A group is first aggregated apart for
     each split of the input, so that a flood of equal rows never meets in one task; ``merges`` then
-    combine those partial ``aggregates`` under the same names.
+    combine those partial ``aggregates`` under the same names. That takes a second shuffle, which
+    a caller saves by ruling out ``may_flood`` (see :func:`has_flood`). The result is the same.
     """
     tasks = _task_count(rows, _AGGREGATED_BYTES_PER_TASK)
     if tasks is None:
         return rows.groupBy(*keys).agg(*aggregates)
+    if not may_flood:
+        return rows.repartition(tasks, *keys).groupBy(*keys).agg(*aggregates)
     part = ["_split", *keys]
     parts = rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, *part)
     partial = parts.groupBy(*part).agg(*aggregates)
     return partial.repartition(tasks, *keys).groupBy(*keys).agg(*merges)
 
 
+def has_flood(rows: DataFrame, *groupings: Sequence[Column | str]) -> bool:
+    """Whether any of the groupings has a group with more rows than an aggregating task takes.
+
+    It costs one scan and shuffles only sketches. A small input is not read.
+    """
+    tasks = _task_count(rows, _AGGREGATED_BYTES_PER_TASK)
+    if tasks is None:
+        return False
+    codes = {f"_code_{number}": F.xxhash64(*keys) for number, keys in enumerate(groupings)}
+    busiest = (
+        F.call_function("approx_top_k", code, F.lit(1), F.lit(_KEYS_TRACKED))["count"]
+        for code in codes
+    )
+    total, sizes = rows.withColumns(codes).agg(F.count("*"), F.concat(*busiest)).first()
+    return max(sizes, default=0) > total / tasks
+
+
 def _task_count(rows: DataFrame, bytes_per_task: float) -> int | None:
     """How many tasks the files behind ``rows`` call for; None if one per core is enough."""
     spark = rows.sparkSession

@@ -9,12 +9,14 @@ A tick is numbered by the slides since the epoch; a window goes by the tick at w
 Every function here expects complete events.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import ceil_step, floor_step, plus_seconds, step_time
 from botsieve.functions.rules import Figures, event_counts
-from botsieve.operators.partitions import aggregate_by
+from botsieve.operators.partitions import aggregate_by, has_flood
 from botsieve.operators.sweep import Layer, each_tick, sweep
 from botsieve.settings import DEFAULT_TIMING, Timing
 
@@ -53,10 +55,20 @@ def trailing_ticks(
     }
 
 
-def count_cells(events: DataFrame, ticks: dict[str, Column]) -> DataFrame:
+def count_cells(events: DataFrame, ticks: dict[str, Column], may_flood: bool = True) -> DataFrame:
     """Count events by address, category and the given tick columns."""
     cell = ["ip", "category_id", *ticks]
-    return aggregate_by(events.withColumns(ticks), cell, event_counts(), summed_counts())
+    return aggregate_by(events.withColumns(ticks), cell, event_counts(), summed_counts(), may_flood)
+
+
+def has_flooded_cell(events: DataFrame, timing: Timing) -> bool:
+    """Whether a cell of either detector holds too many events to be counted by one task.
+
+    Pass the answer as ``may_flood``, which changes no result. Where the events are cheap to read
+    once more, that trades a shuffle for a scan.
+    """
+    ranges = (windowed_ticks(timing), trailing_ticks(timing))
+    return has_flood(events, *(["ip", "category_id", *ticks.values()] for ticks in ranges))
 
 
 def profile_layer(prefix: str = "", **more_sums: Column) -> Layer:
@@ -82,14 +94,28 @@ def profile_spans(
     return sweep(cells, ["ip"], layers or [profile_layer()], block_ticks(timing), salt, reach)
 
 
-def windowed_spans(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFrame:
+def windowed_spans(
+    events: DataFrame, timing: Timing = DEFAULT_TIMING, may_flood: bool = True
+) -> DataFrame:
     """What the windowed detector sees of each address, as spans."""
-    return profile_spans(count_cells(events, windowed_ticks(timing)), timing)
+    return _event_spans(events, windowed_ticks(timing), timing, may_flood)
 
 
-def trailing_spans(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFrame:
+def trailing_spans(
+    events: DataFrame, timing: Timing = DEFAULT_TIMING, may_flood: bool = True
+) -> DataFrame:
     """What the trailing detector sees of each address, as spans."""
-    return profile_spans(count_cells(events, trailing_ticks(timing)), timing)
+    return _event_spans(events, trailing_ticks(timing), timing, may_flood)
+
+
+def _event_spans(
+    events: DataFrame, ticks: dict[str, Column], timing: Timing, may_flood: bool
+) -> DataFrame:
+    # The length of a range takes few values, so in a shuffle it compresses better than the end.
+    first, last = ticks["first_tick"], ticks["last_tick"]
+    cells = count_cells(events, {"first_tick": first, "more_ticks": last - first}, may_flood)
+    layer = replace(profile_layer(), last_tick=F.col("first_tick") + F.col("more_ticks"))
+    return profile_spans(cells, timing, layer)
 
 
 def each_window(spans: DataFrame, timing: Timing) -> DataFrame:
