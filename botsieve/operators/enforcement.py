@@ -53,8 +53,9 @@ def enforce(
     running = history.where("starts_block").select("ip", at.alias("at"), "event_id", "row_id")
 
     with_history = rows.unionByName(history.select(*rows.columns))
-    found = _find_blocks(with_history, running, thresholds, timing)
-    judged = _with_trigger(rows, running.unionByName(found), ttl)
+    busy = _busy_stretches(with_history, running, thresholds, timing)
+    found = _find_blocks(with_history, busy, thresholds, timing)
+    judged = _with_trigger(rows, running.unionByName(found), busy, timing)
     trigger = F.col("trigger")
     return judged.select(
         *events.columns,
@@ -68,31 +69,39 @@ def _turn() -> Column:
     return F.struct(F.unix_micros("arrival_ts").alias("at"), "event_id", "row_id")
 
 
-def _with_trigger(rows: DataFrame, blocks: DataFrame, ttl: int) -> DataFrame:
+def _with_trigger(rows: DataFrame, blocks: DataFrame, busy: DataFrame, timing: Timing) -> DataFrame:
     """Add ``trigger``: the turn of the row that started the block in force, or null."""
+    ttl = timing.block_ttl_s * MICROS_PER_SECOND
     # An address's blocks do not overlap, so at most two reach into a stretch of one lifetime.
     own_stretch, start = floor_div(F.col("at"), ttl), F.struct("at", "event_id", "row_id")
     by_stretch = materialize(
         blocks.withColumn("stretch", F.explode(F.array(own_stretch, own_stretch + 1)))
         .groupBy("ip", "stretch")
-        .agg(F.min(start).alias("earlier"), F.max(start).alias("later")),
+        .agg(F.min(start).alias("earlier"), F.max(start).alias("later"))
+        .join(_counts_by_lifetime(busy, timing), ["ip", "stretch"], "left"),
         "enforcement",
     )
     turn, earlier, later = _turn(), F.col("earlier"), F.col("later")
     latest = F.when(turn >= later, later).when(turn >= earlier, earlier)
     placed = rows.withColumn("stretch", floor_div(turn["at"], ttl))
-    return look_up(placed, by_stretch, ["ip", "stretch"], "left").withColumn(
+    return look_up(placed, by_stretch, ["ip", "stretch"], "left", busyness="_events").withColumn(
         "trigger", F.when(turn["at"] < latest["at"] + ttl, latest)
     )
 
 
+def _counts_by_lifetime(busy: DataFrame, timing: Timing) -> DataFrame:
+    """Add up the counts of busy stretches in each stretch of one block lifetime that they touch."""
+    first_s = F.col("stretch") * timing.window_s
+    ends = (floor_div(at, timing.block_ttl_s) for at in (first_s, first_s + timing.window_s - 1))
+    touching = busy.withColumn("stretch", F.explode(F.sequence(*ends)))
+    return touching.groupBy("ip", "stretch").agg(F.sum("_events").alias("_events"))
+
+
 def _find_blocks(
-    rows: DataFrame, running: DataFrame, thresholds: Thresholds, timing: Timing
+    rows: DataFrame, busy: DataFrame, thresholds: Thresholds, timing: Timing
 ) -> DataFrame:
     """The events that start a new block."""
-    ttl = timing.block_ttl_s * MICROS_PER_SECOND
-    resumes = running.groupBy("ip").agg((F.max("at") + ttl).alias("resume_at"))
-    pending = look_up(_in_busy_stretches(rows, thresholds, timing), resumes, ["ip"], "left")
+    pending = _in_busy_stretches(rows, busy, timing)
     passes, length = [], timing.window_s * MICROS_PER_SECOND
     while True:
         walked = _leading_events(pending, thresholds, length).mapInPandas(
@@ -103,23 +112,39 @@ def _find_blocks(
         resumes = findings.where("stopped").select("ip", F.col("at").alias("resume_at"))
         if resumes.isEmpty():
             return reduce(DataFrame.unionByName, passes)
-        rest = look_up(pending.drop("resume_at"), resumes, ["ip"])
+        # The few events of quiet stretches cost less to walk than to leave out by a second join.
+        rest = look_up(rows, resumes, ["ip"])
         pending = materialize(rest.where(_turn()["at"] >= F.col("resume_at")), "enforcement")
+        rows = pending.drop("resume_at")
         length = max(length // _SHORTENING_PER_PASS, 1)
 
 
-def _in_busy_stretches(rows: DataFrame, thresholds: Thresholds, timing: Timing) -> DataFrame:
-    """Leave out what cannot matter: no figure of a window exceeds its number of events."""
-    stretch = F.col("stretch")
-    placed = rows.withColumn("stretch", floor_step("arrival_ts", timing.window_s))
+def _busy_stretches(
+    rows: DataFrame, running: DataFrame, thresholds: Thresholds, timing: Timing
+) -> DataFrame:
+    """The stretches of one window that can matter: no figure exceeds the number of events.
+
+    Each has its number of ``_events``, which spares the joins a scan for their busiest keys, and
+    ``resume_at``, the end of its address's running block.
+    """
+    ttl = timing.block_ttl_s * MICROS_PER_SECOND
+    resumes = running.groupBy("ip").agg((F.max("at") + ttl).alias("resume_at"))
+    # An address has one row per stretch here, a number set by the calendar and not by its traffic.
+    in_time = Window.partitionBy("ip").orderBy("stretch")
+    pairs = (F.sum("_events").over(in_time.rangeBetween(first, first + 1)) for first in (-1, 0))
     busy = (
-        placed.select("ip", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
-        .groupBy("ip", "stretch")
-        .count()
-        .where(F.col("count") > min(limit for limit in astuple(thresholds) if limit is not None))
-        .select("ip", F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+        rows.groupBy("ip", floor_step("arrival_ts", timing.window_s).alias("stretch"))
+        .agg(F.count("*").alias("_events"))
+        .withColumn("most", F.greatest(*pairs))
+        .where(F.col("most") > min(limit for limit in astuple(thresholds) if limit is not None))
     )
-    return look_up(placed, materialize(busy, "enforcement"), ["ip", "stretch"], "left_semi")
+    return materialize(busy.drop("most").join(resumes, "ip", "left"), "enforcement")
+
+
+def _in_busy_stretches(rows: DataFrame, busy: DataFrame, timing: Timing) -> DataFrame:
+    """Leave out the rows that cannot matter, and add ``resume_at`` to the others."""
+    placed = rows.withColumn("stretch", floor_step("arrival_ts", timing.window_s))
+    return look_up(placed, busy, ["ip", "stretch"], busyness="_events")
 
 
 def _leading_events(pending: DataFrame, thresholds: Thresholds, length: int) -> DataFrame:

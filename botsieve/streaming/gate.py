@@ -31,10 +31,11 @@ def start_gate(
     def sort_out(batch: DataFrame, batch_id: int) -> None:
         history = recent.read(before=batch_id)
         with cached(enforce(batch, history, thresholds, timing)) as judged:
-            admitted.append(judged.where(~F.col("refused")).drop("refused"), batch_id)
+            passed = judged.where(~F.col("refused")).drop("refused")
+            admitted.append(passed, batch_id)
             refused.append(judged.where("refused").select(*batch.columns), batch_id)
+            (clock,) = latest_times(history.unionByName(passed), "arrival_ts")
         history = history.unionByName(admitted.read_batch(batch_id))
-        (clock,) = latest_times(history, "arrival_ts")
         horizon = plus_seconds(clock, -timing.block_ttl_s)
         recent.replace(history.where(F.col("arrival_ts") > horizon), batch_id)
 

@@ -1,17 +1,27 @@
-"""How much a piece of work shuffles."""
+"""How much a piece of work shuffles and reads."""
 
 
 def with_shuffled_rows(spark, work):
     """Return the result of ``work()`` and the number of rows that it wrote to shuffles."""
-    before = _rows_by_stage(spark)
+    return _with_rows(spark, work, lambda stage: stage.shuffleWriteRecords())
+
+
+def with_read_rows(spark, work):
+    """Return the result of ``work()`` and the number of rows that it scanned."""
+    return _with_rows(spark, work, lambda stage: stage.inputRecords())
+
+
+def _with_rows(spark, work, rows_of):
+    before = _rows_by_stage(spark, rows_of)
     result = work()
-    return result, sum(rows for stage, rows in _rows_by_stage(spark).items() if stage not in before)
+    after = _rows_by_stage(spark, rows_of)
+    return result, sum(rows for stage, rows in after.items() if stage not in before)
 
 
-def _rows_by_stage(spark):
+def _rows_by_stage(spark, rows_of):
     context, jvm = spark._jsc.sc(), spark._jvm
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
     listed = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-    return {stage.stageId(): stage.shuffleWriteRecords() for stage in listed}
+    return {stage.stageId(): rows_of(stage) for stage in listed}
